@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.clock import RunClock
-from switchcast.forecasting.model import Model, is_fitted, predict_day
+from switchcast.forecasting.kernels import ENOUGH_POINTS
+from switchcast.forecasting.model import Model, is_fitted, join_models, predict_day
 from switchcast.forecasting.seasonal import TERMS, SeasonalModel
 from switchcast.forecasting.trend import MeanModel, TrendModel
 from switchcast.functions.outcomes import is_response
@@ -18,16 +19,13 @@ from switchcast.operators.actuals import bucket_actuals
 from switchcast.operators.series import SERIES
 from switchcast.sources.scratch import materialize
 
-# Fewer points than this say too little about a model with some forty coefficients.
-MIN_TRAINING_POINTS = 200
-
 
 def decompose(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each point with the seasonal model's terms and the residual, which add up to ``y``."""
     points, model = materialize(points), SeasonalModel()
     fitted = model.fit(points, keys).where(is_fitted())
     residual = F.col("y") - F.expr(" + ".join(TERMS))
-    explained = model.components(points.join(fitted, list(keys)))
+    explained = model.components(join_models(points, fitted, keys))
     return explained.select(*keys, "ds", "y", *TERMS, residual.alias("residual"))
 
 
@@ -36,7 +34,7 @@ def held_out_errors(
     keys: Sequence[str],
     is_test: Column,
     models: Mapping[str, Model],
-    min_points: int = MIN_TRAINING_POINTS,
+    min_points: int = ENOUGH_POINTS,
 ) -> DataFrame:
     """Per series: ``n_train``, ``n_test`` and each named model's mean absolute test error.
 
@@ -44,10 +42,10 @@ def held_out_errors(
     """
     train, scored = points.where(~is_test), points.where(is_test)
     for name, model in models.items():
-        fitted = model.fit(train, keys).where(is_fitted() & (F.col("n_points") >= min_points))
+        fitted = model.fit(train, keys, min_points).where(is_fitted())
         error = F.abs(F.col("y") - F.greatest("yhat", F.lit(0.0)))
         carried = scored.drop("n_train").columns
-        scored = model.evaluate(scored.join(fitted, list(keys))).select(
+        scored = model.evaluate(join_models(scored, fitted, keys)).select(
             *carried, F.col("n_points").alias("n_train"), error.alias(name)
         )
     return scored.groupBy(*keys, "n_train").agg(
@@ -84,7 +82,7 @@ def band_outliers(
 ) -> DataFrame:
     """Set today's closed buckets beside the band that the history ``volumes`` predicts."""
     model = SeasonalModel()
-    fitted = model.fit(volumes, SERIES).where(F.col("n_points") >= MIN_TRAINING_POINTS)
+    fitted = model.fit(volumes, SERIES, ENOUGH_POINTS)
     predictions = predict_day(model, fitted, clock, last=clock.cutoff - clock.bucket)
 
     today = transactions.where(is_response() & on_days("tanggal", [clock.today]))

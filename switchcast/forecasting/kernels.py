@@ -1,14 +1,19 @@
-"""The two NumPy steps of the seasonal fit: a shard's cross products, and a solve from their sum.
+"""The two NumPy steps of the seasonal fit: reduce a shard of points, and solve a series.
 
-The model is that of Taylor and Letham, "Forecasting at Scale" (2018). Its coefficients are, in
-order: level, slope, one change of slope per changepoint, then a sine and a cosine weight for each
-harmonic of each season that the series is long enough for.
+A shard is reduced to its *factor*, the triangular R of the QR decomposition of its design matrix
+and values. Whatever the number of points, these few rows give the same least-squares errors.
+
+The model is that of Taylor and Letham, "Forecasting at Scale" (2018). Its weights are, in order:
+level, slope, one change of slope per changepoint, then a cosine and a sine weight for each harmonic
+of each season that the series is long enough for.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,92 +36,156 @@ SEASONS = (Season("daily", 1, 4, 2), Season("weekly", 7, 3, 14), Season("yearly"
 # Where the trend may bend, as shares of the history. The last fifth stays straight, so that the
 # slope which is extrapolated rests on enough points.
 CHANGEPOINTS = np.linspace(0, 0.8, 26)[1:]
-TREND_WIDTH = 2 + len(CHANGEPOINTS)
+KNOTS = np.concatenate([[0], CHANGEPOINTS, [1]])
+TREND_WIDTH = len(KNOTS)
 
 # Prior scales, for values divided by the series' largest: normal for the line, the harmonics and
-# the noise, Laplace for the changes of slope.
-LINE_SCALE = 5.0
+# the noise, Laplace for the changes of slope. The level is left free, so that no wave stands in
+# for it when the points cannot tell the two apart.
+LEVEL_SCALE = 1000.0
+SLOPE_SCALE = 5.0
 HARMONIC_SCALE = 10.0
 NOISE_SCALE = 0.5
 CHANGE_SCALE = 0.05
 
+# Fewer points than this say too little about some forty weights.
+ENOUGH_POINTS = 200
+
+_CLEARLY_WORSE = 1.045
+_NEGLIGIBLE = 1e-9
 _MIN_NOISE_VARIANCE = 1e-6
 _MIN_CHANGE = 1e-10
 _ITERATIONS = 40
 _SERIES_PER_SOLVE = 128
 
 
+def _trend_columns(progress: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones_like(progress), np.maximum(progress[:, None] - KNOTS[:-1], 0)])
+
+
+_AT_KNOTS = _trend_columns(KNOTS)
+
+
 def design_matrix(days: np.ndarray, first_day: float, span_days: float) -> np.ndarray:
-    """One row per time and one column per coefficient."""
-    progress = (days - first_day) / span_days
-    columns = [np.ones_like(days), progress, np.maximum(progress[:, None] - CHANGEPOINTS, 0)]
+    """One row per time and one column per weight."""
+    columns = [_trend_columns((days - first_day) / span_days)]
     for season in SEASONS:
         if span_days >= season.min_history_days:
-            turns = np.outer(days / season.period_days, np.arange(1, season.harmonics + 1))
-            waves = np.stack([np.sin(2 * np.pi * turns), np.cos(2 * np.pi * turns)], axis=2)
-            columns.append(waves.reshape(len(days), -1))
-    return np.column_stack(columns)
+            # The powers of a point on the unit circle are its harmonics, as (cosine, sine) pairs.
+            turn = np.exp(2j * np.pi * days / season.period_days)
+            powers = np.cumprod(np.repeat(turn[:, None], season.harmonics, axis=1), axis=1)
+            columns.append(powers.view(np.float64))
+    return np.hstack(columns)
 
 
-def posterior_modes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most probable coefficients, and their RMS error, for a stack of ``[X y]' [X y]``.
+def posterior_modes(factors: np.ndarray) -> np.ndarray:
+    """The most probable weights for each of a stack of factors.
 
-    A Laplace prior is a normal one whose variance follows the coefficient's size (Figueiredo,
-    "Adaptive Sparseness for Supervised Learning", 2003). So each step is a ridge regression,
-    followed by new variances for the changes of slope and for the noise.
+    A Laplace prior is a normal one whose variance follows the weight's size (Figueiredo, "Adaptive
+    Sparseness for Supervised Learning", 2003). So each step is a ridge regression, followed by new
+    variances for the changes of slope and for the noise.
     """
-    gram, moment, squares = products[:, :-1, :-1], products[:, :-1, -1:], products[:, -1, -1]
-    count, diagonal = gram[:, 0, 0], np.arange(gram.shape[1])
+    products = factors.transpose(0, 2, 1) @ factors
+    gram, moment = products[:, :-1, :-1], products[:, :-1, -1:]
+    count, diagonal = _point_counts(factors), np.arange(gram.shape[1])
 
     prior = np.full(gram.shape[:2], HARMONIC_SCALE**2)
-    prior[:, :2] = LINE_SCALE**2
+    prior[:, :2] = LEVEL_SCALE**2, SLOPE_SCALE**2
     prior[:, 2:TREND_WIDTH] = 2 * CHANGE_SCALE**2
-    noise = squares / count
+    noise = products[:, -1, -1] / count
 
     system = gram.copy()
     for _ in range(_ITERATIONS):
         ridge = np.maximum(noise, _MIN_NOISE_VARIANCE)[:, None] / prior
         system[:, diagonal, diagonal] = gram[:, diagonal, diagonal] + ridge
-        weights = np.linalg.solve(system, moment)
-        error = np.maximum(squares + (weights * (gram @ weights - 2 * moment)).sum(axis=(1, 2)), 0)
+        weights = np.linalg.solve(system, moment)[:, :, 0]
+        error = np.square(_residuals(factors, weights)).sum(axis=1)
         noise = 2 * error / (count + np.sqrt(count**2 + 4 * error / NOISE_SCALE**2))
-        changes = np.abs(weights[:, 2:TREND_WIDTH, 0])
+        changes = np.abs(weights[:, 2:TREND_WIDTH])
         prior[:, 2:TREND_WIDTH] = CHANGE_SCALE * np.maximum(changes, _MIN_CHANGE)
-    return weights[:, :, 0], np.sqrt(error / count)
+    return weights
+
+
+def fit_weights(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights to use and their RMS error, for each of a stack of factors.
+
+    A feature that runs for a few hours a day may need larger waves than the prior allows. So with
+    enough points, a least-squares line plus daily waves is taken wherever it fits clearly better.
+    """
+    weights = posterior_modes(factors)
+    daily_end = min(TREND_WIDTH + 2 * SEASONS[0].harmonics, weights.shape[1])
+    columns = [0, 1, *range(TREND_WIDTH, daily_end)]
+    plain = np.zeros_like(weights)
+    plain[:, columns] = weights[:, columns]
+    inverse = np.linalg.pinv(factors[:, :, columns], _NEGLIGIBLE)
+    plain[:, columns] += (inverse @ _residuals(factors, plain)[:, :, None])[:, :, 0]
+
+    count = _point_counts(factors)
+    error, plain_error = (
+        np.linalg.norm(_residuals(factors, each), axis=1) / np.sqrt(count) for each in (weights, plain)
+    )
+    better = (count >= ENOUGH_POINTS) & (error > _CLEARLY_WORSE * plain_error)
+    return np.where(better[:, None], plain, weights), np.where(better, plain_error, error)
+
+
+def _point_counts(factors: np.ndarray) -> np.ndarray:
+    """The first column is all ones, so its squared length counts the points."""
+    return np.round(factors[:, 0, 0] ** 2)
+
+
+def _residuals(factors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return factors[:, :, -1] - (factors[:, :, :-1] @ weights[:, :, None])[:, :, 0]
+
+
+def _pack(matrix: np.ndarray) -> np.ndarray:
+    """The triangular factor of ``matrix``, without its zeros."""
+    side = matrix.shape[1]
+    factor = np.zeros((side, side))
+    factor[: len(matrix)] = np.linalg.qr(matrix, mode="r")
+    return factor[np.tri(side, dtype=bool).T]
+
+
+def _unpack(triangle: np.ndarray) -> np.ndarray:
+    side = math.isqrt(2 * len(triangle))
+    factor = np.zeros((side, side))
+    factor[np.tri(side, dtype=bool).T] = triangle
+    return factor
 
 
 def _each(lists: pa.Array) -> Iterator[np.ndarray]:
     return (item.values.to_numpy() for item in lists)
 
 
-def shard_products(
+def factor_shards(
     days: pa.Array, values: pa.Array, first_day: pa.Array, span_days: pa.Array
 ) -> pa.Array:
-    """For each shard of points, the upper triangle of ``[X y]' [X y]``."""
+    """For each shard of points, its packed factor."""
     triangles = []
     for times, y, first, span in zip(
         _each(days), _each(values), first_day.to_numpy(), span_days.to_numpy()
     ):
         order = np.lexsort((y, times))
-        matrix = np.column_stack([design_matrix(times[order], first, span), y[order]])
-        triangles.append((matrix.T @ matrix)[np.tri(matrix.shape[1], dtype=bool).T])
+        triangles.append(_pack(np.column_stack([design_matrix(times[order], first, span), y[order]])))
     return pa.array(triangles, pa.list_(pa.float64()))
 
 
 def solve_series(shards: pa.Array) -> pa.Array:
-    """For each series, the ``weights`` and ``error`` that follow from its shards' triangles."""
-    totals = [sum(_each(series.values)) for series in shards]
-    weights, errors = [None] * len(totals), np.empty(len(totals))
-    for length in {len(total) for total in totals}:
-        side = int((2 * length) ** 0.5)
-        rows, columns = np.triu_indices(side)
-        alike = [index for index, total in enumerate(totals) if len(total) == length]
+    """For each series, the ``weights`` and ``error`` that follow from its shards' factors.
+
+    The trend is returned as its value at each knot, which makes it cheap to evaluate.
+    """
+
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return _pack(np.vstack([_unpack(one), _unpack(other)]))
+
+    triangles = [reduce(merge, _each(series.values)) for series in shards]
+    weights, errors = [None] * len(triangles), np.empty(len(triangles))
+    for length in {len(triangle) for triangle in triangles}:
+        alike = [index for index, triangle in enumerate(triangles) if len(triangle) == length]
         for start in range(0, len(alike), _SERIES_PER_SOLVE):
             some = alike[start : start + _SERIES_PER_SOLVE]
-            products = np.empty((len(some), side, side))
-            products[:, rows, columns] = products[:, columns, rows] = [totals[i] for i in some]
-            modes, errors[some] = posterior_modes(products)
-            for index, mode in zip(some, modes):
-                weights[index] = mode
+            solved, errors[some] = fit_weights(np.stack([_unpack(triangles[i]) for i in some]))
+            for index, row in zip(some, solved):
+                weights[index] = np.concatenate([_AT_KNOTS @ row[:TREND_WIDTH], row[TREND_WIDTH:]])
     fields = [pa.array(weights, pa.list_(pa.float64())), pa.array(errors)]
     return pa.StructArray.from_arrays(fields, ["weights", "error"])

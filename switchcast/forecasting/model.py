@@ -20,10 +20,10 @@ class Model(Protocol):
     # Predictions up to this size count as zero.
     zero: float
 
-    def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per series of ``points``, which has non-null ``keys``, ``ds`` and ``y``.
+    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
+        """One row per series with ``min_points``. Points have non-null ``keys``, ``ds`` and ``y``.
 
-        The row holds the keys, the columns of :func:`series_extent` and the model's parameters.
+        The row holds the columns of :func:`summarise_series` and the model's parameters.
         """
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
@@ -36,14 +36,26 @@ def usable_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.select(*keys, "ds", value.alias("y")).dropna(subset=["ds", "y"])
 
 
-def series_extent() -> list[Column]:
-    """Aggregates over a series' points. It takes two distinct times to fit anything."""
-    return [
+def summarise_series(
+    points: DataFrame, keys: Sequence[str], min_points: int, *aggregates: Column
+) -> DataFrame:
+    """Each series' status, size and time span. It takes two distinct times to fit anything."""
+    series = points.groupBy(*keys).agg(
         F.when(F.min("ds") < F.max("ds"), "ok").otherwise("too_short").alias("status"),
         F.count("*").alias("n_points"),
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
-    ]
+        *aggregates,
+    )
+    return series.where(F.col("n_points") >= min_points)
+
+
+def join_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each point its series' row of ``models``.
+
+    Spark takes an aggregate to be as large as its input, and would rather broadcast the points.
+    """
+    return points.join(models.hint("merge"), list(keys))
 
 
 def is_fitted() -> Column:

@@ -1,8 +1,8 @@
 """An additive model per series: a piecewise-linear trend plus daily, weekly and yearly waves.
 
-No step needs a whole series in one place. The fit depends on the points only through sums of
-products, so Spark cuts each series into shards of bounded size, reduces every shard to its sums
-and adds those up. Fitted models are evaluated by plain column expressions.
+No step needs a whole series in one place. Spark cuts each series into shards of bounded size and
+reduces every shard to a small matrix, and the fit is solved from those. Fitted models are evaluated
+by plain column expressions.
 """
 
 from __future__ import annotations
@@ -16,67 +16,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.forecasting import kernels
-from switchcast.forecasting.kernels import CHANGEPOINTS, SEASONS, TREND_WIDTH
-from switchcast.forecasting.model import is_fitted, series_extent, usable_points
-from switchcast.functions.timegrid import EPOCH, days_between, local_time
+from switchcast.forecasting.kernels import CHANGEPOINTS, KNOTS, SEASONS, TREND_WIDTH
+from switchcast.forecasting.model import is_fitted, join_models, summarise_series, usable_points
+from switchcast.functions.timegrid import EPOCH, days_between, local_time, micros_between
 
 TERMS = ("trend", *(season.name for season in SEASONS))
 
 
 @dataclass(frozen=True)
 class SeasonalModel:
-    """Fits ``coefficients``, in the units of ``y``, and gives their ``rmse`` on the points."""
+    """Fits ``coefficients`` and gives their ``rmse`` on the points, both in the units of ``y``.
+
+    The coefficients are the trend's value at each of ``KNOTS``, followed by the harmonics' weights.
+    """
 
     shard_points: int = 50_000
     zero = 0.0
 
-    def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
         points = usable_points(points, keys)
 
         # Centring makes the fit of a constant series exact; scaling suits it to the priors.
         largest = F.greatest(F.abs(F.min("y")), F.abs(F.max("y")))
-        extents = points.groupBy(*keys).agg(
-            *series_extent(),
+        extents = summarise_series(
+            points,
+            keys,
+            min_points,
             (F.min("y") / 2 + F.max("y") / 2).alias("centre"),
             F.when(largest > 0, largest).otherwise(1.0).alias("scale"),
         )
 
+        # Grouping by a struct, and not by the join's keys, makes Spark shuffle the packed shards.
+        # That spreads a long series over tasks, and leaves the join free to split it as well.
         shard = F.pmod(F.xxhash64("ds", "y"), F.ceil(F.col("n_points") / self.shard_points))
         shards = (
-            points.join(extents, list(keys))
-            .groupBy(*extents.columns, shard.alias("shard"))
+            join_models(points, extents, keys)
+            .groupBy(F.struct(extents.columns).alias("series"), shard)
             .agg(
                 F.collect_list(_days("ds")).alias("days"),
                 F.collect_list((F.col("y") - F.col("centre")) / F.col("scale")).alias("values"),
             )
+            .select("series.*", "days", "values")
         )
 
         span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
-        products = F.arrow_udf(kernels.shard_products, "array<double>")
+        factor = F.arrow_udf(kernels.factor_shards, "array<double>")
         solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
         solved = (
-            shards.withColumn("products", products("days", "values", _days("first_ds"), span))
+            shards.withColumn("factor", factor("days", "values", _days("first_ds"), span))
             .groupBy(*extents.columns)
-            .agg(F.sort_array(F.collect_list("products")).alias("products"))
-            .withColumn("fit", solve("products"))
+            .agg(F.sort_array(F.collect_list("factor")).alias("factors"))
+            .withColumn("fit", solve("factors"))
         )
 
         def in_units(weight: Column, index: Column) -> Column:
-            return weight * F.col("scale") + F.when(index == 0, F.col("centre")).otherwise(0.0)
+            level = F.when(index < TREND_WIDTH, F.col("centre")).otherwise(0.0)
+            return weight * F.col("scale") + level
 
         return solved.withColumns(
             {
                 "coefficients": F.when(is_fitted(), F.transform("fit.weights", in_units)),
                 "rmse": F.when(is_fitted(), F.col("fit.error") * F.col("scale")),
             }
-        ).drop("centre", "scale", "products", "fit")
+        ).drop("centre", "scale", "factors", "fit")
 
     def components(self, rows: DataFrame) -> DataFrame:
         """Add a column for each of :data:`TERMS` to rows that hold a model and a time ``ds``."""
-        progress = days_between("first_ds", "ds") / days_between("first_ds", "last_ds")
+        progress = micros_between("first_ds", "ds") / micros_between("first_ds", "last_ds")
         return (
             rows.withColumns({"day": _days("ds"), "progress": progress})
-            .withColumns(_term_columns())
+            .withColumns({"trend": _trend(), **_seasons()})
             .drop("day", "progress")
         )
 
@@ -90,38 +99,49 @@ class SeasonalModel:
         and as sharply as it has. Changes of mean size ``b`` that come ``n`` times per length of
         history give a variance of ``2 b^2 n h^3 / 3`` at ``h`` lengths ahead.
         """
-        ahead = days_between("last_ds", "ds") / days_between("first_ds", "last_ds")
         bends = len(CHANGEPOINTS)
-        total_change = " + ".join(f"abs(coefficients[{i}])" for i in range(2, TREND_WIDTH))
-        drift = 2 * (F.expr(total_change) / bends) ** 2 * bends * F.greatest(ahead, F.lit(0)) ** 3 / 3
+        change = f"abs({_slope('piece')} - {_slope('piece - 1')})"
+        total = F.expr(f"aggregate(sequence(1, {bends}), 0D, (total, piece) -> total + {change})")
+        ahead = micros_between("last_ds", "ds") / micros_between("first_ds", "last_ds")
+        drift = 2 * (total / bends) ** 2 * bends * F.greatest(ahead, F.lit(0)) ** 3 / 3
         margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.col("rmse") ** 2 + drift)
-        return predictions.withColumns(
-            {"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin}
-        )
+        band = {"yhat_lower": F.expr("yhat - margin"), "yhat_upper": F.expr("yhat + margin")}
+        return predictions.withColumn("margin", margin).withColumns(band).drop("margin")
 
 
 def _days(time: str) -> Column:
     return days_between(local_time(EPOCH), time)
 
 
-def _term_columns() -> dict[str, Column]:
-    """The columns of ``kernels.design_matrix`` times the coefficients, summed per term.
+def _knot(index: str) -> str:
+    return f"array({', '.join(f'{knot}D' for knot in KNOTS.tolist())})[{index}]"
+
+
+def _slope(piece: str) -> str:
+    """SQL for the trend's slope from knot number ``piece`` to the next."""
+    rise = f"coefficients[{piece} + 1] - coefficients[{piece}]"
+    return f"({rise}) / ({_knot(f'{piece} + 1')} - {_knot(piece)})"
+
+
+def _trend() -> Column:
+    """The line through the two knots around ``progress``. The outer pieces run on without end."""
+    piece = f"int(least(greatest(progress / {KNOTS[1]}D, 0), {len(CHANGEPOINTS)}))"
+    return F.expr(f"coefficients[{piece}] + (progress - {_knot(piece)}) * {_slope(piece)}")
+
+
+def _seasons() -> dict[str, Column]:
+    """Each season's harmonics at ``day``, or 0 if the model has no weights for it.
 
-    The sums are written out, because higher-order functions would leave generated code.
+    The sums are written out, because a higher-order function would not run as generated code.
     """
-    bends = [
-        f"coefficients[{index}] * greatest(progress - {share}D, 0D)"
-        for index, share in enumerate(CHANGEPOINTS.tolist(), start=2)
-    ]
-    terms = {"trend": " + ".join(["coefficients[0]", "coefficients[1] * progress", *bends])}
-    offset = TREND_WIDTH
+    terms, first = {}, TREND_WIDTH
     for season in SEASONS:
         waves = [
             f"{wave}({2 * math.pi * harmonic / season.period_days}D * day)"
             for harmonic in range(1, season.harmonics + 1)
-            for wave in ("sin", "cos")
+            for wave in ("cos", "sin")
         ]
-        total = " + ".join(f"coefficients[{i}] * {wave}" for i, wave in enumerate(waves, offset))
-        terms[season.name] = f"IF(size(coefficients) > {offset}, {total}, 0D)"
-        offset += len(waves)
-    return {name: F.expr(sql) for name, sql in terms.items()}
+        total = " + ".join(f"coefficients[{i}] * {wave}" for i, wave in enumerate(waves, first))
+        terms[season.name] = F.expr(f"IF(size(coefficients) > {first}, {total}, 0D)")
+        first += len(waves)
+    return terms

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchcast.forecasting.model import series_extent, usable_points
+from switchcast.forecasting.model import summarise_series, usable_points
 from switchcast.functions.timegrid import (
     EPOCH,
     MICROS_PER_SECOND,
@@ -24,20 +24,17 @@ class TrendModel:
     # A line through whole numbers often meets zero exactly, give or take rounding.
     zero = 1e-6
 
-    def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
         seconds = micros_between(local_time(EPOCH), "ds") / MICROS_PER_SECOND
         slope = F.regr_slope("y", "seconds")
         at_start = F.avg("y") + slope * (F.min("seconds") - F.avg("seconds"))
         is_constant = F.min("y") == F.max("y")
-        return (
-            usable_points(points, keys)
-            .withColumn("seconds", seconds)
-            .groupBy(*keys)
-            .agg(
-                *series_extent(),
-                F.when(is_constant, 0.0).otherwise(slope * SECONDS_PER_DAY).alias("slope_per_day"),
-                F.when(is_constant, F.min("y")).otherwise(at_start).alias("intercept"),
-            )
+        return summarise_series(
+            usable_points(points, keys).withColumn("seconds", seconds),
+            keys,
+            min_points,
+            F.when(is_constant, 0.0).otherwise(slope * SECONDS_PER_DAY).alias("slope_per_day"),
+            F.when(is_constant, F.min("y")).otherwise(at_start).alias("intercept"),
         )
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
@@ -50,9 +47,9 @@ class MeanModel:
 
     zero = 0.0
 
-    def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        series = usable_points(points, keys).groupBy(*keys)
-        return series.agg(*series_extent(), F.avg("y").alias("mean"))
+    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
+        mean = F.avg("y").alias("mean")
+        return summarise_series(usable_points(points, keys), keys, min_points, mean)
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("yhat", F.col("mean"))

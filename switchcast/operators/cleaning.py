@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ MAX_LENGTH = "max_length"
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 
-def _named(name: str) -> Column:
+def column_named(name: str) -> Column:
     """The column called ``name``, even if the name holds dots as flattened paths do."""
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -57,7 +58,7 @@ def normalize_values(
     become null, and nested values become JSON text.
     """
     cleaned = [
-        clean_value(_named(field.name), field.dataType, text_limit, earliest).alias(field.name)
+        clean_value(column_named(field.name), field.dataType, text_limit, earliest).alias(field.name)
         for field in rows.schema
     ]
     return rows.select(cleaned)
@@ -71,7 +72,7 @@ def conform(rows: DataFrame, target: T.StructType) -> DataFrame:
     present = {field.name: field.dataType for field in rows.schema}
     if list(present.items()) == [(field.name, field.dataType) for field in target]:
         return rows
-    values = {name: _named(name) if name in present else F.lit(None) for name in target.names}
+    values = {name: column_named(name) if name in present else F.lit(None) for name in target.names}
     return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in target])
 
 
@@ -86,17 +87,16 @@ class TargetRules:
     def __init__(
         self, source: T.StructType, target: T.StructType, required: Collection[str] = ()
     ) -> None:
-        self._values: list[Column] = []
-        self._faults: dict[str, Column] = {}
-        for field in target:
-            if field.name in source.names:
-                needed = field.name in required or not field.nullable
-                value, fault = _column_rule(source[field.name], field, needed)
-                self._values.append(value.alias(field.name))
-                if fault is not None:
-                    self._faults[field.name] = fault
-        if not self._values:
+        self._rules = {
+            field.name: _rule(source[field.name], field, field.name in required or not field.nullable)
+            for field in target
+            if field.name in source.names
+        }
+        if not self._rules:
             raise ValueError(f"the target has none of the columns {source.names}")
+        self._faults = {
+            name: F.coalesce(*rule.faults) for name, rule in self._rules.items() if rule.faults
+        }
 
     @property
     def can_refuse(self) -> bool:
@@ -105,51 +105,66 @@ class TargetRules:
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The rows that fit, cleaned and in the columns that they share with the target."""
-        return rows.where(self._first_fault().isNull()).select(self._values)
+        values = [rule.value.alias(name) for name, rule in self._rules.items()]
+        if not self.can_refuse:
+            return self._read(rows).select(values)
+        return self._read(rows).select(_only_if(F.coalesce(*self._faults.values()).isNull(), values))
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The other rows, unchanged, with a ``reason`` that names each fault."""
         notes = [F.concat(F.lit(f"{name} "), fault) for name, fault in self._faults.items()]
-        refused = rows.where(self._first_fault().isNotNull())
-        return refused.withColumn("reason", F.concat_ws(", ", *notes))
+        judged = self._read(rows).withColumn("reason", F.concat_ws(", ", *notes))
+        kept = [*map(column_named, rows.columns), F.col("reason")]
+        return judged.select(_only_if(F.col("reason") != "", kept))
 
     def faults(self, rows: DataFrame, *identity: str) -> DataFrame:
         """One row per refused value: ``identity``, ``column_name``, ``raw_value``, ``reason``."""
         findings = [
             F.struct(
                 F.lit(name).alias("column_name"),
-                _named(name).cast("string").alias("raw_value"),
+                column_named(name).cast("string").alias("raw_value"),
                 self._faults.get(name, F.lit(None).cast("string")).alias("reason"),
             )
-            for name in self._faults or rows.columns
+            for name in self._rules
         ]
-        refused = rows.where(self._first_fault().isNotNull())
-        return refused.select(*identity, F.inline(F.array(findings))).dropna(subset="reason")
+        return self._read(rows).select(*identity, F.inline(F.array(findings))).dropna(subset="reason")
 
-    def _first_fault(self) -> Column:
-        return F.coalesce(*self._faults.values(), F.lit(None))
+    def _read(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[rule.reading for rule in self._rules.values()])
 
 
-def _column_rule(
-    source: T.StructField, target: T.StructField, needed: bool
-) -> tuple[Column, Column | None]:
-    """The value to store for one column, and its fault if it can have any."""
-    raw, kind = _named(source.name), target.dataType
+class _Rule(NamedTuple):
+    """The costly ``reading`` of a column, which its stored ``value`` and its ``faults`` share."""
+
+    reading: Column
+    value: Column
+    faults: list[Column]
+
+
+def _rule(source: T.StructField, target: T.StructField, needed: bool) -> _Rule:
+    raw, kind = column_named(source.name), target.dataType
+    read_name = f"{source.name} as read"
+    read = column_named(read_name)
     to_text = isinstance(kind, T.StringType)
 
     if isinstance(source.dataType, T.StringType) and not to_text:
-        value = clean_value(parse_as(F.trim(raw), kind), kind)
+        value = clean_value(read, kind)
         refused = value.isNull() if needed else value.isNull() & raw.isNotNull()
-        return value, F.when(refused, F.when(F.trim(raw) != "", "invalid").otherwise("missing"))
+        fault = F.when(refused, F.when(F.trim(raw) != "", "invalid").otherwise("missing"))
+        return _Rule(parse_as(F.trim(raw), kind).alias(read_name), value, [fault])
 
-    stays_nested = isinstance(source.dataType, _NESTED) and not to_text
-    cleaned = raw if stays_nested else clean_value(raw, source.dataType)
-    value = cleaned.try_cast(kind)
-    faults = []
+    value, faults = read.try_cast(kind), []
     if source.dataType != kind:
-        faults.append(F.when(cleaned.isNotNull() & value.isNull(), "invalid"))
+        faults.append(F.when(read.isNotNull() & value.isNull(), "invalid"))
     if needed:
-        faults.append(F.when(cleaned.isNull(), "missing"))
+        faults.append(F.when(read.isNull(), "missing"))
     if MAX_LENGTH in target.metadata:
         faults.append(F.when(F.length(value) > target.metadata[MAX_LENGTH], "too_long"))
-    return value, F.coalesce(*faults) if faults else None
+    stays_nested = isinstance(source.dataType, _NESTED) and not to_text
+    cleaned = raw if stays_nested else clean_value(raw, source.dataType)
+    return _Rule(cleaned.alias(read_name), value, faults)
+
+
+def _only_if(condition: Column, columns: list[Column]) -> Column:
+    """A filter in the form of a generator. Spark would copy every reading into a plain filter."""
+    return F.inline(F.when(condition, F.array(F.struct(columns))))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.functions.outcomes import RESPONSE_TYPE, is_response
@@ -40,7 +40,7 @@ def _covering_rows(daily: DataFrame, h1: DataFrame, message_type: int) -> DataFr
     return stack(dict(zip(Coverage._fields, tables)), "counts_as")
 
 
-def _coverage_counts() -> list:
+def _coverage_counts() -> list[Column]:
     return [F.count_if(F.col("counts_as") == name).alias(name) for name in Coverage._fields]
 
 
@@ -107,6 +107,43 @@ def stitched_totals(summaries: Summaries) -> DataFrame:
     )
 
 
+def disagreements(summaries: Summaries) -> DataFrame:
+    """Features whose daily count differs between the table that is used and one that is not.
+
+    One row per day, message type, feature and passed-over table. A count is 0 where a table has the
+    day but not the feature.
+    """
+    day = ["trx_day", "isocode"]
+    names = list(summaries)
+    counts = (
+        stack(summaries, "table")
+        .dropna(subset=["trx_date", "isocode"])
+        .groupBy(F.to_date("trx_date").alias("trx_day"), "isocode", "fitur")
+        .pivot("table", names)
+        .agg(F.sum(F.coalesce("total_trx", F.lit(0))))
+    )
+    holders = F.array_compact(F.array([F.when(F.count(name) > 0, name) for name in names]))
+    contested = (
+        counts.groupBy(day)
+        .agg(holders.alias("tables"))
+        .select(
+            *day,
+            F.col("tables")[0].alias("used_table"),
+            F.explode(F.slice("tables", 2, len(names))).alias("other_table"),
+        )
+    )
+
+    def count_in(table: str) -> Column:
+        return F.coalesce(*[F.when(F.col(table) == name, F.col(name)) for name in names], F.lit(0))
+
+    return (
+        counts.join(contested, day)
+        .withColumns({"used_trx": count_in("used_table"), "other_trx": count_in("other_table")})
+        .where(F.col("used_trx") != F.col("other_trx"))
+        .drop(*names)
+    )
+
+
 def closed_history(summaries: Summaries, cutoff: datetime) -> DataFrame:
     """The stitched rows before ``cutoff``. The open bucket would look like a slump to a model."""
     return stitch(summaries).where(F.col("trx_date") < local_time(cutoff))

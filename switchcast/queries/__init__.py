@@ -1,5 +1,6 @@
 """Ready-made jobs and reports over a folder of tables.
 
 Each is a function of a session and a data folder that returns a DataFrame. Further settings are
-keyword arguments. Those that write take an ``output_dir`` and leave the data folder untouched.
+keyword arguments. Those that write take an ``output_dir`` and leave the data folder untouched. To
+run on tables in databases or in other places, pass a locations file in place of the folder.
 """

@@ -35,7 +35,7 @@ def templated_history_scan(
         coverage_of_day(daily, h1, clock.yesterday),
     )
     RunLog(spark, workspace.output_dir, clock.cutoff).record_failures("templates", history.failures)
-    return history.points
+    return history.points.select("config_id", "metric", "ds", "y")
 
 
 def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:

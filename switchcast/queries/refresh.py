@@ -91,6 +91,14 @@ def forecast_by_config(
     return cycle.tables.forecast_store.read()
 
 
+def forecast_failure_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """List the configs and metrics that would get no forecast, templates included, and why."""
+    cycle = replace(_cycle(spark, data_dir, as_of, None), model=TrendModel())
+    return cycle.forecasts(cycle.check_coverage()).failures
+
+
 def midnight_rollover(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +128,6 @@ def refresh_schedule_replay(
 def keyed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert same-time-last-week forecasts for the whole history; give the forecast table."""
     workspace = Workspace(spark, data_dir, output_dir)
-    store = workspace.working_copy("forecast_store")
+    store = workspace.target("forecast_store")
     store.upsert(same_time_last_week(workspace.read("summary_daily")), FORECAST_KEYS)
     return store.read()

@@ -1,11 +1,12 @@
-"""The streaming jobs, run over the stored log as if it were arriving.
+"""The streaming jobs, each run until its stream is drained.
 
-Each replays the log in order of arrival and gives its target table when the stream ends. To follow
-a live folder instead, see ``switchcast.streaming``.
+By default the stream is the stored log, replayed in order of arrival. With an ``inbox``, it is the
+Parquet files that have appeared there since the last run with the same ``output_dir``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -17,87 +18,100 @@ from switchcast.queries.defaults import LOG_START
 from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.workspace import Workspace
 from switchcast.streaming import alerts, forecasts, rollups
-from switchcast.streaming.feed import replay
+from switchcast.streaming.feed import drain, replay
 
 
-def _replay(workspace: Workspace, keep, target: ParquetTable, **inputs: object) -> str:
-    """Replay the log through one of the ``keep_*`` jobs, and return the job's state folder."""
+def _drain(
+    workspace: Workspace, inbox: str | None, keep: Callable, target: ParquetTable, **inputs: object
+) -> str:
+    """Run one of the ``keep_*`` jobs to the end of its stream, and return its state folder."""
     state_dir = f"{target.path}_state"
     job = partial(keep, target=target, state_dir=state_dir, **inputs)
-    replay(workspace.read("atm_transaction"), job, f"{state_dir}/feed")
+    if inbox:
+        drain(workspace.spark, inbox, job)
+    else:
+        replay(workspace.read("atm_transaction"), job, f"{state_dir}/feed")
     return state_dir
 
 
-def streaming_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def streaming_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the half-hour totals current, taking in rows up to a day late."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_rollup", schemas.SUMMARY)
-    _replay(workspace, rollups.keep_rollup, target)
+    _drain(workspace, inbox, rollups.keep_rollup, target)
     return target.read()
 
 
 def streaming_dedup_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep half-hour totals in which a message that is delivered several times counts once."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_deduplicated", rollups.OUTCOME_TOTALS)
-    _replay(workspace, rollups.keep_deduplicated_rollup, target)
+    _drain(workspace, inbox, rollups.keep_deduplicated_rollup, target)
     return target.read()
 
 
 def streaming_intraday_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the day-so-far snapshot, moving its cutoff on and starting afresh each day."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_snapshot", schemas.SUMMARY)
-    _replay(workspace, rollups.keep_snapshot, target)
+    _drain(workspace, inbox, rollups.keep_snapshot, target)
     return target.read()
 
 
 def streaming_forecast_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Refit the configured models as the stream goes on; give the last refresh's forecasts."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_forecasts", forecasts.CONFIG_FORECASTS)
-    state_dir = _replay(
+    state_dir = _drain(
         workspace,
+        inbox,
         forecasts.keep_config_forecasts,
         target,
         configs=workspace.source("forecast_config"),
-        summary_daily=workspace.working_copy("summary_daily"),
+        summary_daily=workspace.target("summary_daily"),
         model=SeasonalModel(),
     )
     return forecasts.last_refresh(target, state_dir)
 
 
 def streaming_trend_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep a straight-line forecast of every series; give the last refresh's forecasts."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_trends", forecasts.TREND_FORECASTS)
-    return forecasts.last_refresh(target, _replay(workspace, forecasts.keep_trend_forecasts, target))
+    state_dir = _drain(workspace, inbox, forecasts.keep_trend_forecasts, target)
+    return forecasts.last_refresh(target, state_dir)
 
 
 def streaming_forecast_alerts(
-    spark: SparkSession, data_dir: str, first_day: date = LOG_START, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = LOG_START,
+    output_dir: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Keep a table of the half hours whose count is far above or below the stored forecast."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_alerts", alerts.ALERTS)
-    store = workspace.working_copy("forecast_store")
-    _replay(workspace, alerts.keep_forecast_alerts, target, forecasts=store, first_day=first_day)
+    store = workspace.target("forecast_store")
+    _drain(workspace, inbox, alerts.keep_forecast_alerts, target, forecasts=store, first_day=first_day)
     return target.read()
 
 
 def streaming_failure_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep a table of each feature's bursts of system failures, as they happen."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_bursts", alerts.BURSTS, "burst_end")
-    _replay(workspace, alerts.keep_failure_bursts, target)
+    _drain(workspace, inbox, alerts.keep_failure_bursts, target)
     return target.read()

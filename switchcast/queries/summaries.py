@@ -25,7 +25,7 @@ def daily_summary_load(
 ) -> DataFrame:
     """Append the finished days that the long-term summary lacks, and give the appended rows."""
     workspace = Workspace(spark, data_dir, output_dir)
-    summary = workspace.working_copy("summary_daily")
+    summary = workspace.parquet_target("summary_daily")
     load = load_missing_days(workspace.read("atm_transaction"), summary, as_of.date())
     return summary.read(load.days).where(is_response())
 
@@ -33,7 +33,7 @@ def daily_summary_load(
 def late_rows_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late transactions into days that are already summarised, and give those days."""
     workspace = Workspace(spark, data_dir, output_dir)
-    summary = workspace.working_copy("summary_daily")
+    summary = workspace.parquet_target("summary_daily")
     merge = merge_late_rows(workspace.read("atm_transaction"), summary)
     return summary.read(merge.days).where(is_response())
 
@@ -54,7 +54,7 @@ def append_with_rejects(
 ) -> DataFrame:
     """Append the good import lines to the summary and set the rest aside; give what was added."""
     workspace = Workspace(spark, data_dir, output_dir)
-    summary = workspace.working_copy("summary_daily")
+    summary = workspace.parquet_target("summary_daily")
     log, before = RunLog(spark, workspace.output_dir, as_of), summary.version()
     lines = workspace.read("summary_import")
     loading.append_with_rejects(lines, summary, log, "import", loading.SUMMARY_REQUIRED)
@@ -87,6 +87,11 @@ def summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_summaries(Workspace(spark, data_dir).summaries())
 
 
+def summary_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where a table that the stitched history passes over differs from the one it uses."""
+    return history.disagreements(Workspace(spark, data_dir).summaries())
+
+
 def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored columns of the tables that the jobs write to."""
     workspace = Workspace(spark, data_dir)

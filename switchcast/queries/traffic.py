@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from switchcast.clock import RunClock
-from switchcast.operators import chunks, outages, quality, rollup, sketches, traffic
+from switchcast.operators import chunks, outages, quality, rollup, sketches, terminals, traffic
 from switchcast.queries.defaults import AS_OF
 from switchcast.sources.table import Days
 from switchcast.sources.workspace import Workspace
@@ -67,6 +67,16 @@ def system_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.failure_episodes(_log(spark, data_dir))
 
 
+def faulty_terminals(spark: SparkSession, data_dir: str, deviations: float = 4.0) -> DataFrame:
+    """Find terminals with more system failures than the outages they met can explain."""
+    return terminals.excess_failures(_log(spark, data_dir), deviations)
+
+
+def terminal_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find terminals whose clocks put transactions into the wrong half hour or year."""
+    return terminals.clock_faults(_log(spark, data_dir))
+
+
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the extreme amounts of successes per day and feature."""
     return sketches.amount_percentiles(_log(spark, data_dir))

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
-from uuid import uuid4
+from datetime import date, timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from switchcast.functions.timegrid import on_days
 from switchcast.operators.cleaning import conform
-from switchcast.operators.merge import upsert
+from switchcast.operators.merge import sized_for_join, upsert
 from switchcast.sources.files import Folder
 from switchcast.sources.scratch import materialize_with, small_table
 from switchcast.sources.table import Days
@@ -91,8 +92,13 @@ class ParquetTable:
 
     It starts empty, or as a working copy of the plain Parquet at ``origin``. The origin is neither
     copied nor changed: its rows show through until their day is replaced.
+
+    A long-lived writer such as a stream removes the folders that it wrote itself, once they have
+    been out of use for ``retention``. Those of earlier runs are only listed, never removed.
     """
 
+    retention = timedelta(hours=1)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -108,6 +114,7 @@ class ParquetTable:
         self.origin = origin
         self._folder = Folder(spark, path)
         self._columns: StructType | None = None
+        self._retired: deque[tuple[float, str]] = deque()
 
     def columns(self) -> StructType:
         if self._columns is None:
@@ -175,7 +182,8 @@ class ParquetTable:
         )
         if seen["count"]:
             days = [row.day for row in seen["days"]]
-            self.replace_days(upsert(self._scan(self.columns(), days), rows, keys), days)
+            stored = self._scan(self.columns(), days)
+            self.replace_days(upsert(stored, sized_for_join(rows, seen["count"]), keys), days)
         return seen["count"]
 
     def superseded_folders(self) -> list[str]:
@@ -207,7 +215,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write rows to new day folders. Rebalancing splits a busy day and merges quiet ones."""
-        name, observation = f"data/{uuid4().hex}", Observation()
+        name, observation = self._folder.claim("data"), Observation()
         time = F.col(self.time_column) if self.time_column else F.lit(None)
         (
             conform(rows, self.columns())
@@ -226,10 +234,16 @@ class ParquetTable:
         return [f"{write}/{name}" for name in names if name.startswith(f"{DAY}=")]
 
     def _publish(self, version: _Version) -> None:
+        superseded = set(self._load(version.number).folders) - set(version.folders)
         version.number += 1
         version.schema = self.columns().jsonValue()
         self._folder.create_text(f"versions/{version.number}.json", json.dumps(asdict(version)))
 
+        due = monotonic() + self.retention.total_seconds()
+        self._retired.extend((due, folder) for folder in superseded)
+        while self._retired and self._retired[0][0] <= monotonic():
+            self._folder.discard(self._retired.popleft()[1])
+
     def _latest(self) -> _Version:
         """Versions are numbered without gaps, so a few probes find the last among thousands."""
 

@@ -1,16 +1,19 @@
-"""The tables of a data folder, and a place for everything that jobs write."""
+"""The known tables by name, and a place for everything that jobs write."""
 
 from __future__ import annotations
 
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from switchcast import schemas
+from switchcast.sources.database_table import DatabaseTable
+from switchcast.sources.locations import Location, parse_locations
 from switchcast.sources.parquet import ParquetSource, ParquetTable
 from switchcast.sources.scratch import new_folder
-from switchcast.sources.table import Days
+from switchcast.sources.table import Days, Source, Table
 
 # Each table's declared schema, and the time column by whose day it is read and written.
 TABLES = {
@@ -30,23 +33,31 @@ SUMMARY_TABLES = ("summary_daily", "summary_h1", "summary_realtime")
 
 
 class Workspace:
-    """Reads ``<data_dir>/<name>.parquet``, and never writes there.
+    """The tables under ``data``: a folder of ``<name>.parquet``, or a ``.toml`` file of locations.
 
-    Writes go to ``output_dir``. Give the same one again to carry on from an earlier run; without
-    one, a new folder in the shared scratch space is used.
+    Plain Parquet is never written to. Its working copies, and all new tables, go to ``output_dir``.
+    Give the same one again to carry on from an earlier run; without one, a new folder in the shared
+    scratch space is used.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, data: str, output_dir: str | None = None) -> None:
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
         self._output_dir = output_dir
+        data = str(data).rstrip("/")
+        if data.endswith(".toml"):
+            self._locations = parse_locations(Path(data).read_text(encoding="utf-8"))
+        else:
+            self._locations = {name: Location(f"{data}/{name}.parquet") for name in TABLES}
 
     @cached_property
     def output_dir(self) -> str:
         return str(self._output_dir or new_folder(self.spark, "run")).rstrip("/")
 
-    def source(self, name: str) -> ParquetSource:
-        return ParquetSource(self.spark, f"{self.data_dir}/{name}.parquet", *TABLES[name])
+    def source(self, name: str) -> Source:
+        location = self._location(name)
+        if location.database or location.folder:
+            return self.target(name)
+        return ParquetSource(self.spark, location.parquet, *TABLES[name])
 
     def read(self, name: str, days: Days | None = None) -> DataFrame:
         return self.source(name).read(days)
@@ -55,16 +66,28 @@ class Workspace:
         """The three summary tables by name, the most trusted first."""
         return {name: self.read(name) for name in SUMMARY_TABLES}
 
-    def working_copy(self, name: str) -> ParquetTable:
-        """A writable table that starts with the rows of the data folder's table."""
-        origin = self.source(name).path
-        return ParquetTable(self.spark, self.folder(name), *TABLES[name], origin=origin)
+    def target(self, name: str) -> Table:
+        """The table for writing: in its database, or else as :meth:`parquet_target`."""
+        location = self._location(name)
+        if location.database:
+            return DatabaseTable(self.spark, location.database, location.table, *TABLES[name])
+        return self.parquet_target(name)
+
+    def parquet_target(self, name: str) -> ParquetTable:
+        """The table for writing: in its own folder, or else as a working copy."""
+        location = self._location(name)
+        if location.database:
+            raise ValueError(f"this job needs {name} in Parquet, and it is in a database")
+        folder = location.folder or f"{self.output_dir}/{name}"
+        return ParquetTable(self.spark, folder, *TABLES[name], origin=location.parquet)
 
     def table(
         self, name: str, schema: StructType, time_column: str | None = "trx_date"
     ) -> ParquetTable:
-        """A writable table that starts empty."""
-        return ParquetTable(self.spark, self.folder(name), schema, time_column)
+        """A table in the output folder, which starts empty."""
+        return ParquetTable(self.spark, f"{self.output_dir}/{name}", schema, time_column)
 
-    def folder(self, name: str) -> str:
-        return f"{self.output_dir}/{name}"
+    def _location(self, name: str) -> Location:
+        if name not in self._locations:
+            raise ValueError(f"no location is given for the table {name}")
+        return self._locations[name]

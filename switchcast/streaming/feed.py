@@ -47,6 +47,11 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{state_dir}/checkpoint")
 
 
+def drain(spark: SparkSession, inbox: str, job: StreamJob) -> None:
+    """Run ``job`` over the files in ``inbox`` that it has not seen yet, then stop."""
+    job(read_transactions(spark, inbox)).trigger(availableNow=True).start().awaitTermination()
+
+
 def replay(transactions: DataFrame, job: StreamJob, folder: str, batches: int = 3) -> None:
     """Run ``job`` over a stored log, in order of arrival and in about ``batches`` equal batches.
 
@@ -55,28 +60,26 @@ def replay(transactions: DataFrame, job: StreamJob, folder: str, batches: int =
     """
     spark = transactions.sparkSession
     files = Folder(spark, folder)
-    if not files.exists("inbox"):
-        _cut_by_arrival(transactions, batches, files)
+    if not files.exists("waiting"):
+        draft = f"draft-{uuid4().hex}"
+        _cut_by_arrival(transactions, batches).write.partitionBy("cut").parquet(files.locate(draft))
+        files.rename(draft, "waiting")
+    files.make("inbox")
 
     query = job(read_transactions(spark, files.locate("inbox"))).start()
     try:
         query.processAllAvailable()
-        for cut in files.subfolders("waiting"):
+        for cut in sorted(files.subfolders("waiting"), key=lambda name: int(name.split("=")[1])):
             files.rename(f"waiting/{cut}", f"inbox/{cut}")
             query.processAllAvailable()
     finally:
         query.stop()
 
 
-def _cut_by_arrival(transactions: DataFrame, batches: int, files: Folder) -> None:
+def _cut_by_arrival(transactions: DataFrame, batches: int) -> DataFrame:
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")
     shares = [number / batches for number in range(1, batches + 1)]
     ends = transactions.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
     passed = [(F.col("received_at") > local_time(end)).cast("int") for end in ends]
-    cuts = transactions.withColumn("cut", F.lpad(sum(passed, F.lit(0)).cast("string"), 6, "0"))
-    if not files.exists("waiting"):
-        draft = f"draft-{uuid4().hex}"
-        cuts.write.partitionBy("cut").parquet(files.locate(draft))
-        files.rename(draft, "waiting")
-    files.make("inbox")
+    return transactions.withColumn("cut", sum(passed, F.lit(0)))

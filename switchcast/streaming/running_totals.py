@@ -61,11 +61,12 @@ class RunningTotals:
         self, totals: DataFrame, batch_id: int, arrived_until: datetime | None = None
     ) -> Progress:
         """Add one batch's ``totals``, rewriting only the days they fall on."""
+        # Even a batch that is already in is computed, or Spark would not commit its own state.
+        totals, seen = materialize_with(totals, days=distinct_days("trx_date"))
         progress = self.progress()
         if batch_id <= progress.batch_id:
             return progress
 
-        totals, seen = materialize_with(totals, days=distinct_days("trx_date"))
         days = tuple(sorted(row.day for row in seen["days"]))
         keys = [name for name in self.table.schema.names if name not in METRICS]
         merged = self.table.read(days).unionByName(totals).groupBy(keys).agg(*added_totals())
