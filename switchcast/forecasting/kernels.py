@@ -122,7 +122,8 @@ def fit_weights(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     count = _point_counts(factors)
     error, plain_error = (
-        np.linalg.norm(_residuals(factors, each), axis=1) / np.sqrt(count) for each in (weights, plain)
+        np.linalg.norm(_residuals(factors, each), axis=1) / np.sqrt(count)
+        for each in (weights, plain)
     )
     better = (count >= ENOUGH_POINTS) & (error > _CLEARLY_WORSE * plain_error)
     return np.where(better[:, None], plain, weights), np.where(better, plain_error, error)
@@ -165,7 +166,8 @@ def factor_shards(
         _each(days), _each(values), first_day.to_numpy(), span_days.to_numpy()
     ):
         order = np.lexsort((y, times))
-        triangles.append(_pack(np.column_stack([design_matrix(times[order], first, span), y[order]])))
+        design = design_matrix(times[order], first, span)
+        triangles.append(_pack(np.column_stack([design, y[order]])))
     return pa.array(triangles, pa.list_(pa.float64()))
 
 

@@ -44,7 +44,7 @@ def failed_in_system(codes: Sequence[str] = SYSTEM_FAILURE_CODES) -> Column:
 
 
 def outcome(system_failure_codes: Sequence[str] = SYSTEM_FAILURE_CODES) -> Column:
-    """The ``is_success`` label of ``responcode``. Unknown and missing codes are business failures."""
+    """The ``is_success`` label of ``responcode``. Any other code or none is a business failure."""
     return (
         F.when(succeeded(), SUCCESS)
         .when(failed_in_system(system_failure_codes), SYSTEM_FAILURE)

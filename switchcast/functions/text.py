@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 # The width of text columns in the summary and forecast tables.
 TEXT_LIMIT = 50
 
-_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = rf"{_DATE} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _INTEGER = r"-?\d+"
 _BASE64 = r"[A-Za-z0-9+/]*+={0,2}"
 

@@ -28,7 +28,8 @@ def _tagged(transactions: DataFrame) -> DataFrame:
 
 def bucket_actuals(transactions: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Totals per bucket and tags."""
-    buckets = _tagged(transactions).groupBy(time_bucket("tanggal", minutes).alias("trx_date"), *TAGS)
+    start = time_bucket("tanggal", minutes).alias("trx_date")
+    buckets = _tagged(transactions).groupBy(start, *TAGS)
     return buckets.agg(*transaction_totals())
 
 

@@ -60,7 +60,8 @@ def clipped_baseline(points: DataFrame, deviations: int = 3) -> DataFrame:
     """
 
     def state(kept: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
+        fields = kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes")
+        return F.struct(*fields)
 
     def next_pass(last: Column, _: Column) -> Column:
         kept = last["kept"]

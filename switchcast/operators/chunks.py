@@ -15,7 +15,7 @@ _ROW_BITS = 33
 
 
 def balanced_chunks(rows: DataFrame, order: Sequence[str], chunks: int) -> DataFrame:
-    """Add ``chunk``, counted from 0. Where the rows do not divide evenly, early chunks get one more.
+    """Add ``chunk``, counted from 0. If the rows do not divide evenly, early chunks get one more.
 
     This is ``ntile`` without its single task. Rows are sorted within ranges, and a row's position
     is its place in its range plus the sizes of the ranges before. A tie-breaker lets a run of equal
@@ -31,7 +31,8 @@ def balanced_chunks(rows: DataFrame, order: Sequence[str], chunks: int) -> DataF
     )
     range_number = F.shiftright("place", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(range_number).count().collect())
-    *starts, total = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0)
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+    *starts, total = accumulate(in_order, initial=0)
 
     range_starts = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     position = range_starts[range_number] + F.col("place") % (1 << _ROW_BITS)

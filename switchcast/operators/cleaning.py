@@ -58,10 +58,10 @@ def normalize_values(
     become null, and nested values become JSON text.
     """
     cleaned = [
-        clean_value(column_named(field.name), field.dataType, text_limit, earliest).alias(field.name)
+        clean_value(column_named(field.name), field.dataType, text_limit, earliest)
         for field in rows.schema
     ]
-    return rows.select(cleaned)
+    return rows.select(cleaned).toDF(*rows.columns)
 
 
 def conform(rows: DataFrame, target: T.StructType) -> DataFrame:
@@ -88,7 +88,7 @@ class TargetRules:
         self, source: T.StructType, target: T.StructType, required: Collection[str] = ()
     ) -> None:
         self._rules = {
-            field.name: _rule(source[field.name], field, field.name in required or not field.nullable)
+            field.name: _rule(source[field.name], field, field.name in required)
             for field in target
             if field.name in source.names
         }
@@ -108,7 +108,8 @@ class TargetRules:
         values = [rule.value.alias(name) for name, rule in self._rules.items()]
         if not self.can_refuse:
             return self._read(rows).select(values)
-        return self._read(rows).select(_only_if(F.coalesce(*self._faults.values()).isNull(), values))
+        fits = F.coalesce(*self._faults.values()).isNull()
+        return self._read(rows).select(_only_if(fits, values))
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The other rows, unchanged, with a ``reason`` that names each fault."""
@@ -127,7 +128,8 @@ class TargetRules:
             )
             for name in self._rules
         ]
-        return self._read(rows).select(*identity, F.inline(F.array(findings))).dropna(subset="reason")
+        judged = self._read(rows).select(*identity, F.inline(F.array(findings)))
+        return judged.dropna(subset="reason")
 
     def _read(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *[rule.reading for rule in self._rules.values()])
@@ -141,7 +143,8 @@ class _Rule(NamedTuple):
     faults: list[Column]
 
 
-def _rule(source: T.StructField, target: T.StructField, needed: bool) -> _Rule:
+def _rule(source: T.StructField, target: T.StructField, required: bool) -> _Rule:
+    needed = required or not target.nullable
     raw, kind = column_named(source.name), target.dataType
     read_name = f"{source.name} as read"
     read = column_named(read_name)

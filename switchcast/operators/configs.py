@@ -55,7 +55,8 @@ def with_metrics(configs: DataFrame) -> DataFrame:
 def explode_metrics(configs: DataFrame) -> DataFrame:
     """One row per item of each active config's metric list, as it is written."""
     items = F.posexplode(parse_string_list(F.col("column_to_predict")))
-    return configs.where(is_active()).select("config_id", items.alias("item_index", "metric"), *TAGS)
+    active = configs.where(is_active())
+    return active.select("config_id", items.alias("item_index", "metric"), *TAGS)
 
 
 def training_points(configs: DataFrame, history: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def _with_split(days: DataFrame, min_days: int, cost_ratio: Fraction) -> DataFra
     """Add each day's ``place`` in its stretch, and the place after which it should ``split``.
 
     With offsets ``n * y - sum(y)``, the cost of a stretch is ``sum(offset^2) / n^2``, and a split
-    after ``k`` days lowers it by ``(sum of the first k offsets)^2 / (n * k * (n - k))``. The offsets
-    are whole numbers, so a split exactly on the limit is judged exactly.
+    after ``k`` days lowers it by ``(sum of the first k offsets)^2 / (n * k * (n - k))``. The
+    offsets are whole numbers, so a split exactly on the limit is judged exactly.
     """
     stretch = Window.partitionBy("fitur", "stretch")
     in_order = stretch.orderBy("day")
@@ -71,7 +71,9 @@ def _with_split(days: DataFrame, min_days: int, cost_ratio: Fraction) -> DataFra
             "count": F.count("*").over(stretch),
             "offset": exact(F.col("y")) * F.count("*").over(stretch) - F.sum("y").over(stretch),
         }
-    ).withColumns({"lean": F.sum(offset).over(in_order), "cost": F.sum(offset * offset).over(stretch)})
+    ).withColumns(
+        {"lean": F.sum(offset).over(in_order), "cost": F.sum(offset * offset).over(stretch)}
+    )
 
     lean_squared, sides = F.col("lean") * F.col("lean"), place * (count - place)
     saving = 1 - cost_ratio

@@ -55,7 +55,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, starts: int = 8) -> Dat
     distinct = sorted(row.shape for row in shapes.select("shape").distinct().take(clusters + 1))
     if len(distinct) <= clusters:
         own = F.array_position(F.lit(distinct).cast("array<array<double>>"), F.col("shape")) - 1
-        return shapes.withColumns({"cluster_id": own.cast("int"), "distance": F.lit(0.0)}).drop("shape")
+        alone = {"cluster_id": own.cast("int"), "distance": F.lit(0.0)}
+        return shapes.withColumns(alone).drop("shape")
 
     assigned = _best_model(vectors, clusters, starts).transform(vectors)
     means = assigned.groupBy("cluster_id").agg(

@@ -9,7 +9,7 @@ from switchcast.functions.text import decode_base64
 
 
 def unpack(rows: DataFrame, key: str, packed: str) -> DataFrame:
-    """One row per ``key`` and field. Empty fields are kept, so the text can be put together again."""
+    """One row per ``key`` and field. Empty fields are kept, so the text can be joined again."""
     fields = F.split(decode_base64(F.col(packed)), ":", -1)
     return rows.select(key, F.posexplode(fields).alias("field_index", "field_value"))
 

@@ -23,7 +23,7 @@ _THETA_BITS = 14
 
 
 def _percentiles(whole_numbers: Column, to_unit: Callable[[Column], Column]) -> list[Column]:
-    """Aggregates that return values which occur. ``percentile_approx`` would round them to doubles."""
+    """Aggregates that give values which occur. ``percentile_approx`` rounds them to doubles."""
     sketch = F.kll_sketch_agg_bigint(whole_numbers, _KLL_SIZE)
     return [
         to_unit(F.kll_sketch_get_quantile_bigint(sketch, F.lit(fraction))).alias(name)

@@ -28,7 +28,8 @@ def templated_history_scan(
 ) -> DataFrame:
     """Give the history that each config's own SQL template returns; record those that fail."""
     workspace, clock = Workspace(spark, data_dir, output_dir), RunClock(as_of)
-    daily, h1 = (workspace.read(name, [clock.yesterday]) for name in ("summary_daily", "summary_h1"))
+    daily = workspace.read("summary_daily", [clock.yesterday])
+    h1 = workspace.read("summary_h1", [clock.yesterday])
     history = load_templated_history(
         workspace.read("forecast_config"),
         workspace.summaries(),

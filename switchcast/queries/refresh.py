@@ -20,7 +20,9 @@ from switchcast.queries.defaults import AS_OF, FIRST_RUN_OF_DAY
 from switchcast.sources.workspace import Workspace
 
 
-def _cycle(spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str | None) -> RefreshCycle:
+def _cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime, output_dir: str | None
+) -> RefreshCycle:
     workspace, clock = Workspace(spark, data_dir, output_dir), RunClock(as_of)
     log = RunLog(spark, workspace.output_dir, clock.cutoff)
     return RefreshCycle(CycleTables.in_workspace(workspace), clock, log)

@@ -21,12 +21,10 @@ from switchcast.streaming import alerts, forecasts, rollups
 from switchcast.streaming.feed import drain, replay
 
 
-def _drain(
-    workspace: Workspace, inbox: str | None, keep: Callable, target: ParquetTable, **inputs: object
-) -> str:
+def _drain(workspace: Workspace, inbox: str | None, keep: Callable, target: ParquetTable) -> str:
     """Run one of the ``keep_*`` jobs to the end of its stream, and return its state folder."""
     state_dir = f"{target.path}_state"
-    job = partial(keep, target=target, state_dir=state_dir, **inputs)
+    job = partial(keep, target=target, state_dir=state_dir)
     if inbox:
         drain(workspace.spark, inbox, job)
     else:
@@ -70,16 +68,13 @@ def streaming_forecast_refresh(
     """Refit the configured models as the stream goes on; give the last refresh's forecasts."""
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_forecasts", forecasts.CONFIG_FORECASTS)
-    state_dir = _drain(
-        workspace,
-        inbox,
+    keep = partial(
         forecasts.keep_config_forecasts,
-        target,
         configs=workspace.source("forecast_config"),
         summary_daily=workspace.target("summary_daily"),
         model=SeasonalModel(),
     )
-    return forecasts.last_refresh(target, state_dir)
+    return forecasts.last_refresh(target, _drain(workspace, inbox, keep, target))
 
 
 def streaming_trend_refresh(
@@ -103,7 +98,8 @@ def streaming_forecast_alerts(
     workspace = Workspace(spark, data_dir, output_dir)
     target = workspace.table("stream_alerts", alerts.ALERTS)
     store = workspace.target("forecast_store")
-    _drain(workspace, inbox, alerts.keep_forecast_alerts, target, forecasts=store, first_day=first_day)
+    keep = partial(alerts.keep_forecast_alerts, forecasts=store, first_day=first_day)
+    _drain(workspace, inbox, keep, target)
     return target.read()
 
 

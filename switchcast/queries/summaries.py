@@ -101,4 +101,5 @@ def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for field in workspace.source(name).columns()
     ]
     text = schemas.TEXT
-    return small_table(spark, schemas.columns(table_name=text, column_name=text, data_type=text), found)
+    schema = schemas.columns(table_name=text, column_name=text, data_type=text)
+    return small_table(spark, schema, found)

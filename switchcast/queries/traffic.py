@@ -54,7 +54,8 @@ def top_failure_codes(spark: SparkSession, data_dir: str, top: int = 3) -> DataF
 def day_so_far_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Compare each feature's successes so far today with yesterday's at the same time."""
     clock = RunClock(as_of)
-    return traffic.day_so_far_comparison(_log(spark, data_dir, [clock.yesterday, clock.today]), clock)
+    both_days = _log(spark, data_dir, [clock.yesterday, clock.today])
+    return traffic.day_so_far_comparison(both_days, clock)
 
 
 def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:

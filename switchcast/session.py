@@ -6,16 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream checkpoints a result in every batch; let Spark clear those it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deduplication remembers a day of messages, which does not belong on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One forecast refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = (
-        SparkSession.builder.appName("switchcast")
-        .config("spark.ui.enabled", "false")
-        # A stream checkpoints a result in every batch; let Spark clear those it no longer needs.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("switchcast")
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -82,7 +82,7 @@ class Database:
         ranges = None
         if split_on and self.readers > 1:
             column = self.quote(spark, split_on)
-            extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}) extremes"
+            extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}) bounds"
             low, high = bounds or spark.read.jdbc(self.url, extremes, properties=properties).first()
             ranges = range_predicates(column, low, high, self.readers)
         return spark.read.jdbc(self.url, result, predicates=ranges, properties=properties)

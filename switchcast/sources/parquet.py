@@ -137,7 +137,7 @@ class ParquetTable:
     def read_written(self, since: int = 0) -> DataFrame:
         """The current rows that were written after version ``since``."""
         older = set(self._load(since).folders)
-        return self._scan_folders(self.schema, [f for f in self._latest().folders if f not in older])
+        return self._scan_folders(self.schema, sorted(set(self._latest().folders) - older))
 
     def written_days(self, since: date = date.min) -> list[date]:
         """The days, from ``since`` on, for which the table has folders of its own."""

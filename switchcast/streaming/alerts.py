@@ -18,7 +18,7 @@ from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.scratch import materialize_with
 from switchcast.sources.table import Source
 from switchcast.streaming.feed import for_each_batch
-from switchcast.streaming.running_totals import Progress, RunningTotals
+from switchcast.streaming.running_totals import RunningTotals
 
 ALERTS = columns(
     trx_date=TIME, fitur=TEXT, is_success=TEXT, forecast_trx=DOUBLE, actual_trx=LONG, direction=TEXT
@@ -46,14 +46,16 @@ def keep_forecast_alerts(
         if now is None:
             return
         watched = forecasts.read().where(F.col("trx_date") >= local_time(first_day))
-        progress = totals.add(window_actuals(watched, batch.where(arrived_in_time())), batch_id, now)
+        arrivals = window_actuals(watched, batch.where(arrived_in_time()))
+        progress = totals.add(arrivals, batch_id, now)
 
         last_start = now - timedelta(minutes=BUCKET_MINUTES)
         open_day = date.fromisoformat(target.marks().get("open_day", str(first_day)))
         since = min([open_day, *progress.changed_days])
         due = watched.where(F.col("trx_date").between(local_time(since), local_time(last_start)))
         alerts = count_alerts(compare(due, table.read(table.written_days(since))))
-        target.replace_days(alerts, target.written_days(since), {"open_day": str(last_start.date())})
+        marks = {"open_day": str(last_start.date())}
+        target.replace_days(alerts, target.written_days(since), marks)
 
     return for_each_batch(stream, refresh, state_dir)
 
@@ -76,17 +78,16 @@ def keep_failure_bursts(
     members = ParquetTable(stream.sparkSession, f"{state_dir}/members", _BURST_MEMBERS, "burst_end")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        progress = Progress.from_mark(members.marks().get("progress"))
-        if batch_id > progress.batch_id:
+        if batch_id > members.marks().get("batch_id", -1):
             reach = F.to_date(F.min("burst_start") - duration(gap))
             spans, seen = materialize_with(failure_spans(batch, gap), since=reach)
             if seen["since"] is None:
                 return
-            progress, days = Progress(batch_id, (seen["since"],)), members.written_days(seen["since"])
+            days = members.written_days(seen["since"])
             chained = chain_bursts(members.read(days).unionByName(spans), gap)
-            members.replace_days(chained, days, {"progress": progress.to_mark()})
+            members.replace_days(chained, days, {"batch_id": batch_id, "since": str(seen["since"])})
 
-        since = min(progress.changed_days)
+        since = date.fromisoformat(members.marks()["since"])
         bursts = burst_totals(members.read(members.written_days(since)), min_failures)
         target.replace_days(bursts, target.written_days(since))
 

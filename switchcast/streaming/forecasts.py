@@ -69,10 +69,8 @@ def keep_trend_forecasts(stream: DataFrame, target: Table, state_dir: str) -> Da
     model = TrendModel()
 
     def forecast(totals: DataFrame, clock: RunClock) -> DataFrame:
-        points = (
-            totals.where(F.col("fitur").isNotNull() & (F.col("trx_date") < local_time(clock.cutoff)))
-            .withColumnsRenamed({"trx_date": "ds", "total_trx": "y"})
-        )
+        closed = totals.dropna(subset="fitur").where(F.col("trx_date") < local_time(clock.cutoff))
+        points = closed.withColumnsRenamed({"trx_date": "ds", "total_trx": "y"})
         predictions = predict_day(model, model.fit(points, SERIES), clock)
         volume = positive(F.col("yhat"), model.zero).alias("total_trx")
         return predictions.select(F.col("ds").alias("trx_date"), *SERIES, volume).dropna()

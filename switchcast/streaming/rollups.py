@@ -38,7 +38,7 @@ def keep_rollup(stream: DataFrame, target: Table, state_dir: str) -> DataStreamW
         .agg(*transaction_totals(), outcome())
         .select(from_instant("window.start").alias("trx_date"), *schemas.SUMMARY.names[1:])
     )
-    return for_each_batch(totals, lambda changed, _: target.upsert(changed, SUMMARY_KEYS), state_dir)
+    return for_each_batch(totals, lambda rows, _: target.upsert(rows, SUMMARY_KEYS), state_dir)
 
 
 def keep_deduplicated_rollup(
@@ -77,7 +77,8 @@ def keep_snapshot(stream: DataFrame, target: Table, state_dir: str) -> DataStrea
     totalled apart, because they alone of their bucket count while the cutoff stands on it.
     """
     schema = schemas.extended(schemas.SUMMARY, on_border=schemas.BOOLEAN)
-    totals = RunningTotals(ParquetTable(stream.sparkSession, f"{state_dir}/totals", schema), state_dir)
+    table = ParquetTable(stream.sparkSession, f"{state_dir}/totals", schema)
+    totals = RunningTotals(table, state_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         now = totals.latest_arrival(batch)

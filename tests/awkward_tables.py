@@ -35,7 +35,8 @@ def _transactions(pick) -> list[tuple]:
             rows += [trx(time, *details, arrival, number)] * pick([1, 1, 1, 3])
     broken_clocks = [None, "1969-12-31 23:59:59.5", "1700-01-01 00:10", "2000-01-01", "2031-01-01"]
     in_summer_time_gap, next_midnight = "2023-03-12 02:45", "2024-01-31"
-    for number, time in enumerate([*broken_clocks, in_summer_time_gap, next_midnight, "2024-01-20"]):
+    odd_times = [*broken_clocks, in_summer_time_gap, next_midnight, "2024-01-20"]
+    for number, time in enumerate(odd_times):
         rows.append(trx(time, received="2024-01-26 01:00", trx_id=5000 + number))
         rows.append(trx(time, "91", received="2024-01-30 01:00", trx_id=5000 + number))
     return rows
@@ -102,9 +103,10 @@ def _import_lines(pick) -> list[tuple]:
     times += ["2023-12-20T08:30:00", "2023-12-20 08:30:00\n", "2023-12-20 08:30:00.5", "  ", None]
     numbers = ["210"] * 12 + [" 0210 ", "-0", " " * 60 + "7", "2147483648", "-9223372036854775808"]
     numbers += ["9223372036854775808", "+1", "1.0", "1e3", "٣", "\t1", "", None]
-    amounts = ["12.5"] * 8 + [None, "-0.01", "9" * 26 + ".99", "9" * 27, "1.234", ".5", "5.", "", "nan"]
+    amounts = ["12.5"] * 8 + [None, "-0.01", "9" * 26 + ".99"]
+    amounts += ["9" * 27, "1.234", ".5", "5.", "", "nan"]
     return [
-        (line, pick(FEATURES), pick(times), pick(CODES), pick(numbers), pick(amounts), pick(numbers))
+        (line, *map(pick, (FEATURES, times, CODES, numbers, amounts, numbers)))
         for line in range(600)
     ]
 
@@ -112,7 +114,8 @@ def _import_lines(pick) -> list[tuple]:
 def _reports(pick) -> list[tuple]:
     texts = ["", ":", "a:b", ":é::😀:", " a : b "]
     packed = [base64.b64encode(text.encode()).decode() for text in texts]
-    packed += [None, "YQ", "YQ=", "Y===", "====", "YQ==YQ==", "YQ= ", "YQ==\n", "/w==", "7aCA", "YQ-_"]
+    packed += [None, "YQ", "YQ=", "Y===", "====", "YQ==YQ==", "YQ= ", "YQ==\n"]
+    packed += ["/w==", "7aCA", "YQ-_"]
     times = [None, at("10:00:00.999999"), at("1969-12-31 23:59:59.5"), at("2023-03-12 02:30:00.25")]
     times += [datetime(1752, 12, 31, 23, 59, 59, 999999), datetime(1753, 1, 1), datetime(1, 1, 1)]
     return [
@@ -143,7 +146,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         summary_realtime=_summary(pick, "2024-01-28", 3, 200),
         forecast_config=_configs(pick),
         forecast_store=_forecasts(pick),
-        job_settings=[(n, pick(FEATURES), pick(names), pick([None, "", str(n)])) for n in range(80)],
+        job_settings=[
+            (seq, pick(FEATURES), pick(names), pick([None, "", str(seq)])) for seq in range(80)
+        ],
         summary_import=_import_lines(pick),
         terminal_status=_reports(pick),
     )

@@ -72,7 +72,7 @@ def test_locations_file_takes_the_password_from_the_environment(monkeypatch):
     assert (database.properties["password"], database.readers) == ("made-up", 32)
 
 
-@pytest.mark.parametrize("entry", ["{}", '{ table = "t" }', '{ database = "nowhere", table = "t" }'])
+@pytest.mark.parametrize("entry", ["{}", '{ table = "t" }', '{ database = "none", table = "t" }'])
 def test_incomplete_locations_are_refused(entry):
     with pytest.raises(ValueError):
         parse_locations(f"tables.summary_h1 = {entry}")
@@ -83,7 +83,8 @@ def test_a_narrow_range_is_not_read_twice():
 
 
 @pytest.mark.parametrize(
-    ("split_on", "bounds"), [(None, None), ("terminal_id", None), ("terminal_id", (3, 9)), ("tanggal", None)]
+    ("split_on", "bounds"),
+    [(None, None), ("terminal_id", None), ("terminal_id", (3, 9)), ("tanggal", None)],
 )
 def test_parallel_read_gives_every_row_once(spark, database, placed, split_on, bounds):
     rows = [trx(f"10:{n:02}:00.123456", terminal=n) for n in range(20)]
@@ -95,7 +96,8 @@ def test_parallel_read_gives_every_row_once(spark, database, placed, split_on, b
 
 
 def test_reading_a_day_filters_in_the_database(placed):
-    rows = [trx("2024-01-29 23:59:59.999999"), trx("00:00"), trx("23:59:59.999999"), trx("2024-01-31")]
+    times = "2024-01-29 23:59:59.999999", "00:00", "23:59:59.999999", "2024-01-31"
+    rows = [trx(time) for time in times]
     today = placed("atm_transaction", rows).read([date(2024, 1, 30)])
     assert_same_rows(today, rows[1:3])
     assert "Filter " not in today._jdf.queryExecution().executedPlan().toString()

@@ -16,7 +16,8 @@ from switchcast.plans.run_log import RunLog
 from switchcast.queries import feeds
 from tests.support import assert_same_rows, at, duck, frame, money, write_tables
 
-BROKEN = [None, "", " ", '{"a":', '{"a":1} x', "{'a':1}", "NaN", "[1,]", "[01]", '"\t"', r'"\ud800"']
+BROKEN = [None, "", " ", '{"a":', '{"a":1} x', "{'a':1}", "NaN", "[1,]", "[01]"]
+BROKEN += ['"\t"', r'"\ud800"']
 
 
 def message(isocode="210", time='"2024-01-30 10:05:00"', trx='{"amount":"1.5"}') -> str:
@@ -32,8 +33,10 @@ ODD = [
     '{"a":{"lost":1},"a":{"kept":2}}',
     '{"big":123456789012345678901234567890}',
     *[message(isocode) for isocode in ("210", "210.0", "2.1e2", '"210"', "210.5", "1e99", "true")],
-    *[message(time=t) for t in ('"2023-03-12 02:30:00"', '"2024-02-30 10:00:00"', '"2024-01-30"', "1")],
-    *[message(trx=trx) for trx in ("[]", '{"fitur":1,"responcode":0,"amount":5}', '{"amount":" 1"}')],
+    *[message(time=time) for time in ('"2023-03-12 02:30:00"', '"2024-02-30 10:00:00"')],
+    *[message(time=time) for time in ('"2024-01-30"', "1")],
+    *[message(trx=trx) for trx in ("[]", '{"amount":" 1"}')],
+    message(trx='{"fitur":1,"responcode":0,"amount":5}'),
     message(trx='{"fitur":"a","fitur":"b","amount":"12345678901234567"}'),
     '{"header.isocode":210,"header.tanggal":"2024-01-30 10:05:00"}',
 ]
@@ -78,11 +81,14 @@ def flattened(parsed: dict, separator: str) -> list[tuple]:
 
 
 def set_aside(spark, folder) -> list[tuple]:
-    records = [json.loads(row.record) for row in RunLog(spark, folder, at("00:00")).rejects.read().collect()]
+    rejects = RunLog(spark, folder, at("00:00")).rejects.read()
+    records = [json.loads(row.record) for row in rejects.collect()]
     return [(record["message_id"], record["body"]) for record in records]
 
 
-@pytest.mark.parametrize(("query", "separator"), [(feeds.flatten_json, "."), (feeds.flatten_json_sep, "_")])
+@pytest.mark.parametrize(
+    ("query", "separator"), [(feeds.flatten_json, "."), (feeds.flatten_json_sep, "_")]
+)
 def test_flattening_equals_a_plain_recursion(spark, data_dir, tmp_path, query, separator):
     parsed, broken = documents(data_dir)
     assert_same_rows(query(spark, data_dir, output_dir=str(tmp_path)), flattened(parsed, separator))
@@ -90,7 +96,7 @@ def test_flattening_equals_a_plain_recursion(spark, data_dir, tmp_path, query, s
 
 
 ANY_JSON = st.recursive(
-    st.none() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=3),
+    st.none() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
     lambda inner: st.lists(inner) | st.dictionaries(st.text("a0.:", max_size=2), inner),
     max_leaves=12,
 )
@@ -100,13 +106,15 @@ ANY_JSON = st.recursive(
 @given(st.lists(ANY_JSON, min_size=10, max_size=20), st.sampled_from(["", ".", "::"]))
 def test_any_document_flattens_with_any_separator(spark, values, separator):
     rows = frame(spark, schemas.SWITCH_MESSAGE, enumerate(map(json.dumps, values)))
-    assert_same_rows(messages.flatten(rows, separator), flattened(dict(enumerate(values)), separator))
+    expected = flattened(dict(enumerate(values)), separator)
+    assert_same_rows(messages.flatten(rows, separator), expected)
 
 
 def test_last_mention_wins_and_depth_is_no_obstacle(spark):
     bodies = ['{"a.b":1,"a":{"b":2},"a.b":3}', "[" * 1400 + "4" + "]" * 1400]
     flat = messages.flatten(frame(spark, schemas.SWITCH_MESSAGE, enumerate(bodies)))
-    assert_same_rows(flat.select("path", "number_value"), [("a.b", 3.0), (".".join("0" * 1400), 4.0)])
+    expected = [("a.b", 3.0), (".".join("0" * 1400), 4.0)]
+    assert_same_rows(flat.select("path", "number_value"), expected)
 
 
 def test_profile_counts_every_leaf(spark, data_dir):
@@ -136,9 +144,10 @@ def test_rollup_takes_only_well_typed_fields(spark, data_dir, tmp_path):
             if re.fullmatch(r"-?\d{1,16}(\.\d\d?)?", amount := texts.get(("trx", "amount"), "")):
                 amounts[key].append(money(amount))
 
-    labels = {"00": "sukses", **dict.fromkeys(SYSTEM_FAILURE_CODES, "gagal_sistem")}
+    labels = defaultdict(lambda: "gagal_bisnis", {"00": "sukses"})
+    labels.update(dict.fromkeys(SYSTEM_FAILURE_CODES, "gagal_sistem"))
     expected = [
-        (*key, count, sum(amounts[key]) if amounts[key] else None, labels.get(key[3], "gagal_bisnis"))
+        (*key, count, sum(amounts[key]) if amounts[key] else None, labels[key[3]])
         for key, count in counts.items()
     ]
     assert_same_rows(feeds.json_message_rollup(spark, data_dir, output_dir=str(tmp_path)), expected)

@@ -83,7 +83,8 @@ def test_backtest_beats_the_mean_on_unseen_days(spark, sample_dir):
         for day in TEST_DAYS:
             train, test = series.y[series.ds.dt.date < day], series.y[series.ds.dt.date == day]
             if len(train) >= 200 and len(test):
-                expected.append((*key, day, len(train), len(test), (test - train.mean()).abs().mean()))
+                baseline = (test - train.mean()).abs().mean()
+                expected.append((*key, day, len(train), len(test), baseline))
                 busy |= {(*key, day)} if train.mean() > 10 else set()
 
     result = models.forecast_backtest(spark, sample_dir).collect()

@@ -13,7 +13,7 @@ from switchcast.sources.parquet import ParquetSource, ParquetTable
 from tests.support import assert_same_rows, frame, total, write_parquet
 
 MONDAY, TUESDAY = date(2024, 1, 29), date(2024, 1, 30)
-STORED = [total("2024-01-29 10:00", 5), total("10:00", 6), total("10:00", 7, code=None), total(None)]
+STORED = [total("2024-01-29", 5), total("10:00", 6), total("10:00", 7, code=None), total(None)]
 
 
 @pytest.fixture

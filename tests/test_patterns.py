@@ -23,7 +23,7 @@ def daily(volumes, **tags) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def ties_dir(tmp_path_factory) -> str:
-    """Every run of eleven days at two levels: many have tied splits, or one exactly on the limit."""
+    """Every run of ten or eleven days at two levels, many of them with tied splits."""
     runs = [*product([1, 2], repeat=11), *product([10**12, 10**12 + 1], repeat=10)]
     runs += [(1, 1, 1, 1, 1, 1, 1, 3, 3, 2), (0, 0, 0, 0, 0, 0, 0, 1, 1, 2), (1, 1, 1, 1, 1) * 3]
     rows = [row for run in runs for row in daily(run, fitur=str(run))]
@@ -79,7 +79,8 @@ def test_every_shape_is_nearest_to_the_mean_of_its_own_cluster(spark, request, f
     table = volumes.df().dropna().pivot(index="fitur", columns="slot", values="volume").fillna(0)
     table = table[table.sum(axis=1) >= 500]
     shapes = table.div(table.sum(axis=1), axis=0)
-    result = patterns.load_shape_clusters(spark, data_dir).toPandas().set_index("fitur").sort_index()
+    clusters = patterns.load_shape_clusters(spark, data_dir)
+    result = clusters.toPandas().set_index("fitur").sort_index()
 
     assert dict(result.total_trx) == dict(table.sum(axis=1))
     assert set(result.cluster_id) == {0, 1, 2, 3}
@@ -96,7 +97,7 @@ def test_clusters_do_not_depend_on_row_order(spark, sample_dir):
 
 
 def test_few_distinct_shapes_get_a_cluster_each(spark):
-    volumes = {"a": ("10:00", 500), "b": ("10:29", 900), "c": ("23:30", 700), "small": ("01:00", 499)}
+    volumes = {"a": ("10:00", 500), "b": ("10:29", 900), "c": ("23:30", 700), "d": ("01:00", 499)}
     rows = frame(spark, schemas.SUMMARY, [total(*v, fitur=name) for name, v in volumes.items()])
     expected = [("a", 500, 1, 0.0), ("b", 900, 1, 0.0), ("c", 700, 0, 0.0)]
     assert_same_rows(cluster_shapes(load_shapes(rows)), expected)
@@ -104,7 +105,11 @@ def test_few_distinct_shapes_get_a_cluster_each(spark):
 
 @pytest.mark.parametrize(
     ("values", "chunks", "sizes"),
-    [(range(10), 3, [4, 3, 3]), (range(2), 3, [1, 1]), ([1] + [5] * 1000 + [9], 4, [251, 251, 250, 250])],
+    [
+        (range(10), 3, [4, 3, 3]),
+        (range(2), 3, [1, 1]),
+        ([1] + [5] * 1000 + [9], 4, [251, 251, 250, 250]),
+    ],
 )
 def test_early_chunks_take_the_remainder(spark, values, chunks, sizes):
     rows = frame(spark, "n int", [(n,) for n in values]).repartition(3)

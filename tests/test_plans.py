@@ -20,8 +20,9 @@ def plan_of(spark, sample_dir, capsys):
 
 def test_todays_rollup_pushes_its_filters_and_reads_only_what_it_needs(plan_of):
     plan = plan_of("intraday_rollup")
-    pushed, read = (re.search(rf"{label}: .*", plan)[0] for label in ("PushedFilters", "ReadSchema"))
-    assert "EqualTo(isocode,210)" in pushed and "LessThanOrEqual(tanggal,2024-01-30T14:30)" in pushed
+    pushed, read = (re.search(f"{name}: .*", plan)[0] for name in ("PushedFilters", "ReadSchema"))
+    assert "EqualTo(isocode,210)" in pushed
+    assert "LessThanOrEqual(tanggal,2024-01-30T14:30)" in pushed
     assert not re.search("trx_id|terminal_id|received_at", read)
 
 

@@ -43,7 +43,8 @@ def steady(n=5, amount=50, **tags) -> list[tuple]:
 
 def test_snapshot_runs_from_midnight_through_the_cutoff(cycle_on):
     counted = [trx("00:00", amount=10), trx("00:29:59.999", amount=None), trx("14:30", "Q1", None)]
-    left_out = [trx("2024-01-29 23:59:59"), trx("14:30:00.001"), trx(None), trx("01:00", isocode=200)]
+    left_out = [trx("2024-01-29 23:59:59"), trx("14:30:00.001"), trx(None)]
+    left_out.append(trx("01:00", isocode=200))
     cycle = cycle_on(atm_transaction=counted + left_out, summary_realtime=[STALE])
     assert cycle.refresh_snapshot() == (2, 0)
     assert_same_rows(
@@ -136,7 +137,9 @@ def test_bad_configs_are_recorded_and_the_others_go_on(spark, cycle_on, tmp_path
 
 
 def test_templates_see_fresh_tables_but_the_counts_from_before_the_backfill(cycle_on):
-    template = "SELECT trx_date, total_trx + 100 * {total_in_summary_h1} AS total_trx FROM summary_h1"
+    template = """
+        SELECT trx_date, total_trx + 100 * {total_in_summary_h1} AS total_trx FROM summary_h1
+    """
     cycle = cycle_on(
         "00:10",
         atm_transaction=[trx("2024-01-29 10:00"), trx("2024-01-29 11:00")],

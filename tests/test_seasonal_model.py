@@ -93,7 +93,8 @@ def test_seasons_that_the_points_cannot_show_stay_flat(predicted):
 
 def test_a_series_needs_two_distinct_times(fitted, predicted):
     failed = fitted.where(F.col("status") != "ok").select("name", "status", "coefficients", "rmse")
-    assert_same_rows(failed, [(name, "too_short", None, None) for name in ("one time", "mostly NaN")])
+    expected = [(name, "too_short", None, None) for name in ("one time", "mostly NaN")]
+    assert_same_rows(failed, expected)
     assert all(np.isfinite(values).all() for values in predicted.values())
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,15 +32,19 @@ from tests.support import (
 FIRST_DAY = date(2024, 1, 27)
 
 JOBS = {
-    "streaming_rollup": (rollups.keep_rollup, schemas.SUMMARY, "trx_date"),
-    "streaming_dedup_rollup": (rollups.keep_deduplicated_rollup, rollups.OUTCOME_TOTALS, "trx_date"),
-    "streaming_intraday_snapshot": (rollups.keep_snapshot, schemas.SUMMARY, "trx_date"),
-    "streaming_trend_refresh": (forecasts.keep_trend_forecasts, forecasts.TREND_FORECASTS, "trx_date"),
-    "streaming_forecast_alerts": (alerts.keep_forecast_alerts, alerts.ALERTS, "trx_date"),
-    "streaming_failure_bursts": (alerts.keep_failure_bursts, alerts.BURSTS, "burst_end"),
+    "streaming_rollup": (rollups.keep_rollup, schemas.SUMMARY),
+    "streaming_dedup_rollup": (rollups.keep_deduplicated_rollup, rollups.OUTCOME_TOTALS),
+    "streaming_intraday_snapshot": (rollups.keep_snapshot, schemas.SUMMARY),
+    "streaming_trend_refresh": (forecasts.keep_trend_forecasts, forecasts.TREND_FORECASTS),
+    "streaming_forecast_alerts": (alerts.keep_forecast_alerts, alerts.ALERTS),
+    "streaming_failure_bursts": (alerts.keep_failure_bursts, alerts.BURSTS),
 }
 
 
+def time_column(schema) -> str:
+    return "burst_end" if schema is alerts.BURSTS else "trx_date"
+
+
 class Unreliable(ParquetTable):
     """Fails once just after its first write takes effect, and once just before its second does."""
 
@@ -55,16 +60,16 @@ class Unreliable(ParquetTable):
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Starts a job; calling the result delivers one batch to a restart of it and reads its table."""
+    """Sets a job up. Each call of the result restarts it with a new batch and reads its table."""
 
     def start(name: str, **inputs):
-        keep, schema, time_column = JOBS[name]
-        target = ParquetTable(spark, str(tmp_path / "target"), schema, time_column)
+        keep, schema = JOBS[name]
+        target = ParquetTable(spark, str(tmp_path / "target"), schema, time_column(schema))
         job = partial(keep, target=target, state_dir=str(tmp_path / "state"), **inputs)
         inbox = tmp_path / "inbox"
 
         def deliver(*rows):
-            write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", schemas.TRANSACTION, rows)
+            write_parquet(inbox / f"{uuid4()}.parquet", schemas.TRANSACTION, rows)
             drain(spark, str(inbox), job)
             return target.read()
 
@@ -76,8 +81,8 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_and_other_batch_borders_change_nothing(spark, awkward_dir, tmp_path, name):
     workspace, state_dir = Workspace(spark, awkward_dir), str(tmp_path / "state")
-    keep, schema, time_column = JOBS[name]
-    target = Unreliable(spark, str(tmp_path / "target"), schema, time_column)
+    keep, schema = JOBS[name]
+    target = Unreliable(spark, str(tmp_path / "target"), schema, time_column(schema))
     job = partial(keep, target=target, state_dir=state_dir)
     if keep is alerts.keep_forecast_alerts:
         job = partial(job, forecasts=workspace.source("forecast_store"), first_day=FIRST_DAY)
@@ -88,7 +93,8 @@ def test_stops_and_other_batch_borders_change_nothing(spark, awkward_dir, tmp_pa
             run()
     run()
 
-    result = forecasts.last_refresh(target, state_dir) if "batch_id" in schema.names else target.read()
+    keeps_old_rows = "batch_id" in schema.names
+    result = forecasts.last_refresh(target, state_dir) if keeps_old_rows else target.read()
     assert_matches_sql(result, awkward_dir, load_sql(name))
 
 
@@ -124,7 +130,8 @@ def test_earliest_delivery_stands_for_a_message(feed):
 
 def test_snapshot_follows_the_cutoff_and_outlasts_an_empty_morning(feed):
     deliver = feed("streaming_intraday_snapshot")
-    assert_same_rows(deliver(trx("09:59"), trx("10:00"), trx("10:01")), [total("09:30"), total("10:00")])
+    first = deliver(trx("09:59"), trx("10:00"), trx("10:01"))
+    assert_same_rows(first, [total("09:30"), total("10:00")])
     closed = [total("09:30"), total("10:00", 2, 20)]
     assert_same_rows(deliver(trx("10:30", isocode=200)), closed)
     assert_same_rows(deliver(trx("2024-01-31 00:05")), closed)
