@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from switchcast.clock import RunClock
 from switchcast.forecasting.kernels import ENOUGH_POINTS
-from switchcast.forecasting.model import Model, is_fitted, join_models, predict_day
+from switchcast.forecasting.model import Model, is_fitted, predict_day
 from switchcast.forecasting.seasonal import TERMS, SeasonalModel
 from switchcast.forecasting.trend import MeanModel, TrendModel
 from switchcast.functions.outcomes import is_response
@@ -20,12 +20,17 @@ from switchcast.operators.series import SERIES
 from switchcast.sources.scratch import materialize
 
 
+def _with_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark takes an aggregate to be as large as its input, and would broadcast the points."""
+    return points.join(models.hint("merge"), list(keys))
+
+
 def decompose(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each point with the seasonal model's terms and the residual, which add up to ``y``."""
     points, model = materialize(points), SeasonalModel()
     fitted = model.fit(points, keys).where(is_fitted())
     residual = F.col("y") - F.expr(" + ".join(TERMS))
-    explained = model.components(join_models(points, fitted, keys))
+    explained = model.components(_with_models(points, fitted, keys))
     return explained.select(*keys, "ds", "y", *TERMS, residual.alias("residual"))
 
 
@@ -45,7 +50,7 @@ def held_out_errors(
         fitted = model.fit(train, keys, min_points).where(is_fitted())
         error = F.abs(F.col("y") - F.greatest("yhat", F.lit(0.0)))
         carried = scored.drop("n_train").columns
-        scored = model.evaluate(join_models(scored, fitted, keys)).select(
+        scored = model.evaluate(_with_models(scored, fitted, keys)).select(
             *carried, F.col("n_points").alias("n_train"), error.alias(name)
         )
     return scored.groupBy(*keys, "n_train").agg(

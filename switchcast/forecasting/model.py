@@ -50,14 +50,6 @@ def summarise_series(
     return series.where(F.col("n_points") >= min_points)
 
 
-def join_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each point its series' row of ``models``.
-
-    Spark takes an aggregate to be as large as its input, and would rather broadcast the points.
-    """
-    return points.join(models.hint("merge"), list(keys))
-
-
 def is_fitted() -> Column:
     return F.col("status") == "ok"
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from switchcast.forecasting import kernels
 from switchcast.forecasting.kernels import CHANGEPOINTS, KNOTS, SEASONS, TREND_WIDTH
-from switchcast.forecasting.model import is_fitted, join_models, summarise_series, usable_points
+from switchcast.forecasting.model import is_fitted, summarise_series, usable_points
 from switchcast.functions.timegrid import EPOCH, days_between, local_time, micros_between
+from switchcast.operators.merge import sized_for_join
+from switchcast.sources.scratch import materialize, materialize_with
 
 TERMS = ("trend", *(season.name for season in SEASONS))
 
@@ -34,51 +36,24 @@ class SeasonalModel:
     zero = 0.0
 
     def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
-        points = usable_points(points, keys)
-
-        # Centring makes the fit of a constant series exact; scaling suits it to the priors.
-        largest = F.greatest(F.abs(F.min("y")), F.abs(F.max("y")))
-        extents = summarise_series(
-            points,
-            keys,
-            min_points,
-            (F.min("y") / 2 + F.max("y") / 2).alias("centre"),
-            F.when(largest > 0, largest).otherwise(1.0).alias("scale"),
-        )
-
-        # Grouping by a struct, and not by the join's keys, makes Spark shuffle the packed shards.
-        # That spreads a long series over tasks, and leaves the join free to split it as well.
-        shard = F.pmod(F.xxhash64("ds", "y"), F.ceil(F.col("n_points") / self.shard_points))
-        shards = (
-            join_models(points, extents, keys)
-            .groupBy(F.struct(extents.columns).alias("series"), shard)
-            .agg(
-                F.collect_list(_days("ds")).alias("days"),
-                F.collect_list((F.col("y") - F.col("centre")) / F.col("scale")).alias("values"),
-            )
-            .select("series.*", "days", "values")
-        )
-
-        span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
-        factor = F.arrow_udf(kernels.factor_shards, "array<double>")
-        solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
-        solved = (
-            shards.withColumn("factor", factor("days", "values", _days("first_ds"), span))
-            .groupBy(*extents.columns)
-            .agg(F.sort_array(F.collect_list("factor")).alias("factors"))
-            .withColumn("fit", solve("factors"))
-        )
+        # The salt also spreads points that are copies of each other.
+        salt = F.xxhash64(F.monotonically_increasing_id())
+        points = materialize(usable_points(points, keys).withColumn("salt", salt))
+        series = _number_series(points, keys, min_points)
+        series, seen = materialize_with(series, count=F.count("*"))
+        series = sized_for_join(series, seen["count"])
+        solved = _solve(points.join(series, list(keys)), self.shard_points)
 
         def in_units(weight: Column, index: Column) -> Column:
             level = F.when(index < TREND_WIDTH, F.col("centre")).otherwise(0.0)
             return weight * F.col("scale") + level
 
-        return solved.withColumns(
-            {
-                "coefficients": F.when(is_fitted(), F.transform("fit.weights", in_units)),
-                "rmse": F.when(is_fitted(), F.col("fit.error") * F.col("scale")),
-            }
-        ).drop("centre", "scale", "factors", "fit")
+        parameters = {
+            "coefficients": F.when(is_fitted(), F.transform("fit.weights", in_units)),
+            "rmse": F.when(is_fitted(), F.col("fit.error") * F.col("scale")),
+        }
+        models = solved.join(series, "series_number").withColumns(parameters)
+        return models.drop("series_number", "centre", "scale", "fit")
 
     def components(self, rows: DataFrame) -> DataFrame:
         """Add a column for each of :data:`TERMS` to rows that hold a model and a time ``ds``."""
@@ -109,6 +84,39 @@ class SeasonalModel:
         return predictions.withColumn("margin", margin).withColumns(band).drop("margin")
 
 
+def _number_series(points: DataFrame, keys: Sequence[str], min_points: int) -> DataFrame:
+    """One row per series, with a number that is cheaper to sort and shuffle than its keys.
+
+    Centring makes the fit of a constant series exact; scaling suits it to the priors.
+    """
+    centre = (F.min("y") / 2 + F.max("y") / 2).alias("centre")
+    largest = F.greatest(F.abs(F.min("y")), F.abs(F.max("y")))
+    scale = F.when(largest > 0, largest).otherwise(1.0).alias("scale")
+    series = summarise_series(points, keys, min_points, centre, scale)
+    return series.withColumn("series_number", F.monotonically_increasing_id())
+
+
+def _solve(points: DataFrame, shard_points: int) -> DataFrame:
+    """The ``fit`` of each series, from points that carry their row of :func:`_number_series`."""
+    shard = F.pmod("salt", F.ceil(F.col("n_points") / shard_points))
+    span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
+    factor = F.arrow_udf(kernels.factor_shards, "array<double>")
+    solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
+    return (
+        points.groupBy("series_number", shard)
+        .agg(
+            F.collect_list(_days("ds")).alias("days"),
+            F.collect_list((F.col("y") - F.col("centre")) / F.col("scale")).alias("values"),
+            F.first(_days("first_ds")).alias("first_day"),
+            F.first(span).alias("span"),
+        )
+        .select("series_number", factor("days", "values", "first_day", "span").alias("factor"))
+        .groupBy("series_number")
+        .agg(F.sort_array(F.collect_list("factor")).alias("factors"))
+        .select("series_number", solve("factors").alias("fit"))
+    )
+
+
 def _days(time: str) -> Column:
     return days_between(local_time(EPOCH), time)
 

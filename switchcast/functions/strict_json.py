@@ -25,6 +25,7 @@ from switchcast.schemas import DOUBLE, LONG, TEXT, columns
 # These functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SLICE_ROWS = 256
 _LEAF_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -101,7 +102,10 @@ def _per_document(text: Column | str, extract: Callable, result: T.DataType) ->
                 return None
             return extract(document)
 
-        return pa.array(map(one, texts.to_pylist()), arrow_type, size=len(texts))
+        # Python objects are many times the size of their Arrow form, so few exist at once.
+        slices = (texts[start : start + _SLICE_ROWS] for start in range(0, len(texts), _SLICE_ROWS))
+        results = [pa.array(list(map(one, some.to_pylist())), arrow_type) for some in slices]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Marked so that the optimizer never copies the call into a filter and parses twice.
     return F.arrow_udf(read, result).asNondeterministic()(text)

@@ -21,14 +21,20 @@ _TRANSACTION_FIELDS = {
 _NOT_JSON = "body is not JSON"
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """JSON compresses so well that much parsing can hide in fewer splits than there are cores."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
+
+
 def flatten(messages: DataFrame, separator: str = ".") -> DataFrame:
     """One row per message and leaf, under the keys and list positions that lead to it."""
-    return messages.select("message_id", F.inline(json_leaves("body", separator)))
+    return _spread(messages).select("message_id", F.inline(json_leaves("body", separator)))
 
 
 def unparsable(messages: DataFrame) -> DataFrame:
     """The messages that :func:`flatten` cannot read, with a ``reason``."""
-    return messages.where(~is_json("body")).withColumn("reason", F.lit(_NOT_JSON))
+    return _spread(messages).where(~is_json("body")).withColumn("reason", F.lit(_NOT_JSON))
 
 
 def path_profile(messages: DataFrame) -> DataFrame:
@@ -37,7 +43,8 @@ def path_profile(messages: DataFrame) -> DataFrame:
     A message reports each of its paths once, so counting messages takes no distinct aggregate.
     """
     return (
-        messages.select(F.inline(json_shape("body")))
+        _spread(messages)
+        .select(F.inline(json_shape("body")))
         .groupBy("path", "leaf_type")
         .agg(F.sum("leaves").alias("leaf_count"), F.count("*").alias("message_count"))
     )
@@ -49,7 +56,8 @@ def to_transactions(messages: DataFrame) -> DataFrame:
     time = parse_as(fields["tanggal"], TIME)
     isocode = fields["isocode"].try_cast(INT)
     reason = F.when(fields.isNull(), _NOT_JSON).when(time.isNull(), "tanggal invalid")
-    return messages.withColumn("fields", json_fields("body", _TRANSACTION_FIELDS)).select(
+    parsed = _spread(messages).withColumn("fields", json_fields("body", _TRANSACTION_FIELDS))
+    return parsed.select(
         "message_id",
         time.alias("tanggal"),
         "fields.fitur",

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchcast.clock import RunClock
-from switchcast.operators import configs, settings
-from switchcast.operators.history import closed_history, coverage_of_day
-from switchcast.operators.templates import load_templated_history
+from switchcast.operators import configs, settings, templates
+from switchcast.operators.history import Coverage, closed_history, coverage_of_day
 from switchcast.plans.run_log import RunLog
 from switchcast.queries.defaults import AS_OF
 from switchcast.sources.workspace import Workspace
 
 
+def _coverage(workspace: Workspace, clock: RunClock) -> Coverage:
+    day = clock.yesterday
+    daily, h1 = workspace.read("summary_daily", [day]), workspace.read("summary_h1", [day])
+    return coverage_of_day(daily, h1, day)
+
+
 def training_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give the points that each active config without a template trains on."""
     workspace = Workspace(spark, data_dir)
@@ -23,20 +28,23 @@ def training_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return configs.training_points(workspace.read("forecast_config"), history)
 
 
+def enrich_configs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Give each active config with every value that a template's placeholders can name."""
+    workspace = Workspace(spark, data_dir)
+    active = workspace.read("forecast_config").where(configs.is_active())
+    return templates.enrich_configs(active, _coverage(workspace, RunClock(as_of)))
+
+
 def templated_history_scan(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Give the history that each config's own SQL template returns; record those that fail."""
     workspace, clock = Workspace(spark, data_dir, output_dir), RunClock(as_of)
-    daily = workspace.read("summary_daily", [clock.yesterday])
-    h1 = workspace.read("summary_h1", [clock.yesterday])
-    history = load_templated_history(
-        workspace.read("forecast_config"),
-        workspace.summaries(),
-        coverage_of_day(daily, h1, clock.yesterday),
+    history = templates.load_templated_history(
+        workspace.read("forecast_config"), workspace.summaries(), _coverage(workspace, clock)
     )
     RunLog(spark, workspace.output_dir, clock.cutoff).record_failures("templates", history.failures)
-    return history.points.select("config_id", "metric", "ds", "y")
+    return history.points
 
 
 def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:

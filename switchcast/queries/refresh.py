@@ -66,6 +66,13 @@ def intraday_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return rollup.intraday_rollup(today, clock).orderBy("trx_date")
 
 
+def previous_day_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Give yesterday's half-hour totals in time order, uncut and without writing."""
+    clock = RunClock(as_of)
+    yesterday = Workspace(spark, data_dir).read("atm_transaction", [clock.yesterday])
+    return rollup.previous_day_rollup(yesterday, clock).orderBy("trx_date")
+
+
 def intraday_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

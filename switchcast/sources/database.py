@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from switchcast.functions.timegrid import from_instant, to_instant
+from switchcast.operators.cleaning import column_named
 
 # Per platform: the URL pattern, the usual port and the JDBC class, whose jar Spark must be given.
 PLATFORMS = {
@@ -36,7 +40,7 @@ class Database:
     """
 
     url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     readers: int = 8
     writers: int = 8
     batch_rows: int = 5_000
@@ -77,15 +81,35 @@ class Database:
         given; rows outside them or without a value are read as well.
         """
         result = f"({query}) query_result"
-        options = {"preferTimestampNTZ": "true", "fetchsize": str(self.batch_rows)}
-        properties = {**options, **self.properties}
         ranges = None
         if split_on and self.readers > 1:
             column = self.quote(spark, split_on)
             extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}) bounds"
-            low, high = bounds or spark.read.jdbc(self.url, extremes, properties=properties).first()
+            low, high = bounds or self._read(spark, extremes).first()
             ranges = range_predicates(column, low, high, self.readers)
-        return spark.read.jdbc(self.url, result, predicates=ranges, properties=properties)
+        return self._read(spark, result, ranges)
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` in parallel batches. Each task commits by itself, and may be repeated."""
+        zone = _jvm_zone(rows.sparkSession)
+        instants = {
+            name: to_instant(F.convert_timezone(zone, F.lit("UTC"), column_named(name)))
+            for name, kind in rows.dtypes
+            if kind == "timestamp_ntz"
+        }
+        options = {"batchsize": str(self.batch_rows), "numPartitions": str(self.writers)}
+        rows.withColumns(instants).write.jdbc(self.url, table, "append", options | self.properties)
+
+    def _read(self, spark: SparkSession, source: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(self.batch_rows), **self.properties}
+        rows = spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
+        zone = _jvm_zone(spark)
+        wall_clock = {
+            name: F.convert_timezone(F.lit("UTC"), zone, from_instant(column_named(name)))
+            for name, kind in rows.dtypes
+            if kind == "timestamp"
+        }
+        return rows.withColumns(wall_clock)
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Any]:
@@ -113,12 +137,17 @@ class Database:
         return changed
 
 
+def _jvm_zone(spark: SparkSession) -> Column:
+    """JDBC carries a stored time as an instant in this zone, which executors must share."""
+    return F.lit(spark._jvm.java.util.TimeZone.getDefault().getID())
+
+
 def range_predicates(column: str, low: Any, high: Any, parts: int) -> list[str]:
     """Up to ``parts`` conditions of which every row meets exactly one."""
     if low is None or low == high or parts < 2:
         return ["1 = 1"]
     points = [low + (high - low) * part // parts for part in range(1, parts)]
-    borders = list(dict.fromkeys(map(_literal, points)))
+    borders = list(dict.fromkeys(map(sql_literal, points)))
     return [
         f"({column} < {borders[0]} OR {column} IS NULL)",
         *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(borders)),
@@ -126,6 +155,6 @@ def range_predicates(column: str, low: Any, high: Any, parts: int) -> list[str]:
     ]
 
 
-def _literal(value: Any) -> str:
+def sql_literal(value: Any) -> str:
     """A number, or a time to the second in the JDBC form that every platform reads."""
     return f"{{ts '{value.replace(microsecond=0)}'}}" if isinstance(value, datetime) else str(value)

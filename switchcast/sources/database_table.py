@@ -8,7 +8,7 @@ definition is never touched.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 from functools import cached_property
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from switchcast.functions.timegrid import on_days
 from switchcast.operators.cleaning import MAX_LENGTH, conform
 from switchcast.schemas import TEXT
-from switchcast.sources.database import Database
+from switchcast.sources.database import Database, sql_literal
 from switchcast.sources.scratch import materialize_with, small_table
 from switchcast.sources.table import Days
 
@@ -52,11 +52,14 @@ class DatabaseTable:
         return StructType(list(self._stored_columns.values()))
 
     def read(self, days: Days | None = None) -> DataFrame:
-        bounds = None
-        if dated := sorted(day for day in days or () if day):
-            bounds = datetime.combine(dated[0], time.min), datetime.combine(dated[-1], time.max)
+        query, bounds = f"SELECT * FROM {self.name}", None
         split_on = self.time_column and self._stored_name(self.time_column)
-        rows = self.database.read_query(self.spark, f"SELECT * FROM {self.name}", split_on, bounds)
+        if days and None not in days:
+            ends = min(days), max(days) + timedelta(days=1)
+            bounds = tuple(datetime.combine(day, time.min) for day in ends)
+            column, (start, end) = self._quote(split_on), map(sql_literal, bounds)
+            query += f" WHERE {column} >= {start} AND {column} < {end}"
+        rows = self.database.read_query(self.spark, query, split_on, bounds)
         rows = conform(rows.toDF(*self.columns().names), self.schema)
         return rows if days is None else rows.where(on_days(self.time_column, days))
 
@@ -134,9 +137,7 @@ class DatabaseTable:
         small_table(self.spark, nullable).write.jdbc(self.database.url, name, "error", properties)
 
     def _insert(self, name: str, rows: DataFrame) -> None:
-        database = self.database
-        options = {"batchsize": str(database.batch_rows), "numPartitions": str(database.writers)}
-        rows.write.jdbc(database.url, name, "append", {**options, **database.properties})
+        self.database.insert(name, rows)
 
     @cached_property
     def _stored_columns(self) -> dict[str, StructField]:

@@ -100,7 +100,26 @@ def test_reading_a_day_filters_in_the_database(placed):
     rows = [trx(time) for time in times]
     today = placed("atm_transaction", rows).read([date(2024, 1, 30)])
     assert_same_rows(today, rows[1:3])
-    assert "Filter " not in today._jdf.queryExecution().executedPlan().toString()
+    scan = today._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
+@pytest.fixture
+def jvm_in_jakarta(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Jakarta"))
+    yield
+    zones.setDefault(before)
+
+
+def test_times_do_not_shift_with_the_zone_of_the_jvm(spark, jvm_in_jakarta, database, placed):
+    rows = [trx("2024-01-29 23:00"), trx("01:00"), trx("23:00"), trx("1700-01-01 00:10")]
+    table = placed("atm_transaction", rows)
+    hours = database.read_query(spark, 'SELECT HOUR("tanggal") AS h FROM atm_transaction')
+    assert_same_rows(hours, [(23,), (1,), (23,), (0,)])
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read([date(2024, 1, 30)]), rows[1:3])
 
 
 def test_upsert_tells_keys_apart_exactly_and_matches_nulls(spark, database, placed):

@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from switchcast import schemas
 from switchcast.clock import RunClock
 from switchcast.forecasting.trend import TrendModel
 from switchcast.plans.refresh import CycleTables, RefreshCycle
 from switchcast.plans.run_log import RunLog
 from switchcast.queries import refresh
+from switchcast.sources.embedded import EmbeddedTable, embedded_database
 from switchcast.sources.workspace import Workspace
 from tests.support import (
     assert_same_rows,
@@ -151,6 +153,27 @@ def test_templates_see_fresh_tables_but_the_counts_from_before_the_backfill(cycl
         assert_same_rows(cycle.tables.forecast_store.read(), expected)
 
 
+def test_a_template_can_forecast_a_further_column_of_a_database_table(spark, cycle_on):
+    template = "SELECT trx_date, total_amount / total_trx AS mean_amount FROM summary_daily"
+    configs = [config(1, "['mean_amount']", template=template)]
+    cycle = cycle_on("00:10", summary_daily=steady(), forecast_config=configs)
+    with embedded_database(spark) as database:
+        database.execute(
+            spark,
+            "CREATE TABLE store (id INT GENERATED ALWAYS AS IDENTITY, trx_date TIMESTAMP,"
+            ' fitur VARCHAR(50), isocode INT, is_success VARCHAR(50), "mean_amount" DOUBLE)',
+        )
+        store = EmbeddedTable(spark, database, "store", schemas.FORECAST)
+        replace(cycle, tables=replace(cycle.tables, forecast_store=store)).run()
+        stored = database.read_query(spark, 'SELECT trx_date, "mean_amount" FROM store')
+        assert_same_rows(stored, [(at("00:00"), 10.0), (at("00:30"), 10.0)])
+
+
+def test_a_config_without_an_id_fails_the_run(cycle_on):
+    with pytest.raises(ValueError, match="config_id"):
+        cycle_on(forecast_config=[config(None)]).run()
+
+
 def test_last_run_of_the_day_forecasts_the_next_midnight(cycle_on):
     cycle = cycle_on("23:59", summary_daily=steady(), forecast_config=[config(1)])
     cycle.run()
