@@ -104,6 +104,16 @@ def from_instant(instant: Column | str) -> Column:
     return local_time(_UNIX_EPOCH) + F.unix_micros(instant) * duration(_MICROSECOND)
 
 
+def distinct_days(time: str) -> Column:
+    """An aggregate: the days of column ``time``, in the form that :func:`as_days` reads."""
+    return F.collect_set(F.coalesce(F.to_date(time).cast("string"), F.lit("")))
+
+
+def as_days(collected: Iterable[str]) -> list[date | None]:
+    """The result of :func:`distinct_days` in order, where ``None`` stands for a null time."""
+    return [date.fromisoformat(text) if text else None for text in sorted(collected)]
+
+
 def on_days(time: str, days: Iterable[date | None]) -> Column:
     """Whether column ``time`` falls on one of ``days``, where ``None`` stands for a null time.
 

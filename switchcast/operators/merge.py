@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many short rows, some tens of megabytes, are sent to every executor.
-_BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 100_000
+
+
+def can_broadcast(count: int) -> bool:
+    return count <= BROADCAST_ROWS
 
 
 def sized_for_join(rows: DataFrame, count: int) -> DataFrame:
     """Choose how to join ``rows`` from their known ``count``, and not from Spark's guess."""
-    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if can_broadcast(count) else rows.hint("merge")
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.functions.outcomes import is_response, outcome
-from switchcast.functions.timegrid import local_time, on_days
+from switchcast.functions.timegrid import as_days, distinct_days, local_time, on_days
 from switchcast.operators.history import summarised_days
 from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, cut_labels, roll_up
 from switchcast.plans.loading import LoadReport
 from switchcast.plans.run_log import RunLog
-from switchcast.sources.parquet import ParquetTable, distinct_days
+from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.scratch import materialize_with
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def _rolled_up(transactions: DataFrame) -> tuple[DataFrame, list[date], datetime
         days=distinct_days("trx_date"),
         until=F.max("received_at"),
     )
-    return rows.drop("received_at"), sorted(row.day for row in seen["days"]), seen["until"]
+    return rows.drop("received_at"), as_days(seen["days"]), seen["until"]
 
 
 def _not_yet_counted(marks: dict) -> Column:

@@ -20,11 +20,11 @@ from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from time import monotonic
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from switchcast.functions.timegrid import on_days
+from switchcast.functions.timegrid import as_days, distinct_days, on_days
 from switchcast.operators.cleaning import conform
 from switchcast.operators.merge import sized_for_join, upsert
 from switchcast.sources.files import Folder
@@ -181,7 +181,7 @@ class ParquetTable:
             conform(rows, self.columns()), count=F.count("*"), days=distinct_days(self.time_column)
         )
         if seen["count"]:
-            days = [row.day for row in seen["days"]]
+            days = as_days(seen["days"])
             stored = self._scan(self.columns(), days)
             self.replace_days(upsert(stored, sized_for_join(rows, seen["count"]), keys), days)
         return seen["count"]
@@ -259,8 +259,3 @@ class ParquetTable:
         if number == 0:
             return _Version(origin=self.origin)
         return _Version(**json.loads(self._folder.read_text(f"versions/{number}.json")))
-
-
-def distinct_days(time_column: str) -> Column:
-    """An aggregate: the days of ``time_column``, each in a field ``day`` so that null is kept."""
-    return F.collect_set(F.struct(F.to_date(time_column).alias("day")))

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from switchcast import schemas
 from switchcast.functions.outcomes import MAX_DELAY
@@ -66,7 +66,7 @@ def replay(transactions: DataFrame, job: StreamJob, folder: str, batches: int =
         files.rename(draft, "waiting")
     files.make("inbox")
 
-    query = job(read_transactions(spark, files.locate("inbox"))).start()
+    query = _start_without_idle_batches(spark, job(read_transactions(spark, files.locate("inbox"))))
     try:
         query.processAllAvailable()
         for cut in sorted(files.subfolders("waiting"), key=lambda name: int(name.split("=")[1])):
@@ -76,6 +76,17 @@ def replay(transactions: DataFrame, job: StreamJob, folder: str, batches: int =
         query.stop()
 
 
+def _start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """In a replay the next batch follows at once, so none is needed just to release old state."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _cut_by_arrival(transactions: DataFrame, batches: int) -> DataFrame:
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")

@@ -10,7 +10,9 @@ from switchcast import schemas
 from switchcast.clock import BUCKET_MINUTES, RunClock
 from switchcast.functions.outcomes import arrived_in_time, is_response, outcome
 from switchcast.functions.timegrid import from_instant, local_time, time_bucket
-from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, cut_labels, transaction_totals
+from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, transaction_totals
+from switchcast.plans.loading import replace_with_rejects
+from switchcast.plans.run_log import RunLog
 from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.table import Table
 from switchcast.streaming.feed import for_each_batch, with_watermark
@@ -96,6 +98,7 @@ def keep_snapshot(stream: DataFrame, target: Table, state_dir: str) -> DataStrea
         start, cutoff = F.col("trx_date"), local_time(clock.cutoff)
         reached = (start < cutoff) | ((start == cutoff) & F.col("on_border"))
         today = totals.table.read([clock.today]).where(reached)
-        target.replace(cut_labels(today.groupBy(*SUMMARY_KEYS).agg(*added_totals(), outcome())))
+        rows = today.groupBy(*SUMMARY_KEYS).agg(*added_totals(), outcome())
+        replace_with_rejects(rows, target, RunLog(table.spark, state_dir, clock.cutoff), "snapshot")
 
     return for_each_batch(stream, refresh, state_dir)

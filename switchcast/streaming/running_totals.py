@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchcast.functions.timegrid import as_days, distinct_days
 from switchcast.operators.rollup import added_totals
 from switchcast.operators.series import METRICS
-from switchcast.sources.parquet import ParquetTable, distinct_days
+from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.scratch import materialize_with
 
 
@@ -67,7 +68,7 @@ class RunningTotals:
         if batch_id <= progress.batch_id:
             return progress
 
-        days = tuple(sorted(row.day for row in seen["days"]))
+        days = tuple(as_days(seen["days"]))
         keys = [name for name in self.table.schema.names if name not in METRICS]
         merged = self.table.read(days).unionByName(totals).groupBy(keys).agg(*added_totals())
         progress = Progress(batch_id, days, arrived_until)

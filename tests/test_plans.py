@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from switchcast.operators import merge
 from switchcast.queries.catalog import QUERIES
 from switchcast.sources.scratch import shared_root
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -61,6 +63,19 @@ def test_messages_are_parsed_once(plan_of, name):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(name), re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize("name", ["forecast_by_config", "training_series"])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, monkeypatch, name
+):
+    with_broadcasts = rows_of(QUERIES[name](spark, awkward_dir))
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(QUERIES[name](spark, awkward_dir), with_broadcasts, tolerance=0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

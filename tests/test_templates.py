@@ -61,6 +61,7 @@ def test_each_broken_template_fails_alone(spark, summaries):
         ("query_failed", {"template": PLAIN + " WHERE raise_error(fitur) IS NULL"}),
         ("not_a_query", {"template": f"{PLAIN}) UNION ALL ({PLAIN}"}),
         ("not_a_query", {"template": PLAIN + " WHERE reflect('java.lang.Math', 'random') > 0"}),
+        ("not_a_query", {"template": PLAIN + " WHERE IDENTIFIER({column_ds}) IS NULL"}),
         ("not_a_query", {"template": "SELECT TRANSFORM(1, 2) USING 'cat' AS trx_date, total_trx"}),
     ]
     configs = [config(number, **fields) for number, (_, fields) in enumerate(broken)]
