@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many short rows, some tens of megabytes, are sent to every executor.
+# Up to this many short rows, ten or twenty megabytes, are sent to every executor.
 BROADCAST_ROWS = 100_000
 
 

@@ -23,17 +23,26 @@ def one_row_per_metric(values: dict[str, Column]) -> Column:
     return F.inline(F.array(pairs))
 
 
-def metric_points(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One series per ``keys`` and ``metric``: its sum at each stored time. Gaps stay gaps."""
-    sums = (
+def metric_sums(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of each metric per ``keys`` and stored time ``ds``."""
+    return (
         summary.dropna(subset=["trx_date", *keys])
         .groupBy(*keys, F.col("trx_date").alias("ds"))
         .agg(*[F.sum(metric).alias(metric) for metric in METRICS])
     )
+
+
+def as_points(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`metric_sums` as one series per ``keys`` and ``metric``."""
     points = sums.select(*keys, "ds", one_row_per_metric({name: F.col(name) for name in METRICS}))
     return points.dropna(subset="y").select(*keys, "metric", "ds", "y")
 
 
+def metric_points(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One series per ``keys`` and ``metric``: its sum at each stored time. Gaps stay gaps."""
+    return as_points(metric_sums(summary, keys), keys)
+
+
 def _counted_responses(summary: DataFrame) -> DataFrame:
     return summary.where(is_response()).dropna(subset=["trx_date", *SERIES, "total_trx"])
 

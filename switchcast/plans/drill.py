@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,21 @@ from switchcast.operators.merge import stack
 from switchcast.operators.series import METRICS
 from switchcast.plans.refresh import CycleReport, CycleTables, RefreshCycle
 from switchcast.sources.parquet import ParquetTable
+from switchcast.sources.table import Source
+
+logger = logging.getLogger(__name__)
 
 
 class _Stop(Exception):
     """The end of a run that the drill cuts short."""
 
 
+class _StopsAfterWrite(ParquetTable):
+    def _publish(self, version) -> None:
+        super()._publish(version)
+        raise _Stop
+
+
 class _StopsMidWrite(ParquetTable):
     """Writes its files and stops before they are published."""
 
@@ -25,27 +34,29 @@ class _StopsMidWrite(ParquetTable):
         raise _Stop
 
 
-def _fingerprint(table: ParquetTable) -> tuple:
+_STOPS = {"summary_realtime": _StopsAfterWrite, "forecast_store": _StopsMidWrite}
+
+
+def _fingerprint(table: Source) -> tuple:
     return tuple(table.read().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
 
 
 def run_with_stops(cycle: RefreshCycle) -> CycleReport:
-    """Run ``cycle``, whose forecasts are in a Parquet table, to its end on the third attempt.
+    """Run ``cycle``, whose targets are Parquet tables, to its end on the third attempt.
 
-    The first attempt ends after the snapshot, and the second in the middle of the forecast write.
+    The first attempt stops after the snapshot, and the second in the middle of the forecast write.
     No attempt knows anything of the one before but what is stored.
     """
     store = cycle.tables.forecast_store
-    before = _fingerprint(store)
-
-    cycle.refresh_snapshot()
-
-    stopping = _StopsMidWrite(store.spark, store.path, store.schema, origin=store.origin)
-    with suppress(_Stop):
-        replace(cycle, tables=replace(cycle.tables, forecast_store=stopping)).run()
-
-    if _fingerprint(store) != before:
-        raise RuntimeError("a stopped run changed the stored forecasts")
+    for name, stopping in _STOPS.items():
+        table, before = getattr(cycle.tables, name), _fingerprint(store)
+        stand_in = stopping(table.spark, table.path, table.schema, origin=table.origin)
+        try:
+            replace(cycle, tables=replace(cycle.tables, **{name: stand_in})).run()
+        except _Stop as stop:
+            logger.info("stopped the run at %s", name)
+            if _fingerprint(store) != before:
+                raise RuntimeError(f"the stop at {name} changed the stored forecasts") from stop
     return cycle.run()
 
 

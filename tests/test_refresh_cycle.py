@@ -7,7 +7,9 @@ from pyspark.errors import AnalysisException
 
 from switchcast import schemas
 from switchcast.clock import RunClock
+from switchcast.forecasting.seasonal import SeasonalModel
 from switchcast.forecasting.trend import TrendModel
+from switchcast.plans.drill import run_with_stops
 from switchcast.plans.refresh import CycleTables, RefreshCycle
 from switchcast.plans.run_log import RunLog
 from switchcast.queries import refresh
@@ -181,6 +183,36 @@ def test_last_run_of_the_day_forecasts_the_next_midnight(cycle_on):
     assert_same_rows(cycle.tables.forecast_store.read(), [forecast(time, 5.0) for time in times])
 
 
+def test_the_drill_really_stops_twice(cycle_on):
+    old = forecast("2024-01-29 10:00")
+    cycle = cycle_on(
+        "00:10",
+        atm_transaction=[trx("00:00")],
+        summary_daily=steady(),
+        forecast_config=[config(1)],
+        forecast_store=[old],
+    )
+    run_with_stops(cycle)
+    store = cycle.tables.forecast_store
+    assert (cycle.tables.summary_realtime.version(), store.version()) == (3, 1)
+    assert len(store.superseded_folders()) == 1
+    assert_same_rows(store.read(), [old, forecast("00:00", 5.0), forecast("00:30", 5.0)])
+
+
+@pytest.mark.parametrize("query", [refresh.intraday_rollup, refresh.previous_day_rollup])
+def test_rollups_come_in_time_order(spark, sample_dir, query):
+    times = [row.trx_date for row in query(spark, sample_dir).collect()]
+    assert times == sorted(times) and len(set(times)) > 20
+
+
+def test_transactions_from_the_cutoff_on_do_not_reach_the_models(cycle_on):
+    log = [trx("00:10"), trx("00:40")] + [trx("01:00"), trx("01:05"), trx("09:00")] * 50
+    cycle = cycle_on("01:10", atm_transaction=log, forecast_config=[config(1)])
+    replace(cycle, model=SeasonalModel()).run()
+    expected = [forecast(time) for time in ("00:00", "00:30", "01:00", "01:30")]
+    assert_same_rows(cycle.tables.forecast_store.read(), expected, tolerance=0)
+
+
 def test_a_missing_source_fails_the_run(cycle_on, tmp_path):
     cycle = cycle_on(summary_realtime=[STALE])
     cycle.tables.atm_transaction.path = str(Path(tmp_path, "nowhere"))
