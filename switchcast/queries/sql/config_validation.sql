@@ -4,8 +4,9 @@ WITH listed AS (
            CASE WHEN regexp_full_match(
                column_to_predict,
                '\s*\[\s*(("[^"]*"|''[^'']*'')\s*(,\s*("[^"]*"|''[^'']*'')\s*)*)?\]\s*'
-           ) THEN [item[2:-2] FOR item IN regexp_extract_all(column_to_predict, '"[^"]*"|''[^'']*''')]
-           END AS metrics
+           ) THEN [
+               item[2:-2] FOR item IN regexp_extract_all(column_to_predict, '"[^"]*"|''[^'']*''')
+           ] END AS metrics
     FROM forecast_config
 ),
 counted AS (

@@ -13,7 +13,8 @@ WITH stored AS (
 SELECT table_name, trx_date::DATE AS trx_day,
        count(*) AS row_count,
        count(*) - count(DISTINCT stored) AS repeated_rows,
-       count(DISTINCT time_bucket(INTERVAL 30 MINUTE, trx_date)) FILTER (isocode = 210) AS half_hours,
+       count(DISTINCT time_bucket(INTERVAL 30 MINUTE, trx_date)) FILTER (isocode = 210)
+           AS half_hours,
        count(*) FILTER (trx_date <> time_bucket(INTERVAL 30 MINUTE, trx_date)) AS off_grid_rows,
        count(*) FILTER (total_trx IS NULL OR total_trx < 1) AS bad_count_rows,
        count(*) FILTER (is_success IS DISTINCT FROM right_label) AS mislabelled_rows

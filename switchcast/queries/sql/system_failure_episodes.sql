@@ -11,7 +11,8 @@ WITH bad AS (
     HAVING failures >= 3 AND 4 * failures >= n
 ),
 runs AS (
-    SELECT *, start - row_number() OVER (PARTITION BY fitur ORDER BY start) * INTERVAL 30 MINUTE AS run
+    SELECT *,
+           start - row_number() OVER (PARTITION BY fitur ORDER BY start) * INTERVAL 30 MINUTE AS run
     FROM bad
 )
 SELECT fitur, min(start) AS episode_start, max(start) + INTERVAL 30 MINUTE AS episode_end,

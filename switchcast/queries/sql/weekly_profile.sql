@@ -8,6 +8,7 @@ WITH points AS (
 )
 SELECT fitur, is_success, CAST(isodow(trx_date) AS INTEGER) AS weekday,
        CAST(hour(trx_date) * 2 + minute(trx_date) // 30 AS INTEGER) AS slot,
-       count(*) AS n_points, avg(y) AS mean_trx, median(y) AS median_trx, stddev_samp(y) AS stddev_trx
+       count(*) AS n_points, avg(y) AS mean_trx, median(y) AS median_trx,
+       stddev_samp(y) AS stddev_trx
 FROM points
 GROUP BY ALL
