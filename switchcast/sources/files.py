@@ -30,6 +30,11 @@ class Folder:
         entries = self._fs.listStatus(self._entry(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self, name: str) -> dict[str, int]:
+        """The names and sizes of the files directly inside ``name``."""
+        entries = self._fs.listStatus(self._entry(name)) if self.exists(name) else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._entry(name))
 
