@@ -143,10 +143,9 @@ def _keys(page: Outline) -> list[int]:
 def _main_lines(page: Outline, partner_keys: Sequence[int]) -> list[str]:
     name, *keys = _keys(page)
     shared = set(common_subsequence(np.array(keys), np.array(partner_keys[1:])))
-    sizes = [len(line.text) for line in page.lines]
-    own_sizes = [size for position, size in enumerate(sizes) if position not in shared]
-    named = any(line.style.startswith("h1") for line in page.lines)
-    if shared and name == partner_keys[0] and (named or 10 * sum(own_sizes) < sum(sizes)):
+    size = sum(len(line.text) for line in page.lines)
+    own_size = size - sum(len(page.lines[position].text) for position in shared)
+    if shared and name == partner_keys[0] and own_size <= (size / 4 if page.title else 0):
         # The partner is the same article under another URL.
         shared = set()
 
