@@ -100,9 +100,8 @@ def _name_values(pieces: DataFrame, crowds: Crowds) -> DataFrame:
     named = bucketed.withColumn("name", name)
     if crowds:
         witness = F.col("crowded") & (F.rank().over(in_order) == F.row_number().over(in_order))
-        named = materialize(
-            named.select("owner", "position", "name", F.when(witness, F.col("value")).alias("value"))
-        )
+        kept_value = F.when(witness, F.col("value")).alias("value")
+        named = materialize(named.select("owner", "position", "name", kept_value))
         agreed = named.where(F.isnotnull("value")).select(
             "name", F.min("name").over(Window.partitionBy("value")).alias("agreed")
         )

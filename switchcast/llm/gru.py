@@ -26,7 +26,7 @@ class Network:
     """The model's shape. Its weights are one flat vector, which makes them easy to average.
 
     The first classes have a softmax over their symbols: class ``c`` holds the symbols from
-    ``class_starts[c]`` up to ``class_starts[c + 1]``. Of later classes, only the class is predicted.
+    ``class_starts[c]`` up to ``class_starts[c + 1]``. Later classes are predicted as a whole.
     """
 
     class_of: np.ndarray
@@ -168,7 +168,8 @@ class Network:
         by_class = np.argsort(classes, kind="stable")
         cuts = np.searchsorted(classes[by_class], np.arange(len(self.class_starts)))
         for index in np.flatnonzero((np.diff(self.class_starts) > 1) & (np.diff(cuts) > 0)):
-            members, rows = by_class[slice(*cuts[index:][:2])], slice(*self.class_starts[index:][:2])
+            members = by_class[cuts[index] : cuts[index + 1]]
+            rows = slice(self.class_starts[index], self.class_starts[index + 1])
             within, d_within = softmax(
                 "symbol", rows, seen.take(members, axis=0), symbols[members] - rows.start
             )

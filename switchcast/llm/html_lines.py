@@ -126,7 +126,7 @@ def outline(html: str) -> Outline:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """Events ``text``, ``raw``, ``start`` and ``end``, each with a tag and its text or attributes."""
+    """Events ``text``, ``raw``, ``start`` and ``end``, with a tag and its text or attributes."""
     position = 0
     while match := _MARKUP.search(html, position):
         if match.start() > position:

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +60,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     texts = docs.select(whole_text().alias("text"))
     counts = materialize(count_words(texts))
     vocabulary = Vocabulary(counts)
-    network = Network(vocabulary.class_of, vocabulary.class_starts, training.hidden, training.window)
+    network = Network(
+        vocabulary.class_of, vocabulary.class_starts, training.hidden, training.window
+    )
     weights = network.initial_weights(
         vocabulary.class_mass, vocabulary.symbol_counts + SMOOTHING, training.seed
     )
@@ -158,11 +159,12 @@ def _averaged_turn(
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [trained]})
 
+    mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = (
         texts.mapInArrow(train, "tokens long, weights array<float>")
         .select("tokens", F.posexplode("weights").alias("index", "weight"))
         .groupBy("index")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("mean"))
+        .agg(mean.alias("mean"))
         .toArrow()
     )
     if not averaged.num_rows:

@@ -57,8 +57,9 @@ def near_duplicates(
     threshold *= 1 - _ROUNDING
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     size = (F.octet_length(whole_text()) + _TEXT_OVERHEAD).alias("size")
+    described = docs.select("doc_id", text_hash().alias("row_hash"), digest, size)
     members, measured = materialize_with(
-        elect_keepers(docs.select("doc_id", text_hash().alias("row_hash"), digest, size), ["digest"]),
+        elect_keepers(described, ["digest"]),
         n_texts=F.count_if("kept"),
         n_bytes=F.sum(F.when(F.col("kept"), F.col("size"))),
     )
@@ -71,7 +72,7 @@ def near_duplicates(
         vectors = materialize(vectors.withColumn("node", F.monotonically_increasing_id()))
 
     links = _links(vectors, _band_keys(vectors, WeightedSampler(bands, rows, seed)), threshold)
-    classes = vectors.select("digest", "node").join(connected_components(links), "node").drop("node")
+    classes = vectors.join(connected_components(links), "node").select("digest", "component")
     placed = look_up(members.select("doc_id", "row_hash", "digest"), classes, ["digest"], "left")
     class_key = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
     elected = elect_keepers(placed.select("doc_id", "row_hash", class_key.alias("key")), ["key"])

@@ -28,7 +28,7 @@ def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     shifts = small_table(
         rows.sparkSession,
         StructType.fromDDL("range_id long, range_shift long"),
-        [(range_id, start - (range_id << _ROW_BITS)) for (range_id, _), start in zip(sizes, starts)],
+        [(index, start - (index << _ROW_BITS)) for (index, _), start in zip(sizes, starts)],
     )
     return (
         placed.join(F.broadcast(shifts), "range_id")

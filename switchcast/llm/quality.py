@@ -140,10 +140,10 @@ def score_quality(
     overall, host_strength, path_strength = _estimate_priors(hosts)
 
     other_paths = (F.col("host_good") - F.col("good"), F.col("host_n") - F.col("n"))
-    sites = look_up(paths, hosts.select("host", "host_n", "host_good"), ["host"]).select(
-        "host", "path", "n", "good", _shrunk(*other_paths, overall, host_strength).alias("host_rate")
-    )
-    other_rows = (F.col("good") - F.coalesce(own, F.lit(0)), F.col("n") - own.isNotNull().cast("int"))
+    host_rate = _shrunk(*other_paths, overall, host_strength).alias("host_rate")
+    sites = look_up(paths, hosts.select("host", "host_n", "host_good"), ["host"])
+    sites = sites.select("host", "path", "n", "good", host_rate)
+    other_rows = F.col("good") - F.zeroifnull(own), F.col("n") - own.isNotNull().cast("int")
     path_rate = _shrunk(*other_rows, F.col("host_rate"), path_strength)
     posterior = _sigmoid(F.col("log_odds") - classifier.prior + F.log(path_rate / (1 - path_rate)))
     return look_up(rows, sites, ["host", "path"]).select(

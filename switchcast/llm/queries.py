@@ -44,8 +44,9 @@ SELECT q.vec_id AS query_id,
        row_number() OVER (PARTITION BY q.vec_id ORDER BY product DESC, v.vec_id)::INT AS rank,
        v.vec_id, product AS score
 FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id,
-     LATERAL (SELECT coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, v.vector)]), 0)::BIGINT)
-         AS products(product)
+     LATERAL (
+         SELECT coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, v.vector)]), 0)::BIGINT
+     ) AS products(product)
 WHERE q.vec_id % 100 = 0
 QUALIFY rank <= 10
 """

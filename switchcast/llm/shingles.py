@@ -60,7 +60,8 @@ def weighted_shingles(
     ``own_weight``. The others are packed in ``shingles`` and ``weights``. A text is left out if
     they make less than ``min_shared`` of its ``total_weight``: no similarity of it can be higher.
     """
-    parts = max(math.ceil(n_bytes / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(n_bytes / BLOCK_BYTES), cores)
 
     def read(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shingles, counts = zip(*(weighting.shingles(text.as_py()) for text in block["text"]))

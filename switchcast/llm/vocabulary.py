@@ -63,8 +63,8 @@ class Vocabulary:
         frequent = counts.where(is_end | (F.col("count") >= self.least_count))
         frequent = frequent.withColumn("is_end", is_end).toArrow()
         frequent = frequent.sort_by([(key, "descending") for key in ("is_end", "count", "word")])
-        self.words = pa.array([_END_WORD])
-        self.words = pa.concat_arrays([self.words, *frequent["word"][1:].cast(pa.string()).chunks])
+        others = frequent["word"][1:].cast(pa.string())
+        self.words = pa.concat_arrays([pa.array([_END_WORD]), *others.chunks])
         frequency = frequent["count"].to_numpy() if self.tokens else np.zeros(1, np.int64)
         self.is_known = np.append(frequency > 0, False)
         self.log_counts = np.append(np.log(frequency + SMOOTHING), 0.0)
@@ -95,7 +95,8 @@ class Vocabulary:
 
         last_byte = F.substring(F.col("word").cast("binary"), -1, 1)
         by_ending = np.zeros(256)
-        for ending, total in counts.groupBy(last_byte).agg(F.sum(counts["count"] + SMOOTHING)).collect():
+        totals = counts.groupBy(last_byte).agg(F.sum(F.col("count") + SMOOTHING))
+        for ending, total in totals.collect():
             by_ending[ending[0]] = total
         by_ending -= np.bincount(_shapes(self.words[1:listed])[1], mass[1:], 256)
         popularity = np.argsort(np.argsort(-by_ending, kind="stable"))

@@ -65,8 +65,8 @@ def write_archives(
     of the records, chosen by hash. Files hold about ``archive_bytes``. Payloads are not shuffled
     while the repeated ones are few.
 
-    Null html is an empty payload, and a missing URL is written as ``about:blank``. Rows that tie for
-    the largest id are all responses; a null id ranks lowest. Payloads are written whole, other
+    Null html is an empty payload, and a missing URL is written as ``about:blank``. Rows that tie
+    for the largest id are all responses; a null id ranks lowest. Payloads are written whole, other
     columns are ignored, and no rows give a folder without archives.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -115,7 +115,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"archive": name.as_py(), "offset": offset, "length": length, **_parse(record, payloads)}
+            dict(_parse(record, payloads), archive=name.as_py(), offset=offset, length=length)
             for batch in batches
             for name, content in zip(batch["path"], batch["content"])
             for offset, length, record in read_frames(memoryview(content.as_buffer()))

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_and_loses_nothing(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(3000).withColumn("key", F.expr("IF(id % 3 > 0, id, 0)"))
     key_hash = F.xxhash64("key")
     scattered = Crowds(rows, key_hash).scatter(rows, key_hash, F.xxhash64("id"))
     assert scattered.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 60

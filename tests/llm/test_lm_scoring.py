@@ -53,8 +53,8 @@ def test_gradient_equals_finite_differences(weights):
 
 
 def test_next_symbol_probabilities_add_up_to_one(weights):
-    state = np.full((3, 1), 0.4)
-    losses = [NETWORK.gradient(weights, np.array([[3]]), np.array([[s]]), state)[0] for s in range(6)]
+    last, state = np.array([[3]]), np.full((3, 1), 0.4)
+    losses = [NETWORK.gradient(weights, last, np.array([[s]]), state)[0] for s in range(6)]
     assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
 
 

@@ -69,7 +69,8 @@ def test_odd_rows_and_labels_of_one_class(spark, nothing_is_small):
     blank = [(3, None, "a", "en"), (None, "", None, "en"), (5, " \n ", "b", None)]
     schema = "doc_id long, text string, source string, lang string"
     docs = with_clashes(frame(spark, schema, staying + blank))
-    labels = frame(spark, "doc_id long, quality int", [(1, 1), (1, 0), (2, None), (None, 0), (9, 0)])
+    labelled = [(1, 1), (1, 0), (2, None), (None, 0), (9, 0)]
+    labels = frame(spark, "doc_id long, quality int", labelled)
     classifier = fit_classifier(docs, labels)
     assert classifier == Classifier()
     kept = drop_low_quality(docs, classifier, *document_site())

@@ -58,7 +58,8 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
             tokens.append(left + right)
             merges.append((left, right))
     automaton = TokenAutomaton({token: n for n, token in enumerate(tokens)}, merges)
-    for word in ("".join(letters) for size in range(1, 10) for letters in product("ab", repeat=size)):
+    spellings = (letters for size in range(1, 10) for letters in product("ab", repeat=size))
+    for word in map("".join, spellings):
         assert [tokens[n] for n in automaton.encode(word)] == merge_in_order(word, merges)
     for (left, u), (right, v) in product(automaton.token_of.items(), repeat=2):
         canonical = merge_in_order(left + right, merges) == [left, right]
