@@ -15,6 +15,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as has-sidebar says what stands beside an element, not what the element is.
+_LAYOUT_HINT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is not markup and is never shown as part of the page.
@@ -45,7 +47,7 @@ _FURNITURE_ROLES = set(
 )
 _FURNITURE_WORDS = set(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header
+    comment comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
     login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
@@ -77,6 +79,8 @@ class _Element:
     furniture: bool = False
     # Marked by a name alone, as are some elements that wrap the whole page.
     suspect: bool = False
+    is_header: bool = False
+    has_headline: bool = False
     size: int = 0
     holds: set[str] = field(default_factory=set)
 
@@ -104,9 +108,13 @@ def outline(html: str) -> Outline:
         tags = [element.tag for element in path]
         in_article = "article" in tags or "main" in tags
         headline = in_article and tags[-1] in _HEADINGS
+        in_header = any(
+            element.tag == "header" or (element.is_header and not wraps_page(element, path))
+            for element in path
+        )
         return not (
             any(element.suspect and not wraps_page(element, path) for element in path)
-            or ("header" in tags and not headline)
+            or (in_header and not headline)
             or tags.count("article") > 1
             or (2 * linked > len(text) and not (headline or (in_article and tags[-1] == "p")))
         )
@@ -177,18 +185,22 @@ def _blocks(html: str) -> tuple[str, list[tuple[str, int, list[_Element]]]]:
                 close(*_IMPLIED_ENDS[tag])
             if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not content.endswith("/")):
                 del stack[_MAX_DEPTH:]
-                element = _element(tag, content, stack[-1])
-                # Sections of one kind side by side are parts of one box.
-                kind = element.style if element.style != tag or tag == "section" else position
-                element.box = box_numbers.setdefault((stack[-1].box, kind), len(box_numbers) + 1)
+                parent = stack[-1]
+                element = _element(tag, content, parent)
+                parent.has_headline |= tag == "h1" and parent.tag in _BOXES
+                # Sections of one kind, side by side or under one headline, are parts of one box.
+                is_part = element.style != tag or tag == "section" or parent.has_headline
+                place = parent.box, element.style if is_part else position
+                element.box = box_numbers.setdefault(place, len(box_numbers) + 1)
                 stack.append(element)
     return title, blocks
 
 
 def _element(tag: str, markup: str, parent: _Element) -> _Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    marks = _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(names))
+    names = _LAYOUT_HINT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    marks = words & _FURNITURE_WORDS
     suspect = tag == "form" or bool(marks & {"comment"} if tag in ("article", "main") else marks)
     furniture = (
         parent.furniture
@@ -199,7 +211,7 @@ def _element(tag: str, markup: str, parent: _Element) -> _Element:
         or (suspect and tag not in _BLOCKS and parent.tag not in ("code", "pre"))
     )
     style = f"{tag}.{values['class']}" if values.get("class") else tag
-    return _Element(tag, style, furniture=furniture, suspect=suspect)
+    return _Element(tag, style, furniture=furniture, suspect=suspect, is_header="header" in words)
 
 
 def _decoded(text: str) -> str:

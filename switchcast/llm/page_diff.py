@@ -151,13 +151,19 @@ def _main_lines(page: Outline, partner_keys: Sequence[int]) -> list[str]:
 
     own = [line for position, line in enumerate(page.lines) if position not in shared]
     root = page.lines[0].boxes[:1] if page.declared else _fullest_box(own)
-    own = [line for line in own if line.boxes[: len(root)] == root]
+    headline_boxes = {tuple(line.boxes) for line in own if line.style.startswith("h1")} - {()}
+
+    def in_article(line: Line) -> bool:
+        is_lead = is_prose(line) and tuple(line.boxes) in headline_boxes
+        return line.boxes[: len(root)] == root or is_lead
+
+    own = list(filter(in_article, own))
     settings = {(line.style, *line.boxes) for line in own}
     article_boxes = {tuple(root), *(tuple(line.boxes) for line in own)} - {()}
 
     def belongs(position: int, line: Line) -> bool:
         if position not in shared:
-            return line.boxes[: len(root)] == root or line.style.startswith("h1")
+            return in_article(line) or line.style.startswith("h1")
         set_alike = is_prose(line) or (line.style, *line.boxes) in settings
         return set_alike and tuple(line.boxes) in article_boxes
 

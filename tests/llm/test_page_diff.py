@@ -32,6 +32,9 @@ LAYOUTS = {
     '<div class="x5"><div><p>{noise}</p></div></div>',
     "table": f"<table><tr><td>{MENU}<td>{{title}}{{body}}<td>{{noise}}<tr><td>{LEGAL}</table>",
     "plug": '<article>{title}{body}<p class="z">Follow us for more</p></article>',
+    "split": '<div class="with-ads">{title}<p>{parts[0]}</p><div><p>{parts[1]} {parts[2]}</p></div>'
+    "<div><p>{parts[3]}</p></div></div><div><p>{noise}</p></div>",
+    "titled": '<article><div class="post-header">{title}<p>By {noise}</p></div>{body}</article>',
     "wrapped": f"<form><div>{MENU}</div><div>{{title}}{{body}}</div></form>",
 }
 
@@ -46,8 +49,10 @@ def test_articles_come_out_of_every_layout(spark):
         for path in range(3):
             n = len(rows)
             title, paragraphs = prose(5, n), [prose(40, 100 + n), SHARED, prose(30, 200 + n)]
-            body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-            page = layout.format(title=f"<h1>{title}</h1>", body=body, noise=prose(25, 300 + n))
+            paragraphs.append(prose(50, 400 + n))
+            body, noise = "".join(f"<p>{one}</p>" for one in paragraphs), prose(25, 300 + n)
+            headline = f"<h1>{title}</h1>"
+            page = layout.format(title=headline, body=body, noise=noise, parts=paragraphs)
             rows.append((n, f"https://{site}.example/news/{path}", page))
             expected.append((n, " ".join([title, *paragraphs])))
     assert_same_rows(extract(spark, rows).select("page_id", "text"), expected)
