@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.clock import RunClock
-from switchcast.forecasting.kernels import ENOUGH_POINTS
 from switchcast.forecasting.model import Model, is_fitted, predict_day
 from switchcast.forecasting.seasonal import TERMS, SeasonalModel
 from switchcast.forecasting.trend import MeanModel, TrendModel
@@ -19,6 +18,9 @@ from switchcast.operators.actuals import bucket_actuals
 from switchcast.operators.series import SERIES
 from switchcast.sources.scratch import materialize
 
+# A series with fewer training points is not scored or given a band.
+ENOUGH_POINTS = 200
+
 
 def _with_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spark takes an aggregate to be as large as its input, and would broadcast the points."""

@@ -1,11 +1,14 @@
 """The two NumPy steps of the seasonal fit: reduce a shard of points, and solve a series.
 
-A shard is reduced to its *factor*, the triangular R of the QR decomposition of its design matrix
-and values. Whatever the number of points, these few rows give the same least-squares errors.
+A shard is reduced to its *products*, the inner products of the columns of its design matrix and of
+its values. Those of a series' shards add up, and give the same least-squares errors as the points.
 
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018). Its weights are, in order:
-level, slope, one change of slope per changepoint, then a cosine and a sine weight for each harmonic
-of each season that the series is long enough for.
+level, slope, one change of slope per changepoint, then those of each season that the series is long
+enough for: a cosine and a sine weight per harmonic, and for the day an offset per half hour.
+
+The offsets take up whatever is too sharp for the harmonics. Without them, a feature that runs for a
+few hours a day is best fitted by huge waves that cancel in those hours and in no others.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +31,16 @@ class Season(NamedTuple):
     period_days: float
     harmonics: int
     min_history_days: int
+    slots: int = 0
 
 
-SEASONS = (Season("daily", 1, 4, 2), Season("weekly", 7, 3, 14), Season("yearly", 365.25, 10, 730))
+SEASONS = (
+    Season("daily", 1, 4, 2, slots=48),
+    Season("weekly", 7, 3, 14),
+    Season("yearly", 365.25, 10, 730),
+)
+# Added before a time is floored to its slot, so that rounding cannot put it in the one before.
+SLOT_MARGIN = 1e-7
 
 # Where the trend may bend, as shares of the history. The last fifth stays straight, so that the
 # slope which is extrapolated rests on enough points.
@@ -39,24 +48,21 @@ CHANGEPOINTS = np.linspace(0, 0.8, 26)[1:]
 KNOTS = np.concatenate([[0], CHANGEPOINTS, [1]])
 TREND_WIDTH = len(KNOTS)
 
-# Prior scales, for values divided by the series' largest: normal for the line, the harmonics and
-# the noise, Laplace for the changes of slope. The level is left free, so that no wave stands in
-# for it when the points cannot tell the two apart.
+# Prior scales, for values divided by the series' largest: normal for the line, and Laplace for the
+# changes of slope. The level is left free, so that no wave stands in for it when the points cannot
+# tell the two apart.
 LEVEL_SCALE = 1000.0
 SLOPE_SCALE = 5.0
-HARMONIC_SCALE = 10.0
-NOISE_SCALE = 0.5
 CHANGE_SCALE = 0.05
+# The scales of the seasonal weights are estimated for each series. They start from these, and are
+# drawn towards them as if by one more weight of that size.
+HARMONIC_SCALE = 0.1
+OFFSET_SCALE = 0.02
 
-# Fewer points than this say too little about some forty weights.
-ENOUGH_POINTS = 200
-
-_CLEARLY_WORSE = 1.045
-_NEGLIGIBLE = 1e-9
-_MIN_NOISE_VARIANCE = 1e-6
+_MIN_NOISE_VARIANCE = 1e-7
 _MIN_CHANGE = 1e-10
-_ITERATIONS = 40
-_SERIES_PER_SOLVE = 128
+_EVIDENCE_STEPS, _LAPLACE_STEPS = 7, 5
+_SERIES_PER_SOLVE = 64
 
 
 def _trend_columns(progress: np.ndarray) -> np.ndarray:
@@ -75,118 +81,112 @@ def design_matrix(days: np.ndarray, first_day: float, span_days: float) -> np.nd
             turn = np.exp(2j * np.pi * days / season.period_days)
             powers = np.cumprod(np.repeat(turn[:, None], season.harmonics, axis=1), axis=1)
             columns.append(powers.view(np.float64))
+            if season.slots:
+                slot = np.floor(days * (season.slots / season.period_days) + SLOT_MARGIN)
+                columns.append(np.eye(season.slots)[slot.astype(int) % season.slots])
     return np.hstack(columns)
 
 
-def posterior_modes(factors: np.ndarray) -> np.ndarray:
-    """The most probable weights for each of a stack of factors.
+def fit_weights(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable weights and their RMS error, for each of a stack of products.
+
+    The noise and the scale of each group of seasonal weights follow from the evidence, counting
+    only the weights that the points determine (MacKay, "Bayesian Interpolation", 1992). So a short
+    or noisy series gets small waves, and no size of series is treated differently from the next.
 
     A Laplace prior is a normal one whose variance follows the weight's size (Figueiredo, "Adaptive
-    Sparseness for Supervised Learning", 2003). So each step is a ridge regression, followed by new
-    variances for the changes of slope and for the noise.
+    Sparseness for Supervised Learning", 2003). So the changes of slope are found by repeated ridge
+    regressions, once the other weights have been eliminated from the equations.
     """
-    products = factors.transpose(0, 2, 1) @ factors
-    gram, moment = products[:, :-1, :-1], products[:, :-1, -1:]
-    count, diagonal = _point_counts(factors), np.arange(gram.shape[1])
-
-    prior = np.full(gram.shape[:2], HARMONIC_SCALE**2)
-    prior[:, :2] = LEVEL_SCALE**2, SLOPE_SCALE**2
-    prior[:, 2:TREND_WIDTH] = 2 * CHANGE_SCALE**2
+    width, count = products.shape[1] - 1, products[:, 0, 0]
+    plain, bends = np.r_[0:2, TREND_WIDTH:width], np.r_[2:TREND_WIDTH, width]
+    among_plain, across = products[:, plain[:, None], plain], products[:, plain[:, None], bends]
+    among_bends = products[:, bends[:, None], bends]
+
+    variance = np.empty((len(products), len(plain)))
+    variance[:, :2] = LEVEL_SCALE**2, SLOPE_SCALE**2
+    groups = list(_seasonal_groups(len(plain)))
+    for members, scale in groups:
+        variance[:, members] = scale**2
+    change_variance = np.full((len(products), len(CHANGEPOINTS)), 2 * CHANGE_SCALE**2)
     noise = products[:, -1, -1] / count
-
-    system = gram.copy()
-    for _ in range(_ITERATIONS):
-        ridge = np.maximum(noise, _MIN_NOISE_VARIANCE)[:, None] / prior
-        system[:, diagonal, diagonal] = gram[:, diagonal, diagonal] + ridge
-        weights = np.linalg.solve(system, moment)[:, :, 0]
-        error = np.square(_residuals(factors, weights)).sum(axis=1)
-        noise = 2 * error / (count + np.sqrt(count**2 + 4 * error / NOISE_SCALE**2))
-        changes = np.abs(weights[:, 2:TREND_WIDTH])
-        prior[:, 2:TREND_WIDTH] = CHANGE_SCALE * np.maximum(changes, _MIN_CHANGE)
-    return weights
-
-
-def fit_weights(factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weights to use and their RMS error, for each of a stack of factors.
-
-    A feature that runs for a few hours a day may need larger waves than the prior allows. So with
-    enough points, a least-squares line plus daily waves is taken wherever it fits clearly better.
-    """
-    weights = posterior_modes(factors)
-    daily_end = min(TREND_WIDTH + 2 * SEASONS[0].harmonics, weights.shape[1])
-    columns = [0, 1, *range(TREND_WIDTH, daily_end)]
-    plain = np.zeros_like(weights)
-    plain[:, columns] = weights[:, columns]
-    inverse = np.linalg.pinv(factors[:, :, columns], _NEGLIGIBLE)
-    plain[:, columns] += (inverse @ _residuals(factors, plain)[:, :, None])[:, :, 0]
-
-    count = _point_counts(factors)
-    error, plain_error = (
-        np.linalg.norm(_residuals(factors, each), axis=1) / np.sqrt(count)
-        for each in (weights, plain)
-    )
-    better = (count >= ENOUGH_POINTS) & (error > _CLEARLY_WORSE * plain_error)
-    return np.where(better[:, None], plain, weights), np.where(better, plain_error, error)
-
-
-def _point_counts(factors: np.ndarray) -> np.ndarray:
-    """The first column is all ones, so its squared length counts the points."""
-    return np.round(factors[:, 0, 0] ** 2)
-
-
-def _residuals(factors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return factors[:, :, -1] - (factors[:, :, :-1] @ weights[:, :, None])[:, :, 0]
-
-
-def _pack(matrix: np.ndarray) -> np.ndarray:
-    """The triangular factor of ``matrix``, without its zeros."""
-    side = matrix.shape[1]
-    factor = np.zeros((side, side))
-    factor[: len(matrix)] = np.linalg.qr(matrix, mode="r")
-    return factor[np.tri(side, dtype=bool).T]
-
-
-def _unpack(triangle: np.ndarray) -> np.ndarray:
-    side = math.isqrt(2 * len(triangle))
-    factor = np.zeros((side, side))
-    factor[np.tri(side, dtype=bool).T] = triangle
-    return factor
+    # The last entry stands for the values, which makes the error one quadratic form.
+    weights = np.full(products.shape[:2], -1.0)
+
+    for _ in range(_EVIDENCE_STEPS):
+        noise = np.maximum(noise, _MIN_NOISE_VARIANCE)[:, None]
+        system = _with_diagonal(among_plain, noise / variance)
+        inverse = np.linalg.inv(system)
+        response = inverse @ across
+        response += inverse @ (across - system @ response)
+        reduced = among_bends - across.transpose(0, 2, 1) @ response
+        for _ in range(_LAPLACE_STEPS):
+            change_ridge = noise / change_variance
+            system = _with_diagonal(reduced[:, :-1, :-1], change_ridge)
+            changes = np.linalg.solve(system, reduced[:, :-1, -1:])[:, :, 0]
+            change_variance = CHANGE_SCALE * np.maximum(np.abs(changes), _MIN_CHANGE)
+        weights[:, 2:TREND_WIDTH] = changes
+        weights[:, plain] = found = -(response @ weights[:, bends, None])[:, :, 0]
+        error = np.maximum((weights[:, None] @ products @ weights[:, :, None]).ravel(), 0)
+
+        determined = np.clip(1 - inverse.diagonal(0, 1, 2) * noise / variance, 0, 1)
+        bent = np.clip(1 - np.linalg.inv(system).diagonal(0, 1, 2) * change_ridge, 0, 1)
+        noise = error / np.maximum(count - determined.sum(axis=1) - bent.sum(axis=1), 1)
+        for members, scale in groups:
+            size = np.square(found[:, members]).sum(axis=1) + scale**2
+            variance[:, members] = (size / (determined[:, members].sum(axis=1) + 1))[:, None]
+    return weights[:, :-1], np.sqrt(error / count)
+
+
+def _seasonal_groups(width: int) -> Iterator[tuple[slice, float]]:
+    """Where each group of weights lies after the level and the slope, and its usual scale."""
+    start = 2
+    for season in SEASONS:
+        for size, scale in ((2 * season.harmonics, HARMONIC_SCALE), (season.slots, OFFSET_SCALE)):
+            if size and start < width:
+                yield slice(start, start + size), scale
+                start += size
 
 
-def _each(lists: pa.Array) -> Iterator[np.ndarray]:
-    return (item.values.to_numpy() for item in lists)
+def _with_diagonal(matrices: np.ndarray, added: np.ndarray) -> np.ndarray:
+    matrices, diagonal = matrices.copy(), np.arange(added.shape[1])
+    matrices[:, diagonal, diagonal] += added
+    return matrices
 
 
-def factor_shards(
-    days: pa.Array, values: pa.Array, first_day: pa.Array, span_days: pa.Array
+def shard_products(
+    cells: pa.Array, first_day: pa.Array, span_days: pa.Array, centre: pa.Array, scale: pa.Array
 ) -> pa.Array:
-    """For each shard of points, its packed factor."""
-    triangles = []
-    for times, y, first, span in zip(
-        _each(days), _each(values), first_day.to_numpy(), span_days.to_numpy()
-    ):
-        order = np.lexsort((y, times))
-        design = design_matrix(times[order], first, span)
-        triangles.append(_pack(np.column_stack([design, y[order]])))
-    return pa.array(triangles, pa.list_(pa.float64()))
+    """The products of each shard. A cell is a time with its points' count, mean and variance."""
+    days, counts, means, variances = (field.to_numpy() for field in cells.flatten().flatten())
+    ends = np.cumsum(cells.value_lengths().to_numpy())
+    series = (column.to_numpy() for column in (first_day, span_days, centre, scale))
+    packed = []
+    for start, end, first, span, middle, unit in zip(np.r_[0, ends], ends, *series):
+        rows = start + np.argsort(days[start:end])
+        matrix = np.column_stack(
+            [design_matrix(days[rows], first, span), (means[rows] - middle) / unit]
+        )
+        matrix *= np.sqrt(counts[rows, None])
+        products = matrix.T @ matrix
+        products[-1, -1] += counts[rows] @ (variances[rows] / unit / unit)
+        packed.append(products.tobytes())
+    return pa.array(packed, pa.binary())
 
 
 def solve_series(shards: pa.Array) -> pa.Array:
-    """For each series, the ``weights`` and ``error`` that follow from its shards' factors.
+    """For each series, the ``weights`` and ``error`` that follow from its shards' products.
 
     The trend is returned as its value at each knot, which makes it cheap to evaluate.
     """
-
-    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return _pack(np.vstack([_unpack(one), _unpack(other)]))
-
-    triangles = [reduce(merge, _each(series.values)) for series in shards]
-    weights, errors = [None] * len(triangles), np.empty(len(triangles))
-    for length in {len(triangle) for triangle in triangles}:
-        alike = [index for index, triangle in enumerate(triangles) if len(triangle) == length]
+    sizes = [series[0].as_buffer().size for series in shards]
+    weights, errors = [None] * len(shards), np.empty(len(shards))
+    for size in set(sizes):
+        alike, side = np.flatnonzero(np.equal(sizes, size)), math.isqrt(size // 8)
         for start in range(0, len(alike), _SERIES_PER_SOLVE):
             some = alike[start : start + _SERIES_PER_SOLVE]
-            solved, errors[some] = fit_weights(np.stack([_unpack(triangles[i]) for i in some]))
+            sums = [sum(np.frombuffer(part.as_buffer()) for part in shards[i]) for i in some]
+            solved, errors[some] = fit_weights(np.reshape(sums, (-1, side, side)))
             for index, row in zip(some, solved):
                 weights[index] = np.concatenate([_AT_KNOTS @ row[:TREND_WIDTH], row[TREND_WIDTH:]])
     fields = [pa.array(weights, pa.list_(pa.float64())), pa.array(errors)]

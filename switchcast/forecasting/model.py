@@ -39,9 +39,9 @@ def usable_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def summarise_series(
     points: DataFrame, keys: Sequence[str], min_points: int, *aggregates: Column
 ) -> DataFrame:
-    """Each series' status, size and time span. It takes two distinct times to fit anything."""
+    """Each series' status, size and time span."""
     series = points.groupBy(*keys).agg(
-        F.when(F.min("ds") < F.max("ds"), "ok").otherwise("too_short").alias("status"),
+        fit_status(F.min("ds"), F.max("ds")).alias("status"),
         F.count("*").alias("n_points"),
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
@@ -50,6 +50,11 @@ def summarise_series(
     return series.where(F.col("n_points") >= min_points)
 
 
+def fit_status(first: Column, last: Column) -> Column:
+    """It takes two distinct times to fit anything."""
+    return F.when(first < last, "ok").otherwise("too_short")
+
+
 def is_fitted() -> Column:
     return F.col("status") == "ok"
 

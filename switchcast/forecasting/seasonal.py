@@ -1,8 +1,9 @@
 """An additive model per series: a piecewise-linear trend plus daily, weekly and yearly waves.
 
-No step needs a whole series in one place. Spark cuts each series into shards of bounded size and
-reduces every shard to a small matrix, and the fit is solved from those. Fitted models are evaluated
-by plain column expressions.
+Points are first reduced to one cell per series and time, so a series grows with the calendar and
+not with its rows. Its cells are cut into shards of bounded size, every shard is reduced to a small
+matrix, and the fit is solved from those. All of that takes one shuffle by series and stores
+nothing. Fitted models are evaluated by plain column expressions.
 """
 
 from __future__ import annotations
@@ -12,15 +13,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchcast.forecasting import kernels
-from switchcast.forecasting.kernels import CHANGEPOINTS, KNOTS, SEASONS, TREND_WIDTH
-from switchcast.forecasting.model import is_fitted, summarise_series, usable_points
+from switchcast.forecasting.kernels import CHANGEPOINTS, KNOTS, SEASONS, SLOT_MARGIN, TREND_WIDTH
+from switchcast.forecasting.model import fit_status, is_fitted, usable_points
 from switchcast.functions.timegrid import EPOCH, days_between, local_time, micros_between
-from switchcast.operators.merge import sized_for_join
-from switchcast.sources.scratch import materialize, materialize_with
 
 TERMS = ("trend", *(season.name for season in SEASONS))
 
@@ -29,20 +28,24 @@ TERMS = ("trend", *(season.name for season in SEASONS))
 class SeasonalModel:
     """Fits ``coefficients`` and gives their ``rmse`` on the points, both in the units of ``y``.
 
-    The coefficients are the trend's value at each of ``KNOTS``, followed by the harmonics' weights.
+    The coefficients are the trend's value at each of ``KNOTS``, followed by the seasons' weights.
     """
 
     shard_points: int = 50_000
     zero = 0.0
 
     def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
-        # The salt also spreads points that are copies of each other.
-        salt = F.xxhash64(F.monotonically_increasing_id())
-        points = materialize(usable_points(points, keys).withColumn("salt", salt))
-        series = _number_series(points, keys, min_points)
-        series, seen = materialize_with(series, count=F.count("*"))
-        series = sized_for_join(series, seen["count"])
-        solved = _solve(points.join(series, list(keys)), self.shard_points)
+        shards = _shards(usable_points(points, keys), keys, self.shard_points)
+        span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
+        reduce = F.arrow_udf(kernels.shard_products, "binary")
+        solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
+        solved = (
+            shards.where(F.col("n_points") >= min_points)
+            .withColumn("products", reduce("cells", _days("first_ds"), span, "centre", "scale"))
+            .groupBy(*keys, "status", "n_points", "first_ds", "last_ds", "centre", "scale")
+            .agg(F.sort_array(F.collect_list("products")).alias("fit"))
+            .withColumn("fit", solve("fit"))
+        )
 
         def in_units(weight: Column, index: Column) -> Column:
             level = F.when(index < TREND_WIDTH, F.col("centre")).otherwise(0.0)
@@ -52,8 +55,7 @@ class SeasonalModel:
             "coefficients": F.when(is_fitted(), F.transform("fit.weights", in_units)),
             "rmse": F.when(is_fitted(), F.col("fit.error") * F.col("scale")),
         }
-        models = solved.join(series, "series_number").withColumns(parameters)
-        return models.drop("series_number", "centre", "scale", "fit")
+        return solved.withColumns(parameters).drop("centre", "scale", "fit")
 
     def components(self, rows: DataFrame) -> DataFrame:
         """Add a column for each of :data:`TERMS` to rows that hold a model and a time ``ds``."""
@@ -84,37 +86,43 @@ class SeasonalModel:
         return predictions.withColumn("margin", margin).withColumns(band).drop("margin")
 
 
-def _number_series(points: DataFrame, keys: Sequence[str], min_points: int) -> DataFrame:
-    """One row per series, with a number that is cheaper to sort and shuffle than its keys.
+def _shards(points: DataFrame, keys: Sequence[str], shard_points: int) -> DataFrame:
+    """The ``cells`` of each shard, beside what describes its whole series.
 
     Centring makes the fit of a constant series exact; scaling suits it to the priors.
     """
-    centre = (F.min("y") / 2 + F.max("y") / 2).alias("centre")
-    largest = F.greatest(F.abs(F.min("y")), F.abs(F.max("y")))
-    scale = F.when(largest > 0, largest).otherwise(1.0).alias("scale")
-    series = summarise_series(points, keys, min_points, centre, scale)
-    return series.withColumn("series_number", F.monotonically_increasing_id())
-
-
-def _solve(points: DataFrame, shard_points: int) -> DataFrame:
-    """The ``fit`` of each series, from points that carry their row of :func:`_number_series`."""
-    shard = F.pmod("salt", F.ceil(F.col("n_points") / shard_points))
-    span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
-    factor = F.arrow_udf(kernels.factor_shards, "array<double>")
-    solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
-    return (
-        points.groupBy("series_number", shard)
+    series, low, high = Window.partitionBy(*keys), F.min("low"), F.max("high")
+    cells = points.groupBy(*keys, "ds").agg(
+        F.count("*").alias("count"),
+        F.when(F.min("y") == F.max("y"), F.min("y")).otherwise(F.avg("y")).alias("mean"),
+        F.var_pop("y").alias("variance"),
+        F.min("y").alias("low"),
+        F.max("y").alias("high"),
+    )
+    shard = F.floor((F.row_number().over(series.orderBy("ds")) - 1) / shard_points)
+    shards = (
+        cells.withColumn("shard", shard)
+        .groupBy(*keys, "shard")
         .agg(
-            F.collect_list(_days("ds")).alias("days"),
-            F.collect_list((F.col("y") - F.col("centre")) / F.col("scale")).alias("values"),
-            F.first(_days("first_ds")).alias("first_day"),
-            F.first(span).alias("span"),
+            F.collect_list(F.struct(_days("ds"), "count", "mean", "variance")).alias("cells"),
+            F.sum("count").alias("n_points"),
+            F.min("ds").alias("first_ds"),
+            F.max("ds").alias("last_ds"),
+            low.alias("low"),
+            high.alias("high"),
         )
-        .select("series_number", factor("days", "values", "first_day", "span").alias("factor"))
-        .groupBy("series_number")
-        .agg(F.sort_array(F.collect_list("factor")).alias("factors"))
-        .select("series_number", solve("factors").alias("fit"))
     )
+    low, high = low.over(series), high.over(series)
+    largest = F.greatest(F.abs(low), F.abs(high))
+    return shards.select(
+        *keys,
+        "cells",
+        F.sum("n_points").over(series).alias("n_points"),
+        F.min("first_ds").over(series).alias("first_ds"),
+        F.max("last_ds").over(series).alias("last_ds"),
+        (low / 2 + high / 2).alias("centre"),
+        F.when(largest > 0, largest).otherwise(1.0).alias("scale"),
+    ).withColumn("status", fit_status(F.col("first_ds"), F.col("last_ds")))
 
 
 def _days(time: str) -> Column:
@@ -138,7 +146,7 @@ def _trend() -> Column:
 
 
 def _seasons() -> dict[str, Column]:
-    """Each season's harmonics at ``day``, or 0 if the model has no weights for it.
+    """Each season's value at ``day``, or 0 if the model has no weights for it.
 
     The sums are written out, because a higher-order function would not run as generated code.
     """
@@ -150,6 +158,9 @@ def _seasons() -> dict[str, Column]:
             for wave in ("cos", "sin")
         ]
         total = " + ".join(f"coefficients[{i}] * {wave}" for i, wave in enumerate(waves, first))
+        if season.slots:
+            slot = f"floor(day * {season.slots / season.period_days}D + {SLOT_MARGIN}D)"
+            total += f" + coefficients[{first + len(waves)} + int(pmod({slot}, {season.slots}))]"
         terms[season.name] = F.expr(f"IF(size(coefficients) > {first}, {total}, 0D)")
-        first += len(waves)
+        first += len(waves) + season.slots
     return terms

@@ -139,6 +139,34 @@ def test_a_feature_open_for_few_hours_fits_as_well_as_least_squares(spark):
         assert row.rmse <= 1.05 * plain, row.name
 
 
+def test_one_more_point_does_not_change_the_kind_of_forecast(spark):
+    days = (np.arange(-25, 0)[:, None] + np.arange(18, 26) / 48).ravel()
+    values = np.tile([60, 140, 100, 150, 90, 130, 70, 110], 25) + 8 * np.sin(TURN * days / 7)
+    values = np.random.default_rng(4).normal(values)
+    points = points_of(spark, {str(n): (days[:n], values[:n]) for n in (199, 200)})
+    forecasts = predictions(SeasonalModel(), SeasonalModel().fit(points, ["name"]))
+    np.testing.assert_allclose(forecasts["199"], forecasts["200"], rtol=0.01)
+    assert 0 < forecasts["200"].min() and forecasts["200"].max() < 2 * values.max()
+    weekly = decompose(points, ["name"]).groupBy("name").agg(F.round(F.max("weekly")))
+    assert_same_rows(weekly, [("199", 8.0), ("200", 8.0)])
+
+
+def test_sparse_series_stay_near_their_range(spark):
+    random = np.random.default_rng(5)
+    series = {
+        str(size): (random.permutation(MONTH)[:size], random.choice([1, 1, 1, 2, 3], size))
+        for size in range(8, 80)
+    }
+    fitted = SeasonalModel().fit(points_of(spark, series), ["name"])
+    assert all(np.abs(values).max() < 5 for values in predictions(SeasonalModel(), fitted).values())
+
+
+def test_points_that_share_a_time_each_count(spark):
+    points = points_of(spark, {"repeats": ([-1, -1, -1, -0.5], [1, 2, 6, 4])})
+    model = SeasonalModel().fit(points, ["name"]).first()
+    assert (model.n_points, model.rmse) == (4, pytest.approx(np.sqrt(14 / 4), rel=1e-3))
+
+
 def test_band_holds_its_share_of_new_points_and_widens_ahead(fitted):
     model = SeasonalModel()
     rows = predict_day(model, fitted.where(F.col("name") == "slope change"), CLOCK)
@@ -149,17 +177,18 @@ def test_band_holds_its_share_of_new_points_and_widens_ahead(fitted):
     assert (np.diff(band.yhat_upper - band.yhat_lower) > 0).all()
 
 
-def test_solver_reaches_the_mode_that_coordinate_descent_finds():
+def test_solver_reaches_the_trend_that_coordinate_descent_finds():
     days = MONTH[::4]
     y = np.random.default_rng(2).normal(SIGNALS["slope change"](days), 8) / 200 - 0.7
     design = kernels.design_matrix(days, days[0], days[-1] - days[0])
     matrix = np.column_stack([design, y])
-    (weights,), (noise,) = kernels.fit_weights(np.linalg.qr(matrix, mode="r")[None])
+    (weights,), (noise,) = kernels.fit_weights((matrix.T @ matrix)[None])
 
     changes = range(2, kernels.TREND_WIDTH)
     gram, moment, slow = design.T @ design, design.T @ y, np.zeros(len(weights))
+    slow[kernels.TREND_WIDTH :] = weights[kernels.TREND_WIDTH :]
     for _ in range(4000):
-        for i in range(len(slow)):
+        for i in range(kernels.TREND_WIDTH):
             pull = moment[i] - gram[i] @ slow + gram[i, i] * slow[i]
             shrink = noise**2 / kernels.CHANGE_SCALE if i in changes else 0
             slow[i] = np.sign(pull) * max(abs(pull) - shrink, 0) / gram[i, i]
