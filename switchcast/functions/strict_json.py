@@ -1,21 +1,24 @@
 """Column functions over strict JSON text. Each gives null for text that does not parse.
 
-Spark's parsers cannot do this: ``parse_json`` sorts keys, refuses repeated ones and ignores junk
-after the document, and ``from_json`` needs the depth in advance. These run the standard library's
-parser on Arrow batches instead, in one pass and without a shuffle.
+Spark's parsers cannot flatten a document: ``parse_json`` sorts keys, refuses repeated ones and
+rewrites numbers, and ``from_json`` needs the depth in advance. So that is done by the standard
+library's parser on Arrow batches, in one pass and without a shuffle. Documents may have any depth,
+and an escape that is half of a surrogate pair is read as U+FFFD.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import count, repeat
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,27 +29,29 @@ from switchcast.schemas import DOUBLE, LONG, TEXT, columns
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SLICE_ROWS = 256
-_LEAF_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+# A number is kept as written. It is parsed to bytes, which tells it from a string.
+_LEAF_TYPES = {str: "string", bytes: "number", bool: "boolean", type(None): "null"}
+_ESCAPE = re.compile(
+    r"\\(?:u[dD][89abAB]..\\u[dD][c-fC-F]..|(?P<half>u[dD][89a-fA-F][0-9a-fA-F]{2})|.)"
+)
+_SPACE = re.compile(r"[ \t\r\n]*")
 
 
 def json_leaves(text: Column | str, separator: str = ".") -> Column:
-    """An array of ``path``, ``leaf_type``, ``text_value`` and ``number_value``, one per path.
+    """An array of ``path``, ``leaf_type`` and ``value`` as text, one per path.
 
     Of leaves that get the same path, the last in the document wins.
     """
 
     def describe(path: str, leaf: object) -> tuple:
         kind = type(leaf)
-        if kind is float:
-            return path, "number", None, leaf
-        return path, _LEAF_TYPES[kind], str(leaf).lower() if kind is bool else leaf, None
+        return path, _LEAF_TYPES[kind], str(leaf).lower() if kind is bool else leaf
 
     def extract(document: object) -> list[tuple]:
         leaves = dict(_walk(document, separator, lambda: map(str, count())))
         return [describe(path, leaf) for path, leaf in leaves.items()]
 
-    leaf = columns(path=TEXT, leaf_type=TEXT, text_value=TEXT, number_value=DOUBLE)
-    return _per_document(text, extract, T.ArrayType(leaf))
+    return _per_document(text, extract, T.ArrayType(columns(path=TEXT, leaf_type=TEXT, value=TEXT)))
 
 
 def json_shape(text: Column | str) -> Column:
@@ -61,46 +66,58 @@ def json_shape(text: Column | str) -> Column:
     return _per_document(text, extract, T.ArrayType(entry))
 
 
-def json_fields(text: Column | str, wanted: Mapping[tuple[str, ...], type]) -> Column:
-    """A struct of the values under some key paths, each named after its last key.
+def with_json_fields(
+    rows: DataFrame, text: str, wanted: Mapping[tuple[str, ...], type]
+) -> DataFrame:
+    """Add ``fields``, a struct of the values under some key paths, each named after its last key.
 
     ``wanted`` maps a path to ``str`` or ``float``. A value that is absent or of another JSON type
-    is null.
+    is null. Spark reads the documents that it can vouch for, and only the others go to Python.
     """
 
     def find(value: object, path: tuple[str, ...], kind: type) -> object:
         for key in path:
             value = value.get(key) if type(value) is dict else None
-        return value if type(value) is kind else None
+        return kind(value) if type(value) is (str if kind is str else bytes) else None
 
     def extract(document: object) -> tuple:
         return tuple([find(document, path, kind) for path, kind in wanted.items()])
 
-    fields = {path[-1]: TEXT if kind is str else DOUBLE for path, kind in wanted.items()}
-    return _per_document(text, extract, columns(**fields))
-
-
-def is_json(text: Column | str) -> Column:
-    return _per_document(text, lambda _: True, T.BooleanType()).isNotNull()
+    def pick(path: tuple[str, ...], kind: type) -> Column:
+        keys = "".join(f"['{key}']" for key in path)
+        value = F.try_variant_get("listed", f"$[0]{keys}", "variant")
+        found = F.schema_of_variant(value)
+        if kind is str:
+            return F.when(found == "STRING", value.cast("string")).alias(path[-1])
+        return F.when(~found.isin("STRING", "BOOLEAN"), value.try_cast("double")).alias(path[-1])
+
+    # Spark ignores what follows a document, so the text gets a last item that Spark must reach.
+    mark, body = uuid4().hex, F.col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')))
+    vouched = (F.try_variant_get("listed", "$[1]", "string") == mark) & ~body.rlike(r"\\u[dD]")
+    in_spark = F.when(vouched, F.struct(*(pick(path, kind) for path, kind in wanted.items())))
+    schema = columns(**{path[-1]: TEXT if kind is str else DOUBLE for path, kind in wanted.items()})
+    in_python = _per_document(F.when(F.isnull("fields"), body), extract, schema)
+    read = rows.withColumn("listed", listed).withColumn("fields", in_spark).drop("listed")
+    return read.withColumn("fields", F.coalesce("fields", in_python))
 
 
 def _per_document(text: Column | str, extract: Callable, result: T.DataType) -> Column:
     arrow_type = to_arrow_type(result)
 
     def read(texts: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(
-            object_pairs_hook=_last_wins, parse_int=float, parse_constant=_refuse_constant
-        ).decode
+        decoder = json.JSONDecoder(
+            object_pairs_hook=_last_wins,
+            parse_int=str.encode,
+            parse_float=str.encode,
+            parse_constant=_refuse_constant,
+        )
 
         def one(body: str | None) -> object:
             try:
-                document = decode(body or "")
-                if "\\ud" in body or "\\uD" in body:
-                    # Half of a surrogate pair is not text, and fails to encode.
-                    json.dumps(document, ensure_ascii=False).encode()
-            except (ValueError, RecursionError):
+                return extract(_parse(body, decoder)) if body else None
+            except ValueError:
                 return None
-            return extract(document)
 
         # Python objects are many times the size of their Arrow form, so few exist at once.
         slices = (texts[start : start + _SLICE_ROWS] for start in range(0, len(texts), _SLICE_ROWS))
@@ -111,6 +128,61 @@ def _per_document(text: Column | str, extract: Callable, result: T.DataType) ->
     return F.arrow_udf(read, result).asNondeterministic()(text)
 
 
+def _parse(body: str, decoder: json.JSONDecoder) -> object:
+    if "\\ud" in body or "\\uD" in body:
+        body = _ESCAPE.sub(lambda escape: "\\ufffd" if escape["half"] else escape[0], body)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        return _parse_without_recursion(body, decoder)
+
+
+def _parse_without_recursion(body: str, decoder: json.JSONDecoder) -> object:
+    """Containers are kept on a stack, and the decoder reads only keys and leaves."""
+    position, open_containers = 0, []
+
+    def take(*signs: str) -> str | None:
+        nonlocal position
+        position = _SPACE.match(body, position).end()
+        sign = body[position : position + 1]
+        position += sign in signs
+        return sign if sign in signs else None
+
+    def scalar() -> object:
+        nonlocal position
+        if take("[", "{"):
+            raise ValueError("a key must be a string")
+        value, position = decoder.raw_decode(body, position)
+        return value
+
+    while True:
+        if open_containers and open_containers[-1][0] == "}":
+            open_containers[-1][1].append(key := scalar())
+            if type(key) is not str or not take(":"):
+                raise ValueError("expected a key and a colon")
+        if opener := take("[", "{"):
+            closer, value = ("]", []) if opener == "[" else ("}", {})
+            if not take(closer):
+                open_containers.append((closer, []))
+                continue
+        else:
+            value = scalar()
+
+        while open_containers:
+            closer, items = open_containers[-1]
+            items.append(value)
+            if take(","):
+                break
+            if not take(closer):
+                raise ValueError(f"expected a comma or {closer}")
+            open_containers.pop()
+            value = items if closer == "]" else _last_wins(list(zip(items[::2], items[1::2])))
+        else:
+            if not _SPACE.fullmatch(body, position):
+                raise ValueError("text follows the document")
+            return value
+
+
 def _last_wins(pairs: list[tuple[str, object]]) -> dict:
     """An object in which a repeated key has the value and the place of its last mention."""
     members = dict(pairs)
@@ -128,16 +200,18 @@ def _walk(
     document: object, separator: str, positions: Callable[[], Iterable[str]]
 ) -> Iterator[tuple[str, object]]:
     """The leaves with their paths, in document order and without recursion."""
-    open_containers = [("", iter([("", document)]))]
+    steps, open_containers = [""], [iter([("", document)])]
     while open_containers:
-        prefix, members = open_containers[-1]
-        for name, value in members:
+        prefix = None
+        for name, value in open_containers[-1]:
             kind = type(value)
             if kind is dict or kind is list:
+                steps.append("" if value is document else name + separator)
                 inside = iter(value.items()) if kind is dict else zip(positions(), value)
-                path = "" if value is document else prefix + name + separator
-                open_containers.append((path, inside))
+                open_containers.append(inside)
                 break
+            prefix = "".join(steps) if prefix is None else prefix
             yield prefix + name, value
         else:
+            steps.pop()
             open_containers.pop()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchcast.functions.strict_json import is_json, json_fields, json_leaves, json_shape
+from switchcast.functions.strict_json import json_leaves, json_shape, with_json_fields
 from switchcast.functions.text import parse_as
 from switchcast.schemas import AMOUNT, INT, TIME
 
@@ -27,14 +27,39 @@ def _spread(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
 
 
-def flatten(messages: DataFrame, separator: str = ".") -> DataFrame:
+def parse(messages: DataFrame, separator: str = ".") -> DataFrame:
+    """Each message's ``leaves``. One that does not parse has a ``reason`` and its body instead."""
+    parsed = _spread(messages).withColumn("leaves", json_leaves("body", separator))
+    failed = F.isnull("leaves")
+    return parsed.withColumns(
+        {"body": F.when(failed, F.col("body")), "reason": F.when(failed, _NOT_JSON)}
+    )
+
+
+def leaf_rows(parsed: DataFrame) -> DataFrame:
     """One row per message and leaf, under the keys and list positions that lead to it."""
-    return _spread(messages).select("message_id", F.inline(json_leaves("body", separator)))
+    is_number = F.col("leaf_type") == "number"
+    return parsed.select("message_id", F.inline("leaves")).select(
+        "message_id",
+        "path",
+        "leaf_type",
+        F.when(~is_number, F.col("value")).alias("text_value"),
+        F.when(is_number, F.col("value").cast("double")).alias("number_value"),
+    )
+
 
+def leaf_maps(parsed: DataFrame) -> DataFrame:
+    """One row per message that parses, with ``leaves`` as a map in order of path."""
+    entries = F.transform(
+        F.sort_array("leaves"), lambda leaf: F.struct(leaf["path"], leaf.dropFields("path"))
+    )
+    readable = parsed.where(F.isnotnull("leaves"))
+    return readable.select("message_id", F.map_from_entries(entries).alias("leaves"))
 
-def unparsable(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`flatten` cannot read, with a ``reason``."""
-    return _spread(messages).where(~is_json("body")).withColumn("reason", F.lit(_NOT_JSON))
+
+def flatten(messages: DataFrame, separator: str = ".") -> DataFrame:
+    """The :func:`leaf_rows` of the messages that parse."""
+    return leaf_rows(parse(messages, separator))
 
 
 def path_profile(messages: DataFrame) -> DataFrame:
@@ -56,7 +81,7 @@ def to_transactions(messages: DataFrame) -> DataFrame:
     time = parse_as(fields["tanggal"], TIME)
     isocode = fields["isocode"].try_cast(INT)
     reason = F.when(fields.isNull(), _NOT_JSON).when(time.isNull(), "tanggal invalid")
-    parsed = _spread(messages).withColumn("fields", json_fields("body", _TRANSACTION_FIELDS))
+    parsed = with_json_fields(_spread(messages), "body", _TRANSACTION_FIELDS)
     return parsed.select(
         "message_id",
         time.alias("tanggal"),

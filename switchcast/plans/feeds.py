@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchcast.functions.outcomes import is_response
-from switchcast.operators.messages import flatten, to_transactions, unparsable
+from switchcast.clock import BUCKET_MINUTES
+from switchcast.functions.outcomes import is_response, outcome
+from switchcast.functions.timegrid import floor_time
+from switchcast.operators.messages import parse, to_transactions
 from switchcast.operators.packed import undecodable, unpack
-from switchcast.operators.rollup import roll_up
+from switchcast.operators.rollup import SUMMARY_KEYS, transaction_totals
 from switchcast.plans.run_log import RunLog
 from switchcast.sources.scratch import materialize
 
 
-def flatten_messages(messages: DataFrame, log: RunLog, separator: str = ".") -> DataFrame:
-    """The leaves of the messages. Checking bodies in a pass of its own beats storing all leaves."""
-    log.set_aside("flatten", unparsable(messages))
-    return flatten(messages, separator)
+def parse_messages(messages: DataFrame, log: RunLog, separator: str = ".") -> DataFrame:
+    """The messages with their leaves. One parse yields both those and the rejects."""
+    parsed = materialize(parse(messages, separator))
+    log.set_aside("flatten", parsed.dropna(subset="reason").drop("leaves"))
+    return parsed
 
 
 def roll_up_messages(messages: DataFrame, log: RunLog) -> DataFrame:
-    """Summary rows of the responses among the messages, each of which is parsed once."""
-    transactions = materialize(to_transactions(messages))
-    unusable = transactions.where(F.col("reason").isNotNull())
-    log.set_aside("message rollup", unusable.select("message_id", "body", "reason"))
-    return roll_up(transactions.where(is_response()))
+    """Summary rows of the responses among the messages.
+
+    A message that cannot be used is a group of its own, so one pass yields totals and rejects.
+    """
+    unusable = F.when(F.isnotnull("reason"), F.struct("message_id", "body", "reason"))
+    groups = materialize(
+        to_transactions(messages)
+        .withColumn("trx_date", floor_time("tanggal", timedelta(minutes=BUCKET_MINUTES)))
+        .groupBy(*SUMMARY_KEYS, unusable.alias("unusable"))
+        .agg(*transaction_totals(), outcome())
+    )
+    log.set_aside("message rollup", groups.dropna(subset="unusable").select("unusable.*"))
+    return groups.where(F.isnull("unusable") & is_response()).drop("unusable")
 
 
 def unpack_reports(reports: DataFrame, log: RunLog) -> DataFrame:

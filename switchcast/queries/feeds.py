@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchcast.operators import cleaning, messages
 from switchcast.plans import feeds
@@ -30,7 +31,30 @@ def flatten_json_sep(
     """Flatten messages with any separator: by default, one that suits column names."""
     workspace = Workspace(spark, data_dir, output_dir)
     log = RunLog(spark, workspace.output_dir, as_of)
-    return feeds.flatten_messages(workspace.read("switch_message"), log, separator)
+    parsed = feeds.parse_messages(workspace.read("switch_message"), log, separator)
+    return messages.leaf_rows(parsed)
+
+
+def flatten_json_map(
+    spark: SparkSession,
+    data_dir: str,
+    separator: str = ".",
+    as_maps: bool = False,
+    as_of: datetime = AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give each message's leaves in one row: as aligned lists, or with ``as_maps`` as a map."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    log = RunLog(spark, workspace.output_dir, as_of)
+    parsed = feeds.parse_messages(workspace.read("switch_message"), log, separator)
+    if as_maps:
+        return messages.leaf_maps(parsed)
+    return messages.leaf_maps(parsed).select(
+        "message_id",
+        F.map_keys("leaves").alias("paths"),
+        F.map_values("leaves")["leaf_type"].alias("leaf_types"),
+        F.map_values("leaves")["value"].alias("leaf_values"),
+    )
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from switchcast import schemas
+from switchcast.functions import strict_json
 from switchcast.functions.outcomes import SYSTEM_FAILURE_CODES
 from switchcast.operators import messages
 from switchcast.plans.run_log import RunLog
@@ -17,7 +18,7 @@ from switchcast.queries import feeds
 from tests.support import assert_same_rows, at, duck, frame, money, write_tables
 
 BROKEN = [None, "", " ", '{"a":', '{"a":1} x', "{'a':1}", "NaN", "[1,]", "[01]"]
-BROKEN += ['"\t"', r'"\ud800"']
+BROKEN += ['"\t"', "1,2", '{"a":1}]', '{"a":1},"x"]']
 
 
 def message(isocode="210", time='"2024-01-30 10:05:00"', trx='{"amount":"1.5"}') -> str:
@@ -111,12 +112,57 @@ def test_any_document_flattens_with_any_separator(spark, values, separator):
 
 
 def test_last_mention_wins_and_depth_is_no_obstacle(spark):
-    bodies = ['{"a.b":1,"a":{"b":2},"a.b":3}', "[" * 1400 + "4" + "]" * 1400]
+    bodies = ['{"a.b":1,"a":{"b":2},"a.b":3}', '[{"k" : ' * 15_000 + "4" + " } ]" * 15_000]
+    bodies += [bodies[1][:-1], bodies[1] + "]", bodies[1].replace("4", "4,")]
     flat = messages.flatten(frame(spark, schemas.SWITCH_MESSAGE, enumerate(bodies)))
-    expected = [("a.b", 3.0), (".".join("0" * 1400), 4.0)]
+    expected = [("a.b", 3.0), (".".join("0k" * 15_000), 4.0)]
     assert_same_rows(flat.select("path", "number_value"), expected)
 
 
+@settings(deadline=None, database=None)
+@given(ANY_JSON.map(json.dumps) | st.text('[]{},:"1 a', max_size=9))
+def test_the_parser_for_deep_documents_agrees_with_the_plain_one(body):
+    def outcome(parse):
+        try:
+            return parse(body)
+        except ValueError:
+            return ValueError
+
+    decoder = json.JSONDecoder()
+    deep = outcome(lambda text: strict_json._parse_without_recursion(text, decoder))
+    assert deep == outcome(decoder.decode)
+
+
+def test_maps_keep_numbers_as_written_and_mend_lone_surrogates(spark, tmp_path):
+    bodies = [r'{"é":1.50E1,"b":[true,null],"B":"\ud800x\ud83d\ude00\\ud800","\udc00":-0}']
+    bodies += ["{}", "{"]
+    data = write_tables(tmp_path, switch_message=list(enumerate(bodies)))
+    paths = ["B", "b::0", "b::1", "é", "\ufffd"]
+    kinds = ["string", "boolean", "null", "number", "number"]
+    values = ["\ufffdx😀\\ud800", "true", None, "1.50E1", "-0"]
+    lists = feeds.flatten_json_map(spark, data, "::")
+    assert_same_rows(lists, [(0, paths, kinds, values), (1, [], [], [])])
+    maps = feeds.flatten_json_map(spark, data, as_maps=True)
+    assert_same_rows(maps.select(maps.leaves["b.0"]["value"]), [("true",), (None,)])
+
+
+@pytest.mark.parametrize(
+    ("query", "parses"), [(feeds.flatten_json, 12), (feeds.json_message_rollup, 2)]
+)
+def test_python_parses_a_body_at_most_once_in_a_job(spark, tmp_path, monkeypatch, query, parses):
+    counter, parse = spark.sparkContext.accumulator(0), strict_json._parse
+
+    def counting(*arguments):
+        counter.add(1)
+        return parse(*arguments)
+
+    monkeypatch.setattr(strict_json, "_parse", counting)
+    monkeypatch.setattr(counting, "__module__", strict_json.__name__)
+    bodies = [*[message()] * 10, '{"a":1,"a":2}', "{"]
+    query(spark, write_tables(tmp_path, switch_message=list(enumerate(bodies)))).collect()
+    assert counter.value == parses
+
+
 def test_profile_counts_every_leaf(spark, data_dir):
     found = defaultdict(list)
     for message_id, document in documents(data_dir)[0].items():

@@ -58,9 +58,9 @@ def test_reports_stay_in_the_jvm_and_within_their_shuffles(plan_of, name, shuffl
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["flatten_json", "json_path_profile"])
-def test_messages_are_parsed_once(plan_of, name):
-    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(name), re.MULTILINE)) == 1
+def test_the_profile_parses_messages_once(plan_of):
+    plan = plan_of("json_path_profile")
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
 
 
 @pytest.mark.parametrize("name", ["forecast_by_config", "training_series"])
