@@ -13,6 +13,7 @@ from switchcast.queries.configs import templated_history_scan
 from tests.support import assert_same_rows, at, config, duck, frame, rows_of, total
 
 PLAIN = "SELECT trx_date, total_trx FROM summary_daily"
+OUT_OF_SCOPE = "SELECT 1 FROM precious, (WITH precious AS (SELECT 1) SELECT * FROM precious) own"
 
 
 @pytest.fixture
@@ -59,6 +60,11 @@ def test_each_broken_template_fails_alone(spark, summaries):
         ("query_failed", {"template": PLAIN + " WHERE 1 / (total_trx - 3) > 0"}),
         ("query_failed", {"template": "SELECT trx_date, fitur AS total_trx FROM summary_daily"}),
         ("query_failed", {"template": PLAIN + " WHERE raise_error(fitur) IS NULL"}),
+        ("foreign_table", {"template": PLAIN + " WHERE EXISTS (SELECT * FROM precious)"}),
+        ("query_failed", {"template": f"{PLAIN} WHERE EXISTS ({OUT_OF_SCOPE})"}),
+        ("foreign_table", {"template": "SELECT * FROM parquet.`/made/up/path`"}),
+        ("foreign_table", {"template": f"WITH t AS (FROM text.`/made/up`) {PLAIN}"}),
+        ("foreign_table", {"template": PLAIN + " WHERE 1 IN (SELECT 1 FROM other.accounts)"}),
         ("not_a_query", {"template": f"{PLAIN}) UNION ALL ({PLAIN}"}),
         ("not_a_query", {"template": PLAIN + " WHERE reflect('java.lang.Math', 'random') > 0"}),
         ("not_a_query", {"template": PLAIN + " WHERE IDENTIFIER({column_ds}) IS NULL"}),
@@ -80,6 +86,56 @@ def test_each_broken_template_fails_alone(spark, summaries):
     assert not spark.catalog.tableExists("summary_daily")
 
 
+@pytest.mark.parametrize(
+    "clause",
+    ["WHERE fitur <> 'not using' AND fitur <> 'reflect('", "ORDER BY {n}", "GROUP BY 1, 2, {n}"],
+)
+def test_text_and_numbers_are_not_mistaken_for_sql(summaries, clause):
+    assert run_template(f"{PLAIN} {clause}", {"n": 210}, summaries).distinct().count() == 2
+
+
+@pytest.fixture
+def counted_history(spark):
+    """A history of one row per feature, and a counter of the rows that are read from it."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def scan(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = frame(spark, schemas.SUMMARY, [total("10:00", n, fitur=f"f{n}") for n in range(500)])
+    return {"summary_daily": rows.coalesce(1).mapInArrow(scan, schemas.SUMMARY)}, reads
+
+
+def test_a_thousand_configs_with_one_template_read_the_history_once(spark, counted_history):
+    summaries, reads = counted_history
+    template = """
+        SELECT trx_date, SUM(total_trx) AS total_trx FROM summary_daily
+        WHERE fitur = '{fitur}' AND isocode = {isocode} GROUP BY trx_date ORDER BY trx_date
+    """
+    configs = [config(n, fitur=f"f{n % 500}", template=template) for n in range(1000)]
+    configs += [config(n, fitur=None, template=template) for n in (1000, 1001)]
+    history = load_templated_history(
+        frame(spark, schemas.FORECAST_CONFIG, configs), summaries, Coverage(0, 0)
+    )
+    assert_same_rows(history.points.select("config_id", "y"), [(n, n % 500.0) for n in range(1000)])
+    assert_same_rows(history.failures.select("config_id"), [(1000,), (1001,)])
+    assert reads.value == 500
+
+
+def test_values_that_fail_a_shared_template_cost_only_their_config(spark, counted_history):
+    summaries, reads = counted_history
+    template = PLAIN + " ORDER BY total_trx LIMIT {isocode}"
+    configs = [config(n, isocode=n, template=template) for n in (-1, 1, 2, 3)]
+    history = load_templated_history(
+        frame(spark, schemas.FORECAST_CONFIG, configs), summaries, Coverage(0, 0)
+    )
+    assert_same_rows(history.points.groupBy("config_id").count(), [(1, 1), (2, 2), (3, 3)])
+    assert_same_rows(history.failures.select("config_id", "reason"), [(-1, "query_failed")])
+    assert reads.value == 500
+
+
 def test_an_unreadable_table_is_not_blamed_on_the_template(spark, tmp_path):
     (tmp_path / "part.parquet").write_text("made-up broken file")
     summaries = {"summary_daily": spark.read.schema(schemas.SUMMARY).parquet(str(tmp_path))}
