@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.clock import BUCKET_MINUTES
@@ -20,14 +20,20 @@ from switchcast.functions.timegrid import (
 # No row is held up this long on its way to the log, so such a lag means that a clock was reset.
 _RESET_LAG = timedelta(days=365)
 
+# Rates are shrunk as if there were this many further responses: a half hour's at its feature's
+# rate, and a feature's at the usual rate.
+_HALF_HOUR_PRIOR, _FEATURE_PRIOR, _USUAL_RATE = 1, 20, 0.02
+
 
 def excess_failures(
     transactions: DataFrame, deviations: float = 4.0, min_failures: int = 5
 ) -> DataFrame:
     """Terminals whose system failures exceed the expected number by ``deviations`` square roots.
 
-    Each response is expected to fail as often as all of its feature's did in that half hour. So a
-    terminal that was merely busy during an outage of the bank's is not blamed for it.
+    Each response is expected to fail as often as its feature's did at the other terminals in that
+    half hour. So a terminal that was merely busy during an outage of the bank's is not blamed for
+    it, and none is excused by its own failures. Where the others had few responses, their rate is
+    shrunk towards that of the whole feature.
     """
     cell = ["fitur", "half_hour"]
     served = (
@@ -36,10 +42,22 @@ def excess_failures(
         .groupBy("terminal_id", "fitur", time_bucket("tanggal").alias("half_hour"))
         .agg(F.count("*").alias("responses"), F.count_if(failed_in_system()).alias("failures"))
     )
-    rates = served.groupBy(cell).agg((F.sum("failures") / F.sum("responses")).alias("rate"))
+    counts = ("responses", "failures")
+
+    def totals(name: str, *keys: str) -> DataFrame:
+        return served.groupBy(*keys).agg(F.struct(*(F.sum(c).alias(c) for c in counts)).alias(name))
+
+    def rate_of_others(total: str, own: str, prior: Column | float, weight: int) -> Column:
+        responses, failed = (F.col(total)[name] - F.col(own)[name] for name in counts)
+        return (failed + prior * weight) / (responses + weight)
+
+    feature_rate = rate_of_others("in_feature", "own_in_feature", _USUAL_RATE, _FEATURE_PRIOR)
     failures, expected = F.col("system_failures"), F.col("expected_failures")
     return (
-        served.join(rates.hint("merge"), cell)
+        served.withColumn("own", F.struct(*counts))
+        .join(totals("in_cell", *cell).join(totals("in_feature", "fitur"), "fitur"), cell)
+        .join(totals("own_in_feature", "terminal_id", "fitur"), ["terminal_id", "fitur"])
+        .withColumn("rate", rate_of_others("in_cell", "own", feature_rate, _HALF_HOUR_PRIOR))
         .groupBy("terminal_id")
         .agg(
             F.sum("responses").alias("total_trx"),
