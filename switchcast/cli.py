@@ -24,6 +24,7 @@ _OPTIONS = {
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[datetime]": {"type": datetime.fromisoformat, "nargs": "+"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
 }
 

@@ -82,13 +82,18 @@ class TargetRules:
     A value is ``missing`` if the target needs one or it is blank text for a typed column,
     ``invalid`` if it cannot be held in the target's type, and ``too_long`` if it exceeds the
     column's width. ``required`` names columns that need a value though the target allows null.
+    Values that already have a type are cleaned first, unless ``clean`` is off.
     """
 
     def __init__(
-        self, source: T.StructType, target: T.StructType, required: Collection[str] = ()
+        self,
+        source: T.StructType,
+        target: T.StructType,
+        required: Collection[str] = (),
+        clean: bool = True,
     ) -> None:
         self._rules = {
-            field.name: _rule(source[field.name], field, field.name in required)
+            field.name: _rule(source[field.name], field, field.name in required, clean)
             for field in target
             if field.name in source.names
         }
@@ -143,7 +148,7 @@ class _Rule(NamedTuple):
     faults: list[Column]
 
 
-def _rule(source: T.StructField, target: T.StructField, required: bool) -> _Rule:
+def _rule(source: T.StructField, target: T.StructField, required: bool, clean: bool) -> _Rule:
     needed = required or not target.nullable
     raw, kind = column_named(source.name), target.dataType
     read_name = f"{source.name} as read"
@@ -164,7 +169,7 @@ def _rule(source: T.StructField, target: T.StructField, required: bool) -> _Rule
     if MAX_LENGTH in target.metadata:
         faults.append(F.when(F.length(value) > target.metadata[MAX_LENGTH], "too_long"))
     stays_nested = isinstance(source.dataType, _NESTED) and not to_text
-    cleaned = raw if stays_nested else clean_value(raw, source.dataType)
+    cleaned = raw if stays_nested or not clean else clean_value(raw, source.dataType)
     return _Rule(cleaned.alias(read_name), value, faults)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.functions.outcomes import RESPONSE_TYPE, is_response
-from switchcast.functions.timegrid import local_time, on_days
+from switchcast.functions.timegrid import as_days, distinct_days, local_time, on_days
 from switchcast.operators.merge import stack
+from switchcast.sources.table import Source
 
 # Summary tables by name, the most trusted first.
 Summaries = Mapping[str, DataFrame]
@@ -24,6 +25,14 @@ Summaries = Mapping[str, DataFrame]
 TAGS = ("fitur", "isocode", "is_success")
 
 
+class StoredSummaries(dict):
+    """Summaries that know their ``sources``, from which a few days can be read without the rest."""
+
+    def __init__(self, sources: Mapping[str, Source]) -> None:
+        super().__init__({name: source.read() for name, source in sources.items()})
+        self.sources = sources
+
+
 class Coverage(NamedTuple):
     """How many summary rows (not transactions) each history table holds for one day."""
 
@@ -76,23 +85,28 @@ def stitch(summaries: Summaries) -> DataFrame:
     """Summary rows in which each day and message type comes from the first table that has it.
 
     The first table always wins, so its rows, by far the most, pass through without a join. Only
-    the others are matched with the short list of which table owns which day.
+    the others are matched with the short list of which table owns which day, and for that list a
+    stored first table is read only on the days that the others hold.
     """
     first, *later = summaries
-    dated = {
-        name: rows.dropna(subset=["trx_date", "isocode"]).withColumns(
-            {"trx_day": F.to_date("trx_date"), "precedence": F.lit(precedence)}
+
+    def dated(name: str, rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=["trx_date", "isocode"]).withColumns(
+            {"trx_day": F.to_date("trx_date"), "precedence": F.lit(list(summaries).index(name))}
         )
-        for precedence, (name, rows) in enumerate(summaries.items())
-    }
-    rows = stack({first: dated[first]}, "source_table")
+
+    rows = stack({first: dated(first, summaries[first])}, "source_table")
     if later:
+        candidates = stack({name: dated(name, summaries[name]) for name in later}, "source_table")
+        rival = summaries[first]
+        if isinstance(summaries, StoredSummaries):
+            contested = as_days(candidates.agg(distinct_days("trx_date")).first()[0])
+            rival = summaries.sources[first].read(contested)
         owners = (
-            stack(dated, "source_table")
+            candidates.unionByName(dated(first, rival), allowMissingColumns=True)
             .groupBy("trx_day", "isocode")
             .agg(F.min("precedence").alias("precedence"))
         )
-        candidates = stack({name: dated[name] for name in later}, "source_table")
         rows = rows.unionByName(candidates.join(owners, owners.columns, "left_semi"))
     return rows.drop("trx_day", "precedence")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many short rows, ten or twenty megabytes, are sent to every executor.
@@ -21,13 +21,17 @@ def sized_for_join(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if can_broadcast(count) else rows.hint("merge")
 
 
+def same_keys(keys: Sequence[str]) -> list[Column]:
+    """The condition to join tables with the aliases ``stored`` and ``new``. Null matches null."""
+    return [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+
+
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``new``, plus the stored rows whose keys it does not have. Null keys match each other.
 
     A new row replaces a stored one whole: a null in it overwrites a stored value.
     """
-    same_keys = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-    kept = stored.alias("stored").join(new.alias("new"), same_keys, "left_anti")
+    kept = stored.alias("stored").join(new.alias("new"), same_keys(keys), "left_anti")
     return kept.unionByName(new)
 
 

@@ -22,15 +22,15 @@ class _Stop(Exception):
 
 
 class _StopsAfterWrite(ParquetTable):
-    def _publish(self, version) -> None:
-        super()._publish(version)
+    def _publish(self, swap) -> None:
+        super()._publish(swap)
         raise _Stop
 
 
 class _StopsMidWrite(ParquetTable):
-    """Writes its files and stops before they are published."""
+    """Writes its files and stops before they are swapped in."""
 
-    def _publish(self, version) -> None:
+    def _publish(self, swap) -> None:
         raise _Stop
 
 

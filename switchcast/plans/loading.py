@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from switchcast.operators.cleaning import TargetRules
+from switchcast.operators.merge import stack
 from switchcast.plans.run_log import RunLog
+from switchcast.sources.database_table import DatabaseTable
 from switchcast.sources.scratch import materialize
-from switchcast.sources.table import Table
+from switchcast.sources.table import OnRefused, Table
 
 logger = logging.getLogger(__name__)
 
@@ -27,22 +31,64 @@ class LoadReport(NamedTuple):
 def replace_with_rejects(rows: DataFrame, target: Table, log: RunLog, step: str) -> LoadReport:
     """Replace the target's content with the rows that fit. If none do, it stays as it was."""
     rules = TargetRules(rows.schema, target.columns())
-    rejected = 0
-    if rules.can_refuse:
-        rows = materialize(rows)
-        rejected = log.set_aside(step, rules.rejected(rows))
-    return LoadReport(target.replace(rules.accepted(rows)), rejected)
+    return _load(materialize(rows) if rules.can_refuse else rows, rules, target.replace, log, step)
+
+
+def upsert_with_rejects(
+    rows: DataFrame, keys: Sequence[str], target: Table, log: RunLog, step: str
+) -> LoadReport:
+    """Upsert the rows that fit, with their values as they are, and set the others aside."""
+    rules = TargetRules(rows.schema, target.columns(), clean=False)
+    write = partial(target.upsert, keys=keys)
+    return _load(materialize(rows) if rules.can_refuse else rows, rules, write, log, step)
 
 
 def append_with_rejects(
     rows: DataFrame, target: Table, log: RunLog, step: str, required: Collection[str] = ()
 ) -> LoadReport:
-    """Append the rows that fit, and set the others aside with a reason.
+    """Append the rows that fit, and set the others aside with a reason."""
+    rules = TargetRules(rows.schema, target.columns(), required)
+    return _load(rows, rules, target.append, log, step)
+
 
-    The append comes last and is all or nothing, so a load that was stopped can simply be repeated.
+def import_in_order(lines: DataFrame, target: DatabaseTable, log: RunLog) -> DataFrame:
+    """Offer import lines to a database in order of ``line_id``; give each line's ``status``.
+
+    A line is ``invalid`` if it cannot be read in the target's types. Everything else is left to
+    the database, whose constraints need not be known: a line is ``refused`` or ``written``.
     """
-    rules = TargetRules(rows.schema, target.columns(), required)
-    rejected = log.set_aside(step, rules.rejected(rows)) if rules.can_refuse else 0
-    report = LoadReport(target.append(rules.accepted(rows)), rejected)
-    logger.info("%s: %s", step, report)
-    return report
+    types = StructType([StructField(field.name, field.dataType) for field in target.columns()])
+    if "line_id" not in types.names:
+        types.add(lines.schema["line_id"])
+    rules = TargetRules(lines.schema, types, SUMMARY_REQUIRED)
+    failed = {"invalid": rules.rejected(lines).select("line_id")}
+
+    def append(rows: DataFrame, on_refused: OnRefused) -> int:
+        def remember(refused: DataFrame) -> None:
+            failed["refused"] = refused.select("line_id")
+            on_refused(refused)
+
+        return target.append(rows, remember, order="line_id")
+
+    _load(lines, rules, append, log, "import")
+    statuses = lines.select("line_id").join(stack(failed, "status"), "line_id", "left")
+    return statuses.fillna({"status": "written"})
+
+
+def _load(
+    rows: DataFrame, rules: TargetRules, write: Callable[..., int], log: RunLog, step: str
+) -> LoadReport:
+    """Set aside what the rules reject, write the rest, and set aside what the table refuses.
+
+    The write is all or nothing, so a load that was stopped before its end can be repeated.
+    """
+    invalid = log.set_aside(step, rules.rejected(rows)) if rules.can_refuse else 0
+    refused = 0
+
+    def set_aside(refusals: DataFrame) -> None:
+        nonlocal refused
+        refused = log.set_aside(f"{step}, refused", refusals)
+
+    written = write(rules.accepted(rows), on_refused=set_aside)
+    logger.info("%s: %d rows written, %d refused, %d invalid", step, written, refused, invalid)
+    return LoadReport(written, invalid + refused)

@@ -47,4 +47,5 @@ class RunLog:
         if day[0] not in table.written_days():
             return table.append(new)
         others = table.read(day).where((F.col("run_at") != run_at) | (F.col("step") != step))
-        return table.replace_days(others.union(new), day) - others.count()
+        kept = others.count()
+        return table.replace_days(others.union(new), day) - kept

@@ -1,7 +1,12 @@
 """Jobs that maintain the long-term summary: load new days, merge late rows, rebuild it all.
 
-The first two share a record of what the summary already counts. It is published with the rows, so
-no stop can part the two. It presumes that the log grows in order of ``received_at``.
+The summary's ledger holds how much of the log it already counts, per key and half hour of arrival.
+It changes in the same write as the rows, so no stop can part the two. A job totals the log in the
+same way and adds the difference. So every transaction counts once, in whatever order rows reach the
+log and however its files are rewritten.
+
+Of a log in day folders, a job opens only the days that it needs and that changed since it counted
+them.
 """
 
 from __future__ import annotations
@@ -13,21 +18,33 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchcast import schemas
+from switchcast.clock import BUCKET_MINUTES
 from switchcast.functions.outcomes import is_response, outcome
-from switchcast.functions.timegrid import as_days, distinct_days, local_time, on_days
+from switchcast.functions.timegrid import (
+    as_days,
+    bucket_number,
+    distinct_days,
+    local_time,
+    on_days,
+    time_bucket,
+)
+from switchcast.operators.cleaning import conform
 from switchcast.operators.history import summarised_days
+from switchcast.operators.merge import same_keys, upsert
 from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, cut_labels, roll_up
 from switchcast.plans.loading import LoadReport
 from switchcast.plans.run_log import RunLog
-from switchcast.sources.parquet import ParquetTable
-from switchcast.sources.scratch import materialize_with
+from switchcast.sources.parquet import Marks, ParquetTable
+from switchcast.sources.scratch import materialize, materialize_with
+from switchcast.sources.table import Source
 
 logger = logging.getLogger(__name__)
 
-# The last arrival that a merge has counted, for all days.
-_MERGED_UNTIL = "merged_until"
-# For each load since then: its days, and the last arrival that it counted.
-_LOADS = "loads"
+# ``amounts`` counts the transactions that had one, which tells a sum of zero from no sum.
+_LEDGER = schemas.extended(schemas.SUMMARY, arrival=schemas.LONG, amounts=schemas.LONG)
+# The mark with the stamp that each day of the log had when all of it was counted.
+_COUNTED = "counted_days"
 
 
 class DaysWritten(NamedTuple):
@@ -35,67 +52,121 @@ class DaysWritten(NamedTuple):
     rows: int
 
 
-def _rolled_up(transactions: DataFrame) -> tuple[DataFrame, list[date], datetime | None]:
-    """The summary rows of ``transactions``, their days, and the last arrival among them."""
-    last_arrival = F.max("received_at").alias("received_at")
-    rows, seen = materialize_with(
-        cut_labels(roll_up(transactions, also=[last_arrival])),
-        days=distinct_days("trx_date"),
-        until=F.max("received_at"),
-    )
-    return rows.drop("received_at"), as_days(seen["days"]), seen["until"]
-
-
-def _not_yet_counted(marks: dict) -> Column:
-    def arrived_after(moment: str) -> Column:
-        return F.col("received_at") > local_time(datetime.fromisoformat(moment))
-
-    uncounted = arrived_after(marks[_MERGED_UNTIL]) if _MERGED_UNTIL in marks else F.lit(True)
-    for load in marks.get(_LOADS, []):
-        loaded = on_days("tanggal", map(date.fromisoformat, load["days"]))
-        uncounted &= ~loaded | arrived_after(load["until"])
-    return uncounted
-
-
-def load_missing_days(transactions: DataFrame, summary: ParquetTable, today: date) -> DaysWritten:
+class _Backlog:
+    """What the log holds that the summary does not count yet."""
+
+    def __init__(self, log: Source, summary: ParquetTable, last_day: date = date.max) -> None:
+        self._log, self._summary = log, summary
+        self._stamps, self._counted = log.day_stamps(), summary.marks().get(_COUNTED, {})
+        # The days worth opening; None stands for all, in a log that has no day folders.
+        self.days = self._stamps and [
+            day
+            for day, stamp in self._stamps.items()
+            if day <= last_day and stamp != self._counted.get(str(day))
+        ]
+
+    def entries(
+        self, days: list[date] | None, due: Column
+    ) -> tuple[DataFrame, list[date], Marks | None]:
+        """Ledger rows of the uncounted responses that are ``due``, their days, and new marks."""
+        amount = F.when(due, F.col("amount"))
+        logged = self._log.read(days).where(is_response()).select(
+            time_bucket("tanggal").alias("trx_date"),
+            *SUMMARY_KEYS[1:],
+            bucket_number("received_at", BUCKET_MINUTES).alias("arrival"),
+            due.cast("long").alias("total_trx"),
+            amount.alias("total_amount"),
+            amount.isNotNull().cast("long").alias("amounts"),
+            (~due).alias("waits"),
+        )
+        measures = ("total_trx", "total_amount", "amounts")
+        counted = self._summary.read_ledger(_LEDGER, days)
+        counted = counted.withColumns({name: -F.col(name) for name in measures})
+        is_new = F.col("total_trx") > 0
+        balance, seen = materialize_with(
+            logged.unionByName(counted, allowMissingColumns=True)
+            .groupBy(*SUMMARY_KEYS, "arrival")
+            .agg(*(F.sum(name).alias(name) for name in measures), F.max("waits").alias("waits"))
+            .where(is_new | F.col("waits"))
+            .withColumns(
+                {
+                    "total_amount": F.when(F.col("amounts") > 0, F.col("total_amount")),
+                    "is_success": outcome(),
+                    "new_on": F.when(is_new, F.col("trx_date")),
+                    "waits_on": F.when(F.col("waits"), F.col("trx_date")),
+                }
+            ),
+            new=distinct_days("new_on"),
+            waiting=distinct_days("waits_on"),
+        )
+        done = set(days) - set(as_days(seen["waiting"])) if self._stamps else ()
+        stamps = {str(day): self._stamps[day] for day in done}
+        return (
+            conform(balance.where(is_new), _LEDGER),
+            [day for day in as_days(seen["new"]) if day],
+            {_COUNTED: self._counted | stamps} if stamps else None,
+        )
+
+
+def load_missing_days(log: Source, summary: ParquetTable, today: date) -> DaysWritten:
     """Append the totals of every finished day that the summary lacks, all days or none."""
-    finished = F.col("tanggal") < local_time(today)
-    missing = ~on_days("tanggal", summarised_days(summary.read()))
-    rows, days, until = _rolled_up(transactions.where(is_response() & finished & missing))
-    if not days:
-        return DaysWritten([], 0)
-    load = {"days": [str(day) for day in days], "until": str(until)}
-    appended = summary.append(rows, marks={_LOADS: [*summary.marks().get(_LOADS, []), load]})
+    backlog = _Backlog(log, summary)
+    summarised = summarised_days(summary.read(backlog.days))
+    wanted = backlog.days and [d for d in backlog.days if d < today and d not in summarised]
+    due = (F.col("tanggal") < local_time(today)) & ~on_days("tanggal", summarised)
+    entries, days, marks = backlog.entries(wanted, due)
+    rows = cut_labels(entries.groupBy(*SUMMARY_KEYS).agg(*added_totals(), outcome()))
+    appended = summary.replace_days(rows, (), marks, entries if days else None)
     logger.info("appended %d summary rows for %d days", appended, len(days))
     return DaysWritten(days, appended)
 
 
-def merge_late_rows(transactions: DataFrame, summary: ParquetTable) -> DaysWritten:
+def merge_late_rows(log: Source, summary: ParquetTable) -> DaysWritten:
     """Add the responses that came after their day was summarised, rewriting only their days."""
-    marks = summary.marks()
-    summarised = on_days("tanggal", summarised_days(summary.read()))
-    late, days, until = _rolled_up(
-        transactions.where(is_response() & summarised & _not_yet_counted(marks))
-    )
-    if not days:
-        return DaysWritten([], 0)
-
+    backlog = _Backlog(log, summary)
+    entries, days, marks = backlog.entries(summarised_days(summary.read(backlog.days)), F.lit(True))
     stored = summary.read(days)
     merged = (
         stored.where(is_response())
-        .unionByName(late)
+        .union(conform(cut_labels(entries), schemas.SUMMARY))
         .groupBy(*SUMMARY_KEYS)
         .agg(*added_totals(), outcome())
     )
     other_types = stored.where(~is_response() | F.col("isocode").isNull())
-    newer_loads = [load for load in marks.get(_LOADS, []) if load["until"] > str(until)]
-    written = summary.replace_days(
-        merged.unionByName(other_types), days, {_MERGED_UNTIL: str(until), _LOADS: newer_loads}
-    )
+    rows = merged.unionByName(other_types)
+    written = summary.replace_days(rows, days, marks, entries if days else None)
     logger.info("merged late rows into %d days", len(days))
     return DaysWritten(days, written)
 
 
+def keep_up_summary(log: Source, summary: ParquetTable, run_at: datetime) -> DataFrame:
+    """Add every response dated and received before ``run_at`` that no earlier run has added.
+
+    Gives each key that was added to, with ``added_trx`` and its totals as they are now stored.
+    """
+    backlog = _Backlog(log, summary, (run_at - datetime.resolution).date())
+    due = F.greatest("tanggal", "received_at") < local_time(run_at)
+    entries, days, marks = backlog.entries(backlog.days, due)
+    keys = [*SUMMARY_KEYS, "is_success"]
+    added = cut_labels(entries).groupBy(keys).agg(*added_totals())
+
+    stored = summary.read(days)
+    touched = stored.alias("stored").join(added.alias("new"), same_keys(keys), "left_semi")
+    merged = touched.unionByName(added).groupBy(keys).agg(*added_totals())
+    summary.replace_days(upsert(stored, merged, keys), days, marks, entries if days else None)
+    logger.info("run of %s added to %d days", run_at, len(days))
+
+    counts = added.select(*keys, F.col("total_trx").alias("added_trx"))
+    return materialize(
+        summary.read(days)
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(*(F.sum(name).alias(name) for name in ("added_trx", "total_trx", "total_amount")))
+        .dropna(subset="added_trx")
+        .drop("isocode")
+    )
+
+
 def rebuild_summary(transactions: DataFrame, summary: ParquetTable, log: RunLog) -> LoadReport:
     """Rewrite every day that the log has rows for, with all message types. Other days stay."""
     untimed = transactions.where(F.col("tanggal").isNull())

@@ -39,7 +39,7 @@ def forecast_predict(
     """Predict the day from the stored models, which are fitted first if there are none yet."""
     workspace = Workspace(spark, data_dir, output_dir)
     models = model_store.model_table(workspace)
-    if not models.version():
+    if not models.writes():
         model_store.fit_models(workspace.read("summary_daily"), models)
     return model_store.predict_from_models(models, RunClock(as_of))
 
@@ -78,10 +78,14 @@ def forecast_outliers(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 
 def forecast_vs_actual(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, first_day: date = LOG_START
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    first_day: date = LOG_START,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Set each stored forecast from ``first_day`` to the cutoff beside what really happened."""
-    workspace, clock = Workspace(spark, data_dir), RunClock(as_of)
+    workspace, clock = Workspace(spark, data_dir, output_dir), RunClock(as_of)
     days = days_from(first_day, clock.today)
     stored = workspace.read("forecast_store", days)
     forecasts = stored.where(F.col("trx_date") < local_time(clock.cutoff))
@@ -90,7 +94,11 @@ def forecast_vs_actual(
 
 
 def forecast_accuracy(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, first_day: date = LOG_START
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    first_day: date = LOG_START,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score the stored forecasts per series and metric."""
-    return actuals.accuracy(forecast_vs_actual(spark, data_dir, as_of, first_day))
+    return actuals.accuracy(forecast_vs_actual(spark, data_dir, as_of, first_day, output_dir))

@@ -11,12 +11,13 @@ from switchcast.clock import RunClock
 from switchcast.forecasting.by_config import FORECAST_KEYS
 from switchcast.forecasting.naive import same_time_last_week
 from switchcast.forecasting.trend import TrendModel
-from switchcast.operators import rollup
+from switchcast.operators import rollup, verdicts
 from switchcast.operators.merge import stack
 from switchcast.plans.drill import control_totals, run_with_stops
 from switchcast.plans.refresh import CycleTables, RefreshCycle
 from switchcast.plans.run_log import RunLog
 from switchcast.queries.defaults import AS_OF, FIRST_RUN_OF_DAY
+from switchcast.sources.scratch import materialize
 from switchcast.sources.workspace import Workspace
 
 
@@ -41,6 +42,34 @@ def refresh_cycle(
     return cycle.tables.forecast_store.read()
 
 
+def anomaly_alert_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    default_ratio: float = 2.0,
+    quiet_limit: float = 10.0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the half-hourly job, store the day's alerts, and give a verdict on each half hour."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    cycle = _cycle(spark, data_dir, as_of, workspace.output_dir)
+    cycle.run()
+    tables, today = cycle.tables, [cycle.clock.today]
+    judged = verdicts.judge_half_hours(
+        tables.forecast_config.read(),
+        tables.summary_realtime.read(today),
+        tables.forecast_store.read(today),
+        workspace.read("job_settings"),
+        cycle.clock,
+        default_ratio,
+        quiet_limit,
+    )
+    judged = materialize(judged)
+    alerts = workspace.table("anomaly_alerts", verdicts.VERDICTS)
+    alerts.replace_days(judged.where(verdicts.is_alert()), today)
+    return judged
+
+
 def refresh_cycle_trend(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,11 +130,12 @@ def forecast_by_config(
 
 
 def forecast_failure_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """List the configs and metrics that would get no forecast, templates included, and why."""
-    cycle = replace(_cycle(spark, data_dir, as_of, None), model=TrendModel())
-    return cycle.forecasts(cycle.check_coverage()).failures
+    cycle = _cycle(spark, data_dir, as_of, output_dir)
+    forecasts = cycle.forecasts(cycle.check_coverage())
+    return forecasts.failures.unionByName(forecasts.unwritten(), allowMissingColumns=True)
 
 
 def midnight_rollover(

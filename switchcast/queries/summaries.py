@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,20 @@ from pyspark.sql import functions as F
 from switchcast import schemas
 from switchcast.clock import RunClock
 from switchcast.functions.outcomes import is_response
+from switchcast.functions.timegrid import local_time
 from switchcast.operators import history, quality
-from switchcast.operators.cleaning import TargetRules
+from switchcast.operators.cleaning import TargetRules, conform
 from switchcast.plans import loading
+from switchcast.plans.archive import land_delivery
 from switchcast.plans.run_log import RunLog
-from switchcast.plans.summaries import load_missing_days, merge_late_rows, rebuild_summary
-from switchcast.queries.defaults import AS_OF, HISTORY_START
+from switchcast.plans.summaries import (
+    keep_up_summary,
+    load_missing_days,
+    merge_late_rows,
+    rebuild_summary,
+)
+from switchcast.queries.defaults import AS_OF, HISTORY_START, NIGHTLY_RUNS, SECOND_DELIVERY
+from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.scratch import small_table
 from switchcast.sources.workspace import SUMMARY_TABLES, Workspace
 
@@ -26,7 +36,7 @@ def daily_summary_load(
     """Append the finished days that the long-term summary lacks, and give the appended rows."""
     workspace = Workspace(spark, data_dir, output_dir)
     summary = workspace.parquet_target("summary_daily")
-    load = load_missing_days(workspace.read("atm_transaction"), summary, as_of.date())
+    load = load_missing_days(workspace.source("atm_transaction"), summary, as_of.date())
     return summary.read(load.days).where(is_response())
 
 
@@ -34,10 +44,46 @@ def late_rows_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge late transactions into days that are already summarised, and give those days."""
     workspace = Workspace(spark, data_dir, output_dir)
     summary = workspace.parquet_target("summary_daily")
-    merge = merge_late_rows(workspace.read("atm_transaction"), summary)
+    merge = merge_late_rows(workspace.source("atm_transaction"), summary)
     return summary.read(merge.days).where(is_response())
 
 
+def nightly_summary_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: Sequence[datetime] = NIGHTLY_RUNS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add finished days and late rows to the summary, run by run; give the keys each added to."""
+    workspace, reports = Workspace(spark, data_dir, output_dir), []
+    for moment in run_at:
+        summary = workspace.parquet_target("summary_daily")
+        added = keep_up_summary(workspace.source("atm_transaction"), summary, moment)
+        reports.append(added.select(local_time(moment).alias("run_at"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def log_archive_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str | None = None,
+    delivery: str | None = None,
+    split_at: datetime = SECOND_DELIVERY,
+) -> DataFrame:
+    """Land the log in an archive by day, as one named delivery or as two; give the archive."""
+    workspace = Workspace(spark, data_dir)
+    folder = archive_dir or f"{workspace.output_dir}/log_archive"
+    archive = ParquetTable(spark, folder, schemas.TRANSACTION, "tanggal")
+    log, early = workspace.read("atm_transaction"), F.col("received_at") < local_time(split_at)
+    halves = {
+        f"received before {split_at}": log.where(early),
+        f"received from {split_at}": log.where(~early.eqNullSafe(True)),
+    }
+    for name, rows in ({delivery: log} if delivery else halves).items():
+        land_delivery(name, rows, archive)
+    return archive.read().select(F.to_date("tanggal").alias("trx_day"), "*")
+
+
 def summary_rebuild(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -54,11 +100,14 @@ def append_with_rejects(
 ) -> DataFrame:
     """Append the good import lines to the summary and set the rest aside; give what was added."""
     workspace = Workspace(spark, data_dir, output_dir)
-    summary = workspace.parquet_target("summary_daily")
-    log, before = RunLog(spark, workspace.output_dir, as_of), summary.version()
-    lines = workspace.read("summary_import")
-    loading.append_with_rejects(lines, summary, log, "import", loading.SUMMARY_REQUIRED)
-    return summary.read_written(since=before)
+    summary, lines = workspace.target("summary_daily"), workspace.read("summary_import")
+    log = RunLog(spark, workspace.output_dir, as_of)
+    if isinstance(summary, ParquetTable):
+        load = loading.append_with_rejects(lines, summary, log, "import", loading.SUMMARY_REQUIRED)
+        return summary.read_last_write() if load.written else summary.read(days=[])
+    written = loading.import_in_order(lines, summary, log).where(F.col("status") == "written")
+    rules = TargetRules(lines.schema, schemas.SUMMARY, loading.SUMMARY_REQUIRED)
+    return conform(rules.accepted(lines.join(written, "line_id", "left_semi")), schemas.SUMMARY)
 
 
 def import_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream checkpoints a result in every batch; let Spark clear those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Deduplication remembers a day of messages, which does not belong on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One forecast refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
@@ -27,3 +24,14 @@ def build_session(
     builder = SparkSession.builder.appName("switchcast")
     builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small jobs fill the gaps in another's.
+
+    Gives their results in order. An error is raised once all of them have ended.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor() as pool:
+        others = [pool.submit(inherit(step)) for step in steps[1:]]
+        return [steps[0](), *(other.result() for other in others)]

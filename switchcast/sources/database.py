@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from switchcast.functions.timegrid import from_instant, to_instant
 from switchcast.operators.cleaning import column_named
+from switchcast.sources.dialects import Dialect, dialect_of
 
 # Per platform: the URL pattern, the usual port and the JDBC class, whose jar Spark must be given.
 PLATFORMS = {
@@ -63,6 +64,10 @@ class Database:
         url = pattern.format(host=host, port=port or usual_port, name=name)
         return cls(url, {"user": user, "password": password, "driver": jdbc_class}, **limits)
 
+    @property
+    def dialect(self) -> Dialect | None:
+        return dialect_of(self.url)
+
     def quote(self, spark: SparkSession, column: str) -> str:
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)

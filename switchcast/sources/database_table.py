@@ -3,27 +3,42 @@
 Spark's JDBC writer commits task by task and may repeat a task. So rows go to a staging table in
 parallel batches, and a single transaction inside the database moves them into the target, whose
 definition is never touched.
+
+Where the caller accepts refusals, a move that breaks a constraint is undone and tried again in two
+halves, until the rows at fault stand alone. The outcome is that of offering the rows one by one,
+at the cost of one statement if all fit and of a few more for each that does not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext, suppress
 from datetime import datetime, time, timedelta
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
+from py4j import protocol
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from switchcast.functions.timegrid import on_days
+from switchcast.functions.outcomes import outcome
+from switchcast.functions.timegrid import bucket_start, on_days
 from switchcast.operators.cleaning import MAX_LENGTH, conform
-from switchcast.schemas import TEXT
+from switchcast.schemas import SUMMARY, TEXT
 from switchcast.sources.database import Database, sql_literal
-from switchcast.sources.scratch import materialize_with, small_table
-from switchcast.sources.table import Days
+from switchcast.sources.dialects import bucket_totals_sql
+from switchcast.sources.scratch import materialize, materialize_with, small_table
+from switchcast.sources.table import Days, OnRefused
 
-_ROW_NUMBER = "staged_row"
+_ROW_NUMBER, _REFUSAL = "staged_row", "staged_refusal"
+_REFUSAL_LENGTH = 1000
+# SQLSTATE classes that blame a row: a value that does not fit, and a broken constraint.
+_ROW_FAULTS = ("22", "23")
+# MySQL reports a broken CHECK under a general state, with this code.
+_MYSQL_CHECK = ("HY000", 3819)
 _NO_NULLS = 0  # ResultSetMetaData.columnNoNulls
 
 
@@ -63,70 +78,149 @@ class DatabaseTable:
         rows = conform(rows.toDF(*self.columns().names), self.schema)
         return rows if days is None else rows.where(on_days(self.time_column, days))
 
-    def append(self, rows: DataFrame) -> int:
-        return self._write(rows, lambda staging, with_nulls: [])
-
-    def replace(self, rows: DataFrame) -> int:
-        # Not TRUNCATE, which MySQL and Oracle cannot roll back.
-        return self._write(rows, lambda staging, with_nulls: [f"DELETE FROM {self.name}"])
+    def day_stamps(self) -> None:
+        return None
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Keys compare by the database's collation, except that trailing spaces always count."""
-        return self._write(
-            rows, lambda staging, with_nulls: self._delete_matches(staging, keys, with_nulls)
+    def bucket_totals(
+        self, start: datetime, end: datetime, with_end: bool, message_type: int, minutes: int
+    ) -> DataFrame:
+        """Summary rows of a log table from the midnight ``start`` on, totalled by the database."""
+        moment, kind = self.column_sql("tanggal"), self.column_sql("isocode")
+        condition = (
+            f"{kind} = {message_type:d} AND {moment} >= {sql_literal(start)}"
+            f" AND {moment} {'<=' if with_end else '<'} {sql_literal(end)}"
         )
+        dialect = self.database.dialect
+        query = bucket_totals_sql(dialect, self.name, self.column_sql, condition, minutes)
+        totals = self.database.read_query(self.spark, query).toDF("minute", *SUMMARY.names[1:-1])
+        trx_date = bucket_start(F.col("minute").cast("int"), 1, start)
+        return conform(totals.withColumns({"trx_date": trx_date, "is_success": outcome()}), SUMMARY)
+
+    def column_sql(self, column: str) -> str:
+        """How SQL names one of the declared columns."""
+        return self._quote(self._stored_name(column))
 
-    def _write(self, rows: DataFrame, make_room: Callable[[str, set[str]], list[str]]) -> int:
-        """Stage ``rows``, then run the statements of ``make_room`` and the insert as one.
+    def append(
+        self, rows: DataFrame, on_refused: OnRefused | None = None, order: str | None = None
+    ) -> int:
+        """``order`` names a column of unique whole numbers. Of rows that clash, the first stays."""
+        return self._write(rows, on_refused, order=order)
+
+    def replace(self, rows: DataFrame, on_refused: OnRefused | None = None) -> int:
+        return self._write(rows, on_refused, clear=True)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], on_refused: OnRefused | None = None
+    ) -> int:
+        """Keys compare exactly. A row that is refused leaves the stored one in its place."""
+        return self._write(rows, on_refused, keys=keys)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        on_refused: OnRefused | None,
+        keys: Sequence[str] = (),
+        clear: bool = False,
+        order: str | None = None,
+    ) -> int:
+        """Stage ``rows``, then make room for them and move them in, as one transaction.
 
         Columns that the rows lack get the database's defaults.
         """
         shared = StructType([field for field in self.columns() if field.name in rows.columns])
-        rows, filled = materialize_with(
-            conform(rows, shared).withColumn(_ROW_NUMBER, F.monotonically_increasing_id()),
-            **{name: F.count(name) for name in (*shared.names, _ROW_NUMBER)},
+        number = F.col(order).cast("long") if order else F.monotonically_increasing_id()
+        rows, seen = materialize_with(
+            rows.withColumn(_ROW_NUMBER, number),
+            numbers=F.array(F.count("*"), F.min(_ROW_NUMBER), F.max(_ROW_NUMBER)),
+            filled=F.array(*map(F.count, [*keys, _ROW_NUMBER])),
         )
-        count = filled[_ROW_NUMBER]
+        count, first, last = seen["numbers"]
         if not count:
             return 0
+        with_nulls = {key for key, filled in zip(keys, seen["filled"]) if filled < count}
+        staged = conform(rows, StructType([*shared, rows.schema[_ROW_NUMBER]]))
 
         staging = f"staging_{uuid4().hex[:16]}"
-        with_nulls = {name for name in shared.names if filled[name] < count}
-        self._create(staging, rows.schema)
+        self._create(staging, staged.schema)
         try:
-            self._insert(staging, rows)
-            statements = [*make_room(staging, with_nulls), self._move(staging, shared.names, count)]
-            self.database.execute(self.spark, *statements)
+            self._insert(staging, staged)
+            self.database.execute(self.spark, *self._prepare(staging, keys, bool(on_refused)))
+            steps = [self._delete_matches(staging, keys, with_nulls)] if keys else []
+            steps.append(self._move(staging, shared.names, count))
+            with self.database.transaction(self.spark) as statement:
+                connection = statement.getConnection()
+                if clear:
+                    # Not TRUNCATE, which MySQL and Oracle cannot roll back.
+                    statement.executeUpdate(f"DELETE FROM {self.name}")
+                with self._refusal_notes(staging) if on_refused else nullcontext() as note:
+                    refused = _offer(connection, steps, first, last, note)
+                if refused == count:
+                    connection.rollback()
+            if refused:
+                notes = self.database.read_query(self.spark, f"SELECT * FROM {staging}_out")
+                notes = notes.toDF(_ROW_NUMBER, "reason")
+                on_refused(materialize(rows.join(notes, _ROW_NUMBER).drop(_ROW_NUMBER)))
         finally:
             self.database.execute(self.spark, f"DROP TABLE {staging}")
-        return count
+            if on_refused:
+                with suppress(Py4JJavaError):
+                    self.database.execute(self.spark, f"DROP TABLE {staging}_out")
+        return count - refused
+
+    def _prepare(self, staging: str, keys: Sequence[str], may_refuse: bool) -> list[str]:
+        """Statements that get a loaded staging table ready to be moved."""
+        for_refusals = [
+            f"CREATE INDEX {staging}_row ON {staging} ({self._quote(_ROW_NUMBER)})",
+            f"CREATE TABLE {staging}_out"
+            f" ({_ROW_NUMBER} DECIMAL(19), {_REFUSAL} VARCHAR({4 * _REFUSAL_LENGTH}))",
+        ]
+        return for_refusals if may_refuse else []
+
+    @contextmanager
+    def _refusal_notes(self, staging: str) -> Iterator[Callable[[int, str], None]]:
+        """A function that keeps a refusal in the database, since there may be any number."""
+        with self.database.transaction(self.spark) as statement:
+            sql = f"INSERT INTO {staging}_out VALUES (?, ?)"
+            insert = statement.getConnection().prepareStatement(sql)
+
+            def note(number: int, message: str) -> None:
+                insert.setLong(1, number)
+                insert.setString(2, message[:_REFUSAL_LENGTH])
+                insert.executeUpdate()
+
+            yield note
+
+    def _in_range(self) -> str:
+        return f"s.{self._quote(_ROW_NUMBER)} BETWEEN ? AND ?"
 
     def _move(self, staging: str, columns: Sequence[str], count: int) -> str:
         """The insert from the staging table. Rows that a repeated task staged twice go in once."""
         staged = self.database.read_query(self.spark, f"SELECT COUNT(*) AS n FROM {staging}")
-        source = staging if staged.first()[0] == count else f"(SELECT DISTINCT * FROM {staging})"
-        targets = ", ".join(self._quote(self._stored_name(name)) for name in columns)
+        source = f"{staging} s WHERE {self._in_range()}"
+        if staged.first()[0] != count:
+            source = f"(SELECT DISTINCT * FROM {source}) s"
+        targets = ", ".join(map(self.column_sql, columns))
         values = ", ".join(map(self._staged_value, columns))
-        return f"INSERT INTO {self.name} ({targets}) SELECT {values} FROM {source} s"
+        return f"INSERT INTO {self.name} ({targets}) SELECT {values} FROM {source}"
 
-    def _delete_matches(self, staging: str, keys: Sequence[str], with_nulls: set[str]) -> list[str]:
+    def _delete_matches(self, staging: str, keys: Sequence[str], with_nulls: set[str]) -> str:
         """Only keys that do hold a null get the test for it, which would hinder the join."""
-        tests = []
+        tests = [self._in_range()]
         for key in keys:
-            staged = f"s.{self._quote(key)}"
-            stored = f"{self.name}.{self._quote(self._stored_name(key))}"
+            staged, stored = f"s.{self._quote(key)}", f"{self.name}.{self.column_sql(key)}"
             test = f"{staged} = {stored}"
             if self._is_text(key):
-                test += f" AND {self._unpadded(staged)} = {self._unpadded(stored)}"
+                test += f" AND {self._exact(staged)} = {self._exact(stored)}"
             if key in with_nulls:
                 test = f"({test} OR {self._staged_value(key)} IS NULL AND {stored} IS NULL)"
             tests.append(test)
         matches = f"SELECT 1 FROM {staging} s WHERE {' AND '.join(tests)}"
-        return [f"DELETE FROM {self.name} WHERE EXISTS ({matches})"]
+        return f"DELETE FROM {self.name} WHERE EXISTS ({matches})"
 
-    def _unpadded(self, text: str) -> str:
-        """SQL that tells ``text`` from the same with trailing spaces, as ``=`` does not."""
-        return f"CONCAT({text}, '.')"
+    def _exact(self, text: str) -> str:
+        """SQL that tells apart texts which ``=`` takes for the same."""
+        dialect = self.database.dialect
+        return dialect.exact.format(text=text) if dialect else f"CONCAT({text}, '.')"
 
     def _staged_value(self, column: str) -> str:
         return f"s.{self._quote(column)}"
@@ -166,3 +260,52 @@ class DatabaseTable:
 
     def _quote(self, column: str) -> str:
         return self.database.quote(self.spark, column)
+
+
+def _offer(
+    connection: Any,
+    steps: Sequence[str],
+    first: int,
+    last: int,
+    note: Callable[[int, str], None] | None,
+) -> int:
+    """Run ``steps`` on the staged rows in order; ``note`` and count those that are refused."""
+    statements = [connection.prepareStatement(sql) for sql in steps]
+    ranges, refused, can_release = [(first, last)], 0, True
+    while ranges:
+        low, high = ranges.pop()
+        savepoint = connection.setSavepoint()
+        try:
+            for statement in statements:
+                statement.setLong(1, low)
+                statement.setLong(2, high)
+                _execute(statement)
+        except Py4JJavaError as error:
+            if not (note and _blames_a_row(error.java_exception)):
+                raise
+            connection.rollback(savepoint)
+            if low == high:
+                note(low, error.java_exception.getMessage())
+                refused += 1
+            else:
+                middle = (low + high) // 2
+                ranges += [(middle + 1, high), (low, middle)]
+        try:
+            if can_release:
+                connection.releaseSavepoint(savepoint)
+        except Py4JJavaError:
+            # SQL Server and Oracle have no way to release one.
+            can_release = False
+    return refused
+
+
+def _execute(statement: Any) -> None:
+    """``executeUpdate()`` without PySpark's sorting of errors, which takes a hundred JVM calls."""
+    client, target = statement._gateway_client, statement._target_id
+    call = f"{protocol.CALL_COMMAND_NAME}{target}\nexecuteUpdate\n{protocol.END_COMMAND_PART}"
+    protocol.get_return_value(client.send_command(call), client, target, "executeUpdate")
+
+
+def _blames_a_row(error: Any) -> bool:
+    state = error.getSQLState() or ""
+    return state.startswith(_ROW_FAULTS) or (state, error.getErrorCode()) == _MYSQL_CHECK

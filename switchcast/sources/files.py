@@ -14,7 +14,6 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._claimed: set[str] = set()
 
     def _entry(self, name: str):
         return self._hadoop_path(self.locate(name))
@@ -38,16 +37,16 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._entry(name))
 
-    def claim(self, parent: str) -> str:
-        """A new name inside ``parent``. Only what lies under such a name can be discarded."""
-        name = f"{parent}/{uuid4().hex}"
-        self._claimed.add(name)
-        return name
+    def stamp(self, name: str) -> str:
+        """A text that changes when a file in the folder ``name`` is added, removed or rewritten."""
+        entries = self._fs.listStatus(self._entry(name))
+        size = sum(entry.getLen() for entry in entries)
+        changed = max((entry.getModificationTime() for entry in entries), default=0)
+        return f"{len(entries)} {size} {changed}"
 
-    def discard(self, name: str) -> None:
-        """Remove a folder inside one that this object claimed, and leave any other alone."""
-        if name.rpartition("/")[0] in self._claimed:
-            self._fs.delete(self._entry(name), True)
+    def remove(self, name: str) -> None:
+        """Remove an entry. Callers name only what they have made themselves in this run."""
+        self._fs.delete(self._entry(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))

@@ -1,24 +1,25 @@
-"""Parquet tables, read and written a day at a time.
+"""Plain Parquet tables with one ``trx_day=...`` folder per day.
 
-Overwriting Parquet in place deletes the old rows before the new ones are safe, and breaks every
-plan that still reads them. So a write here goes to fresh ``trx_day=...`` folders, and only then a
-small numbered file names the folders that now make up the table::
+Overwriting Parquet in place deletes the old rows before the new ones are safe. So a write goes to a
+hidden staging folder first, a small record says which days it replaces, and then the folders are
+renamed into place::
 
-    <table>/data/<write>/trx_day=2024-01-30/part-....parquet
-    <table>/versions/7.json
+    <table>/trx_day=2024-01-30/part-....parquet    the table, for any Parquet reader
+    <table>/_staging/<write>/trx_day=...           a write that has not taken effect
+    <table>/_swap.json                             a swap in progress
+    <table>/_replaced/<write>/trx_day=...          the days that a write replaced
 
-A stop before that file exists leaves the table as it was. One writer per table is assumed.
+A stop before the record exists leaves the table as it was. After it, the next job to open the table
+completes the swap. One job at a time may use a table.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
-from time import monotonic
+from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,37 @@ from switchcast.operators.cleaning import conform
 from switchcast.operators.merge import sized_for_join, upsert
 from switchcast.sources.files import Folder
 from switchcast.sources.scratch import materialize_with, small_table
-from switchcast.sources.table import Days
+from switchcast.sources.table import Days, OnRefused
 
 DAY = "trx_day"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_PENDING, _LAST, _LEDGER = "_swap.json", "_last_swap.json", "_ledger"
 
-# Notes that are published together with a write, such as how far a feed has been loaded.
+# Values that take effect together with a write, such as how far a feed has been loaded.
 Marks = Mapping[str, object]
 
 
+def _folder_of(day: date | None) -> str:
+    return f"{DAY}={day or _NO_DAY}"
+
+
+def _days_in(folder: Folder, name: str = "") -> list[date | None]:
+    names = [found for found in folder.subfolders(name) if found.startswith(f"{DAY}=")]
+    labels = [found.removeprefix(f"{DAY}=") for found in names]
+    return [None if label == _NO_DAY else date.fromisoformat(label) for label in labels]
+
+
+def _scan_days(
+    spark: SparkSession, path: str, schema: StructType, days: Days | None, files: str = "*"
+) -> DataFrame:
+    """The rows in some day folders. The others are not even listed."""
+    found = [day for day in _days_in(Folder(spark, path)) if days is None or day in days]
+    if not found:
+        return small_table(spark, schema)
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=files)
+    return reader.parquet(*(f"{path}/{_folder_of(day)}" for day in found))
+
+
 class ParquetSource:
     """Plain Parquet that someone else writes. ``trx_day=...`` folders are pruned if it has them."""
 
@@ -57,48 +80,40 @@ class ParquetSource:
         return self.spark.read.parquet(self.path).drop(DAY).schema
 
     def read(self, days: Days | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if days is not None:
-            rows = rows.where(on_days(self.time_column, days))
-            if DAY in rows.columns:
-                rows = rows.where(F.col(DAY).isin(list(days)) | F.col(DAY).isNull())
-        return rows.select(*self.schema.names)
+        if days is not None and _days_in(Folder(self.spark, self.path)):
+            rows = _scan_days(self.spark, self.path, self.schema, days)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return rows if days is None else rows.where(on_days(self.time_column, days))
+
+    def day_stamps(self) -> dict[date, str] | None:
+        folder = Folder(self.spark, self.path)
+        days = _days_in(folder)
+        return {day: folder.stamp(_folder_of(day)) for day in days if day} if days else None
 
 
 @dataclass
-class _Version:
-    """The table's content: its folders, plus the origin's rows outside the replaced days."""
+class _Swap:
+    """A write: where it is staged, the folders it replaces, and a pattern for its files' names."""
 
     number: int = 0
-    origin: str | None = None
-    replaced_days: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+    write: str = ""
+    replaced: list[str] = field(default_factory=list)
+    files: str = ""
     schema: dict | None = None
     marks: dict = field(default_factory=dict)
 
 
-def _label(day: date | None) -> str:
-    return str(day) if day else _NO_DAY
-
-
-def _day(name: str) -> date | None:
-    """The day of a label, or of a folder named after one."""
-    label = name.rpartition("=")[2]
-    return None if label == _NO_DAY else date.fromisoformat(label)
-
-
 class ParquetTable:
     """A writable table in the folder ``path``.
 
-    It starts empty, or as a working copy of the plain Parquet at ``origin``. The origin is neither
-    copied nor changed: its rows show through until their day is replaced.
+    It starts empty, or as a working copy of the plain Parquet at ``origin``. The origin is never
+    changed; the first write copies those of its rows that it does not replace.
 
-    A long-lived writer such as a stream removes the folders that it wrote itself, once they have
-    been out of use for ``retention``. Those of earlier runs are only listed, never removed.
+    A plan from :meth:`read` is valid until its days are replaced. A writer removes the replaced
+    folders that it wrote itself. Those of earlier runs stay under ``_replaced``.
     """
 
-    retention = timedelta(hours=1)
-
     def __init__(
         self,
         spark: SparkSession,
@@ -108,21 +123,20 @@ class ParquetTable:
         origin: str | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
         self.time_column = time_column
         self.origin = origin
         self._folder = Folder(spark, path)
         self._columns: StructType | None = None
-        self._retired: deque[tuple[float, str]] = deque()
+        self._own_entries: set[str] = set()
 
     def columns(self) -> StructType:
         if self._columns is None:
-            version = self._latest()
-            if version.schema:
-                self._columns = StructType.fromJson(version.schema)
-            elif version.origin:
-                self._columns = ParquetSource(self.spark, version.origin, self.schema).columns()
+            if stored := self._last_swap().schema:
+                self._columns = StructType.fromJson(stored)
+            elif self.origin or _days_in(self._folder):
+                self._columns = self._source(self.schema).columns()
             else:
                 self._columns = self.schema
         return self._columns
@@ -130,132 +144,174 @@ class ParquetTable:
     def read(self, days: Days | None = None) -> DataFrame:
         return self._scan(self.schema, days)
 
-    def version(self) -> int:
-        """How many writes have been published."""
-        return self._latest().number
+    def day_stamps(self) -> dict[date, str] | None:
+        return self._source(self.schema).day_stamps()
+
+    def writes(self) -> int:
+        """How many writes have taken effect."""
+        return self._last_swap().number
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest write stored. After an append, those are the appended ones."""
+        files = self._last_swap().files
+        return _scan_days(self.spark, self.path, self.schema, None if files else (), files)
 
-    def read_written(self, since: int = 0) -> DataFrame:
-        """The current rows that were written after version ``since``."""
-        older = set(self._load(since).folders)
-        return self._scan_folders(self.schema, sorted(set(self._latest().folders) - older))
+    def read_ledger(self, schema: StructType, days: Days | None = None) -> DataFrame:
+        """The rows that writes have added to the table's ledger."""
+        self._last_swap()
+        return _scan_days(self.spark, self._folder.locate(_LEDGER), schema, days)
 
     def written_days(self, since: date = date.min) -> list[date]:
         """The days, from ``since`` on, for which the table has folders of its own."""
-        days = {_day(folder) for folder in self._latest().folders}
-        return sorted(day for day in days if day and day >= since)
+        self._last_swap()
+        return [day for day in _days_in(self._folder) if day and day >= since]
 
     def marks(self) -> dict:
         """The latest value of every mark that a write has left."""
-        return self._latest().marks
+        return self._last_swap().marks
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        return self.replace_days(rows, days=(), marks=marks)
-
-    def replace(self, rows: DataFrame) -> int:
-        version = self._latest()
-        folders, count = self._write(rows)
-        if folders:
-            self._publish(_Version(version.number, folders=folders, marks=version.marks))
+    def append(
+        self, rows: DataFrame, on_refused: OnRefused | None = None, marks: Marks | None = None
+    ) -> int:
+        self.copy_origin()
+        return self.replace_days(rows, (), marks)
+
+    def replace(self, rows: DataFrame, on_refused: OnRefused | None = None) -> int:
+        write = uuid4().hex
+        count = self._stage(f"_staging/{write}", conform(rows, self.columns()))
+        if count:
+            self._commit(write, None, {})
+        else:
+            self._folder.remove(f"_staging/{write}")
+            self.copy_origin()
         return count
 
     def replace_days(
-        self, rows: DataFrame, days: Days | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        days: Days | None = None,
+        marks: Marks | None = None,
+        ledger: DataFrame | None = None,
     ) -> int:
-        """Put ``rows`` in place of the stored ``days``: by default, of the days they fall on."""
-        version = self._latest()
-        folders, count = self._write(rows)
-        replaced = {_day(folder) for folder in folders} if days is None else set(days)
-        if folders or replaced or marks:
-            version.folders = [f for f in version.folders if _day(f) not in replaced] + folders
-            if version.origin:
-                version.replaced_days = sorted({*version.replaced_days, *map(_label, replaced)})
-            version.marks.update(marks or {})
-            self._publish(version)
+        """Put ``rows`` in place of the stored ``days``: by default, of the days they fall on.
+
+        ``ledger`` rows are added, in the same swap, to a hidden record that is also kept by day.
+        """
+        if days is None:
+            self.copy_origin()
+        write, kept = uuid4().hex, None
+        if self._shows_origin():
+            kept = self._scan(self.columns(), None)
+            kept = kept.where(~on_days(self.time_column, days)) if days else kept
+        staging = f"_staging/{write}"
+        count = self._stage(staging, conform(rows, self.columns()), kept)
+        if ledger is not None:
+            self._stage(f"{staging}/{_LEDGER}", ledger)
+        if count or days or marks or kept is not None or ledger is not None:
+            self._commit(write, _days_in(self._folder, staging) if days is None else days, marks)
+        else:
+            self._folder.remove(staging)
         return count
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], on_refused: OnRefused | None = None
+    ) -> int:
         """Only the days that ``rows`` fall on are read and rewritten."""
         if self.time_column not in keys:
             raise ValueError(f"the keys of an upsert must include {self.time_column}")
         rows, seen = materialize_with(
             conform(rows, self.columns()), count=F.count("*"), days=distinct_days(self.time_column)
         )
-        if seen["count"]:
-            days = as_days(seen["days"])
-            stored = self._scan(self.columns(), days)
-            self.replace_days(upsert(stored, sized_for_join(rows, seen["count"]), keys), days)
+        if not seen["count"]:
+            self.copy_origin()
+            return 0
+        days = as_days(seen["days"])
+        stored = self._scan(self.columns(), days)
+        self.replace_days(upsert(stored, sized_for_join(rows, seen["count"]), keys), days)
         return seen["count"]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to clear between runs."""
-        used = set(self._latest().folders)
-        found = [
-            folder
-            for write in self._folder.subfolders("data")
-            for folder in self._day_folders(f"data/{write}")
-        ]
-        return [self._folder.locate(folder) for folder in found if folder not in used]
+    def copy_origin(self) -> None:
+        """Make the working copy, unless a write has done so."""
+        if self._shows_origin():
+            self.replace_days(small_table(self.spark, self.columns()), ())
+
+    def _shows_origin(self) -> bool:
+        return not self._last_swap().number and bool(self.origin) and not _days_in(self._folder)
+
+    def _source(self, schema: StructType) -> ParquetSource:
+        path = self.origin if self._shows_origin() else self.path
+        return ParquetSource(self.spark, path, schema, self.time_column)
 
     def _scan(self, schema: StructType, days: Days | None) -> DataFrame:
-        version = self._latest()
-        folders = [f for f in version.folders if days is None or _day(f) in days]
-        replaced = {_day(label) for label in version.replaced_days}
-        if not version.origin or (days is not None and replaced.issuperset(days)):
-            return self._scan_folders(schema, folders)
-        rows = ParquetSource(self.spark, version.origin, schema, self.time_column).read(days)
-        if replaced:
-            rows = rows.where(~on_days(self.time_column, replaced))
-        return rows.union(self._scan_folders(schema, folders)) if folders else rows
-
-    def _scan_folders(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._folder.locate, folders))
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to new day folders. Rebalancing splits a busy day and merges quiet ones."""
-        name, observation = self._folder.claim("data"), Observation()
+        if self._shows_origin():
+            return ParquetSource(self.spark, self.origin, schema, self.time_column).read(days)
+        return _scan_days(self.spark, self.path, schema, days)
+
+    def _stage(self, name: str, rows: DataFrame, kept: DataFrame | None = None) -> int:
+        """Write ``rows`` and ``kept`` to day folders under ``name``, and count the former.
+
+        Rebalancing splits a busy day and merges quiet ones.
+        """
+        observation, is_new = Observation(), "row is new"
         time = F.col(self.time_column) if self.time_column else F.lit(None)
+        rows = rows.withColumn(is_new, F.lit(True))
+        rows = rows if kept is None else rows.union(kept.withColumn(is_new, F.lit(False)))
         (
-            conform(rows, self.columns())
-            .withColumn(DAY, time.cast("date"))
+            rows.withColumn(DAY, time.cast("date"))
             .hint("rebalance", DAY)
-            .observe(observation, F.count("*").alias("count"))
+            .observe(observation, F.count_if(is_new).alias("count"))
+            .drop(is_new)
             .sortWithinPartitions(DAY, time)
             .write.partitionBy(DAY)
             .parquet(self._folder.locate(name))
         )
-        folders = self._day_folders(name)
-        return folders, observation.get["count"] if folders else 0
-
-    def _day_folders(self, write: str) -> list[str]:
-        names = self._folder.subfolders(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{DAY}=")]
-
-    def _publish(self, version: _Version) -> None:
-        superseded = set(self._load(version.number).folders) - set(version.folders)
-        version.number += 1
-        version.schema = self.columns().jsonValue()
-        self._folder.create_text(f"versions/{version.number}.json", json.dumps(asdict(version)))
-
-        due = monotonic() + self.retention.total_seconds()
-        self._retired.extend((due, folder) for folder in superseded)
-        while self._retired and self._retired[0][0] <= monotonic():
-            self._folder.discard(self._retired.popleft()[1])
-
-    def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so a few probes find the last among thousands."""
-
-        def missing(number: int) -> bool:
-            return not self._folder.exists(f"versions/{number}.json")
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return self._load(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
-
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version(origin=self.origin)
-        return _Version(**json.loads(self._folder.read_text(f"versions/{number}.json")))
+        return observation.get["count"] if _days_in(self._folder, name) else 0
+
+    def _commit(self, write: str, days: Days | None, marks: Marks | None) -> None:
+        """Swap the staged ``write`` in for the stored ``days``, or for all of them."""
+        last, folder = self._last_swap(), self._folder
+        stored = _days_in(folder)
+        replaced = [_folder_of(day) for day in stored if days is None or day in days]
+        staged = [_folder_of(day) for day in _days_in(folder, f"_staging/{write}")]
+        # Spark names all files of a write part-<task>-<write>.c<number>...
+        example = min(folder.files(f"_staging/{write}/{staged[0]}")) if staged else ""
+        files = example and f"*{example.split('-', 2)[2].partition('.')[0]}*"
+        schema, marks = self.columns().jsonValue(), {**last.marks, **(marks or {})}
+        self._publish(_Swap(last.number + 1, write, replaced, files, schema, marks))
+
+        retired = {*replaced, *[_LAST] * bool(last.number)}
+        for name in [""] if retired <= self._own_entries else retired & self._own_entries:
+            folder.remove(f"_replaced/{write}/{name}")
+        folder.remove(f"_staging/{write}")
+        added_to = set(map(_folder_of, stored)) - retired
+        self._own_entries = (self._own_entries - retired) | (set(staged) - added_to) | {_LAST}
+
+    def _publish(self, swap: _Swap) -> None:
+        self._folder.create_text(_PENDING, json.dumps(asdict(swap)))
+        self._complete(swap)
+
+    def _complete(self, swap: _Swap) -> None:
+        """Carry a recorded swap out. Each step is a rename, and is skipped if it has been done."""
+        folder, staging = self._folder, f"_staging/{swap.write}"
+        folder.make(f"_replaced/{swap.write}")
+        for name in (*swap.replaced, _LAST):
+            if folder.exists(name) and not folder.exists(f"_replaced/{swap.write}/{name}"):
+                folder.rename(name, f"_replaced/{swap.write}/{name}")
+        for part in ("", f"{_LEDGER}/"):
+            for day in _days_in(folder, f"{staging}/{part}"):
+                name = part + _folder_of(day)
+                if folder.exists(name):
+                    for file in folder.files(f"{staging}/{name}"):
+                        folder.rename(f"{staging}/{name}/{file}", f"{name}/{file}")
+                else:
+                    folder.make(part)
+                    folder.rename(f"{staging}/{name}", name)
+        folder.rename(_PENDING, _LAST)
+
+    def _last_swap(self) -> _Swap:
+        """The latest write, once any swap that a stopped job left has been completed."""
+        if self._folder.exists(_PENDING):
+            self._complete(_Swap(**json.loads(self._folder.read_text(_PENDING))))
+        if not self._folder.exists(_LAST):
+            return _Swap()
+        return _Swap(**json.loads(self._folder.read_text(_LAST)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Protocol
 
@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Calendar days of a table's time column; None stands for the rows that have no time.
 Days = Collection[date | None]
 
+# Is given the rows that a table's own constraints refuse, each with a ``reason``.
+OnRefused = Callable[[DataFrame], object]
+
 
 class Source(Protocol):
     def columns(self) -> StructType:
@@ -20,15 +23,23 @@ class Source(Protocol):
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows in the declared schema: all of them, or those of some days."""
 
+    def day_stamps(self) -> dict[date, str] | None:
+        """For each stored day, a text that changes with its rows; None if it is not kept by day."""
+
 
 class Table(Source, Protocol):
-    """Every write takes effect whole or not at all, and returns the number of rows given."""
+    """Every write takes effect whole or not at all, and returns the number of rows written.
+
+    A row that the table refuses fails the write, unless ``on_refused`` is there to take it.
+    """
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, on_refused: OnRefused | None = None) -> int:
         """Add ``rows``."""
 
-    def replace(self, rows: DataFrame) -> int:
-        """Put ``rows`` in place of everything stored, unless there are none."""
+    def replace(self, rows: DataFrame, on_refused: OnRefused | None = None) -> int:
+        """Put ``rows`` in place of everything stored, unless none of them can be written."""
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], on_refused: OnRefused | None = None
+    ) -> int:
         """Put ``rows`` in place of the stored rows with the same keys. Null matches null."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from switchcast import schemas
+from switchcast.operators.history import StoredSummaries
 from switchcast.sources.database_table import DatabaseTable
 from switchcast.sources.locations import Location, parse_locations
 from switchcast.sources.parquet import ParquetSource, ParquetTable
@@ -49,22 +49,24 @@ class Workspace:
         else:
             self._locations = {name: Location(f"{data}/{name}.parquet") for name in TABLES}
 
-    @cached_property
+    @property
     def output_dir(self) -> str:
-        return str(self._output_dir or new_folder(self.spark, "run")).rstrip("/")
+        self._output_dir = self._output_dir or new_folder(self.spark, "run")
+        return str(self._output_dir).rstrip("/")
 
     def source(self, name: str) -> Source:
+        """The table for reading, with whatever earlier jobs wrote to its working copy."""
         location = self._location(name)
-        if location.database or location.folder:
+        if location.database or location.folder or self._output_dir:
             return self.target(name)
         return ParquetSource(self.spark, location.parquet, *TABLES[name])
 
     def read(self, name: str, days: Days | None = None) -> DataFrame:
         return self.source(name).read(days)
 
-    def summaries(self) -> dict[str, DataFrame]:
+    def summaries(self) -> StoredSummaries:
         """The three summary tables by name, the most trusted first."""
-        return {name: self.read(name) for name in SUMMARY_TABLES}
+        return StoredSummaries({name: self.source(name) for name in SUMMARY_TABLES})
 
     def target(self, name: str) -> Table:
         """The table for writing: in its database, or else as :meth:`parquet_target`."""

@@ -9,14 +9,16 @@ from py4j.protocol import Py4JJavaError
 from switchcast import schemas
 from switchcast.forecasting.by_config import FORECAST_KEYS
 from switchcast.operators.rollup import SUMMARY_KEYS
-from switchcast.plans.loading import replace_with_rejects
+from switchcast.plans.loading import import_in_order, replace_with_rejects, upsert_with_rejects
 from switchcast.plans.run_log import RunLog
-from switchcast.queries import refresh
+from switchcast.queries import databases, refresh
+from switchcast.queries.sql import load_sql
 from switchcast.sources.database import Database, range_predicates
+from switchcast.sources.dialects import DIALECTS, bucket_totals_sql, failed_responses_sql
 from switchcast.sources.embedded import EmbeddedTable, embedded_database
 from switchcast.sources.locations import parse_locations
 from switchcast.sources.workspace import TABLES
-from tests.support import assert_same_rows, at, config, forecast, frame, total, trx
+from tests.support import assert_same_rows, at, config, duck, forecast, frame, total, trx
 
 
 @pytest.fixture
@@ -197,3 +199,91 @@ def test_the_whole_job_runs_from_a_locations_file(spark, database, placed, tmp_p
     """)
     store = refresh.refresh_cycle_trend(spark, str(file), as_of=at("00:40"))
     assert_same_rows(store, [forecast(time) for time in ("00:00", "00:30", "01:00")])
+
+
+def test_refused_rows_are_set_aside_and_the_others_written(spark, database, placed, tmp_path):
+    table = placed("forecast_store", [forecast("10:00", 5.0), forecast("10:30", 5.0)])
+    database.execute(spark, 'ALTER TABLE forecast_store ADD CHECK ("total_trx" > 0)')
+    log = RunLog(spark, str(tmp_path), at("14:30"))
+    new = frame(spark, table.schema, [forecast("10:00", 6.0), forecast("10:30", -1.0)])
+
+    assert upsert_with_rejects(new, FORECAST_KEYS, table, log, "forecast") == (1, 1)
+    assert replace_with_rejects(new.where("total_trx < 0"), table, log, "snapshot") == (0, 1)
+    assert_same_rows(table.read(), [forecast("10:00", 6.0), forecast("10:30", 5.0)])
+    assert log.rejects.read().where("reason LIKE '%check constraint%'").count() == 2
+    assert table_names(spark, database) == ["forecast_store"]
+
+
+def test_an_import_ends_as_if_its_lines_were_offered_one_by_one(spark, sample_dir):
+    tables = duck(sample_dir)
+    typed = load_sql("append_with_rejects").replace("SELECT time_v", "SELECT line_id, time_v")
+    good = {row[0]: row[1:-1] for row in tables.execute(typed).fetchall()}
+    expected, taken = [], set()
+    for (line_id,) in tables.execute("SELECT line_id FROM summary_import ORDER BY 1").fetchall():
+        status, values = "invalid", (None,) * 6
+        if line_id in good:
+            time, fitur, isocode, code, count, _ = good[line_id]
+            key = time, fitur and fitur.rstrip(" "), isocode, code and code.rstrip(" ")
+            status = "refused"
+            if None not in key and count >= 1 and key not in taken:
+                taken.add(key)
+                status, values = "written", good[line_id]
+        expected.append((line_id, status, *values))
+    assert {row[1] for row in expected} == {"invalid", "refused", "written"}
+    assert_same_rows(databases.database_append_with_rejects(spark, sample_dir), expected)
+
+
+def test_loading_again_writes_nothing_and_other_errors_fail_the_run(spark, database, tmp_path):
+    columns = "trx_date TIMESTAMP UNIQUE, isocode INT, total_trx BIGINT"
+    database.execute(
+        spark,
+        f"CREATE TABLE once ({columns} CHECK (total_trx > 0))",
+        f"CREATE TABLE unwritable ({columns} GENERATED ALWAYS AS IDENTITY)",
+    )
+    rows = [(n, "cash", "2023-12-01 10:00:00", "00", "210", None, str(n), None) for n in range(3)]
+    lines = frame(spark, schemas.SUMMARY_IMPORT, rows)
+    log = RunLog(spark, str(tmp_path), at("01:00"))
+    once = EmbeddedTable(spark, database, "once", schemas.SUMMARY)
+    for middle in ("written", "refused"):
+        statuses = import_in_order(lines, once, log)
+        assert_same_rows(statuses, [(0, "refused"), (1, middle), (2, "refused")])
+    with pytest.raises(Py4JJavaError, match="identity"):
+        import_in_order(lines, EmbeddedTable(spark, database, "unwritable", schemas.SUMMARY), log)
+
+
+def test_the_database_totals_its_log_without_merging_padded_text(placed):
+    rows = [trx("10:29:59.9"), trx("10:00", amount=None), trx("10:01", "00 "), trx("10:30")]
+    rows += [trx("10:02", None, fitur="cash "), trx("10:30:00.1"), trx("10:03", isocode=200)]
+    totals = placed("atm_transaction", rows).bucket_totals(at("00:00"), at("10:30"), True, 210, 30)
+    failed = {"outcome": "gagal_bisnis"}
+    expected = [total("10:00", 2), total("10:00", code="00 ", **failed), total("10:30")]
+    assert_same_rows(totals, [*expected, total("10:00", code=None, fitur="cash ", **failed)])
+
+
+@pytest.mark.parametrize(
+    ("platform", "exact_code", "minute"),
+    [
+        ("mysql", "HEX(CONVERT(`responcode` USING utf8mb4))", "EXTRACT(MINUTE FROM `tanggal`)"),
+        ("sqlserver", 'CAST("responcode" AS NVARCHAR(4000))', 'DATEPART(MINUTE, "tanggal")'),
+        ("oracle", 'CAST_TO_RAW("responcode")', 'EXTRACT(MINUTE FROM "tanggal")'),
+        ("postgresql", 'CONVERT_TO("responcode"', 'EXTRACT(MINUTE FROM "tanggal")'),
+    ],
+)
+def test_sql_is_written_in_the_platforms_own_dialect(spark, platform, exact_code, minute):
+    database = Database.on_server(platform, "db.example.com", "bank", "user", "made-up")
+    arguments = database.dialect, "log", lambda name: database.quote(spark, name)
+    failed, totals = failed_responses_sql(*arguments), bucket_totals_sql(*arguments, "1 = 1", 30)
+    assert database.dialect == DIALECTS[platform] and "LENGTH" not in failed + totals
+    assert exact_code in failed and exact_code in totals and minute in totals
+
+
+def test_the_job_between_databases_ends_like_the_job_on_files(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    stored = databases.database_refresh_cycle(spark, folder)
+    written_by = {"summary_realtime": "intraday_snapshot", "summary_h1": "previous_day_backfill"}
+    for table, query in written_by.items():
+        rows = stored.where(stored.table_name == table).select(schemas.SUMMARY.names)
+        assert_same_rows(rows, duck(folder).execute(load_sql(query)).fetchall())
+    forecasts = stored.where(stored.table_name == "forecast_store")
+    forecasts = forecasts.select(*schemas.FORECAST.names[:4], "forecast_trx", "forecast_amount")
+    assert_same_rows(forecasts, refresh.refresh_cycle(spark, folder))

@@ -1,4 +1,5 @@
-from datetime import date, timedelta
+from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,18 +40,19 @@ def test_replace_with_nothing_keeps_the_table(table, summary):
 
 def test_append_keeps_stored_rows_and_knows_its_own(table, summary):
     table.append(summary(total("10:00", 8)))
-    before = table.version()
     assert table.append(summary(total(None, 9))) == 1
     assert_same_rows(table.read(), [*STORED, total("10:00", 8), total(None, 9)])
-    assert_same_rows(table.read_written(since=before), [total(None, 9)])
+    assert_same_rows(table.read_last_write(), [total(None, 9)])
 
 
 def test_upsert_matches_null_keys_and_can_be_repeated(table, summary):
     new = [total("10:00", 70, None, code=None), total(None, 80), total("2024-01-31", 90)]
+    table.copy_origin()
+    mondays = set(Path(table.path).glob(f"trx_day={MONDAY}/*"))
     for _ in range(2):
         assert table.upsert(summary(*new), SUMMARY_KEYS) == 3
         assert_same_rows(table.read(), [*STORED[:2], *new])
-    assert MONDAY not in table.written_days()
+    assert set(Path(table.path).glob(f"trx_day={MONDAY}/*")) == mondays
 
 
 def test_upsert_needs_the_time_column_in_its_key(table, summary):
@@ -73,17 +75,53 @@ def test_origin_is_never_changed_and_is_remembered(spark, table, summary):
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
-    count = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))
+    number = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).select(count.alias("total_trx")))
+        table.replace(spark.range(100).select(number.alias("total_trx")))
     assert_same_rows(table.read(), STORED)
 
 
-def test_a_plan_keeps_its_rows_while_the_table_moves_on(table, summary):
-    table.replace(summary(total("01:00")))
-    earlier = table.read()
-    table.replace(summary(total("02:00")))
-    assert_same_rows(earlier, [total("01:00")])
+def plain_reads(spark, path: str) -> list:
+    readers = spark.read, spark.read.option("recursiveFileLookup", True)
+    return [reader.parquet(path).select(schemas.SUMMARY.names) for reader in readers]
+
+
+def test_any_reader_sees_exactly_the_table_after_a_run_and_a_rerun(spark, table, summary):
+    for number in (60, 61):
+        run = ParquetTable(spark, table.path, schemas.SUMMARY, origin=table.origin)
+        run.upsert(summary(total("10:00", number)), SUMMARY_KEYS)
+        for rows in plain_reads(spark, table.path):
+            assert_same_rows(rows, [STORED[0], total("10:00", number), *STORED[2:]])
+    assert pq.read_table(table.path, partitioning=None).num_rows == 4
+
+
+def test_a_stop_at_any_step_of_a_swap_loses_nothing(spark, table, summary, monkeypatch):
+    rename, expected, ledger = Folder.rename, STORED, []
+    table.copy_origin()
+    for step in count():
+        calls = count()
+
+        def unreliable(*arguments):
+            if next(calls) == step:
+                raise OSError("made-up outage")
+            rename(*arguments)
+
+        appended, replacing = total("2024-01-29", 100 + step), total("11:00", step)
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "rename", unreliable)
+            try:
+                rows = summary(appended, replacing)
+                table.replace_days(rows, [TUESDAY], {"step": step}, summary(appended))
+                break
+            except OSError:
+                table = ParquetTable(spark, table.path, schemas.SUMMARY)
+        if step:
+            ledger.append(appended)
+            expected = [STORED[0], STORED[3], replacing, *ledger]
+        assert table.marks().get("step", 0) == step
+        assert_same_rows(plain_reads(spark, table.path)[0], expected)
+        assert_same_rows(table.read_ledger(schemas.SUMMARY), ledger)
+    assert step > 6
 
 
 def test_writes_follow_the_stored_columns(spark, tmp_path, summary):
@@ -96,33 +134,34 @@ def test_writes_follow_the_stored_columns(spark, tmp_path, summary):
     assert_same_rows(as_stored, [("checked", kept[0], 1), (None, new[0], 2)])
 
 
-def test_latest_of_many_versions_is_found(table, summary):
-    for number in range(1, 10):
+def test_marks_take_effect_even_without_rows(table, summary):
+    table.copy_origin()
+    for number in range(2, 5):
         table.append(summary(), marks={"number": number})
-        assert (table.version(), table.marks()) == (number, {"number": number})
+        assert (table.writes(), table.marks()) == (number, {"number": number})
 
 
 def test_files_lie_in_day_folders_in_time_order(table, summary):
     times = ["23:00", "2024-01-29 05:00", "01:00", "12:00"]
     table.replace(summary(*map(total, times)))
-    (file,) = Path(table.path).glob(f"data/*/trx_day={TUESDAY}/*.parquet")
+    (file,) = Path(table.path).glob(f"trx_day={TUESDAY}/*.parquet")
     assert [time.hour for time in pq.read_table(file)["trx_date"].to_pylist()] == [1, 12, 23]
 
 
 def test_a_writer_removes_only_its_own_superseded_folders(spark, table, summary):
     table.replace(summary(total("01:00")))
-    (of_earlier_run,) = Path(table.path).glob("data/*/trx_day=*")
+    (of_earlier_run,) = Path(table.path).rglob("*.parquet")
 
     later = ParquetTable(spark, table.path, schemas.SUMMARY)
-    later.retention = timedelta(0)
     for time in ("02:00", "03:00"):
         later.replace(summary(total(time)))
 
-    assert later.superseded_folders() == [str(of_earlier_run)]
+    (replaced,) = Path(table.path, "_replaced").rglob("*.parquet")
+    assert replaced.name == of_earlier_run.name
     assert_same_rows(later.read(), [total("03:00")])
 
 
-def test_a_version_is_never_written_twice(spark, tmp_path):
+def test_a_record_is_never_written_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "é")
     with pytest.raises(FileExistsError):

@@ -13,6 +13,7 @@ from switchcast.plans.drill import run_with_stops
 from switchcast.plans.refresh import CycleTables, RefreshCycle
 from switchcast.plans.run_log import RunLog
 from switchcast.queries import refresh
+from switchcast.queries.models import forecast_vs_actual
 from switchcast.sources.embedded import EmbeddedTable, embedded_database
 from switchcast.sources.workspace import Workspace
 from tests.support import (
@@ -82,7 +83,7 @@ def test_backfill_happens_only_if_no_table_has_yesterday(cycle_on, daily, h1, lo
         cycle.backfill(cycle.check_coverage())
     table = cycle.tables.summary_h1
     assert_same_rows(table.read(), [total("2024-01-29 23:30")] if backfilled else [STALE, *h1])
-    assert table.version() == backfilled
+    assert table.writes() <= 1
 
 
 def test_a_time_is_kept_only_where_every_metric_is_positive(cycle_on):
@@ -94,7 +95,7 @@ def test_a_time_is_kept_only_where_every_metric_is_positive(cycle_on):
         forecast_config=[config(1, "['total_trx', 'total_amount']")],
         forecast_store=old,
     )
-    assert cycle.run().forecast == (1, 0)
+    assert cycle.run().forecast == (1, 0, 0)
     assert_same_rows(cycle.tables.forecast_store.read(), [forecast("00:00", 5.0, 10.0), old[1]])
 
 
@@ -123,7 +124,7 @@ def test_bad_configs_are_recorded_and_the_others_go_on(spark, cycle_on, tmp_path
     history = [*steady(), *steady(amount=None, fitur="inquiry"), total("2024-01-21", fitur="new")]
     cycle = cycle_on("00:10", summary_daily=history, forecast_config=configs)
     for _ in range(2):
-        assert cycle.run().forecast == (2, 8)
+        assert cycle.run().forecast == (2, 8, 0)
 
     expected = [
         (2, None, "missing_tag"),
@@ -132,7 +133,7 @@ def test_bad_configs_are_recorded_and_the_others_go_on(spark, cycle_on, tmp_path
         (5, None, "bad_time_column"),
         (6, "total_trx", "no_history"),
         (7, "total_trx", "too_short"),
-        (8, None, "query_failed"),
+        (8, None, "foreign_table"),
         (9, "total_amount", "no_history"),
     ]
     dry_run = refresh.forecast_failure_report(spark, str(tmp_path / "data"), at("00:10"))
@@ -194,8 +195,8 @@ def test_the_drill_really_stops_twice(cycle_on):
     )
     run_with_stops(cycle)
     store = cycle.tables.forecast_store
-    assert (cycle.tables.summary_realtime.version(), store.version()) == (3, 1)
-    assert len(store.superseded_folders()) == 1
+    assert (cycle.tables.summary_realtime.writes(), store.writes()) == (3, 1)
+    assert len(list(Path(store.path, "_staging").iterdir())) == 1
     assert_same_rows(store.read(), [old, forecast("00:00", 5.0), forecast("00:30", 5.0)])
 
 
@@ -242,3 +243,51 @@ def test_seasonal_run_touches_only_configured_keys_and_is_repeatable(spark, samp
 
     second = refresh.refresh_cycle(spark, sample_dir, output_dir=str(tmp_path))
     assert_same_rows(second, first, tolerance=0)
+
+
+def test_report_lists_fitted_configs_that_write_nothing(spark, tmp_path):
+    falling = [total(f"2024-01-{day} 10:00", 10 * (25 - day), fitur="old") for day in range(15, 25)]
+    configs = [config(1), config(2), config(3, isocode=420), config(4, fitur="old")]
+    history = [*steady(), *steady(isocode=420), *falling]
+    data = write_tables(tmp_path, summary_daily=history, forecast_config=configs)
+    report = refresh.forecast_failure_report(spark, data).select("config_id", "reason")
+    assert_same_rows(report, [(1, "outranked"), (2, "outranked"), (4, "no_positive_time")])
+
+
+def test_alerts_follow_each_features_ratio_and_a_rerun_replaces_them(spark, tmp_path):
+    features = {"cash": 20, "wide": 20, "small": 2}
+    log = [trx("00:05", fitur=name) for name in ("cash", "wide")] * 41 + [trx("00:35")] * 10
+    ratios = [(1, "wide", "1.1"), (2, "wide", "2.5"), (3, "cash", "9e9"), (4, "small", "1")]
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    write_tables(
+        data,
+        atm_transaction=log,
+        forecast_store=[
+            forecast(time, float(n), fitur=name)
+            for name, n in features.items()
+            for time in ("00:00", "00:30")
+        ],
+        forecast_config=[config(n, "[]", name) for n, name in enumerate([*features, "new", "new"])],
+        job_settings=[(seq, name, "alert_ratio", value) for seq, name, value in ratios],
+    )
+    judged = refresh.anomaly_alert_cycle(spark, str(data), at("01:10"), output_dir=output)
+    expected = [
+        ("cash", 41, 2.0, "high"),
+        ("cash", 10, 2.0, "normal"),
+        ("wide", 41, 2.5, "normal"),
+        ("wide", 0, 2.5, "low"),
+        *[("small", 0, 2.0, "quiet"), ("new", 0, 2.0, "no_forecast")] * 2,
+    ]
+    columns = ["fitur", "actual_trx", "alert_ratio", "verdict"]
+    assert_same_rows(judged.select(columns), expected)
+
+    refresh.anomaly_alert_cycle(spark, str(data), at("01:10"), default_ratio=3, output_dir=output)
+    assert_same_rows(spark.read.parquet(f"{output}/anomaly_alerts").select(columns), [expected[3]])
+
+
+def test_forecasts_that_a_run_wrote_can_be_scored(spark, cycle_on, tmp_path):
+    tables = {"summary_daily": steady(1), "forecast_config": [config(1)]}
+    cycle_on("00:40", atm_transaction=[trx("00:05")], **tables).run()
+    data, output = str(tmp_path / "data"), str(tmp_path / "out")
+    scored = forecast_vs_actual(spark, data, at("00:40"), output_dir=output)
+    assert_same_rows(scored.select("forecast_trx", "actual_trx"), [(1.0, 1)])

@@ -1,12 +1,22 @@
 from datetime import date
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from switchcast import schemas
+from switchcast.plans.archive import land_delivery
 from switchcast.plans.run_log import RunLog
-from switchcast.plans.summaries import load_missing_days, merge_late_rows, rebuild_summary
-from switchcast.sources.parquet import ParquetTable
-from tests.support import assert_same_rows, at, frame, total, trx, write_parquet
+from switchcast.plans.summaries import (
+    keep_up_summary,
+    load_missing_days,
+    merge_late_rows,
+    rebuild_summary,
+)
+from switchcast.queries.models import forecast_fit
+from switchcast.queries.summaries import daily_summary_load, table_columns
+from switchcast.sources.parquet import ParquetSource, ParquetTable
+from tests.support import assert_same_rows, at, frame, total, trx, write_parquet, write_tables
 
 TODAY = date(2024, 1, 30)
 UNTOUCHED = [
@@ -27,8 +37,12 @@ def summary(spark, tmp_path) -> ParquetTable:
 
 
 @pytest.fixture
-def log_of(spark):
-    return lambda *rows: frame(spark, schemas.TRANSACTION, rows)
+def log_of(spark, tmp_path):
+    def write(*rows) -> ParquetSource:
+        path = write_parquet(tmp_path / f"{uuid4()}.parquet", schemas.TRANSACTION, rows)
+        return ParquetSource(spark, path, schemas.TRANSACTION, "tanggal")
+
+    return write
 
 
 def test_a_second_load_appends_nothing(summary, log_of):
@@ -63,8 +77,78 @@ def test_rows_that_a_load_counted_are_not_merged_again(summary, log_of):
 def test_rebuild_replaces_only_the_days_it_writes(spark, tmp_path, log_of):
     table = ParquetTable(spark, str(tmp_path / "rebuilt"), schemas.SUMMARY)
     log = RunLog(spark, str(tmp_path), at("12:00"))
-    rebuild_summary(log_of(trx("2024-01-29 10:05"), trx("10:05")), table, log)
+    rebuild_summary(log_of(trx("2024-01-29 10:05"), trx("10:05")).read(), table, log)
 
-    assert rebuild_summary(log_of(trx("11:05", isocode=None), trx(None)), table, log) == (1, 1)
+    second = log_of(trx("11:05", isocode=None), trx(None)).read()
+    assert rebuild_summary(second, table, log) == (1, 1)
     assert_same_rows(table.read(), [total("2024-01-29 10:00"), total("11:00", isocode=None)])
     assert_same_rows(log.rejects.read().select("reason"), [("tanggal missing",)])
+
+
+def test_rows_received_at_or_before_the_last_merged_one_count_once(summary, log_of):
+    log = [trx("2024-01-25 10:05", received="2024-01-28")]
+    merge_late_rows(log_of(*log), summary)
+    log += [log[0], trx("2024-01-25 10:06", received="2024-01-27")]
+    log.append(trx("2024-01-25 11:00", amount=None, received="2024-01-28"))
+    for _ in range(2):
+        merge_late_rows(log_of(*log), summary)
+    merged = [total("2024-01-25 10:00", 8, 80), total("2024-01-25 11:00", 1, None)]
+    assert_same_rows(summary.read(), UNTOUCHED + merged)
+
+
+class WatchedArchive(ParquetTable):
+    """Remembers the days whose files its last read opened."""
+
+    def read(self, days=None):
+        rows = super().read(days)
+        self.opened = sorted({Path(file).parent.name[-2:] for file in rows.inputFiles()})
+        return rows
+
+
+def test_daily_jobs_open_only_the_days_they_need(spark, summary, tmp_path):
+    archive = WatchedArchive(spark, str(tmp_path / "archive"), schemas.TRANSACTION, "tanggal")
+
+    def deliver(name: str, *times):
+        return land_delivery(name, frame(spark, archive.schema, map(trx, times)), archive)
+
+    added = deliver("first", "2024-01-25 10:05", "2024-01-29 10:05", "10:00", "11:00", None)
+    assert added == {date(2024, 1, 25): 1, date(2024, 1, 29): 1, TODAY: 2, None: 1}
+    load_missing_days(archive, summary, TODAY)
+    assert archive.opened == ["29"]
+    merge_late_rows(archive, summary)
+    assert archive.opened == ["25"]
+
+    assert deliver("first", "2024-01-25 10:05") == {}
+    deliver("second", "2024-01-29 10:06")
+    merge_late_rows(archive, summary)
+    assert archive.opened == ["29"]
+    keep_up_summary(archive, summary, at("2024-01-31"))
+    assert archive.opened == ["30"]
+    counted = [total("2024-01-25 10:00", 6, 60), total("2024-01-29 10:00", 2, 20)]
+    assert_same_rows(summary.read(), [*UNTOUCHED, *counted, total("10:00"), total("11:00")])
+
+
+def test_a_nightly_run_waits_for_arrivals_and_makes_up_for_a_missed_one(spark, summary, tmp_path):
+    archive = ParquetTable(spark, str(tmp_path / "archive"), schemas.TRANSACTION, "tanggal")
+    rows = [trx("2024-01-25 10:05", received=f"2024-01-{day}") for day in (27, 28, 29, 30)]
+    archive.append(frame(spark, archive.schema, rows))
+    for day, expected in [(28, [(1, 6)]), (28, []), (30, [(2, 8)]), (29, [])]:
+        added = keep_up_summary(archive, summary, at(f"2024-01-{day}"))
+        assert_same_rows(added.select("added_trx", "total_trx"), expected)
+    assert_same_rows(summary.read(), [*UNTOUCHED, total("2024-01-25 10:00", 8, 80)])
+
+
+def test_a_fit_trains_on_the_days_that_a_load_appended(spark, tmp_path):
+    log = [trx("2024-01-29 10:05")]
+    data = write_tables(tmp_path / "data", atm_transaction=log, summary_daily=[SUMMARISED])
+    daily_summary_load(spark, data, output_dir=str(tmp_path / "out"))
+    models = forecast_fit(spark, data, output_dir=str(tmp_path / "out"))
+    assert_same_rows(models.select("n_points", "last_ds"), [(2, at("2024-01-29 10:00"))] * 2)
+
+
+def test_columns_are_listed_as_stored_and_not_as_declared(spark, tmp_path):
+    data = write_tables(tmp_path)
+    stored = schemas.columns(note=schemas.TEXT, total_trx=schemas.INT)
+    write_parquet(tmp_path / "summary_h1.parquet", stored)
+    listed = table_columns(spark, data).where("table_name = 'summary_h1'").drop("table_name")
+    assert_same_rows(listed, [("note", "string"), ("total_trx", "int")])
