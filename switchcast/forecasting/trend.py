@@ -6,16 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from switchcast.forecasting.model import summarise_series, usable_points
+from switchcast.forecasting.model import fit_status, summarise_series, usable_points
+from switchcast.functions.numbers import exact
 from switchcast.functions.timegrid import (
     EPOCH,
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
+    SLOTS_PER_DAY,
+    bucket_number,
     days_between,
     local_time,
     micros_between,
 )
+from switchcast.operators.series import SERIES
+from switchcast.schemas import TEXT, TIME, columns
+
+_SUMS = dict.fromkeys(("n", "x", "y", "xx", "xy"), DecimalType(38, 0))
+DAY_SUMS = columns(fitur=TEXT, is_success=TEXT, first_ds=TIME, last_ds=TIME, **_SUMS)
 
 
 class TrendModel:
@@ -42,6 +51,30 @@ class TrendModel:
         return rows.withColumn("yhat", F.col("intercept") + rise)
 
 
+def day_sums(totals: DataFrame) -> DataFrame:
+    """Exact regression sums of ``total_trx`` on the bucket number, per series and day."""
+    x, y = exact(bucket_number("trx_date")), exact(F.col("total_trx"))
+    terms = dict(zip(_SUMS, (F.lit(1), x, y, x * x, x * y)))
+    return totals.groupBy(*SERIES, F.to_date("trx_date").alias("day")).agg(
+        F.min("trx_date").alias("first_ds"),
+        F.max("trx_date").alias("last_ds"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
+    )
+
+
+def lines_from_sums(sums: DataFrame) -> DataFrame:
+    """The fitted :class:`TrendModel` of each series in :func:`day_sums`."""
+    n, x, y, xx, xy = map(F.sum, _SUMS)
+    slope = F.try_divide((n * xy - x * y).cast("double"), (n * xx - x * x).cast("double"))
+    from_start = (x - n * bucket_number(F.min("first_ds"))).cast("double")
+    return sums.groupBy(*SERIES).agg(
+        fit_status(F.min("first_ds"), F.max("last_ds")).alias("status"),
+        F.min("first_ds").alias("first_ds"),
+        (slope * SLOTS_PER_DAY).alias("slope_per_day"),
+        ((y.cast("double") - slope * from_start) / n.cast("double")).alias("intercept"),
+    )
+
+
 class MeanModel:
     """The mean of the points at every time: the baseline that any other model must beat."""
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from switchcast.clock import BUCKET_MINUTES
+from switchcast.clock import BUCKET_MINUTES, days_from
 from switchcast.functions.outcomes import arrived_in_time
-from switchcast.functions.timegrid import duration, local_time
+from switchcast.functions.timegrid import as_days, distinct_days, duration, local_time
 from switchcast.operators.actuals import compare, count_alerts, window_actuals
 from switchcast.operators.outages import burst_totals, chain_bursts, failure_spans
 from switchcast.schemas import DOUBLE, LONG, SERIES_TOTALS, TEXT, TIME, columns
@@ -42,17 +42,21 @@ def keep_forecast_alerts(
     totals = RunningTotals(table, state_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        now = totals.latest_arrival(batch)
-        if now is None:
+        arrivals = totals.latest_arrivals(batch)
+        if not arrivals:
             return
-        watched = forecasts.read().where(F.col("trx_date") >= local_time(first_day))
-        arrivals = window_actuals(watched, batch.where(arrived_in_time()))
-        progress = totals.add(arrivals, batch_id, now)
+        now, counted = arrivals[-1], batch.where(arrived_in_time())
+        days = as_days(counted.agg(distinct_days("tanggal")).first()[0])
+        # A forecast that starts just before midnight covers rows of the next day.
+        near = {day - timedelta(days=back) for day in days for back in (0, 1)}
+        watched = forecasts.read([day for day in near if day >= first_day])
+        progress = totals.add(window_actuals(watched, counted), batch_id, arrivals)
 
         last_start = now - timedelta(minutes=BUCKET_MINUTES)
         open_day = date.fromisoformat(target.marks().get("open_day", str(first_day)))
         since = min([open_day, *progress.changed_days])
-        due = watched.where(F.col("trx_date").between(local_time(since), local_time(last_start)))
+        due = forecasts.read(days_from(max(since, first_day), last_start.date()))
+        due = due.where(F.col("trx_date") <= local_time(last_start))
         alerts = count_alerts(compare(due, table.read(table.written_days(since))))
         marks = {"open_day": str(last_start.date())}
         target.replace_days(alerts, target.written_days(since), marks)

@@ -2,95 +2,119 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from datetime import timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from switchcast import schemas
-from switchcast.functions.outcomes import MAX_DELAY
-from switchcast.functions.timegrid import local_time, to_instant
+from switchcast.functions.timegrid import local_time, on_days
 from switchcast.sources.files import Folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
-# How far the feed may deliver rows out of their order of arrival.
-_FEED_DISORDER = timedelta(hours=1)
+# About this much of the log goes into one batch, however long the backlog is.
+BATCH_BYTES = 16 << 30
+# The size of a row's fixed-width columns.
+_ROW_BYTES = 44
 
 
-def read_transactions(spark: SparkSession, inbox: str) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``inbox``."""
-    reader = spark.readStream.schema(schemas.TRANSACTION).option("recursiveFileLookup", True)
-    return reader.parquet(inbox)
-
-
-def with_watermark(stream: DataFrame) -> DataFrame:
-    """Add ``event_time``, with a watermark that no row which arrived in time can fall behind.
-
-    A terminal whose clock runs fast would drag a plain watermark into the future, and Spark would
-    drop every other terminal's rows. So rows dated after their own arrival bypass the watermark.
-    """
-    stamped = stream.withColumn("event_time", to_instant("tanggal"))
-    ahead = F.col("tanggal") > F.col("received_at")
-    delay = f"{(MAX_DELAY + _FEED_DISORDER).total_seconds():.0f} seconds"
-    return stamped.where(~ahead).withWatermark("event_time", delay).union(stamped.where(ahead))
+    reader = spark.readStream.schema(schemas.TRANSACTION)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], state_dir: str
 ) -> DataStreamWriter:
-    """A writer that gives ``handle`` the rows that each batch added or changed."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    """A writer that gives ``handle`` the rows and the number of each batch."""
+    writer = stream.writeStream.foreachBatch(handle)
     return writer.option("checkpointLocation", f"{state_dir}/checkpoint")
 
 
-def drain(spark: SparkSession, inbox: str, job: StreamJob) -> None:
+def drain(spark: SparkSession, inbox: str, job: StreamJob, batch_bytes: int = BATCH_BYTES) -> None:
     """Run ``job`` over the files in ``inbox`` that it has not seen yet, then stop."""
-    job(read_transactions(spark, inbox)).trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(transactions: DataFrame, job: StreamJob, folder: str, batches: int = 3) -> None:
-    """Run ``job`` over a stored log, in order of arrival and in about ``batches`` equal batches.
-
-    The log is cut by arrival time without a shuffle, and each cut is moved into the job's inbox
-    when the one before is done. With the same ``folder``, a stopped replay carries on.
+    writer = job(read_transactions(spark, inbox, batch_bytes))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    transactions: DataFrame,
+    job: StreamJob,
+    folder: str,
+    batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Run ``job`` over a stored log in order of arrival, in ``batches`` batches or more.
+
+    A file stream can neither split a file nor order rows. So the log is cut by arrival time,
+    without a shuffle, and each cut is moved into the job's inbox when the one before is done. With
+    the same ``folder``, a stopped replay carries on, and rows that the log has gained follow.
     """
     spark = transactions.sparkSession
     files = Folder(spark, folder)
-    if not files.exists("waiting"):
-        draft = f"draft-{uuid4().hex}"
-        _cut_by_arrival(transactions, batches).write.partitionBy("cut").parquet(files.locate(draft))
-        files.rename(draft, "waiting")
+    earlier = len(files.subfolders("waiting"))
     files.make("inbox")
-
-    query = _start_without_idle_batches(spark, job(read_transactions(spark, files.locate("inbox"))))
+    files.make("waiting")
+    if earlier:
+        reader = spark.read.schema(schemas.TRANSACTION).option("recursiveFileLookup", True)
+        fed = reader.parquet(files.locate("inbox"), files.locate("waiting"))
+        transactions = _not_yet_fed(transactions, fed)
+    draft = f"draft-{uuid4().hex}"
+    cuts = _cut_by_arrival(transactions, batches, batch_bytes)
+    cuts.write.partitionBy("cut").parquet(files.locate(draft))
+    files.rename(draft, f"waiting/{earlier:06}")
+
+    query = job(read_transactions(spark, files.locate("inbox"), batch_bytes)).start()
     try:
         query.processAllAvailable()
-        for cut in sorted(files.subfolders("waiting"), key=lambda name: int(name.split("=")[1])):
-            files.rename(f"waiting/{cut}", f"inbox/{cut}")
-            query.processAllAvailable()
+        for run in files.subfolders("waiting"):
+            for cut in sorted(files.subfolders(f"waiting/{run}"), key=_cut_number):
+                files.rename(f"waiting/{run}/{cut}", f"inbox/{run}-{cut}")
+                query.processAllAvailable()
     finally:
         query.stop()
 
 
-def _start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """In a replay the next batch follows at once, so none is needed just to release old state."""
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(setting, before)
+def _cut_number(folder: str) -> int:
+    return int(folder.removeprefix("cut="))
+
+
+def _not_yet_fed(transactions: DataFrame, fed: DataFrame) -> DataFrame:
+    """The log without what was fed. Rows are compared only on days of arrival that were begun."""
+    day = F.to_date("received_at").alias("day")
+    both = transactions.select(day, F.lit(False).alias("fed")).union(fed.select(day, F.lit(True)))
+    counts = both.groupBy("day").agg(F.count_if(~F.col("fed")), F.count_if("fed")).collect()
+    untouched = on_days("received_at", [day for day, _, done in counts if not done])
+    begun = on_days("received_at", [day for day, logged, done in counts if 0 < done != logged])
+    rest = transactions.where(begun).exceptAll(fed.where(begun))
+    return rest.union(transactions.where(untouched))
 
 
-def _cut_by_arrival(transactions: DataFrame, batches: int) -> DataFrame:
+def _cut_by_arrival(transactions: DataFrame, batches: int, batch_bytes: int) -> DataFrame:
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, got {batches}")
-    shares = [number / batches for number in range(1, batches + 1)]
-    ends = transactions.agg(F.percentile_approx("received_at", shares, 100)).first()[0] or []
-    passed = [(F.col("received_at") > local_time(end)).cast("int") for end in ends]
-    return transactions.withColumn("cut", sum(passed, F.lit(0)))
+
+    def borders(count: int) -> Column:
+        shares = [number / count for number in range(1, count + 1)]
+        return F.percentile_approx("received_at", shares, 30 * count)
+
+    size = F.sum(_ROW_BYTES + F.octet_length(F.concat_ws("", "fitur", "responcode")))
+    total, ends = transactions.agg(size, borders(batches)).first()
+    if total and total > batches * batch_bytes:
+        ends = transactions.agg(borders(math.ceil(total / batch_bytes))).first()[0]
+
+    def cut(low: int, high: int) -> Column:
+        if low >= high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        is_later = F.col("received_at") > local_time(ends[middle])
+        return F.when(is_later, cut(middle + 1, high)).otherwise(cut(low, middle))
+
+    return transactions.withColumn("cut", cut(0, len(ends or ()) - 1))

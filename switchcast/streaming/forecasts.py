@@ -1,4 +1,7 @@
-"""Forecasts that are refitted after every batch, with the latest arrival as the clock.
+"""Forecasts that are refitted as a stream goes on, with the latest arrival as the clock.
+
+Models learn from closed buckets only. A batch that neither moves the cutoff nor changes one of them
+causes no refit.
 
 Rows are written with the ``batch_id`` of their refresh, if the target has such a column. That tells
 the current forecasts from those which an earlier refresh left behind.
@@ -7,6 +10,7 @@ the current forecasts from those which an earlier refresh left behind.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +20,12 @@ from switchcast import schemas
 from switchcast.clock import RunClock
 from switchcast.forecasting.by_config import FORECAST_KEYS, forecast_configs
 from switchcast.forecasting.model import Model, predict_day
-from switchcast.forecasting.trend import TrendModel
+from switchcast.forecasting.trend import DAY_SUMS, TrendModel, day_sums, lines_from_sums
 from switchcast.functions.numbers import positive
 from switchcast.functions.outcomes import arrived_in_time, is_response, outcome
 from switchcast.functions.text import cut_text
 from switchcast.functions.timegrid import local_time, time_bucket
+from switchcast.operators.history import StoredSummaries
 from switchcast.operators.rollup import transaction_totals
 from switchcast.operators.series import SERIES
 from switchcast.plans.run_log import RunLog
@@ -53,9 +58,11 @@ def keep_config_forecasts(
     each refresh, and its failures are recorded in ``state_dir``.
     """
 
-    def forecast(totals: DataFrame, clock: RunClock) -> DataFrame:
-        streamed = totals.withColumn("fitur", cut_text("fitur"))
-        summaries = {"summary_daily": summary_daily.read().drop("responcode"), "stream": streamed}
+    def forecast(totals: RunningTotals, clock: RunClock) -> DataFrame:
+        summaries = StoredSummaries({"summary_daily": summary_daily})
+        summaries["stream"] = totals.table.read().withColumns(
+            {"fitur": cut_text("fitur"), "responcode": F.lit(None).cast("string")}
+        )
         forecasts = forecast_configs(configs.read(), summaries, clock, model)
         log = RunLog(stream.sparkSession, state_dir, clock.cutoff)
         log.record_failures("forecast", forecasts.failures)
@@ -65,13 +72,21 @@ def keep_config_forecasts(
 
 
 def keep_trend_forecasts(stream: DataFrame, target: Table, state_dir: str) -> DataStreamWriter:
-    """Keep a straight-line forecast of the volume of every feature and outcome in the stream."""
-    model = TrendModel()
+    """Keep a straight-line forecast of the volume of every feature and outcome in the stream.
 
-    def forecast(totals: DataFrame, clock: RunClock) -> DataFrame:
-        closed = totals.dropna(subset="fitur").where(F.col("trx_date") < local_time(clock.cutoff))
-        points = closed.withColumnsRenamed({"trx_date": "ds", "total_trx": "y"})
-        predictions = predict_day(model, model.fit(points, SERIES), clock)
+    Regression sums are stored per series and day, so a refresh reads only the days that changed.
+    """
+    model = TrendModel()
+    sums = ParquetTable(stream.sparkSession, f"{state_dir}/sums", DAY_SUMS, "first_ds")
+
+    def forecast(totals: RunningTotals, clock: RunClock) -> DataFrame:
+        open_day = date.fromisoformat(sums.marks().get("open_day", str(date.min)))
+        touched = {*totals.progress().changed_days, *totals.table.written_days(open_day)}
+        days = [day for day in touched if day <= clock.today]
+        closed = totals.table.read(days).where(F.col("trx_date") < local_time(clock.cutoff))
+        marks = {"open_day": str(clock.today)}
+        sums.replace_days(day_sums(closed.dropna(subset="fitur")), days, marks)
+        predictions = predict_day(model, lines_from_sums(sums.read()), clock)
         volume = positive(F.col("yhat"), model.zero).alias("total_trx")
         return predictions.select(F.col("ds").alias("trx_date"), *SERIES, volume).dropna()
 
@@ -81,7 +96,7 @@ def keep_trend_forecasts(stream: DataFrame, target: Table, state_dir: str) -> Da
 def last_refresh(target: Table, state_dir: str) -> DataFrame:
     """The rows of ``target`` that the latest refresh wrote."""
     rows = target.read()
-    batch_id = _series_totals(rows, state_dir).progress().batch_id
+    batch_id = _series_totals(rows, state_dir).progress().closing_batch
     return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
@@ -92,23 +107,21 @@ def _series_totals(rows: DataFrame, state_dir: str) -> RunningTotals:
 
 def _keep_forecasts(
     stream: DataFrame,
-    forecast: Callable[[DataFrame, RunClock], DataFrame],
+    forecast: Callable[[RunningTotals, RunClock], DataFrame],
     target: Table,
     state_dir: str,
 ) -> DataStreamWriter:
     totals = _series_totals(stream, state_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        now = totals.latest_arrival(batch)
-        if now is None:
-            return
-        arrivals = (
+        new = (
             batch.where(is_response() & arrived_in_time())
             .groupBy(time_bucket("tanggal").alias("trx_date"), "fitur", "isocode", outcome())
             .agg(*transaction_totals())
         )
-        totals.add(arrivals, batch_id, now)
-        rows = forecast(totals.table.read(), RunClock(now))
-        target.upsert(rows.withColumn("batch_id", F.lit(batch_id)), FORECAST_KEYS)
+        progress = totals.add(new, batch_id, totals.latest_arrivals(batch))
+        if progress.closing_batch == batch_id:
+            rows = forecast(totals, RunClock(progress.arrivals[-1]))
+            target.upsert(rows.withColumn("batch_id", F.lit(batch_id)), FORECAST_KEYS)
 
     return for_each_batch(stream, refresh, state_dir)

@@ -1,4 +1,7 @@
-"""Half-hour totals kept current from a stream: plain, without repeats, and as today's snapshot."""
+"""Half-hour totals kept current from a stream: plain, without repeats, and as today's snapshot.
+
+Whether a row counts depends on the row alone, never on when its file is delivered.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from switchcast import schemas
-from switchcast.clock import BUCKET_MINUTES, RunClock
+from switchcast.clock import RunClock
 from switchcast.functions.outcomes import arrived_in_time, is_response, outcome
-from switchcast.functions.timegrid import from_instant, local_time, time_bucket
-from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, transaction_totals
+from switchcast.functions.timegrid import as_days, distinct_days, local_time, time_bucket
+from switchcast.operators.merge import same_keys, sized_for_join
+from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, roll_up, transaction_totals
 from switchcast.plans.loading import replace_with_rejects
 from switchcast.plans.run_log import RunLog
 from switchcast.sources.parquet import ParquetTable
+from switchcast.sources.scratch import materialize_with
 from switchcast.sources.table import Table
-from switchcast.streaming.feed import for_each_batch, with_watermark
+from switchcast.streaming.feed import for_each_batch
 from switchcast.streaming.running_totals import RunningTotals
 
 OUTCOME_TOTALS = schemas.columns(
@@ -26,55 +31,85 @@ OUTCOME_TOTALS = schemas.columns(
     total_amount=schemas.TOTAL_AMOUNT,
 )
 
+_MESSAGE = ("trx_id", "tanggal")
+_DELIVERIES = schemas.columns(
+    trx_id=schemas.LONG,
+    tanggal=schemas.TIME,
+    received_at=schemas.TIME,
+    fitur=schemas.TEXT,
+    is_success=schemas.TEXT,
+    amount=schemas.AMOUNT,
+    batch_id=schemas.LONG,
+)
+
 
 def keep_rollup(stream: DataFrame, target: Table, state_dir: str) -> DataStreamWriter:
     """Keep summary rows of the responses that arrive within a day, the open half hour included.
 
-    Spark holds about a day of windows as state. Each batch upserts the totals that it changed,
-    which does no harm if the batch is delivered twice.
+    A Parquet target holds the running totals itself. Any other gets the changed days upserted.
     """
-    window = F.window("event_time", f"{BUCKET_MINUTES} minutes")
-    totals = (
-        with_watermark(stream.where(is_response() & arrived_in_time()))
-        .groupBy(window, *SUMMARY_KEYS[1:])
-        .agg(*transaction_totals(), outcome())
-        .select(from_instant("window.start").alias("trx_date"), *schemas.SUMMARY.names[1:])
-    )
-    return for_each_batch(totals, lambda rows, _: target.upsert(rows, SUMMARY_KEYS), state_dir)
+    own_copy = ParquetTable(stream.sparkSession, f"{state_dir}/totals", schemas.SUMMARY)
+    totals = RunningTotals(target if isinstance(target, ParquetTable) else own_copy, state_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        progress = totals.add(roll_up(batch), batch_id)
+        if totals.table is own_copy:
+            target.upsert(own_copy.read(progress.changed_days), SUMMARY_KEYS)
+
+    return for_each_batch(stream.where(is_response() & arrived_in_time()), add, state_dir)
 
 
 def keep_deduplicated_rollup(
     stream: DataFrame, target: ParquetTable, state_dir: str
 ) -> DataStreamWriter:
-    """Keep :data:`OUTCOME_TOTALS` in which only the first delivery of a message counts.
+    """Keep :data:`OUTCOME_TOTALS` in which only the earliest delivery of a message counts.
 
-    A message is a ``trx_id`` and time. ``dropDuplicates`` would keep any one of the deliveries
-    within a batch, and they may differ. So the state holds the earliest, and a message counts in
-    the batch that is both the first and the latest to have seen it.
+    A message is a ``trx_id`` and time. The deliveries that have counted are stored by day, and a
+    batch is looked up only in its own days and range of ids. If it brings an earlier delivery of a
+    counted message, as a delayed file can, its days are totalled again.
     """
-    first_deliveries = (
-        with_watermark(stream.where(is_response() & arrived_in_time()))
-        .withColumns({"is_success": outcome(), "batch_time": F.current_timestamp()})
-        .groupBy("trx_id", "event_time")
-        .agg(
-            F.min_by(F.struct("fitur", "is_success", "amount"), "received_at").alias("earliest"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select(from_instant("event_time").alias("tanggal"), "earliest.*")
-    )
+    counted = ParquetTable(stream.sparkSession, f"{state_dir}/deliveries", _DELIVERIES, "tanggal")
     totals = RunningTotals(target, state_dir)
 
-    def add(messages: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new, seen = materialize_with(
+            _earliest(batch.withColumn("is_success", outcome())),
+            count=F.count("*"),
+            days=distinct_days("tanggal"),
+            ids=F.array(F.min("trx_id"), F.max("trx_id")),
+        )
+        days = as_days(seen["days"])
+        in_reach = F.col("trx_id").between(*seen["ids"]) | F.isnull("trx_id")
+        stored = counted.read(days).where(in_reach & (F.col("batch_id") < batch_id)).alias("stored")
+        wanted = sized_for_join(new.select(*_MESSAGE), seen["count"]).alias("new")
+        known = _earliest(stored.join(wanted, same_keys(_MESSAGE), "left_semi")).alias("stored")
+
+        before = F.col("stored.received_at")
+        changes, found = materialize_with(
+            new.alias("new")
+            .join(known, same_keys(_MESSAGE), "left")
+            .where(before.isNull() | (F.col("new.received_at") < before))
+            .select("new.*", F.lit(batch_id).alias("batch_id"), before.alias("displaced")),
+            displaced=F.count("displaced"),
+        )
+        if batch_id > counted.marks().get("batch_id", -1):
+            counted.append(changes, marks={"batch_id": batch_id})
+        messages = _earliest(counted.read(days)) if found["displaced"] else changes
         groups = messages.groupBy(time_bucket("tanggal").alias("trx_date"), "fitur", "is_success")
-        totals.add(groups.agg(*transaction_totals()), batch_id)
+        totals.add(groups.agg(*transaction_totals()), batch_id, whole_days=found["displaced"] > 0)
 
-    return for_each_batch(first_deliveries, add, state_dir)
+    return for_each_batch(stream.where(is_response() & arrived_in_time()), add, state_dir)
+
+
+def _earliest(deliveries: DataFrame) -> DataFrame:
+    content = F.min(F.struct("received_at", "fitur", "is_success", "amount")).alias("content")
+    return deliveries.groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*")
 
 
 def keep_snapshot(stream: DataFrame, target: Table, state_dir: str) -> DataStreamWriter:
-    """Keep the day-so-far snapshot, with the latest arrival as the clock.
+    """Keep the day-so-far snapshot at the latest cutoff that has any rows before it.
 
+    Arrivals set the cutoffs, and a row received after its day is in none of that day's snapshots.
     Rows past the cutoff wait in running totals until it reaches them. Rows exactly on a border are
     totalled apart, because they alone of their bucket count while the cutoff stands on it.
     """
@@ -83,22 +118,22 @@ def keep_snapshot(stream: DataFrame, target: Table, state_dir: str) -> DataStrea
     totals = RunningTotals(table, state_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        now = totals.latest_arrival(batch)
-        if now is None:
-            return
-        clock = RunClock(now)
         arrivals = (
-            batch.where(is_response() & (F.col("tanggal") >= local_time(clock.midnight)))
+            batch.where(is_response() & (F.to_date("tanggal") >= F.to_date("received_at")))
             .withColumn("trx_date", time_bucket("tanggal"))
             .groupBy(*SUMMARY_KEYS, (F.col("tanggal") == F.col("trx_date")).alias("on_border"))
             .agg(*transaction_totals(), outcome())
         )
-        totals.add(arrivals, batch_id, now)
-
-        start, cutoff = F.col("trx_date"), local_time(clock.cutoff)
-        reached = (start < cutoff) | ((start == cutoff) & F.col("on_border"))
-        today = totals.table.read([clock.today]).where(reached)
-        rows = today.groupBy(*SUMMARY_KEYS).agg(*added_totals(), outcome())
-        replace_with_rejects(rows, target, RunLog(table.spark, state_dir, clock.cutoff), "snapshot")
+        progress = totals.add(arrivals, batch_id, totals.latest_arrivals(batch))
+
+        days = set(table.written_days())
+        for clock in [RunClock(at) for at in reversed(progress.arrivals) if at.date() in days]:
+            start, cutoff = F.col("trx_date"), local_time(clock.cutoff)
+            reached = (start < cutoff) | ((start == cutoff) & F.col("on_border"))
+            today = table.read([clock.today]).where(reached)
+            rows = today.groupBy(*SUMMARY_KEYS).agg(*added_totals(), outcome())
+            log = RunLog(table.spark, state_dir, clock.cutoff)
+            if any(replace_with_rejects(rows, target, log, "snapshot")):
+                break
 
     return for_each_batch(stream, refresh, state_dir)

@@ -1,8 +1,8 @@
 """Totals in a table, to which every batch of a stream is added exactly once.
 
-Jobs that read their totals back, or that follow the log's clock, keep them here and not in Spark's
-state store. The batch number is published with the rows, so a batch that Spark delivers again
-after a stop is recognised.
+The jobs keep their totals here and not in Spark's state store. That needs a watermark to stay
+small, and a watermark drops the rows of a file that is delivered late. The batch number takes
+effect with the rows, so a batch that Spark delivers again after a stop is recognised.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchcast.clock import RunClock
 from switchcast.functions.timegrid import as_days, distinct_days
 from switchcast.operators.rollup import added_totals
 from switchcast.operators.series import METRICS
@@ -21,23 +22,27 @@ from switchcast.sources.scratch import materialize_with
 
 
 class Progress(NamedTuple):
-    """The last batch that was added, the days it changed, and the latest arrival so far."""
+    """The last batch that was added, the days it changed, and each day's latest arrival so far.
+
+    ``closing_batch`` is the last batch that moved the cutoff or changed a bucket before it.
+    """
 
     batch_id: int = -1
     changed_days: tuple[date, ...] = ()
-    arrived_until: datetime | None = None
+    arrivals: tuple[datetime, ...] = ()
+    closing_batch: int = -1
 
     def to_mark(self) -> list:
-        until = self.arrived_until and str(self.arrived_until)
-        return [self.batch_id, [str(day) for day in self.changed_days], until]
+        days, arrivals = list(map(str, self.changed_days)), list(map(str, self.arrivals))
+        return [self.batch_id, days, arrivals, self.closing_batch]
 
     @classmethod
     def from_mark(cls, mark: list | None) -> Progress:
         if mark is None:
             return cls()
-        batch_id, days, until = mark
+        batch_id, days, arrivals, closing_batch = mark
         changed = tuple(map(date.fromisoformat, days))
-        return cls(batch_id, changed, until and datetime.fromisoformat(until))
+        return cls(batch_id, changed, tuple(map(datetime.fromisoformat, arrivals)), closing_batch)
 
 
 class RunningTotals:
@@ -53,24 +58,39 @@ class RunningTotals:
     def progress(self) -> Progress:
         return Progress.from_mark(self.table.marks().get(self._mark))
 
-    def latest_arrival(self, batch: DataFrame) -> datetime | None:
-        """The log's clock after ``batch``. Rows that count nowhere move it too."""
-        times = (batch.agg(F.max("received_at")).first()[0], self.progress().arrived_until)
-        return max(filter(None, times), default=None)
+    def latest_arrivals(self, batch: DataFrame) -> tuple[datetime, ...]:
+        """Each day's latest arrival after ``batch``, in order. The last is the log's clock.
+
+        Rows that count nowhere move it too.
+        """
+        by_day = batch.groupBy(F.to_date("received_at")).agg(F.max("received_at")).collect()
+        times = sorted([*self.progress().arrivals, *(time for _, time in by_day if time)])
+        return tuple({time.date(): time for time in times}.values())
 
     def add(
-        self, totals: DataFrame, batch_id: int, arrived_until: datetime | None = None
+        self,
+        totals: DataFrame,
+        batch_id: int,
+        arrivals: tuple[datetime, ...] = (),
+        whole_days: bool = False,
     ) -> Progress:
-        """Add one batch's ``totals``, rewriting only the days they fall on."""
-        # Even a batch that is already in is computed, or Spark would not commit its own state.
-        totals, seen = materialize_with(totals, days=distinct_days("trx_date"))
-        progress = self.progress()
-        if batch_id <= progress.batch_id:
-            return progress
-
+        """Add one batch's ``totals``, rewriting only the days they fall on.
+
+        With ``whole_days`` they are those days' full totals, and take the place of the stored ones.
+        """
+        last = self.progress()
+        if batch_id <= last.batch_id:
+            return last
+        totals, seen = materialize_with(
+            totals, days=distinct_days("trx_date"), earliest=F.min("trx_date")
+        )
+        before, now = (RunClock(at[-1]).cutoff if at else None for at in (last.arrivals, arrivals))
+        closes = now != before or bool(now and seen["earliest"] and seen["earliest"] < now)
         days = tuple(as_days(seen["days"]))
-        keys = [name for name in self.table.schema.names if name not in METRICS]
-        merged = self.table.read(days).unionByName(totals).groupBy(keys).agg(*added_totals())
-        progress = Progress(batch_id, days, arrived_until)
-        self.table.replace_days(merged, days, {self._mark: progress.to_mark()})
+        progress = Progress(batch_id, days, arrivals, batch_id if closes else last.closing_batch)
+
+        if not whole_days:
+            keys = [name for name in self.table.schema.names if name not in METRICS]
+            totals = self.table.read(days).unionByName(totals).groupBy(keys).agg(*added_totals())
+        self.table.replace_days(totals, days, {self._mark: progress.to_mark()})
         return progress

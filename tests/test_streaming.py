@@ -18,15 +18,17 @@ from switchcast.queries.sql import load_sql
 from switchcast.sources.parquet import ParquetSource, ParquetTable
 from switchcast.sources.workspace import Workspace
 from switchcast.streaming import alerts, forecasts, rollups
-from switchcast.streaming.feed import drain, read_transactions, replay
+from switchcast.streaming.feed import drain, for_each_batch, replay
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
     forecast,
+    frame,
     total,
     trx,
     write_parquet,
+    write_tables,
 )
 
 FIRST_DAY = date(2024, 1, 27)
@@ -35,6 +37,7 @@ JOBS = {
     "streaming_rollup": (rollups.keep_rollup, schemas.SUMMARY),
     "streaming_dedup_rollup": (rollups.keep_deduplicated_rollup, rollups.OUTCOME_TOTALS),
     "streaming_intraday_snapshot": (rollups.keep_snapshot, schemas.SUMMARY),
+    "streaming_forecast_refresh": (forecasts.keep_config_forecasts, forecasts.CONFIG_FORECASTS),
     "streaming_trend_refresh": (forecasts.keep_trend_forecasts, forecasts.TREND_FORECASTS),
     "streaming_forecast_alerts": (alerts.keep_forecast_alerts, alerts.ALERTS),
     "streaming_failure_bursts": (alerts.keep_failure_bursts, alerts.BURSTS),
@@ -50,10 +53,10 @@ class Unreliable(ParquetTable):
 
     stops = ("after", "before")
 
-    def _publish(self, version):
+    def _publish(self, swap):
         stop, self.stops = self.stops[:1], self.stops[1:]
         if stop != ("before",):
-            super()._publish(version)
+            super()._publish(swap)
         if stop:
             raise OSError("made-up outage")
 
@@ -86,6 +89,9 @@ def test_stops_and_other_batch_borders_change_nothing(spark, awkward_dir, tmp_pa
     job = partial(keep, target=target, state_dir=state_dir)
     if keep is alerts.keep_forecast_alerts:
         job = partial(job, forecasts=workspace.source("forecast_store"), first_day=FIRST_DAY)
+    if keep is forecasts.keep_config_forecasts:
+        configs, daily = map(workspace.source, ("forecast_config", "summary_daily"))
+        job = partial(job, configs=configs, summary_daily=daily, model=SeasonalModel())
     run = partial(replay, workspace.read("atm_transaction"), job, str(tmp_path / "feed"), batches=5)
 
     for _ in range(2):
@@ -95,7 +101,10 @@ def test_stops_and_other_batch_borders_change_nothing(spark, awkward_dir, tmp_pa
 
     keeps_old_rows = "batch_id" in schema.names
     result = forecasts.last_refresh(target, state_dir) if keeps_old_rows else target.read()
-    assert_matches_sql(result, awkward_dir, load_sql(name))
+    if keep is forecasts.keep_config_forecasts:
+        assert_same_rows(result, one_batch_fit(workspace))
+    else:
+        assert_matches_sql(result, awkward_dir, load_sql(name))
 
 
 def test_a_fast_clock_does_not_make_other_rows_late(feed):
@@ -109,15 +118,66 @@ def test_a_fast_clock_does_not_make_other_rows_late(feed):
     )
 
 
-def test_state_of_closed_windows_is_released(spark, tmp_path):
-    rows = [trx(f"2024-01-{day:02} 10:00") for day in range(1, 31)]
-    write_parquet(tmp_path / "inbox" / "0.parquet", schemas.TRANSACTION, rows)
-    target = ParquetTable(spark, str(tmp_path / "target"), schemas.SUMMARY)
-    stream = read_transactions(spark, str(tmp_path / "inbox"))
-    query = rollups.keep_rollup(stream, target, str(tmp_path)).trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert target.read().count() == 30
+def test_a_file_delivered_days_late_is_counted(feed):
+    deliver = feed("streaming_rollup")
+    deliver(trx("2024-01-20 10:00"), trx("10:00"))
+    delayed = trx("2024-01-20 10:01", received="2024-01-20 10:02")
+    assert_same_rows(deliver(delayed), [total("2024-01-20 10:00", 2, 20), total("10:00")])
+
+
+def test_a_delayed_file_with_an_earlier_delivery_displaces_the_counted_one(feed):
+    deliver = feed("streaming_dedup_rollup")
+    delivery = partial(trx, "2024-01-20 10:00", trx_id=7)
+    deliver(delivery("91", received="2024-01-20 10:05"), trx("10:00"))
+    totals = deliver(delivery(amount=None, received="2024-01-20 10:01"))
+    expected = [(at("2024-01-20 10:00"), "sukses", 1, None), (at("10:00"), "sukses", 1, 10)]
+    assert_same_rows(totals.drop("fitur"), expected)
+
+
+def test_a_rerun_on_a_grown_log_equals_a_fresh_run(spark, tmp_path):
+    first = [trx("2024-01-29 10:00"), trx("10:00")]
+    for log in (first, [*first, first[1], trx("09:00"), trx("2024-01-31 08:00")]):
+        data = write_tables(tmp_path / "data", atm_transaction=log)
+        result = streams.streaming_rollup(spark, data, str(tmp_path / "out"))
+        assert_matches_sql(result, data, load_sql("streaming_rollup"))
+
+
+def test_batches_are_sized_by_bytes(spark, tmp_path):
+    sizes = []
+
+    def job(state: str):
+        def note(batch, _):
+            sizes.append(batch.count())
+
+        return lambda stream: for_each_batch(stream, note, str(tmp_path / state))
+
+    rows = [trx(f"10:{minute:02}") for minute in range(60)]
+    replay(frame(spark, schemas.TRANSACTION, rows), job("a"), f"{tmp_path}/feed", batch_bytes=500)
+    assert len(sizes) == 6 and sum(sizes) == 60 and max(sizes) <= 11
+
+    sizes.clear()
+    for number in range(3):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", schemas.TRANSACTION, rows)
+    drain(spark, str(tmp_path / "inbox"), job("b"), batch_bytes=500)
+    assert sizes == [60, 60, 60]
+
+
+def test_only_a_batch_that_changes_closed_buckets_or_the_cutoff_causes_a_refit(feed):
+    deliver = feed("streaming_trend_refresh")
+    batches = [
+        ([trx("09:00"), trx("09:30"), trx("10:01")], 0),
+        ([trx("10:20")], 0),
+        ([trx("08:30", received="10:25")], 2),
+        ([trx("10:30", isocode=200)], 3),
+    ]
+    for rows, refit in batches:
+        assert deliver(*rows).agg({"batch_id": "max"}).first()[0] == refit
+
+
+def test_the_last_snapshot_with_rows_is_found_within_one_batch(feed):
+    late = trx("2024-01-29 09:00", received="00:05")
+    rows = [trx("2024-01-29 09:10"), trx("2024-01-29 10:10"), late, trx("00:06")]
+    assert_same_rows(feed("streaming_intraday_snapshot")(*rows), [total("2024-01-29 09:00")])
 
 
 def test_earliest_delivery_stands_for_a_message(feed):
@@ -160,14 +220,18 @@ def test_a_late_failure_joins_two_bursts_across_midnight(feed):
     assert_same_rows(deliver(bridge), [("cash", start, at("00:04"), 8, 3)])
 
 
-def test_last_refresh_equals_one_batch_fit(spark, awkward_dir):
-    read = Workspace(spark, awkward_dir).read
+def one_batch_fit(workspace: Workspace):
+    read = workspace.read
     log = read("atm_transaction")
     summaries = {
         "summary_daily": read("summary_daily"),
         "log": cut_labels(roll_up(log.where(is_response() & arrived_in_time()))),
     }
     clock = RunClock(log.agg({"received_at": "max"}).first()[0])
-    expected = forecast_configs(read("forecast_config"), summaries, clock, SeasonalModel()).rows
+    return forecast_configs(read("forecast_config"), summaries, clock, SeasonalModel()).rows
+
+
+def test_last_refresh_equals_one_batch_fit(spark, awkward_dir):
+    expected = one_batch_fit(Workspace(spark, awkward_dir))
     assert expected.count() > 100
     assert_same_rows(streams.streaming_forecast_refresh(spark, awkward_dir), expected)
