@@ -216,7 +216,7 @@ def test_transactions_from_the_cutoff_on_do_not_reach_the_models(cycle_on):
 
 def test_a_missing_source_fails_the_run(cycle_on, tmp_path):
     cycle = cycle_on(summary_realtime=[STALE])
-    cycle.tables.atm_transaction.path = str(Path(tmp_path, "nowhere"))
+    cycle.tables.atm_transaction.origin = str(Path(tmp_path, "nowhere"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         cycle.run()
     assert_same_rows(cycle.tables.summary_realtime.read(), [STALE])
