@@ -38,11 +38,10 @@ class Folder:
         self._fs.mkdirs(self._entry(name))
 
     def stamp(self, name: str) -> str:
-        """A text that changes when a file in the folder ``name`` is added, removed or rewritten."""
-        entries = self._fs.listStatus(self._entry(name))
-        size = sum(entry.getLen() for entry in entries)
-        changed = max((entry.getModificationTime() for entry in entries), default=0)
-        return f"{len(entries)} {size} {changed}"
+        """A text that changes when a file in the folder ``name`` is added, removed or grows."""
+        content = self._fs.getContentSummary(self._entry(name))
+        changed = self._fs.getFileStatus(self._entry(name)).getModificationTime()
+        return f"{content.getFileCount()} {content.getLength()} {changed}"
 
     def remove(self, name: str) -> None:
         """Remove an entry. Callers name only what they have made themselves in this run."""

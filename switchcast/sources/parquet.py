@@ -129,7 +129,8 @@ class ParquetTable:
         self.origin = origin
         self._folder = Folder(spark, path)
         self._columns: StructType | None = None
-        self._own_entries: set[str] = set()
+        # The last write of this object, and the entries that it and its earlier writes made.
+        self._own_write, self._own_entries = "", set()
 
     def columns(self) -> StructType:
         if self._columns is None:
@@ -279,12 +280,14 @@ class ParquetTable:
         schema, marks = self.columns().jsonValue(), {**last.marks, **(marks or {})}
         self._publish(_Swap(last.number + 1, write, replaced, files, schema, marks))
 
-        retired = {*replaced, *[_LAST] * bool(last.number)}
-        for name in [""] if retired <= self._own_entries else retired & self._own_entries:
+        own = self._own_entries if last.write == self._own_write else set()
+        retired = {*replaced, _LAST} if last.number else set(replaced)
+        for name in [""] if retired <= own else retired & own:
             folder.remove(f"_replaced/{write}/{name}")
         folder.remove(f"_staging/{write}")
         added_to = set(map(_folder_of, stored)) - retired
-        self._own_entries = (self._own_entries - retired) | (set(staged) - added_to) | {_LAST}
+        self._own_write = write
+        self._own_entries = (own - retired) | (set(staged) - added_to) | {_LAST}
 
     def _publish(self, swap: _Swap) -> None:
         self._folder.create_text(_PENDING, json.dumps(asdict(swap)))
