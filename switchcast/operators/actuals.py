@@ -45,7 +45,8 @@ def window_actuals(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
 def _off_grid_actuals(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
     """A window that straddles two buckets is the tail of one plus the head of the next.
 
-    Both come from running sums within a bucket, so no transaction is paired with a forecast.
+    Both come from running sums within a bucket, so no transaction is paired with a forecast. They
+    run within each second and then over the seconds, so no task holds a busy half hour.
     """
     cell = [*TAGS, "bucket"]
     starts, ends = F.col("trx_date"), F.col("trx_date") + duration(_BUCKET)
@@ -59,16 +60,22 @@ def _off_grid_actuals(forecasts: DataFrame, transactions: DataFrame) -> DataFram
         .agg(*transaction_totals())
     )
 
-    # An edge sorts before the transactions of its own instant, which have no trx_date.
-    bucket = Window.partitionBy(cell)
-    so_far = bucket.orderBy("tanggal", F.col("trx_date").asc_nulls_last())
-    parts = {}
+    # An edge sorts before the transactions of its own instant or second, which have no trx_date.
+    bucket, edges_first = Window.partitionBy(cell), F.col("trx_date").asc_nulls_last()
+    in_second = Window.partitionBy(*cell, "second").orderBy("tanggal", edges_first)
+    so_far = bucket.orderBy("second", edges_first)
+    parts, sums = {}, []
     for name in METRICS:
-        head = F.coalesce(F.sum(name).over(so_far), F.lit(0))
+        sums += [F.sum(name).alias(name), F.max(f"{name} ahead").alias(f"{name} ahead")]
+        head = F.zeroifnull(F.sum(name).over(so_far)) + F.zeroifnull(f"{name} ahead")
         tail = F.sum(name).over(bucket) - head
-        parts[name] = F.when(F.col("tanggal") == starts, tail).otherwise(head)
+        parts[name] = F.when(F.col("is_start"), tail).otherwise(head)
     return (
         edges.unionByName(instants, allowMissingColumns=True)
+        .withColumn("second", floor_time("tanggal", timedelta(seconds=1)))
+        .withColumns({f"{name} ahead": F.sum(name).over(in_second) for name in METRICS})
+        .groupBy(*cell, "second", "trx_date", (F.col("tanggal") == starts).alias("is_start"))
+        .agg(*sums)
         .withColumns(parts)
         .dropna(subset="trx_date")
         .groupBy(*ACTUAL_KEYS)
