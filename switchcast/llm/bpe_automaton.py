@@ -60,7 +60,14 @@ class TokenAutomaton:
             for label, token in vocabulary.items()
             if token not in unreachable
         }
-        self.longest = max(map(len, self.token_of))
+        # A tree of the labels' characters. Under the key None, a node lists the arcs whose labels
+        # begin the text that leads to it: the longest first, each linked to the next shorter one.
+        self.spellings = {None: None}
+        for label, token in sorted(self.token_of.items()):
+            node = self.spellings
+            for character in label:
+                node = node.setdefault(character, {None: node[None]})
+            node[None] = token, len(label), self.number[token], self.target[token], node[None]
 
     def has_arc(self, state: array, token: int) -> bool:
         return bisect_right(state, self.number[token]) % 2 == 0
@@ -72,22 +79,27 @@ class TokenAutomaton:
         one path, no position is entered twice, and the time is linear in the word's length.
         """
         word += self.word_end
-        token_of, number = self.token_of, self.number
         path, trail = [], []
-        state, start, end = self.start, 0, min(self.longest, len(word))
-        while start < len(word):
-            token = token_of.get(word[start:end])
-            if token is not None and not bisect_right(state, number[token]) & 1:
-                path.append(token)
-                trail.append((state, start, end - 1))
-                state, start, end = self.target[token], end, min(end + self.longest, len(word))
-            elif end > start:
-                end -= 1
-            elif trail:
-                path.pop()
-                state, start, end = trail.pop()
-            else:
-                raise ValueError(f"the vocabulary cannot spell {word[:40]!r}")
+        state, start, length = self.start, 0, len(word)
+        while start < length:
+            node, end = self.spellings, start
+            while end < length and word[end] in node:
+                node = node[word[end]]
+                end += 1
+            arcs = node[None]
+            while True:
+                if arcs:
+                    token, size, number, target, arcs = arcs
+                    if not bisect_right(state, number) & 1:
+                        break
+                elif trail:
+                    path.pop()
+                    state, start, arcs = trail.pop()
+                else:
+                    raise ValueError(f"the vocabulary cannot spell {word[:40]!r}")
+            path.append(token)
+            trail.append((state, start, arcs))
+            state, start = target, start + size
         return path
 
 

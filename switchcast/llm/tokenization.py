@@ -11,16 +11,27 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from switchcast.llm.batches import slices
 from switchcast.llm.bpe_automaton import TokenAutomaton
 from switchcast.llm.selection import whole_text
 
 # A task remembers the ids of at most this many stretches of text, each up to this long.
-_MEMO_ENTRIES, _MEMO_LENGTH = 500_000, 64
+_MEMO_ENTRIES, _MEMO_LENGTH = 800_000, 64
+
+# Printable Latin-1, whose properties are the same in every version of Unicode, and the steps of
+# normalisation that act on such characters one by one.
+_LATIN = bytes([*range(0x21, 0x7F), *range(0xA1, 0x100)]).decode("latin-1")
+_BY_CHARACTER = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 class BpeCodec:
@@ -60,7 +71,13 @@ class BpeCodec:
         def plain(text: str) -> bytes:
             return b"".join([words[word] for word, _ in split(normalize(text))])
 
-        runs = _Memo(lambda run: plain(run.decode()))
+        def one_run(run: bytes) -> bytes:
+            text = run.decode()
+            if split_latin and not text.strip(_LATIN):
+                return b"".join([words[word] for word in split_latin(text)])
+            return plain(text)
+
+        split_latin, runs = _latin_splitter(json.loads(self._text_rules), normalize), _Memo(one_run)
 
         def by_runs(text: str) -> bytes:
             return b"".join(map(runs.__getitem__, text.encode().split()))
@@ -132,6 +149,27 @@ def decode_ids(ids: Column, codec: BpeCodec) -> Column:
     return decoded(ids)
 
 
+def _latin_splitter(spec: dict, normalize: Callable) -> Callable[[str], list[str]] | None:
+    """The library's words of a Latin-1 run at a fraction of its cost, if its rules allow."""
+    match spec["pre_tokenizer"]:
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            find = regex.compile(pattern).findall
+        case _:
+            return None
+    normalizer = spec["normalizer"] or {"normalizers": []}
+    if not all(step in _BY_CHARACTER for step in normalizer.get("normalizers", [normalizer])):
+        return None
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    normal = str.maketrans({character: normalize(character) for character in _LATIN})
+    spelled = str.maketrans({character: spell(character)[0][0] for character in _LATIN})
+    return lambda run: [word.translate(spelled) for word in find(run.translate(normal))]
+
+
 class _Memo(dict):
     """Remembers short keys, and starts afresh when it is full."""
 

@@ -28,6 +28,7 @@ AWKWARD = [
     "x<|endoftext|>y <|ENDOFTEXT|> <|startoftext|><|endoftext|>",
     "日本語のテキスト 😀👍🏽 \U0010ffff",
     "word</w> </w>",
+    " ".join(f"a{character}1{character}!{character}s" for character in map(chr, range(256))),
     "a" * 3001 + " " + "ab" * 999 + "!" * 500,
 ]
 
@@ -71,8 +72,11 @@ def test_merges_out_of_order_are_refused():
         TokenAutomaton({"a": 0, "aa": 1, "aaa": 2}, [("aa", "a"), ("a", "a")])
 
 
+LATIN = st.text(st.characters(max_codepoint=255) | st.sampled_from(" 'sTl"))
+
+
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.text() | st.sampled_from(AWKWARD), min_size=1, max_size=8))
+@given(st.lists(st.text() | LATIN | st.sampled_from(AWKWARD), min_size=1, max_size=8))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(pair, texts):
     codec, library = pair
     ids = codec.encoder()(pa.array(texts))
