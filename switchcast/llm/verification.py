@@ -11,9 +11,9 @@ from switchcast.llm.batches import unpack
 from switchcast.llm.skew import look_up
 from switchcast.sources.scratch import materialize
 
-# About this many bytes of shingle hashes go into each of a tile's two sides.
-TILE_BYTES = 2 << 20
-_ROW_OVERHEAD = 512
+# Each of a tile's two sides has up to about this many bytes of shingle hashes, which bounds a
+# task's memory, and this many texts, which bounds its comparisons.
+TILE_BYTES, TILE_TEXTS = 2 << 20, 128
 
 
 def verified_links(roles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -33,8 +33,8 @@ def verified_links(roles: DataFrame, vectors: DataFrame, threshold: float) -> Da
     )
 
     def sides(wanted: Column) -> Column:
-        size = F.sum(F.when(wanted, F.col("size") + _ROW_OVERHEAD).otherwise(0))
-        return F.least(F.ceil(size / TILE_BYTES), F.count_if(wanted))
+        size, texts = F.sum(F.when(wanted, F.col("size")).otherwise(0)), F.count_if(wanted)
+        return F.least(F.ceil(F.greatest(size / TILE_BYTES, texts / TILE_TEXTS)), texts)
 
     probes = F.col("probes")
     groups = nodes.groupBy("group").agg(
