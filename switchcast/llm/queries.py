@@ -104,14 +104,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Shuffle the documents uniformly into shards with equal numbers of rows."""
-    described = read_table(spark, data_dir, "documents").select(
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"), shards).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("rows").alias("law"),
-    )
-    return sharding.assign_shards(described, shards).withColumn(
-        "grown_shard", F.lit(None).cast("int")
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -4,7 +4,8 @@ The method is Gustedt's, "Randomized permutations in a coarse grained parallel e
 It draws how many rows each partition would send to each target under a uniform permutation. Every
 partition then permutes its rows and sends those counts, and every target permutes what it gets.
 
-Rows pass through Spark's own functions only. The matrix is drawn from the partitions' row counts.
+What is permuted and exchanged is a narrow ticket for each row, so a row itself moves only once, to
+meet its place. Both pass through Spark's own functions only. The matrix is drawn from row counts.
 """
 
 from __future__ import annotations
@@ -17,40 +18,53 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchcast.sources.scratch import materialize_with
+from switchcast.sources.scratch import materialize
 
 # Bounds the matrix, which is broadcast, unless there are more shards than this.
 MAX_PARTITIONS = 1024
+# A task holds this many tickets in memory while their rows stream past. With more, it sorts both.
+HASHED_TICKETS = 1_000_000
 
 
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, a row's place in its shard, counted from 0 without gaps.
 
     Shard sizes are at most one row apart, the larger shards first, and every such arrangement is
-    equally likely. The result depends on the keys and the seed, not on how the input is laid out.
-    A shard is made of several targets, each a range of its slots, so no task holds a whole shard.
+    equally likely. A shard is made of several targets, each a range of its slots, so no task holds
+    a whole shard. ``rows`` is read more than once and must give the same rows each time.
 
-    Every row gets a slot of its own, whatever it holds. Rows with a null or repeated ``key`` start
-    in one partition and may end in adjacent slots. Input columns named ``shard`` or ``slot`` are
-    replaced, all others are carried along, and no rows give no rows.
+    Every row gets a slot of its own, whatever it holds. If ``key`` tells all rows apart, the result
+    depends only on the keys and the seed. With null or repeated keys it is as uniform, but depends
+    on how the input is laid out. Input columns named ``shard`` or ``slot`` are replaced, all others
+    are carried along whole, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    spark = rows.sparkSession
-    carried, measured = materialize_with(
-        rows.drop("shard", "slot").select(F.col(key).alias("key"), F.struct("*").alias("row")),
-        total=F.count(F.lit(1)),
+    ticketed = rows.drop("shard", "slot").select(
+        F.col(key).alias("ticket"), F.struct("*").alias("row")
     )
+    total, distinct = ticketed.agg(F.count(F.lit(1)), F.count_distinct("ticket")).first()
+    if distinct < total:
+        ticketed = materialize(ticketed.withColumn("ticket", F.monotonically_increasing_id()))
+    places = _draw_places(ticketed.select("ticket"), total, shards, seed)
+    if total <= HASHED_TICKETS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        places = places.hint("shuffle_hash")
+    return ticketed.join(places, "ticket").select("row.*", "shard", "slot")
+
+
+def _draw_places(tickets: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
+    """The ``shard`` and ``slot`` of each of ``total`` distinct tickets."""
+    spark = tickets.sparkSession
     # The cube root keeps the matrix far smaller than the data while partitions stay many.
-    partitions = min(max(math.ceil(measured["total"] ** (1 / 3)), 1), MAX_PARTITIONS)
-    targets = _targets(measured["total"], shards, max(partitions // shards, 1))
+    partitions = min(max(math.ceil(total ** (1 / 3)), 1), MAX_PARTITIONS)
+    targets = _targets(total, shards, max(partitions // shards, 1))
     partitions = max(min(partitions, MAX_PARTITIONS**2 // len(targets)), 1)
 
     def draw(purpose: str) -> Column:
-        return F.xxhash64(F.lit(f"{purpose} {seed}"), "key")
+        return F.xxhash64(F.lit(f"{purpose} {seed}"), "ticket")
 
-    carried = carried.withColumn("partition", F.pmod(draw("partition"), F.lit(partitions)))
-    sizes = dict(carried.groupBy("partition").count().collect())
+    tickets = tickets.withColumn("partition", F.pmod(draw("partition"), F.lit(partitions)))
+    sizes = dict(tickets.groupBy("partition").count().collect())
     matrix = communication_matrix(
         [sizes.get(partition, 0) for partition in range(partitions)],
         [target["size"] for target in targets],
@@ -61,16 +75,16 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     places = _constant_table(spark, targets, "struct<shard:int,first_slot:long>", "target", "place")
 
     def permuted(group: str, purpose: str) -> Column:
-        return F.row_number().over(Window.partitionBy(group).orderBy(draw(purpose), "key")) - 1
+        return F.row_number().over(Window.partitionBy(group).orderBy(draw(purpose), "ticket")) - 1
 
     sent = (
-        carried.withColumn("rank", permuted("partition", "send"))
+        tickets.withColumn("rank", permuted("partition", "send"))
         .join(F.broadcast(routes), "partition")
-        .select("key", "row", _target_of_rank(len(targets)).alias("target"))
+        .select("ticket", _target_of_rank(len(targets)).alias("target"))
     )
     received = sent.withColumn("rank", permuted("target", "receive"))
     return received.join(F.broadcast(places), "target").select(
-        "row.*", "place.shard", (F.col("place.first_slot") + F.col("rank")).alias("slot")
+        "ticket", "place.shard", (F.col("place.first_slot") + F.col("rank")).alias("slot")
     )
 
 

@@ -1,5 +1,6 @@
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,24 @@ def test_odd_rows_each_get_a_slot(spark):
     assert assign_shards(documents(spark, []), 8).isEmpty()
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_rows_that_share_a_key_are_mixed_like_any_others(spark, key):
+    rows = [(key if n % 3 == 0 else 100 + n, str(n)) for n in range(3000)]
+    assigned = assign_shards(documents(spark, rows), 2).orderBy("shard", "slot").collect()
+    order = np.array([int(row.text) for row in assigned])
+    shares_key = order % 3 == 0
+    assert sorted(order) == list(range(3000))
+    assert np.mean(shares_key[1:] & shares_key[:-1]) == pytest.approx(1 / 9, abs=0.02)
+
+
+def test_query_describes_the_texts_that_come_out(spark, sample_dir):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    result = queries.shuffled_shards(spark, sample_dir)
+    assert_same_rows(result.select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_query_runs_no_python_on_the_executors(spark, sample_dir, capsys):
     result = queries.shuffled_shards(spark, sample_dir)
     result.explain()
