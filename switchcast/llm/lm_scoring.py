@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from switchcast.llm.batches import bundles, slices
 from switchcast.llm.gru import END, Network
 from switchcast.llm.selection import whole_text
+from switchcast.llm.skew import salted_join
 from switchcast.llm.vocabulary import SMOOTHING, Vocabulary, count_words, split_words
 from switchcast.sources.scratch import materialize
 
@@ -80,7 +81,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (the smoothed unigram model) and ``score`` (the recurrent model). Words that the
-    broadcast vocabulary lacks get their exact counts from a join.
+    broadcast vocabulary lacks get their exact counts from a join, which is salted, since a word
+    that is long or was rare in training may be in every one of these texts.
 
     A null or empty text is its end token alone. An unseen word has the smoothing count only. Rows
     with null or repeated ids are scored one by one, other columns are ignored, and no rows give
@@ -124,9 +126,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     count = F.coalesce("count", F.lit(0))
+    rare_words = scored.select("row", F.explode("rare_words").alias("word"))
     rare = (
-        scored.select("row", F.explode("rare_words").alias("word"))
-        .join(model.counts.where(F.col("count") < vocabulary.least_count), "word", "left")
+        salted_join(rare_words, model.counts.where(~vocabulary.holds()), ["word"], "left")
         .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(F.ln(count + SMOOTHING)).alias("log_rare"))
     )

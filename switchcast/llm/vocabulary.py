@@ -7,15 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchcast.llm.batches import slices, unpack
 
 # The count added to every word, and to the one that stands for all unseen words.
 SMOOTHING = 0.5
-# The most words whose counts are sent to every task. Rarer ones are looked up by a join.
-BROADCAST_WORDS = 1 << 18
+# The most words whose counts are sent to every task, and the most bytes in each: text without
+# spaces is one word. Rarer and longer ones count as rare, and are looked up by a join.
+BROADCAST_WORDS, BROADCAST_WORD_BYTES = 1 << 18, 64
 NETWORK_WORDS, FREQUENCY_CLASSES = 1024, 16
 # Any other word is known to the network by its last byte and a hash of its first two.
 ENDING_CLASSES, BEGINNINGS = 16, 64
@@ -60,8 +61,7 @@ class Vocabulary:
                 self.least_count = times
 
         is_end = F.col("word") == _END_WORD
-        frequent = counts.where(is_end | (F.col("count") >= self.least_count))
-        frequent = frequent.withColumn("is_end", is_end).toArrow()
+        frequent = counts.where(self.holds()).withColumn("is_end", is_end).toArrow()
         frequent = frequent.sort_by([(key, "descending") for key in ("is_end", "count", "word")])
         others = frequent["word"][1:].cast(pa.string())
         self.words = pa.concat_arrays([pa.array([_END_WORD]), *others.chunks])
@@ -71,6 +71,11 @@ class Vocabulary:
         self.symbol_counts = frequency[:NETWORK_WORDS]
         self._classify(counts.where(~is_end))
 
+    def holds(self) -> Column:
+        """Whether a row of the counts is one of the frequent words."""
+        is_short = F.octet_length("word") <= BROADCAST_WORD_BYTES
+        return (F.col("word") == _END_WORD) | (is_short & (F.col("count") >= self.least_count))
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank, or -1 if it is rare, and its symbol."""
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()

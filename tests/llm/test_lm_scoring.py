@@ -82,6 +82,18 @@ def test_counts_are_exact_beyond_the_broadcast_words(spark, monkeypatch):
     assert_same_rows(scores.select(*COUNTED[:-1], "score"), expected, tolerance=1e-5)
 
 
+def test_long_words_are_counted_but_never_broadcast(spark, nothing_is_small):
+    unbroken = ["".join(words(2000, seed)) for seed in range(4)]
+    training = [(n, f"a b {unbroken[0]} {unbroken[n % 3]}") for n in range(30)]
+    rows = [*training, *((n, f"{unbroken[3]} unseen a") for n in range(30, 60))]
+    untrained = train_language_model(documents(spark, training), Training(turns=0))
+    assert sorted(untrained.vocabulary.words.to_pylist()) == ["", "a", "b"]
+    scores = score_documents(documents(spark, rows), untrained)
+    assert_same_rows(scores.select(COUNTED), unigram_scores(training, rows))
+    expected = unigram_scores(training, rows, vocabulary.ENDING_CLASSES)
+    assert_same_rows(scores.select(*COUNTED[:-1], "score"), expected, tolerance=1e-5)
+
+
 def test_word_order_is_learnt(spark):
     chooser, cycle = random.Random(3), list(dict.fromkeys(words(40, 3)))
     texts = [(cycle * 3)[chooser.randrange(40) :][:60] for _ in range(300)]
