@@ -23,11 +23,15 @@ _ROW_BYTES = 44
 
 
 def read_transactions(
-    spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, inbox: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``inbox``."""
+    """A stream of the Parquet files that appear anywhere under ``inbox``.
+
+    Without ``batch_bytes``, a batch takes all files that have appeared.
+    """
     reader = spark.readStream.schema(schemas.TRANSACTION)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return reader.options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def for_each_batch(
@@ -71,7 +75,8 @@ def replay(
     cuts.write.partitionBy("cut").parquet(files.locate(draft))
     files.rename(draft, f"waiting/{earlier:06}")
 
-    query = job(read_transactions(spark, files.locate("inbox"), batch_bytes)).start()
+    # A cut has its size already, and its files are in no order of arrival, so it is one batch.
+    query = job(read_transactions(spark, files.locate("inbox"), batch_bytes=None)).start()
     try:
         query.processAllAvailable()
         for run in files.subfolders("waiting"):
