@@ -130,6 +130,7 @@ def test_last_written_setting_wins_in_its_map(spark):
 
 def test_a_terminal_is_not_blamed_for_the_banks_outage(spark):
     outage = [trx("09:00", "91", terminal=1)] * 50
+    outage += [trx("09:00", "91", terminal=n) for n in range(2, 7)]
     normal = [trx("10:00", terminal=n) for n in range(1, 200)]
     faulty = [trx("10:00", "91", terminal=200)] * 6
     found = excess_failures(frame(spark, schemas.TRANSACTION, outage + normal + faulty))
