@@ -15,8 +15,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class such as has-sidebar says what stands beside an element, not what the element is.
-_LAYOUT_HINT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
+# A class such as has-sidebar, or a post's tag-social, says what stands beside an element or what
+# its text is about, not what the element is.
+_LAYOUT_HINT = re.compile(
+    r"(?<![a-z])(?:has|no|with|without)[-_]\S+|content[-_]sidebar\S*|comments[-_](?:open|closed)"
+)
+_TOPIC = re.compile(r"(?<!\S)(?:category|tag|topic)-\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is not markup and is never shown as part of the page.
@@ -28,6 +32,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _BOXES = set("article aside center div footer form header main nav section td".split())
+_CAPTIONS = _HEADINGS - {"h1"} | {"div", "p"}
 _BLOCKS = _PROSE | _BOXES
 _BLOCKS |= set("address details dialog dl fieldset figure hr menu ol summary table tr ul".split())
 # Elements that end an open one of the listed kinds, and the element that limits the search.
@@ -39,18 +44,34 @@ _IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
+    "main": ({"aside", "footer", "header", "nav"}, {"template"}),
 }
 # Tags, ARIA roles, and words of a class or id by which a page marks what is not its article.
-_FURNITURE_TAGS = set("aside button dialog footer label menu nav select svg template".split())
+_FURNITURE_TAGS = set(
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
+)
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+_FURNITURE_WORDS = """
+    ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
+    login masthead menu modal nav navigation newsletter notice pager pagination popup promo related
+    replies reply respond share sharing side signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
+# Such a word alone, or run together with a place or a shape, as in topnav and commentlist.
+_FURNITURE_NAME = re.compile(
+    rf"(?:main|page|side|site|sub|top)?({'|'.join(_FURNITURE_WORDS)})"
+    r"(?:area|bar|block|box|form|links|list|slot|unit|wrap)?"
+)
+# Captions that open a box of comments, teasers or adverts, in English, German, French and Spanish.
+_FURNITURE_CAPTION = re.compile(
+    r"""(?:\d+\ |reader\ )?(?:comments|kommentare|commentaires|comentarios)(?:\ \(\d+\))?:?
+    | \d+\ (?:comment|reply|replies|responses?) | leave\ a\ (?:comment|reply)
+    | related\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like
+    | advertisement | sponsored(?:\ content|\ links)? | anzeige | publicité | publicidad""",
+    re.IGNORECASE | re.VERBOSE,
 )
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 256
@@ -74,17 +95,29 @@ class Outline(NamedTuple):
 @dataclass(eq=False)
 class _Element:
     tag: str
-    style: str = ""
+    style: str
+    # The tag, or the one that the element's role makes it stand for.
+    kind: str
     box: int = 0
     furniture: bool = False
-    # Marked by a name alone, as are some elements that wrap the whole page.
-    suspect: bool = False
+    # Names and captions that suggest furniture. Some elements that wrap the whole page have them.
+    marks: set[str] = field(default_factory=set)
     is_header: bool = False
+    in_article: bool = False
     has_headline: bool = False
+    # The length of its text, and the kinds of the blocks that hold it, the element's own included.
     size: int = 0
     holds: set[str] = field(default_factory=set)
 
 
+class _Block(NamedTuple):
+    text: str
+    # How much of the text is in links.
+    linked: int
+    # The blocks around the text, outermost first.
+    path: list[_Element]
+
+
 def is_prose(line: Line) -> bool:
     """Whether the line is a paragraph, heading or the like, with no class of its own."""
     return line.style in _PROSE
@@ -93,46 +126,90 @@ def is_prose(line: Line) -> bool:
 def outline(html: str) -> Outline:
     """The lines of a page, without those that its markup shows to be furniture or menus."""
     title, blocks = _blocks(html)
-    for text, _, path in blocks:
-        tags = {element.tag for element in path}
-        for element in path:
-            element.size += len(text)
-            element.holds |= tags
-    total = sum(len(text) for text, _, _ in blocks)
-
-    def wraps_page(element: _Element, path: list[_Element]) -> bool:
-        inside = element.holds - {outer.tag for outer in path[: path.index(element)]}
-        return "main" in inside or ({"h1", "p"} <= inside and 2 * element.size > total)
-
-    def wanted(text: str, linked: int, path: list[_Element]) -> bool:
-        tags = [element.tag for element in path]
-        in_article = "article" in tags or "main" in tags
-        headline = in_article and tags[-1] in _HEADINGS
-        in_header = any(
-            element.tag == "header" or (element.is_header and not wraps_page(element, path))
-            for element in path
-        )
-        return not (
-            any(element.suspect and not wraps_page(element, path) for element in path)
-            or (in_header and not headline)
-            or tags.count("article") > 1
-            or (2 * linked > len(text) and not (headline or (in_article and tags[-1] == "p")))
-        )
-
-    kept = [(text, path) for text, linked, path in blocks if wanted(text, linked, path)]
+    _measure(blocks)
+    headline = _headline(title, blocks)
+    blocks = [block for block in blocks if not _is_furniture(block, headline)]
     declared = False
-    for tag in ("main", "article"):
-        found = {element for _, path in kept for element in path if element.tag == tag}
-        if len(found) == 1:
-            (root,), declared = found, True
-            kept = [(text, path[path.index(root) :]) for text, path in kept if root in path]
+    for kind in ("main", "article"):
+        if root := _root(blocks, kind):
+            declared, blocks = True, list(_within(root, blocks, headline))
     lines = [
         Line(text, [element.box for element in path if element.tag in _BOXES], path[-1].style)
-        for text, path in kept
+        for text, _, path in blocks
     ]
     return Outline(title, declared, lines)
 
 
+def _measure(blocks: list[_Block]) -> None:
+    """Add up what each element holds, and mark the box that a caption of furniture opens."""
+    for text, _, path in blocks:
+        if path[-1].tag in _CAPTIONS and _FURNITURE_CAPTION.fullmatch(text):
+            for element in path[-1:] if path[-1].tag in _BOXES else path[-2:]:
+                if not element.size and element.kind in _CAPTIONS | {"section"}:
+                    element.marks.add("caption")
+        inside = set()
+        for element in reversed(path):
+            inside.add(element.kind)
+            element.size += len(text)
+            element.holds |= inside
+
+
+def _headline(title: str, blocks: list[_Block]) -> _Element | None:
+    """The page's only first-level heading, if it makes up most of the title."""
+    headings = [block for block in blocks if block.path[-1].tag == "h1"]
+    if len(headings) == 1 and headings[0].text in title and 2 * len(headings[0].text) >= len(title):
+        return headings[0].path[-1]
+    return None
+
+
+def _is_furniture(block: _Block, headline: _Element | None) -> bool:
+    text, linked, path = block
+    page, own = path[0], path[-1]
+    declared = own.in_article or any(element.kind == "main" for element in path)
+    # A header that stands directly in the body is the site's, whatever it says.
+    is_title = (declared and own.tag in _HEADINGS) or (own is headline and not path[1].is_header)
+    in_header = any(
+        element.tag == "header" or (element.is_header and not _wraps_story(element, page))
+        for element in path
+    )
+    outer, *inner = [element for element in path if element.kind == "article"] or [page]
+    return (
+        any(element.marks and not _wraps_story(element, page) for element in path)
+        or (in_header and not is_title)
+        or any(reply.size < outer.size and "h1" not in reply.holds for reply in inner)
+        or (2 * linked > len(text) and not (is_title or (declared and own.tag == "p")))
+    )
+
+
+def _wraps_story(element: _Element, page: _Element) -> bool:
+    """Whether an element that is named like furniture holds the article after all."""
+    has_story = {"h1", "p"} <= element.holds or (
+        element.marks == {"side"} and "article" in element.holds and "h1" not in page.holds
+    )
+    return "main" in element.holds or (has_story and 2 * element.size > page.size)
+
+
+def _root(blocks: list[_Block], kind: str) -> _Element | None:
+    """The only element of a kind, or else the only one with a first-level heading and prose."""
+    found, titled = set(), set()
+    for _, _, path in blocks:
+        around = [element for element in path if element.kind == kind]
+        found.update(around)
+        if around and path[-1].tag == "h1" and "p" in around[-1].holds:
+            titled.add(around[-1])
+    roots = found if len(found) == 1 else titled
+    return roots.pop() if len(roots) == 1 else None
+
+
+def _within(root: _Element, blocks: list[_Block], headline: _Element | None) -> Iterator[_Block]:
+    """The blocks of ``root``, with paths that start there, and a headline that stands outside."""
+    for block in blocks:
+        if root in block.path:
+            yield block._replace(path=block.path[block.path.index(root) :])
+        elif block.path[-1] is headline:
+            yield block._replace(path=[headline])
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Events ``text``, ``raw``, ``start`` and ``end``, with a tag and its text or attributes."""
     position = 0
@@ -151,10 +228,10 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "start", "br", ""
 
 
-def _blocks(html: str) -> tuple[str, list[tuple[str, int, list[_Element]]]]:
-    """The title, and each line's text, the length of its links and the blocks around it."""
+def _blocks(html: str) -> tuple[str, list[_Block]]:
+    """The title, and all text that is shown outside of what is furniture for certain."""
     title, blocks, parts, linked = "", [], [], 0
-    stack, box_numbers = [_Element("body", "body")], {}
+    stack, box_numbers = [_Element("body", "body", "body")], {}
 
     def close(tags: set[str], limits: set[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -172,7 +249,8 @@ def _blocks(html: str) -> tuple[str, list[tuple[str, int, list[_Element]]]]:
             continue
         if parts and (tag in _BLOCKS or tag == "br"):
             if text := " ".join("".join(parts).split()):
-                blocks.append((text, linked, stack[:1] + [e for e in stack if e.tag in _BLOCKS]))
+                path = stack[:1] + [element for element in stack if element.tag in _BLOCKS]
+                blocks.append(_Block(text, linked, path))
             parts, linked = [], 0
         if event == "raw":
             title = title or content * (tag == "title")
@@ -193,25 +271,55 @@ def _blocks(html: str) -> tuple[str, list[tuple[str, int, list[_Element]]]]:
                 place = parent.box, element.style if is_part else position
                 element.box = box_numbers.setdefault(place, len(box_numbers) + 1)
                 stack.append(element)
-    return title, blocks
+    return " ".join(_decoded(title).split()), blocks
 
 
 def _element(tag: str, markup: str, parent: _Element) -> _Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-    names = _LAYOUT_HINT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    marks = words & _FURNITURE_WORDS
-    suspect = tag == "form" or bool(marks & {"comment"} if tag in ("article", "main") else marks)
+    kind, words = _kind(tag, values, parent), _name_words(tag, values)
+    marks = {name[1] for name in map(_FURNITURE_NAME.fullmatch, words) if name}
+    if kind in ("article", "main"):
+        marks &= {"comment"}
+    elif tag == "form" or (tag in _BLOCKS and values.get("aria-hidden") == "true"):
+        marks.add(tag)
     furniture = (
         parent.furniture
         or tag in _FURNITURE_TAGS
         or values.get("role") in _FURNITURE_ROLES
         or "hidden" in values
         or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-        or (suspect and tag not in _BLOCKS and parent.tag not in ("code", "pre"))
+        or (bool(marks) and tag not in _BLOCKS and parent.tag not in ("code", "pre"))
     )
-    style = f"{tag}.{values['class']}" if values.get("class") else tag
-    return _Element(tag, style, furniture=furniture, suspect=suspect, is_header="header" in words)
+    return _Element(
+        tag,
+        f"{tag}.{values['class']}" if values.get("class") else tag,
+        kind,
+        furniture=furniture,
+        marks=marks,
+        is_header=tag == "header" or "header" in words,
+        in_article=parent.in_article or kind == "article",
+    )
+
+
+def _kind(tag: str, values: dict[str, str], parent: _Element) -> str:
+    if tag in ("div", "section", "td"):
+        if values.get("role") in ("article", "main"):
+            return values["role"]
+        if values.get("itemprop") == "articleBody" and not parent.in_article:
+            return "article"
+    return tag
+
+
+def _name_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The words of a class and an id. The id of a heading, or a long one, is made of its text."""
+    classes, anchor = values.get("class", ""), values.get("id", "")
+    if not classes and not anchor:
+        return set()
+    if tag in _HEADINGS or (tag == "section" and anchor.count("-") > 2):
+        anchor = ""
+    if {"entry", "hentry", "post"}.intersection(classes.split()):
+        classes = _TOPIC.sub("", classes)
+    return set(map(str.lower, _NAME_WORD.findall(_LAYOUT_HINT.sub("", f"{classes} {anchor}"))))
 
 
 def _decoded(text: str) -> str:

@@ -27,6 +27,8 @@ from switchcast.sources.scratch import materialize
 
 # The host and the path of a URL, whose query is kept since it may be what names the page.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)"
+# A line of this many characters is more than a byline or a date.
+_PARAGRAPH = 80
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -150,8 +152,11 @@ def _main_lines(page: Outline, partner_keys: Sequence[int]) -> list[str]:
         shared = set()
 
     own = [line for position, line in enumerate(page.lines) if position not in shared]
-    root = page.lines[0].boxes[:1] if page.declared else _fullest_box(own)
     headline_boxes = {tuple(line.boxes) for line in own if line.style.startswith("h1")} - {()}
+    if page.declared:
+        root = max(line.boxes[:1] for line in page.lines)
+    else:
+        root = _article_box(own, headline_boxes)
 
     def in_article(line: Line) -> bool:
         is_lead = is_prose(line) and tuple(line.boxes) in headline_boxes
@@ -170,12 +175,24 @@ def _main_lines(page: Outline, partner_keys: Sequence[int]) -> list[str]:
     return [line.text for position, line in enumerate(page.lines) if belongs(position, line)]
 
 
-def _fullest_box(lines: list[Line]) -> list[int]:
-    """The box that directly holds the most text. A box around one bare line is a paragraph."""
+def _article_box(lines: list[Line], headline_boxes: set[tuple[int, ...]]) -> list[int]:
+    """The box that directly holds the most text. A box around one bare line is a paragraph.
+
+    Comments may be longer than their article. So a box beside it that has the headline and more
+    than a lead under it wins, unless it is far shorter.
+    """
     occupants = Counter(tuple(line.boxes) for line in lines)
-    filled = Counter()
+    filled, paragraphs = Counter(), Counter()
     for line in lines:
         boxes = tuple(line.boxes)
         is_paragraph = line.style == "div" and occupants[boxes] == 1
-        filled[boxes[:-1] if is_paragraph else boxes] += len(line.text)
-    return list(max(filled, key=filled.get, default=()))
+        boxes = boxes[:-1] if is_paragraph else boxes
+        filled[boxes] += len(line.text)
+        paragraphs[boxes] += len(line.text) >= _PARAGRAPH and not line.style.startswith("h1")
+    fullest = max(filled, key=filled.get, default=())
+    stories = [
+        box
+        for box in sorted(headline_boxes)
+        if fullest[: len(box)] != box and paragraphs[box] > 1 and 3 * filled[box] >= filled[fullest]
+    ]
+    return list(max(stories, key=filled.get, default=fullest))

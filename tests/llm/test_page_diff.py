@@ -37,22 +37,52 @@ LAYOUTS = {
     "titled": '<article><div class="post-header">{title}<p>By {noise}</p></div>{body}</article>',
     "wrapped": f"<form><div>{MENU}</div><div>{{title}}{{body}}</div></form>",
 }
+# Layouts in which the markup alone shows the article, so that a page needs no partner.
+TELLING_LAYOUTS = {
+    "teasers": "<main><article>{title}{body}</article><article><p>{noise}</article></main>",
+    "role": '<div><p>{noise} {noise} {noise} {noise} {noise} {noise} {noise}</div>'
+    '<div role="main">{title}{body}</div>',
+    "microdata": '<div><p>{noise}</div>{title}<div itemprop="articleBody">{body}</div>',
+    "topics": '<div class="post category-social tag-ads"><h2>{name}</h2>{body}</div>'
+    '<div class="category-menu">{noise}</div>',
+    "columns": '<div class="content-sidebar-wrap"><div><h2>{name}</h2>{body}</div>'
+    '<div class="sidebar">{noise}</div></div>',
+    "beside": '<div class="sidebar-left"><article><h2>{name}</h2>{body}</article>'
+    '<div class="sidebar">{noise}</div></div>',
+    "unclosed": f"<nav>{MENU}<main>{{title}}{{body}}</main>",
+    "nested": "<article><article>{title}{body}</article><article><p>{noise}</article></article>",
+    "above": "<main>{title}<article>{body}</article></main>",
+    "headed": "<div><header>{title}<p>By {noise}</header>{body}</div>",
+    "captions": "<article>{title}<div><span>Advertisement</span><p>{noise}</div>{body}"
+    "<section><h2>3 Comments</h2><div><p>{noise}</div></section></article>",
+    "compounds": '<article>{title}{body}<ol class="commentlist"><li>{noise}</ol>'
+    '<div class="adbox">{noise}</div><div aria-hidden="true">{noise}</div></article>',
+    "anchors": '<article><h1 id="social-media">{name}</h1><video>{noise}</video>'
+    '<section id="the-side-effects-of-sharing">{body}</section></article>',
+    "outweighed": "<div>{title}{body}</div><div>" + "<p>{noise}" * 9 + "</div>",
+}
 
 
 def extract(spark, rows):
     return extract_main_text(with_clashes(frame(spark, SCHEMA, rows).repartition(3)))
 
 
-def test_articles_come_out_of_every_layout(spark):
+@pytest.mark.parametrize(
+    ("layouts", "pages_a_site"), [(LAYOUTS | TELLING_LAYOUTS, 3), (TELLING_LAYOUTS, 1)]
+)
+def test_articles_come_out_of_every_layout(spark, layouts, pages_a_site):
     rows, expected = [], []
-    for site, layout in LAYOUTS.items():
-        for path in range(3):
+    for site, layout in layouts.items():
+        for path in range(pages_a_site):
             n = len(rows)
             title, paragraphs = prose(5, n), [prose(40, 100 + n), SHARED, prose(30, 200 + n)]
             paragraphs.append(prose(50, 400 + n))
             body, noise = "".join(f"<p>{one}</p>" for one in paragraphs), prose(25, 300 + n)
-            headline = f"<h1>{title}</h1>"
-            page = layout.format(title=headline, body=body, noise=noise, parts=paragraphs)
+            page = layout.format(
+                title=f"<h1>{title}</h1>", name=title, body=body, noise=noise, parts=paragraphs
+            )
+            if site in TELLING_LAYOUTS:
+                page = f"<title>{title} | News</title>{page}"
             rows.append((n, f"https://{site}.example/news/{path}", page))
             expected.append((n, " ".join([title, *paragraphs])))
     assert_same_rows(extract(spark, rows).select("page_id", "text"), expected)
@@ -100,8 +130,11 @@ def test_copies_and_odd_rows(spark):
         ('<ul><li>one<li><a href="/x">link</a><li>two</ul><p>cut <a href="', ["one", "two", "cut"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        ('<div class="ad">no</div><article></article><div id="comments"><p>no</div>', []),
+        ("<title>Site</title><header><h1>Site</h1></header><article><p>text</article>", ["text"]),
+        ("<div><div>Advertisement</div><div><h2>Title</h2><p>text</div></div>", ["Title", "text"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, lines):
     assert [line.text for line in outline(markup).lines] == lines
