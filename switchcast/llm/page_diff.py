@@ -23,7 +23,6 @@ from switchcast.llm.html_lines import Line, Outline, is_prose, outline
 from switchcast.llm.ordering import number_rows
 from switchcast.llm.selection import whole_text
 from switchcast.llm.skew import Crowds, salted_join
-from switchcast.sources.scratch import materialize
 
 # The host and the path of a URL, whose query is kept since it may be what names the page.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)"
@@ -82,7 +81,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def _partners(keyed: DataFrame) -> DataFrame:
     """The nearest other path of each path. One sort over all hosts spreads a huge host evenly."""
     one_page = F.min(F.struct("page_id", "keys")).alias("page")
-    paths = materialize(keyed.groupBy("host", "path").agg(one_page))
+    paths = keyed.groupBy("host", "path").agg(one_page)
     offered = number_rows(paths, "host", "path").withColumn("step", F.explode(F.lit([-1, 0, 1])))
     around = offered.groupBy("host", F.col("number") - F.col("step")).agg(
         *(
