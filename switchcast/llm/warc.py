@@ -14,6 +14,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -39,6 +40,7 @@ _END_OF_FILE = struct.pack(_SKIPPABLE, _SKIPPABLE_MAGIC, 0).decode("ascii")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _BROADCAST_BYTES = 16 << 20
+_RENAMES_AT_ONCE = 32
 # A sampled record is learnt from up to this length, so the sample's size is bounded.
 _SAMPLE_RECORD_BYTES = 16 << 10
 _RECORDS = (
@@ -98,10 +100,7 @@ def write_archives(
 
     files = planned.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(path, "none", lineSep=_END_OF_FILE)
-    folder = Folder(pages.sparkSession, path)
-    for name, size in folder.files("").items():
-        if name.endswith(".txt") and size:
-            folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+    _name_archives(Folder(pages.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -172,6 +171,13 @@ def read_frames(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
         offset = end
 
 
+def _name_archives(folder: Folder) -> None:
+    """Give the committed files their suffix, many at once since each rename is a remote call."""
+    names = [name for name, size in folder.files("").items() if name.endswith(".txt") and size]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.rename, names, (name.removesuffix(".txt") + SUFFIX for name in names)))
+
+
 def _with_originals(rows: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
     """Add ``original``, the id and URL of the page that a row revisits, and count the rows."""
     narrow, seen = materialize_with(
