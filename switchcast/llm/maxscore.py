@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About this many components go into one shard, and into one block of queries.
-SHARD_VALUES = 1 << 20
-QUERY_BLOCK_VALUES = 1 << 16
+# About this many components go into one shard, and into one block of queries. Each is shuffled once
+# for every one of the other, so equal sizes move the least for a task's memory.
+PART_VALUES = 1 << 20
 # Each window of a shard is this many times as long as all before it, which set its threshold.
 _FIRST_WINDOW, _WINDOW_GROWTH = 256, 8
 _LONG = np.iinfo(np.int64)
@@ -47,8 +47,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, skip_own: bool = True)
     vectors, queries = _usable(vectors), _usable(queries)
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     grid_side = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism) + 1
-    shards = _parts(vectors, SHARD_VALUES, grid_side)
-    blocks = _parts(queries, QUERY_BLOCK_VALUES, grid_side)
+    shards, blocks = _parts(vectors, grid_side), _parts(queries, grid_side)
 
     def on_grid(rows: DataFrame, home: str, homes: int, away: str, aways: int):
         return (
@@ -159,6 +158,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.isnotnull("vector"))
 
 
-def _parts(rows: DataFrame, values_each: int, at_least: int) -> int:
+def _parts(rows: DataFrame, at_least: int) -> int:
     values = rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
-    return max(math.ceil(values / values_each), at_least)
+    return max(math.ceil(values / PART_VALUES), at_least)

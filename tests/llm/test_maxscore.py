@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from switchcast.llm import queries
+from switchcast.llm import maxscore, queries
 from switchcast.llm.maxscore import ShardIndex, quantize, top_k
 from tests.llm.support import assert_matches_sql, with_clashes
 from tests.support import assert_same_rows, frame
@@ -49,6 +49,18 @@ def test_odd_vectors(spark):
     assert top_k(vectors.where("vec_id < 0"), vectors, 3).isEmpty()
 
 
+def test_ties_are_settled_across_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(maxscore, "PART_VALUES", 40)
+    matrix = np.random.default_rng(1).integers(-1, 2, (120, 3))
+    vectors = frame(spark, "vec_id long, vector array<long>", enumerate(matrix.tolist()))
+    expected = []
+    for query in range(0, len(matrix), 2):
+        scores = (matrix @ matrix[query]).tolist()
+        others = sorted((-score, row) for row, score in enumerate(scores) if row != query)
+        expected += [(query, rank, row, -loss) for rank, (loss, row) in enumerate(others[:10], 1)]
+    assert_same_rows(top_k(vectors, vectors.where("vec_id % 2 = 0"), 10), expected)
+
+
 def test_query_gives_the_rows_of_its_sql(spark, data_root):
     folder = str(data_root / "sf0.1")
     assert_matches_sql(queries.nearest_vectors(spark, folder), folder, queries.NEAREST_VECTORS_SQL)
