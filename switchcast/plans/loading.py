@@ -13,7 +13,9 @@ from pyspark.sql.types import StructField, StructType
 from switchcast.operators.cleaning import TargetRules
 from switchcast.operators.merge import stack
 from switchcast.plans.run_log import RunLog
+from switchcast.session import side_by_side
 from switchcast.sources.database_table import DatabaseTable
+from switchcast.sources.parquet import ParquetTable
 from switchcast.sources.scratch import materialize
 from switchcast.sources.table import OnRefused, Table
 
@@ -48,7 +50,8 @@ def append_with_rejects(
 ) -> LoadReport:
     """Append the rows that fit, and set the others aside with a reason."""
     rules = TargetRules(rows.schema, target.columns(), required)
-    return _load(rows, rules, target.append, log, step)
+    preparations = [target.copy_origin] if isinstance(target, ParquetTable) else []
+    return _load(rows, rules, target.append, log, step, preparations)
 
 
 def import_in_order(lines: DataFrame, target: DatabaseTable, log: RunLog) -> DataFrame:
@@ -76,13 +79,21 @@ def import_in_order(lines: DataFrame, target: DatabaseTable, log: RunLog) -> Dat
 
 
 def _load(
-    rows: DataFrame, rules: TargetRules, write: Callable[..., int], log: RunLog, step: str
+    rows: DataFrame,
+    rules: TargetRules,
+    write: Callable[..., int],
+    log: RunLog,
+    step: str,
+    preparations: Sequence[Callable[[], object]] = (),
 ) -> LoadReport:
     """Set aside what the rules reject, write the rest, and set aside what the table refuses.
 
     The write is all or nothing, so a load that was stopped before its end can be repeated.
+    ``preparations`` of the target run while the rejects are being set aside.
     """
-    invalid = log.set_aside(step, rules.rejected(rows)) if rules.can_refuse else 0
+    invalid, *_ = side_by_side(
+        lambda: log.set_aside(step, rules.rejected(rows)) if rules.can_refuse else 0, *preparations
+    )
     refused = 0
 
     def set_aside(refusals: DataFrame) -> None:
