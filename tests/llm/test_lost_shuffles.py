@@ -1,42 +1,10 @@
 """Results must not change when shuffle output is lost in mid-job, as it is with an executor."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 import corpus_pipeline
 from switchcast.llm import queries
-from tests.support import assert_same_rows
-
-
-@contextmanager
-def losing_shuffles(spark, every: int):
-    """Make Spark forget all shuffle output during every few jobs. Gives the stages that reran."""
-    status = spark.sparkContext.statusTracker()
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished, stages, repeated = Event(), set(), []
-
-    def disturb() -> None:
-        last_hit = -every
-        while not finished.wait(0.002):
-            jobs = status.getActiveJobsIds()
-            if jobs and min(jobs) >= last_hit + every:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                last_hit = max(jobs)
-                stages.update(stage for job in jobs for stage in status.getJobInfo(job).stageIds)
-
-    thread = Thread(target=disturb)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    thread.start()
-    try:
-        yield repeated
-    finally:
-        finished.set()
-        thread.join()
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    known = filter(None, map(status.getStageInfo, stages))
-    repeated += [stage for stage in known if stage.currentAttemptId]
+from tests.lost_shuffles import assert_survives_losses
 
 
 @pytest.mark.parametrize(
@@ -51,12 +19,4 @@ def losing_shuffles(spark, every: int):
     ],
 )
 def test_results_survive_lost_shuffle_output(spark, data_root, query, every):
-    folder = str(data_root / "sf0.001")
-    expected = query(spark, folder).collect()
-    # A loss can come too late to matter, so the run is repeated until one has.
-    for _ in range(5):
-        with losing_shuffles(spark, every) as repeated:
-            assert_same_rows(query(spark, folder), expected)
-        if repeated:
-            break
-    assert repeated
+    assert_survives_losses(spark, query, str(data_root / "sf0.001"), every)
