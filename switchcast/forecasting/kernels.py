@@ -62,7 +62,10 @@ OFFSET_SCALE = 0.02
 _MIN_NOISE_VARIANCE = 1e-7
 _MIN_CHANGE = 1e-10
 _EVIDENCE_STEPS, _LAPLACE_STEPS = 7, 5
-_SERIES_PER_SOLVE = 64
+_SHARDS_PER_SOLVE = 64
+
+# The columns that :func:`fit_series` uses up. It passes all others on.
+SHARD_COLUMNS = ("cells", "first_day", "span_days", "is_last")
 
 
 def _trend_columns(progress: np.ndarray) -> np.ndarray:
@@ -154,14 +157,12 @@ def _with_diagonal(matrices: np.ndarray, added: np.ndarray) -> np.ndarray:
     return matrices
 
 
-def shard_products(
-    cells: pa.Array, first_day: pa.Array, span_days: pa.Array, centre: pa.Array, scale: pa.Array
-) -> pa.Array:
+def shard_products(shards: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The products of each shard. A cell is a time with its points' count, mean and variance."""
+    cells = shards["cells"]
     days, counts, means, variances = (field.to_numpy() for field in cells.flatten().flatten())
     ends = np.cumsum(cells.value_lengths().to_numpy())
-    series = (column.to_numpy() for column in (first_day, span_days, centre, scale))
-    packed = []
+    series = (shards[name].to_numpy() for name in ("first_day", "span_days", "centre", "scale"))
     for start, end, first, span, middle, unit in zip(np.r_[0, ends], ends, *series):
         rows = start + np.argsort(days[start:end])
         matrix = np.column_stack(
@@ -170,24 +171,40 @@ def shard_products(
         matrix *= np.sqrt(counts[rows, None])
         products = matrix.T @ matrix
         products[-1, -1] += counts[rows] @ (variances[rows] / unit / unit)
-        packed.append(products.tobytes())
-    return pa.array(packed, pa.binary())
+        yield products
 
 
-def solve_series(shards: pa.Array) -> pa.Array:
-    """For each series, the ``weights`` and ``error`` that follow from its shards' products.
+def solve_series(products: list[np.ndarray]) -> pa.Array:
+    """For each series, the ``weights`` and ``error`` that follow from its products.
 
     The trend is returned as its value at each knot, which makes it cheap to evaluate.
     """
-    sizes = [series[0].as_buffer().size for series in shards]
-    weights, errors = [None] * len(shards), np.empty(len(shards))
+    sizes = [len(series) for series in products]
+    weights, errors = [None] * len(products), np.empty(len(products))
     for size in set(sizes):
-        alike, side = np.flatnonzero(np.equal(sizes, size)), math.isqrt(size // 8)
-        for start in range(0, len(alike), _SERIES_PER_SOLVE):
-            some = alike[start : start + _SERIES_PER_SOLVE]
-            sums = [sum(np.frombuffer(part.as_buffer()) for part in shards[i]) for i in some]
-            solved, errors[some] = fit_weights(np.reshape(sums, (-1, side, side)))
-            for index, row in zip(some, solved):
-                weights[index] = np.concatenate([_AT_KNOTS @ row[:TREND_WIDTH], row[TREND_WIDTH:]])
+        alike = np.flatnonzero(np.equal(sizes, size))
+        solved, errors[alike] = fit_weights(np.stack([products[index] for index in alike]))
+        for index, row in zip(alike, solved):
+            weights[index] = np.concatenate([_AT_KNOTS @ row[:TREND_WIDTH], row[TREND_WIDTH:]])
     fields = [pa.array(weights, pa.list_(pa.float64())), pa.array(errors)]
     return pa.StructArray.from_arrays(fields, ["weights", "error"])
+
+
+def fit_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with a ``fit`` per series, whose shards come in a row up to the one that ``is_last``.
+
+    Products take some 65 kB however few points they stand for. So they are solved as soon as a few
+    are complete, and never leave this function.
+    """
+    unfinished = 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SHARDS_PER_SOLVE):
+            shards, finished = batch.slice(start, _SHARDS_PER_SOLVE), []
+            for products, is_last in zip(shard_products(shards), shards["is_last"].to_pylist()):
+                unfinished = unfinished + products
+                if is_last:
+                    finished.append(unfinished)
+                    unfinished = 0
+            if finished:
+                series = shards.drop_columns(SHARD_COLUMNS).filter(shards["is_last"])
+                yield series.append_column("fit", solve_series(finished))

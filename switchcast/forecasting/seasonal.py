@@ -15,14 +15,18 @@ from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from switchcast.forecasting import kernels
 from switchcast.forecasting.kernels import CHANGEPOINTS, KNOTS, SEASONS, SLOT_MARGIN, TREND_WIDTH
 from switchcast.forecasting.model import fit_status, is_fitted, usable_points
 from switchcast.functions.timegrid import EPOCH, days_between, local_time, micros_between
+from switchcast.schemas import DOUBLE, columns, extended
 
 TERMS = ("trend", *(season.name for season in SEASONS))
 
+_FIT = columns(weights=ArrayType(DOUBLE), error=DOUBLE)
+
 
 @dataclass(frozen=True)
 class SeasonalModel:
@@ -37,14 +41,14 @@ class SeasonalModel:
     def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
         shards = _shards(usable_points(points, keys), keys, self.shard_points)
         span = F.when(is_fitted(), days_between("first_ds", "last_ds")).otherwise(1.0)
-        reduce = F.arrow_udf(kernels.shard_products, "binary")
-        solve = F.arrow_udf(kernels.solve_series, "weights array<double>, error double")
-        solved = (
+        ordered = (
             shards.where(F.col("n_points") >= min_points)
-            .withColumn("products", reduce("cells", _days("first_ds"), span, "centre", "scale"))
-            .groupBy(*keys, "status", "n_points", "first_ds", "last_ds", "centre", "scale")
-            .agg(F.sort_array(F.collect_list("products")).alias("fit"))
-            .withColumn("fit", solve("fit"))
+            .sortWithinPartitions(*keys, "shard")
+            .withColumns({"first_day": _days("first_ds"), "span_days": span})
+        )
+        series = [*keys, "status", "n_points", "first_ds", "last_ds", "centre", "scale"]
+        solved = ordered.select(*series, *kernels.SHARD_COLUMNS).mapInArrow(
+            kernels.fit_series, extended(ordered.select(series).schema, fit=_FIT)
         )
 
         def in_units(weight: Column, index: Column) -> Column:
@@ -116,7 +120,9 @@ def _shards(points: DataFrame, keys: Sequence[str], shard_points: int) -> DataFr
     largest = F.greatest(F.abs(low), F.abs(high))
     return shards.select(
         *keys,
+        "shard",
         "cells",
+        (F.col("shard") == F.max("shard").over(series)).alias("is_last"),
         F.sum("n_points").over(series).alias("n_points"),
         F.min("first_ds").over(series).alias("first_ds"),
         F.max("last_ds").over(series).alias("last_ds"),
