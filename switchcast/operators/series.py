@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from switchcast.functions.outcomes import is_response
 from switchcast.functions.timegrid import SLOTS_PER_DAY, bucket_number, bucket_start, time_bucket
+from switchcast.operators.partitions import spread
 
 METRICS = ("total_trx", "total_amount")
 SERIES = ("fitur", "is_success")
@@ -23,10 +24,14 @@ def one_row_per_metric(values: dict[str, Column]) -> Column:
     return F.inline(F.array(pairs))
 
 
-def metric_sums(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sum of each metric per ``keys`` and stored time ``ds``."""
+def metric_sums(summary: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+    """The sum of each metric per ``keys`` and stored time ``ds``, spread over tasks by series.
+
+    ``count`` is about how many rows the summary has. Without it, they are counted.
+    """
+    rows = summary.dropna(subset=["trx_date", *keys])
     return (
-        summary.dropna(subset=["trx_date", *keys])
+        spread(rows, keys, summary.count() if count is None else count)
         .groupBy(*keys, F.col("trx_date").alias("ds"))
         .agg(*[F.sum(metric).alias(metric) for metric in METRICS])
     )
@@ -38,9 +43,9 @@ def as_points(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.dropna(subset="y").select(*keys, "metric", "ds", "y")
 
 
-def metric_points(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def metric_points(summary: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
     """One series per ``keys`` and ``metric``: its sum at each stored time. Gaps stay gaps."""
-    return as_points(metric_sums(summary, keys), keys)
+    return as_points(metric_sums(summary, keys, count), keys)
 
 
 def _counted_responses(summary: DataFrame) -> DataFrame:
@@ -49,7 +54,8 @@ def _counted_responses(summary: DataFrame) -> DataFrame:
 
 def volume_points(summary: DataFrame) -> DataFrame:
     """One series per feature and outcome: its number of responses at each stored time."""
-    points = _counted_responses(summary).groupBy(*SERIES, F.col("trx_date").alias("ds"))
+    responses = spread(_counted_responses(summary), SERIES, summary.count())
+    points = responses.groupBy(*SERIES, F.col("trx_date").alias("ds"))
     return points.agg(F.sum("total_trx").alias("y"))
 
 
