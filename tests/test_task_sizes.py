@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from switchcast.operators import partitions
+from switchcast.operators import merge, partitions
 from switchcast.queries.catalog import QUERIES
-from tests.support import at, config, total, trx, write_tables
+from tests.support import assert_same_rows, at, config, total, trx, write_tables
 from tests.task_metrics import task_metrics
 
 FEATURES, TIMES = 48, 300
@@ -15,6 +15,7 @@ ROWS = FEATURES * TIMES
 FORECASTS = [
     "forecast_outliers",
     "forecast_predict",
+    "forecast_by_config",
 ]
 
 
@@ -52,3 +53,12 @@ def history_dir(tmp_path_factory) -> str:
 def test_series_are_fitted_in_as_many_tasks_as_their_rows_need(run, history_dir, name):
     _, tasks = run(name, history_dir)
     assert TIMES <= largest_share(tasks) < ROWS / 2
+
+
+def test_configs_too_many_to_broadcast_give_the_same_forecasts(
+    spark, run, history_dir, monkeypatch
+):
+    expected, _ = run("forecast_by_config", history_dir)
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    assert len(expected) == 31 * FEATURES
+    assert_same_rows(QUERIES["forecast_by_config"](spark, history_dir), expected)
