@@ -17,6 +17,7 @@ FORECASTS = [
     "forecast_predict",
     "forecast_by_config",
     "streaming_forecast_refresh",
+    "forecast_failure_report",
 ]
 
 
