@@ -18,6 +18,7 @@ FORECASTS = [
     "forecast_by_config",
     "streaming_forecast_refresh",
     "forecast_failure_report",
+    "forecast_fit",
 ]
 
 
