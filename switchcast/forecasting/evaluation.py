@@ -15,13 +15,20 @@ from switchcast.forecasting.trend import MeanModel, TrendModel
 from switchcast.functions.outcomes import is_response
 from switchcast.functions.timegrid import on_days
 from switchcast.operators.actuals import bucket_actuals
+from switchcast.operators.partitions import spread
 from switchcast.operators.series import SERIES
-from switchcast.sources.scratch import materialize
+from switchcast.sources.scratch import materialize_with
 
 # A series with fewer training points is not scored or given a band.
 ENOUGH_POINTS = 200
 
 
+def _by_series(points: DataFrame, keys: Sequence[str], folds: int = 1) -> DataFrame:
+    """The points, computed once and spread over tasks that can each fit them ``folds`` times."""
+    points, seen = materialize_with(points, count=F.count("*"))
+    return spread(points, keys, seen["count"] * folds)
+
+
 def _with_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spark takes an aggregate to be as large as its input, and would broadcast the points."""
     return points.join(models.hint("merge"), list(keys))
@@ -29,7 +36,7 @@ def _with_models(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> D
 
 def decompose(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each point with the seasonal model's terms and the residual, which add up to ``y``."""
-    points, model = materialize(points), SeasonalModel()
+    points, model = _by_series(points, keys), SeasonalModel()
     fitted = model.fit(points, keys).where(is_fitted())
     residual = F.col("y") - F.expr(" + ".join(TERMS))
     explained = model.components(_with_models(points, fitted, keys))
@@ -67,7 +74,7 @@ def backtest(points: DataFrame, keys: Sequence[str], test_days: Sequence[date])
     """
     day = F.to_date("ds")
     folds = (
-        materialize(points)
+        _by_series(points, keys, len(set(test_days)))
         .withColumn("test_day", F.explode(F.lit(sorted(set(test_days)))))
         .where(day <= F.col("test_day"))
     )
@@ -79,7 +86,8 @@ def select_models(points: DataFrame, keys: Sequence[str], first_test_day: date)
     """Name the model with the lowest test error per series; the simpler one wins a tie."""
     candidates = {"mean": MeanModel(), "trend": TrendModel(), "seasonal": SeasonalModel()}
     models = {f"{name}_mae": model for name, model in candidates.items()}
-    errors = held_out_errors(materialize(points), keys, F.to_date("ds") >= first_test_day, models)
+    is_test = F.to_date("ds") >= first_test_day
+    errors = held_out_errors(_by_series(points, keys), keys, is_test, models)
     winners = [F.when(F.col(f"{name}_mae") == F.least(*models), name) for name in candidates]
     return errors.withColumn("best_model", F.coalesce(*winners))
 

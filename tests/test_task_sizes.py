@@ -19,6 +19,7 @@ FORECASTS = [
     "streaming_forecast_refresh",
     "forecast_failure_report",
     "forecast_fit",
+    "forecast_model_selection",
 ]
 
 
