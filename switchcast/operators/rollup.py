@@ -26,6 +26,7 @@ from switchcast.functions.timegrid import (
     on_days,
     time_bucket,
 )
+from switchcast.operators.partitions import spread
 from switchcast.schemas import TOTAL_AMOUNT
 
 SUMMARY_KEYS = ("trx_date", "fitur", "isocode", "responcode")
@@ -107,7 +108,8 @@ def multi_width_rollup(transactions: DataFrame, widths: Sequence[int]) -> DataFr
     """Totals of responses per feature and outcome at each bucket width, in minutes.
 
     The log is read and aggregated once, at the widths' common divisor. Only those totals are
-    repeated for each width.
+    repeated for each width. No bucket crosses an hour, so they are spread over tasks by hour first,
+    and the repeats are never shuffled.
     """
     if not widths:
         raise ValueError("at least one bucket width is needed")
@@ -117,12 +119,15 @@ def multi_width_rollup(transactions: DataFrame, widths: Sequence[int]) -> DataFr
         .groupBy(time_bucket("tanggal", finest).alias("start"), "fitur", outcome())
         .agg(*transaction_totals())
     )
+    hourly = fine.withColumn("hour", floor_time("start", timedelta(hours=1)))
     into_bucket = F.make_dt_interval(mins=F.minute("start") % F.col("width_minutes"))
     return (
-        fine.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+        spread(hourly, ["hour", "fitur", "is_success"], transactions.count())
+        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("trx_date", F.col("start") - into_bucket)
-        .groupBy("width_minutes", "trx_date", "fitur", "is_success")
+        .groupBy("hour", "width_minutes", "trx_date", "fitur", "is_success")
         .agg(*added_totals())
+        .drop("hour")
     )
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from switchcast.operators import merge, partitions
 from switchcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, at, config, total, trx, write_tables
+from switchcast.queries.sql import load_sql
+from tests.support import assert_same_rows, at, config, duck, total, trx, write_tables
 from tests.task_metrics import task_metrics
 
 FEATURES, TIMES = 48, 300
@@ -66,3 +67,21 @@ def test_configs_too_many_to_broadcast_give_the_same_forecasts(
     monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
     assert len(expected) == 31 * FEATURES
     assert_same_rows(QUERIES["forecast_by_config"](spark, history_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def log_dir(tmp_path_factory) -> str:
+    times = [at("2024-01-28") + timedelta(minutes=10 * step) for step in range(TIMES)]
+    log = [trx(time, fitur=str(n)) for time in times for n in range(FEATURES)]
+    return write_tables(tmp_path_factory.mktemp("log"), atm_transaction=log)
+
+
+def shuffled_rows(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def test_totals_are_repeated_for_each_width_only_after_the_last_shuffle(run, log_dir):
+    rows, tasks = run("multi_width_rollup", log_dir)
+    # One more row carries the count of the log.
+    assert shuffled_rows(tasks) == 2 * ROWS + 1
+    assert_same_rows(rows, duck(log_dir).execute(load_sql("multi_width_rollup")).fetchall())
