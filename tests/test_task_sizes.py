@@ -21,6 +21,7 @@ FORECASTS = [
     "forecast_failure_report",
     "forecast_fit",
     "forecast_model_selection",
+    "anomaly_alert_cycle",
 ]
 
 
