@@ -22,6 +22,7 @@ FORECASTS = [
     "forecast_fit",
     "forecast_model_selection",
     "anomaly_alert_cycle",
+    "refresh_cycle",
 ]
 
 
