@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from switchcast import schemas
 from switchcast.functions.timegrid import local_time, on_days
+from switchcast.session import setting
 from switchcast.sources.files import Folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -20,6 +21,8 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 BATCH_BYTES = 16 << 30
 # The size of a row's fixed-width columns.
 _ROW_BYTES = 44
+# A task writes to this many cuts at once. With one file open at a time, it would sort all its rows.
+_OPEN_CUTS = 32
 
 
 def read_transactions(
@@ -72,7 +75,8 @@ def replay(
         transactions = _not_yet_fed(transactions, fed)
     draft = f"draft-{uuid4().hex}"
     cuts = _cut_by_arrival(transactions, batches, batch_bytes)
-    cuts.write.partitionBy("cut").parquet(files.locate(draft))
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_CUTS):
+        cuts.write.partitionBy("cut").parquet(files.locate(draft))
     files.rename(draft, f"waiting/{earlier:06}")
 
     # A cut has its size already, and its files are in no order of arrival, so it is one batch.

@@ -24,6 +24,9 @@ FORECASTS = [
     "anomaly_alert_cycle",
     "refresh_cycle",
 ]
+REPLAYS = [
+    "streaming_intraday_snapshot",
+]
 
 
 @pytest.fixture
@@ -87,3 +90,12 @@ def test_totals_are_repeated_for_each_width_only_after_the_last_shuffle(run, log
     # One more row carries the count of the log.
     assert shuffled_rows(tasks) == 2 * ROWS + 1
     assert_same_rows(rows, duck(log_dir).execute(load_sql("multi_width_rollup")).fetchall())
+
+
+@pytest.mark.parametrize("name", REPLAYS)
+def test_a_replay_cuts_the_log_without_sorting_it(spark, run, log_dir, name):
+    _, tasks = run(name, log_dir)
+    copying = [task for task in tasks if task["Input Metrics"]["Records Read"] == ROWS]
+    copying = [task for task in copying if task["Output Metrics"]["Records Written"] == ROWS]
+    assert [task["Peak Execution Memory"] for task in copying] == [0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
