@@ -26,6 +26,7 @@ FORECASTS = [
 ]
 REPLAYS = [
     "streaming_intraday_snapshot",
+    "streaming_rollup",
 ]
 
 
