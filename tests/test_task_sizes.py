@@ -27,6 +27,7 @@ FORECASTS = [
 REPLAYS = [
     "streaming_intraday_snapshot",
     "streaming_rollup",
+    "streaming_trend_refresh",
 ]
 
 
