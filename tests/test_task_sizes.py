@@ -23,6 +23,7 @@ FORECASTS = [
     "forecast_model_selection",
     "anomaly_alert_cycle",
     "refresh_cycle",
+    "forecast_backtest",
 ]
 REPLAYS = [
     "streaming_intraday_snapshot",
