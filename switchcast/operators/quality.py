@@ -12,10 +12,14 @@ from switchcast.functions.outcomes import is_response, outcome
 from switchcast.functions.timegrid import floor_time, slot_of_day
 from switchcast.operators.history import Summaries
 from switchcast.operators.merge import stack
+from switchcast.operators.partitions import spread
 
 
 def profile_transactions(transactions: DataFrame) -> DataFrame:
-    """Nulls, repeats and clock faults per day of arrival and feature."""
+    """Nulls, repeats and clock faults per day of arrival and feature.
+
+    Nearly every id is distinct, so the rows are spread by id before any task collects its ids.
+    """
     faults = {
         "null_time": F.col("tanggal").isNull(),
         "null_code": is_response() & F.col("responcode").isNull(),
@@ -23,11 +27,13 @@ def profile_transactions(transactions: DataFrame) -> DataFrame:
         "future_rows": F.col("tanggal") > F.col("received_at"),
         "missed_day_rows": F.to_date("tanggal") < F.to_date("received_at"),
     }
-    groups = transactions.groupBy(F.to_date("received_at").alias("received_day"), "fitur")
+    group = ["received_day", "fitur"]
+    rows = transactions.withColumns({"received_day": F.to_date("received_at"), **faults})
+    groups = spread(rows, [*group, "trx_id"], transactions.count()).groupBy(group)
     return groups.agg(
         F.count("*").alias("row_count"),
         (F.count("*") - F.count_distinct("trx_id")).alias("repeated_rows"),
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+        *[F.count_if(name).alias(name) for name in faults],
     )
 
 

@@ -102,3 +102,10 @@ def test_a_replay_cuts_the_log_without_sorting_it(spark, run, log_dir, name):
     copying = [task for task in copying if task["Output Metrics"]["Records Written"] == ROWS]
     assert [task["Peak Execution Memory"] for task in copying] == [0]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_distinct_ids_are_counted_in_as_many_tasks_as_the_log_needs(run, log_dir):
+    name = "transaction_quality_profile"
+    rows, tasks = run(name, log_dir)
+    assert largest_share(tasks) < ROWS / 2
+    assert_same_rows(rows, duck(log_dir).execute(load_sql(name)).fetchall())
