@@ -13,7 +13,8 @@ from switchcast import schemas
 from switchcast.clock import RunClock
 from switchcast.functions.outcomes import arrived_in_time, is_response, outcome
 from switchcast.functions.timegrid import as_days, distinct_days, local_time, time_bucket
-from switchcast.operators.merge import same_keys, sized_for_join
+from switchcast.operators.merge import can_broadcast, same_keys
+from switchcast.operators.partitions import spread
 from switchcast.operators.rollup import SUMMARY_KEYS, added_totals, roll_up, transaction_totals
 from switchcast.plans.loading import replace_with_rejects
 from switchcast.plans.run_log import RunLog
@@ -32,6 +33,7 @@ OUTCOME_TOTALS = schemas.columns(
 )
 
 _MESSAGE = ("trx_id", "tanggal")
+_CONTENT = ("received_at", "fitur", "is_success", "amount")
 _DELIVERIES = schemas.columns(
     trx_id=schemas.LONG,
     tanggal=schemas.TIME,
@@ -72,25 +74,21 @@ def keep_deduplicated_rollup(
     totals = RunningTotals(target, state_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new, seen = materialize_with(
-            _earliest(batch.withColumn("is_success", outcome())),
-            count=F.count("*"),
-            days=distinct_days("tanggal"),
-            ids=F.array(F.min("trx_id"), F.max("trx_id")),
-        )
-        days = as_days(seen["days"])
-        in_reach = F.col("trx_id").between(*seen["ids"]) | F.isnull("trx_id")
-        stored = counted.read(days).where(in_reach & (F.col("batch_id") < batch_id)).alias("stored")
-        wanted = sized_for_join(new.select(*_MESSAGE), seen["count"]).alias("new")
-        known = _earliest(stored.join(wanted, same_keys(_MESSAGE), "left_semi")).alias("stored")
-
-        before = F.col("stored.received_at")
+        count, days, *ids = batch.agg(
+            F.count("*"), distinct_days("tanggal"), F.min("trx_id"), F.max("trx_id")
+        ).first()
+        days = as_days(days)
+        in_reach = F.col("trx_id").between(*ids) | F.isnull("trx_id")
+        stored = counted.read(days).where(in_reach & (F.col("batch_id") < batch_id))
+        if can_broadcast(count):
+            wanted = F.broadcast(batch.select(*_MESSAGE)).alias("new")
+            stored = stored.alias("stored").join(wanted, same_keys(_MESSAGE), "left_semi")
+        else:
+            count += stored.count()
+
+        news = _first_deliveries(batch.withColumn("is_success", outcome()), stored, count)
         changes, found = materialize_with(
-            new.alias("new")
-            .join(known, same_keys(_MESSAGE), "left")
-            .where(before.isNull() | (F.col("new.received_at") < before))
-            .select("new.*", F.lit(batch_id).alias("batch_id"), before.alias("displaced")),
-            displaced=F.count("displaced"),
+            news.withColumn("batch_id", F.lit(batch_id)), displaced=F.count("displaced")
         )
         if batch_id > counted.marks().get("batch_id", -1):
             counted.append(changes, marks={"batch_id": batch_id})
@@ -101,8 +99,26 @@ def keep_deduplicated_rollup(
     return for_each_batch(stream.where(is_response() & arrived_in_time()), add, state_dir)
 
 
+def _first_deliveries(new: DataFrame, stored: DataFrame, count: int) -> DataFrame:
+    """Each message's earliest ``new`` delivery, unless a ``stored`` one came no later.
+
+    ``displaced`` is the arrival of the stored one, if any. The ``count`` rows of both sides meet in
+    a single shuffle, to which the stored ones bring only their arrival.
+    """
+    known = stored.select(*_MESSAGE, F.col("received_at").alias("displaced"))
+    offered = new.select(*_MESSAGE, F.struct(*_CONTENT).alias("content"))
+    is_first = F.isnull("displaced") | (F.col("content.received_at") < F.col("displaced"))
+    return (
+        spread(offered.unionByName(known, allowMissingColumns=True), _MESSAGE, count)
+        .groupBy(*_MESSAGE)
+        .agg(F.min("content").alias("content"), F.min("displaced").alias("displaced"))
+        .where(F.isnotnull("content") & is_first)
+        .select(*_MESSAGE, "content.*", "displaced")
+    )
+
+
 def _earliest(deliveries: DataFrame) -> DataFrame:
-    content = F.min(F.struct("received_at", "fitur", "is_success", "amount")).alias("content")
+    content = F.min(F.struct(*_CONTENT)).alias("content")
     return deliveries.groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*")
 
 

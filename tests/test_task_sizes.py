@@ -109,3 +109,13 @@ def test_distinct_ids_are_counted_in_as_many_tasks_as_the_log_needs(run, log_dir
     rows, tasks = run(name, log_dir)
     assert largest_share(tasks) < ROWS / 2
     assert_same_rows(rows, duck(log_dir).execute(load_sql(name)).fetchall())
+
+
+def test_a_delivery_is_shuffled_once_to_be_judged_and_once_to_be_stored(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    log = [trx(at("10:00") + timedelta(seconds=second)) for second in range(3000)]
+    log += [(*row[:-1], row[-1] + timedelta(minutes=1)) for row in log[::20]]
+    data = write_tables(tmp_path / "data", atm_transaction=log)
+    rows, tasks = run("streaming_dedup_rollup", data)
+    assert shuffled_rows(tasks) < 2.2 * len(log)
+    assert_same_rows(rows, duck(data).execute(load_sql("streaming_dedup_rollup")).fetchall())
