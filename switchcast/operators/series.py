@@ -24,14 +24,18 @@ def one_row_per_metric(values: dict[str, Column]) -> Column:
     return F.inline(F.array(pairs))
 
 
-def metric_sums(summary: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+def metric_sums(
+    summary: DataFrame, keys: Sequence[str], count: int | None = None, by_time: bool = False
+) -> DataFrame:
     """The sum of each metric per ``keys`` and stored time ``ds``, spread over tasks by series.
 
-    ``count`` is about how many rows the summary has. Without it, they are counted.
+    ``count`` is about how many rows the summary has. Without it, they are counted. ``by_time``
+    spreads the times of a series too, for steps that do not need it in one task.
     """
     rows = summary.dropna(subset=["trx_date", *keys])
+    dealt_by = [*keys, "trx_date"] if by_time else keys
     return (
-        spread(rows, keys, summary.count() if count is None else count)
+        spread(rows, dealt_by, summary.count() if count is None else count)
         .groupBy(*keys, F.col("trx_date").alias("ds"))
         .agg(*[F.sum(metric).alias(metric) for metric in METRICS])
     )
@@ -43,18 +47,21 @@ def as_points(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.dropna(subset="y").select(*keys, "metric", "ds", "y")
 
 
-def metric_points(summary: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+def metric_points(
+    summary: DataFrame, keys: Sequence[str], count: int | None = None, by_time: bool = False
+) -> DataFrame:
     """One series per ``keys`` and ``metric``: its sum at each stored time. Gaps stay gaps."""
-    return as_points(metric_sums(summary, keys, count), keys)
+    return as_points(metric_sums(summary, keys, count, by_time), keys)
 
 
 def _counted_responses(summary: DataFrame) -> DataFrame:
     return summary.where(is_response()).dropna(subset=["trx_date", *SERIES, "total_trx"])
 
 
-def volume_points(summary: DataFrame) -> DataFrame:
+def volume_points(summary: DataFrame, by_time: bool = False) -> DataFrame:
     """One series per feature and outcome: its number of responses at each stored time."""
-    responses = spread(_counted_responses(summary), SERIES, summary.count())
+    dealt_by = [*SERIES, "trx_date"] if by_time else SERIES
+    responses = spread(_counted_responses(summary), dealt_by, summary.count())
     points = responses.groupBy(*SERIES, F.col("trx_date").alias("ds"))
     return points.agg(F.sum("total_trx").alias("y"))
 

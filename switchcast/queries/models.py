@@ -47,7 +47,7 @@ def forecast_predict(
 def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line to every series and metric, to show which grow and which shrink."""
     responses = Workspace(spark, data_dir).read("summary_daily").where(is_response())
-    lines = TrendModel().fit(metric_points(responses, SERIES), [*SERIES, "metric"])
+    lines = TrendModel().fit(metric_points(responses, SERIES, by_time=True), [*SERIES, "metric"])
     return lines.where(is_fitted()).drop("status", "last_ds")
 
 

@@ -16,7 +16,7 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each series' volume by weekday and half hour of the day."""
-    return baselines.weekly_profile(volume_points(_summary(spark, data_dir)))
+    return baselines.weekly_profile(volume_points(_summary(spark, data_dir), by_time=True))
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the half hours whose volume lies far from the usual one at that time of day."""
-    return baselines.baseline_outliers(volume_points(_summary(spark, data_dir)))
+    return baselines.baseline_outliers(volume_points(_summary(spark, data_dir), by_time=True))
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series' normal volume per time of day, without outages and surges."""
-    return baselines.clipped_baseline(volume_points(_summary(spark, data_dir)))
+    return baselines.clipped_baseline(volume_points(_summary(spark, data_dir), by_time=True))
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
