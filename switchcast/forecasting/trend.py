@@ -33,13 +33,15 @@ class TrendModel:
     # A line through whole numbers often meets zero exactly, give or take rounding.
     zero = 1e-6
 
-    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
+    def fit(
+        self, points: DataFrame, keys: Sequence[str], min_points: int = 1, count: int | None = None
+    ) -> DataFrame:
         seconds = micros_between(local_time(EPOCH), "ds") / MICROS_PER_SECOND
         slope = F.regr_slope("y", "seconds")
         at_start = F.avg("y") + slope * (F.min("seconds") - F.avg("seconds"))
         is_constant = F.min("y") == F.max("y")
         return summarise_series(
-            usable_points(points, keys).withColumn("seconds", seconds),
+            usable_points(points, keys, count).withColumn("seconds", seconds),
             keys,
             min_points,
             F.when(is_constant, 0.0).otherwise(slope * SECONDS_PER_DAY).alias("slope_per_day"),
@@ -80,9 +82,11 @@ class MeanModel:
 
     zero = 0.0
 
-    def fit(self, points: DataFrame, keys: Sequence[str], min_points: int = 1) -> DataFrame:
+    def fit(
+        self, points: DataFrame, keys: Sequence[str], min_points: int = 1, count: int | None = None
+    ) -> DataFrame:
         mean = F.avg("y").alias("mean")
-        return summarise_series(usable_points(points, keys), keys, min_points, mean)
+        return summarise_series(usable_points(points, keys, count), keys, min_points, mean)
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("yhat", F.col("mean"))

@@ -5,8 +5,10 @@ import pytest
 from switchcast import schemas
 from switchcast.clock import RunClock
 from switchcast.forecasting.by_config import forecast_configs
+from switchcast.forecasting.seasonal import SeasonalModel
 from switchcast.forecasting.trend import TrendModel
 from switchcast.operators import partitions
+from switchcast.operators.history import Coverage
 from tests.support import assert_same_rows, at, config, frame, rows_of, total
 from tests.task_metrics import task_metrics
 
@@ -46,3 +48,15 @@ def test_models_are_turned_into_forecasts_in_small_tasks(spark, in_small_tasks):
     forecasts = forecast_configs(configs_of(spark, FEATURES), history, CLOCK, TrendModel())
     expected = [(time, fitur, 210, "sukses", 5.0, None) for fitur in FEATURES for time in GRID]
     assert_same_rows(in_small_tasks(lambda: rows_of(forecasts.rows)), expected)
+
+
+def test_templated_series_are_fitted_and_reported_in_small_tasks(spark, in_small_tasks):
+    template = "SELECT trx_date, total_trx FROM summary_daily WHERE fitur = '{fitur}'"
+    configs = configs_of(spark, [*FEATURES, FEATURES[0]], template=template)
+    history = level_history(spark, GRID[:28])
+
+    def report():
+        forecasts = forecast_configs(configs, history, CLOCK, SeasonalModel(), Coverage(0, 0))
+        return rows_of(forecasts.unwritten())
+
+    assert in_small_tasks(report) == [(0, "outranked")]
