@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchcast.operators.partitions import spread_in_order
+
 # Up to this many short rows, ten or twenty megabytes, are sent to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -26,13 +28,25 @@ def same_keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
 
 
-def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """``new``, plus the stored rows whose keys it does not have. Null keys match each other.
 
-    A new row replaces a stored one whole: a null in it overwrites a stored value.
+    A new row replaces a stored one whole: a null in it overwrites a stored value. With the
+    ``count`` of both sides, they meet in ranges of ``keys``, as many as that count needs.
     """
-    kept = stored.alias("stored").join(new.alias("new"), same_keys(keys), "left_anti")
-    return kept.unionByName(new)
+    if count is None:
+        kept = stored.alias("stored").join(new.alias("new"), same_keys(keys), "left_anti")
+        return kept.unionByName(new)
+    side, renewed = "side of row", "key is renewed"
+    is_new = F.col(side) == "new"
+    return (
+        spread_in_order(stack({"stored": stored, "new": new}, side), keys, count)
+        .withColumn(renewed, F.bool_or(is_new).over(Window.partitionBy(*keys)))
+        .where(is_new | ~F.col(renewed))
+        .drop(side, renewed)
+    )
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from switchcast.functions.timegrid import as_days, distinct_days, on_days
 from switchcast.operators.cleaning import conform
-from switchcast.operators.merge import sized_for_join, upsert
+from switchcast.operators.merge import can_broadcast, upsert
 from switchcast.sources.files import Folder
 from switchcast.sources.scratch import materialize_with, small_table
 from switchcast.sources.table import Days, OnRefused
@@ -193,10 +193,12 @@ class ParquetTable:
         days: Days | None = None,
         marks: Marks | None = None,
         ledger: DataFrame | None = None,
+        in_order: bool = False,
     ) -> int:
         """Put ``rows`` in place of the stored ``days``: by default, of the days they fall on.
 
         ``ledger`` rows are added, in the same swap, to a hidden record that is also kept by day.
+        Rows that are spread ``in_order`` of time already are written by the tasks that hold them.
         """
         if days is None:
             self.copy_origin()
@@ -205,7 +207,7 @@ class ParquetTable:
             kept = self._scan(self.columns(), None)
             kept = kept.where(~on_days(self.time_column, days)) if days else kept
         staging = f"_staging/{write}"
-        count = self._stage(staging, conform(rows, self.columns()), kept)
+        count = self._stage(staging, conform(rows, self.columns()), kept, in_order)
         if ledger is not None:
             self._stage(f"{staging}/{_LEDGER}", ledger)
         if count or days or marks or kept is not None or ledger is not None:
@@ -228,7 +230,10 @@ class ParquetTable:
             return 0
         days = as_days(seen["days"])
         stored = self._scan(self.columns(), days)
-        self.replace_days(upsert(stored, sized_for_join(rows, seen["count"]), keys), days)
+        count = None if can_broadcast(seen["count"]) else seen["count"] + stored.count()
+        time_first = sorted(keys, key=lambda key: key != self.time_column)
+        merged = upsert(stored, rows if count else F.broadcast(rows), time_first, count)
+        self.replace_days(merged, days, in_order=bool(count))
         return seen["count"]
 
     def copy_origin(self) -> None:
@@ -248,19 +253,21 @@ class ParquetTable:
             return ParquetSource(self.spark, self.origin, schema, self.time_column).read(days)
         return _scan_days(self.spark, self.path, schema, days)
 
-    def _stage(self, name: str, rows: DataFrame, kept: DataFrame | None = None) -> int:
+    def _stage(
+        self, name: str, rows: DataFrame, kept: DataFrame | None = None, in_order: bool = False
+    ) -> int:
         """Write ``rows`` and ``kept`` to day folders under ``name``, and count the former.
 
-        Rebalancing splits a busy day and merges quiet ones.
+        Rebalancing splits a busy day and merges quiet ones. Rows ``in_order`` have no need of it.
         """
         observation, is_new = Observation(), "row is new"
         time = F.col(self.time_column) if self.time_column else F.lit(None)
         rows = rows.withColumn(is_new, F.lit(True))
         rows = rows if kept is None else rows.union(kept.withColumn(is_new, F.lit(False)))
+        rows = rows.withColumn(DAY, time.cast("date"))
+        rows = rows if in_order and kept is None else rows.hint("rebalance", DAY)
         (
-            rows.withColumn(DAY, time.cast("date"))
-            .hint("rebalance", DAY)
-            .observe(observation, F.count_if(is_new).alias("count"))
+            rows.observe(observation, F.count_if(is_new).alias("count"))
             .drop(is_new)
             .sortWithinPartitions(DAY, time)
             .write.partitionBy(DAY)
