@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchcast.clock import RunClock
 from switchcast.functions.timegrid import as_days, distinct_days
+from switchcast.operators.partitions import spread_in_order
 from switchcast.operators.rollup import added_totals
 from switchcast.operators.series import METRICS
 from switchcast.sources.parquet import ParquetTable
@@ -48,7 +49,7 @@ class Progress(NamedTuple):
 class RunningTotals:
     """Adds the batches of the stream whose state is in ``state_dir`` to ``table``.
 
-    All columns of the table but ``total_trx`` and ``total_amount`` are its key.
+    All columns of the table but ``total_trx`` and ``total_amount`` are its key, the time first.
     """
 
     def __init__(self, table: ParquetTable, state_dir: str) -> None:
@@ -82,7 +83,7 @@ class RunningTotals:
         if batch_id <= last.batch_id:
             return last
         totals, seen = materialize_with(
-            totals, days=distinct_days("trx_date"), earliest=F.min("trx_date")
+            totals, count=F.count("*"), days=distinct_days("trx_date"), earliest=F.min("trx_date")
         )
         before, now = (RunClock(at[-1]).cutoff if at else None for at in (last.arrivals, arrivals))
         closes = now != before or bool(now and seen["earliest"] and seen["earliest"] < now)
@@ -91,6 +92,9 @@ class RunningTotals:
 
         if not whole_days:
             keys = [name for name in self.table.schema.names if name not in METRICS]
-            totals = self.table.read(days).unionByName(totals).groupBy(keys).agg(*added_totals())
-        self.table.replace_days(totals, days, {self._mark: progress.to_mark()})
+            stored = self.table.read(days)
+            both = spread_in_order(stored.unionByName(totals), keys, stored.count() + seen["count"])
+            totals = both.groupBy(keys).agg(*added_totals())
+        marks = {self._mark: progress.to_mark()}
+        self.table.replace_days(totals, days, marks, in_order=not whole_days)
         return progress
