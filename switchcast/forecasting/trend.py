@@ -20,6 +20,7 @@ from switchcast.functions.timegrid import (
     local_time,
     micros_between,
 )
+from switchcast.operators.partitions import spread
 from switchcast.operators.series import SERIES
 from switchcast.schemas import TEXT, TIME, columns
 
@@ -54,10 +55,14 @@ class TrendModel:
 
 
 def day_sums(totals: DataFrame) -> DataFrame:
-    """Exact regression sums of ``total_trx`` on the bucket number, per series and day."""
+    """Exact regression sums of ``total_trx`` on the bucket number, per series and day.
+
+    Totals are stored in order of time. Unless spread first, each task would hold every series.
+    """
     x, y = exact(bucket_number("trx_date")), exact(F.col("total_trx"))
     terms = dict(zip(_SUMS, (F.lit(1), x, y, x * x, x * y)))
-    return totals.groupBy(*SERIES, F.to_date("trx_date").alias("day")).agg(
+    by_series = spread(totals, SERIES, totals.count())
+    return by_series.groupBy(*SERIES, F.to_date("trx_date").alias("day")).agg(
         F.min("trx_date").alias("first_ds"),
         F.max("trx_date").alias("last_ds"),
         *(F.sum(term).alias(name) for name, term in terms.items()),
@@ -69,7 +74,8 @@ def lines_from_sums(sums: DataFrame) -> DataFrame:
     n, x, y, xx, xy = map(F.sum, _SUMS)
     slope = F.try_divide((n * xy - x * y).cast("double"), (n * xx - x * x).cast("double"))
     from_start = (x - n * bucket_number(F.min("first_ds"))).cast("double")
-    return sums.groupBy(*SERIES).agg(
+    by_series = spread(sums, SERIES, sums.count())
+    return by_series.groupBy(*SERIES).agg(
         fit_status(F.min("first_ds"), F.max("last_ds")).alias("status"),
         F.min("first_ds").alias("first_ds"),
         (slope * SLOTS_PER_DAY).alias("slope_per_day"),
